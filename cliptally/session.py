@@ -1,0 +1,14 @@
+"""The Spark session used by the command line."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+
+def get_session(app_name: str = "cliptally", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one configured by `spark-submit` and `settings`.
+
+    No job depends on a session setting for its result, the session time zone included, so any
+    other session serves as well.
+    """
+    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
