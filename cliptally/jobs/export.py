@@ -9,7 +9,7 @@ from cliptally.operators import archive, documents
 from cliptally.operators.merge import StoredTotals
 from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, LONG, PUBLISHER_TIME, record
 from cliptally.sources.tables import write_table
-from cliptally.sources.versioned import Table, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, VersionedOutput
 
 MERGED_PUBLISHERS = Table("publishers", record(PUBLISHER_TIME, unique_clips_count=LONG, subscribers=LONG))
 MERGED_CLIPS = Table("clips", CLIP_PAIR)
@@ -31,7 +31,7 @@ def export_snapshot(
         store.read(snapshot.PUBLISHERS, version),
         store.read(snapshot.CLIPS, version),
         store.read(snapshot.COUNTRIES, version),
-        store.leaders(version),
+        snapshot.leaders_of(version),
         time.time() if updated_at is None else updated_at,
         piece_size,
     )
@@ -56,16 +56,19 @@ def merge_subscriber_snapshots(archived: DataFrame, step: str, location: str) ->
 
     Documents hold running totals, so each step replaces the result of the one before it.
     """
-    tables = [MERGED_PUBLISHERS, MERGED_CLIPS, MERGED_COUNTRIES]
-    output = VersionedOutput(archived.sparkSession, location, tables)
+    output = VersionedOutput(archived.sparkSession, location)
     newest = archive.newest_documents(archived)
-    pairs = archive.united_clip_pairs(newest)
-    changes = [
-        MERGED_PUBLISHERS.gets(archive.merged_publishers(newest, pairs)),
-        MERGED_CLIPS.gets(pairs),
-        MERGED_COUNTRIES.gets(archive.merged_countries(newest)),
-    ]
-    version = output.commit(step, lambda previous: changes)
+
+    def fill(draft: Draft) -> None:
+        written = draft.write_all(
+            {
+                MERGED_CLIPS: archive.united_clip_pairs(newest),
+                MERGED_COUNTRIES: archive.merged_countries(newest),
+            }
+        )
+        draft.write(MERGED_PUBLISHERS, archive.merged_publishers(newest, written[MERGED_CLIPS]))
+
+    version = output.commit(step, fill)
     merged = snapshot.by_grain(
         output.read(MERGED_PUBLISHERS, version), output.read(MERGED_COUNTRIES, version)
     )

@@ -5,13 +5,13 @@ A file is known by its name, so senders must not add to a file once it has been
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.operators import messages
 from cliptally.operators.merge import stack
 from cliptally.schemas import EVENT, TEXT, record
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
 FILES = Table("files", record(file_name=TEXT), appends=True)
 EVENTS = Table(messages.ACCEPTED, record(FILES.schema, EVENT), appends=True)
@@ -21,19 +21,9 @@ QUARANTINE = Table(messages.REJECTED, record(FILES.schema, rejected_line=TEXT),
 class IngestedEvents(VersionedOutput):
     """The events, the quarantined lines and the names of the files that they came from."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [FILES, EVENTS, QUARANTINE])
-
     def add_lines(self, lines: DataFrame) -> Version:
         """Load (file_name, line) rows, leaving out the files that were loaded before."""
-        return self.commit(uuid.uuid4().hex, lambda previous: self.after_lines(lines, previous))
-
-    def after_lines(self, lines: DataFrame, previous: Version) -> list[DataFrame]:
-        """The changes to commit for (file_name, line) rows."""
-        fresh = lines.join(self.read(FILES, previous), "file_name", "left_anti")
-        # A line's status is the name of its table, so one pass over the lines fills both.
-        routed = messages.decode_lines(fresh).withColumnRenamed("status", "table")
-        return [routed, FILES.gets(fresh.select("file_name").distinct())]
+        return self.commit(uuid.uuid4().hex, lambda draft: add_lines(draft, lines))
 
     def rows(self) -> DataFrame:
         """(file_name, status, event fields, rejected_line) for every line loaded so far."""
@@ -43,3 +33,10 @@ class IngestedEvents(VersionedOutput):
             for table in (EVENTS, QUARANTINE)
         ]
         return stack(*parts).select("file_name", "status", *EVENT.names, "rejected_line")
+
+
+def add_lines(draft: Draft, lines: DataFrame) -> None:
+    """Fill the next version from the (file_name, line) rows of files that are new to it."""
+    fresh = lines.join(draft.read(FILES), "file_name", "left_anti")
+    draft.write_split(messages.decode_lines(fresh), "status", [EVENTS, QUARANTINE])
+    draft.write(FILES, fresh.select("file_name").distinct())

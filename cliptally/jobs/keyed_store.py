@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cliptally.operators import keyed
 from cliptally.schemas import TEXT, record
 from cliptally.sources.tables import write_table
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, VersionedOutput
 
 ENTRIES = Table("entries", record(key=TEXT, action=TEXT, value=TEXT))
 
@@ -23,16 +23,15 @@ def upsert_keyed_events(
     `initial` gives the entries that the store starts from while it has no version yet. The result
     is a new version, so the previous one stays readable if the job stops halfway.
     """
-    store = VersionedOutput(events.sparkSession, location, [ENTRIES])
+    store = VersionedOutput(events.sparkSession, location)
 
-    def changes(previous: Version) -> list[DataFrame]:
-        starting = initial is not None and previous.number == 0
-        stored = initial if starting else store.read(ENTRIES, previous)
-        return [ENTRIES.gets(keyed.upsert_entries(stored, keyed.keyed_entries(events)))]
+    def fill(draft: Draft) -> None:
+        stored = initial if initial is not None and draft.number == 1 else draft.read(ENTRIES)
+        draft.write(ENTRIES, keyed.upsert_entries(stored, keyed.keyed_entries(events)))
 
-    return store.read(ENTRIES, store.commit(step, changes))
+    return store.read(ENTRIES, store.commit(step, fill))
 
 
 def read_keyed_store(spark: SparkSession, location: str) -> DataFrame:
     """(key, value) of the newest complete version that `upsert_keyed_events` wrote."""
-    return VersionedOutput(spark, location, [ENTRIES]).read(ENTRIES).drop("action")
+    return VersionedOutput(spark, location).read(ENTRIES).drop("action")

@@ -1,17 +1,16 @@
 """Catching up on archived messages, one version of the snapshot per day."""
 
-import json
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions import clock
+from cliptally.functions.literals import constant
 from cliptally.functions.numbers import count_sum
-from cliptally.jobs.snapshot import COUNTRIES, PUBLISHERS, SUMMARY, SnapshotStore
+from cliptally.jobs import snapshot
 from cliptally.operators import statistics
 from cliptally.operators.merge import stack
-from cliptally.operators.messages import unpack_messages
 from cliptally.sources.scratch import materialize
 from cliptally.sources.versioned import Version
 
@@ -23,21 +22,21 @@ def replay_message_log(messages: DataFrame, location: str, zone: str = "UTC") ->
     which is also how a stopped replay resumes. The pending dates are decoded together and laid
     out by date, so that each step reads only its own events and the version before it.
     """
-    store = SnapshotStore(messages.sparkSession, location, zone)
+    store = snapshot.SnapshotStore(messages.sparkSession, location)
     received_date = F.col("received_date")
-    dated = messages.select(
-        clock.utc_date_of_instant(F.col("received_at")).cast("string").alias("received_date"),
-        "message_id",
-        "value",
+    dated = messages.withColumn(
+        "received_date", clock.utc_date_of_instant(F.col("received_at")).cast("string")
     )
     dates = sorted(row[0] for row in dated.select(received_date).distinct().collect())
     versions = {date: store.version_of(_step(date)) for date in dates}
     if pending := [date for date in dates if versions[date] is None]:
-        unpacked = unpack_messages(dated.where(received_date.isin(pending)))
-        by_date = materialize(statistics.blank_event_ids(unpacked), "replay", ["received_date"])
+        added = snapshot.message_contributions(
+            dated.where(received_date.isin(pending)), zone, kept=("received_date",)
+        )
+        by_date = materialize(added, "replay", partition_by=["received_date"])
         for date in pending:
-            changes = partial(store.after_messages, by_date.where(received_date == date))
-            versions[date] = store.commit(_step(date), changes)
+            fill = partial(snapshot.add_contributions, added=by_date.where(received_date == date))
+            versions[date] = store.commit(_step(date), fill)
     return _describe(store, versions)
 
 
@@ -45,20 +44,28 @@ def _step(date: str) -> str:
     return f"messages-of-{date}"
 
 
-def _describe(store: SnapshotStore, versions: dict[str, Version]) -> DataFrame:
+def _describe(store: snapshot.SnapshotStore, versions: dict[str, Version]) -> DataFrame:
     """One row of overall totals for the version of each date, read back from what was written."""
-    publishers, countries, summaries = (
-        store.read_history(table, versions.values()) for table in (PUBLISHERS, COUNTRIES, SUMMARY)
+    notes = constant(
+        [{"date": date, "version": v.number, **v.notes} for date, v in versions.items()],
+        "array<struct<date: string, version: bigint, publishers: string>>",
     )
     is_publisher = F.col("publisher_id").isNotNull()
-    totals = stack(publishers, countries, summaries).groupBy("version").agg(
-        F.count_if(is_publisher).alias("publisher_count"),
-        statistics.total_viewable_time(),
-        count_sum(F.when(is_publisher, F.col("count"))).alias("count"),
-        count_sum(F.col("unique_clips_count")).alias("clip_pairs"),
-        F.array_join(F.collect_list("publishers"), "").alias("publishers"),
-        *statistics.day_and_night_counts(),
+    return (
+        stack(
+            store.read_history(snapshot.PUBLISHERS, versions.values()),
+            store.read_history(snapshot.COUNTRIES, versions.values()),
+            store.spark.tvf.inline(notes),
+        )
+        .groupBy("version")
+        .agg(
+            F.max(F.col("date").cast("date")).alias("received_date"),
+            F.count_if(is_publisher).alias("publisher_count"),
+            statistics.total_viewable_time(),
+            count_sum(F.when(is_publisher, F.col("count"))).alias("count"),
+            count_sum(F.col("unique_clips_count")).alias("clip_pairs"),
+            F.listagg("publishers").alias("publishers"),
+            *statistics.day_and_night_counts(),
+        )
+        .drop("version")
     )
-    dates = json.dumps({version.number: date for date, version in versions.items()})
-    date = F.from_json(F.lit(dates), "map<string, string>")[F.col("version").cast("string")]
-    return totals.select(date.cast("date").alias("received_date"), "*").drop("version")

@@ -3,122 +3,120 @@
 Batch steps, the replay of a message log and the streaming subscriber all advance it in the same
 way. A step never rereads earlier events. It rewrites the totals, which have one row per publisher
 or country, and adds to the clip sets only the pairs that are new.
+
+The notes of a version hold `leaders` (id and count, best first), `publishers` (their ids,
+comma-joined) and `last_update_timestamp`, so a dashboard can show them without Spark.
 """
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cliptally.operators import merge, messages, ranking, statistics
-from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, DOUBLE, LONG, PUBLISHER_TIME, TEXT, record
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, LONG, PUBLISHER_TIME, TEXT, record
+from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
 PUBLISHERS = Table("publishers", record(PUBLISHER_TIME, count=LONG, unique_clips_count=LONG))
 CLIPS = Table("clips", CLIP_PAIR, appends=True)
 COUNTRIES = Table("countries", COUNTRY_COUNT)
-SUMMARY = Table(
-    "summary",
-    record(leaders=ArrayType(PUBLISHERS.schema), publishers=TEXT, last_update_timestamp=DOUBLE),
-)
 REJECTS = Table("rejected_messages", record(message_id=LONG, rejected_text=TEXT), appends=True)
 
 
 class SnapshotStore(VersionedOutput):
-    """The snapshot at one location. Absent state is empty; state that cannot be read fails the job.
-
-    `zone` is the time zone whose clocks decide between day and night.
-    """
+    """The snapshot at one location. Absent state is empty; unreadable state fails the job."""
 
-    def __init__(self, spark: SparkSession, location: str, zone: str = "UTC"):
-        super().__init__(spark, location, [PUBLISHERS, CLIPS, COUNTRIES, SUMMARY, REJECTS])
-        self.zone = zone
+    def add_events(
+        self, events: DataFrame, step: str, zone: str = "UTC", updated_at: float | None = None
+    ) -> Version:
+        """Merge a batch of events in as the next version, unless `step` is already committed.
 
-    def add_events(self, events: DataFrame, step: str, updated_at: float | None = None) -> Version:
-        """Merge a batch of events in as the next version, unless `step` is already committed."""
-        return self.commit(step, lambda previous: self.after_events(events, previous, updated_at))
+        The clocks of `zone` decide between day and night. The update time defaults to now.
+        """
+        added = merge.contributions(events, zone)
+        return self.commit(step, lambda draft: add_contributions(draft, added, updated_at))
 
     def add_stored_totals(self, stored: merge.StoredTotals, step: str = "stored-totals") -> Version:
         """Merge in totals that were kept elsewhere, once however often this is called."""
         totals = merge.stack(
-            stored.viewable_time, stored.publisher_counts, stored.unique_clips.select("publisher_id")
+            stored.viewable_time,
+            stored.publisher_counts,
+            stored.unique_clips.select("publisher_id"),
         )
         pairs = statistics.clip_pairs(statistics.listed_clips(stored.unique_clips))
-        return self.commit(
-            step, lambda previous: self._after(previous, totals, pairs, stored.country_counts)
-        )
-
-    def after_events(
-        self, events: DataFrame, previous: Version, updated_at: float | None = None
-    ) -> list[DataFrame]:
-        """The changes to commit for a batch of events."""
-        return self._after(
-            previous,
-            merge.publisher_increments(events),
-            statistics.clip_pairs(events),
-            merge.country_increments(events, self.zone),
-            updated_at,
-        )
-
-    def after_messages(self, unpacked: DataFrame, previous: Version) -> list[DataFrame]:
-        """The changes to commit for rows of `unpack_messages`, rejected messages included."""
-        rejects = REJECTS.gets(unpacked.where(messages.is_reject()))
-        return [*self.after_events(unpacked.where(messages.is_event()), previous), rejects]
-
-    def leaders(self, version: Version | None = None) -> DataFrame:
-        """The leading publishers with their `leader_rank` and statistics."""
-        return ranking.leader_rows(self.read(SUMMARY, version))
+        return self.commit(step, lambda draft: _advance(draft, totals, pairs, stored.country_counts))
 
     def rows(self, version: Version | None = None) -> DataFrame:
         """One version as a flat table, with a row per publisher and per country and label."""
         version = version or self.latest()
-        ten_ranks = F.broadcast(self.leaders(version).select("publisher_id", "leader_rank"))
-        publishers = self.read(PUBLISHERS, version).join(ten_ranks, "publisher_id", "left")
+        ids = F.lit([leader["publisher_id"] for leader in leaders_of(version)]).cast("array<string>")
+        rank = F.nullifzero(F.array_position(ids, F.col("publisher_id"))).cast("int")
+        publishers = self.read(PUBLISHERS, version).withColumn("leader_rank", rank)
         return by_grain(publishers, self.read(COUNTRIES, version))
 
-    def _after(
-        self,
-        previous: Version,
-        totals: DataFrame,
-        pairs: DataFrame,
-        views: DataFrame,
-        updated_at: float | None = None,
-    ) -> list[DataFrame]:
-        known_pairs = self.read(CLIPS, previous) if previous.has_rows(CLIPS) else None
-        new_pairs = merge.unseen_rows(pairs, known_pairs)
-        publishers = merge.merge_publisher_totals(
-            self.read(PUBLISHERS, previous), totals, merge.clip_increments(new_pairs)
-        )
-        countries = merge.merge_country_counts(self.read(COUNTRIES, previous), views)
-        summary = ranking.leaderboard(publishers).withColumn(
-            "last_update_timestamp", F.lit(time.time() if updated_at is None else updated_at)
-        )
-        return [
-            PUBLISHERS.gets(publishers),
-            CLIPS.gets(new_pairs),
-            COUNTRIES.gets(countries),
-            SUMMARY.gets(summary),
-        ]
 
+def apply_batch(events: DataFrame, step: str, location: str, zone: str = "UTC") -> DataFrame:
+    """One incremental step on the snapshot at `location`; returns the rows of the step's version.
 
-def by_grain(publishers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Publisher rows and country rows in one table keyed by (grain, id, daynight)."""
+    On a location without state this is the first snapshot. Running a step again changes nothing.
+    """
+    store = SnapshotStore(events.sparkSession, location)
+    return store.rows(store.add_events(events, step, zone))
 
-    def keyed(rows: DataFrame, grain: str, key: str) -> DataFrame:
-        measures = [name for name in rows.columns if name not in (key, "daynight")]
-        return rows.select(F.lit(grain).alias("grain"), F.col(key).alias("id"), "daynight", *measures)
 
-    return merge.stack(
-        keyed(publishers.withColumn("daynight", F.lit("all")), "publisher", "publisher_id"),
-        keyed(countries, "country", "country"),
-    )
+def leaders_of(version: Version) -> list[dict]:
+    """The `publisher_id` and `count` of the leading publishers, best first."""
+    return version.notes.get("leaders", [])
 
 
-def apply_batch(events: DataFrame, step: str, location: str, zone: str = "UTC") -> DataFrame:
-    """One incremental step on the snapshot at `location`; returns the rows of the step's version.
+def message_contributions(log: DataFrame, zone: str, kept: tuple[str, ...] = ()) -> DataFrame:
+    """What the events of the messages contribute, and a row for each rejected message."""
+    rejected_id = F.when(messages.is_reject(), F.col("message_id"))
+    unpacked = messages.unpack_messages(log).withColumn("message_id", rejected_id)
+    return merge.contributions(unpacked, zone, [*kept, *REJECTS.schema.names])
 
-    On a location without state this is the first snapshot. Running a step again changes nothing.
-    """
-    store = SnapshotStore(events.sparkSession, location, zone)
-    return store.rows(store.add_events(events, step))
+
+def add_contributions(draft: Draft, added: DataFrame, updated_at: float | None = None) -> None:
+    """Fill the next version from rows of `merge.contributions` or `message_contributions`."""
+    _advance(
+        draft,
+        totals=added.select("publisher_id", "viewable_time", "count"),
+        pairs=statistics.clip_pairs(added),
+        views=added.select("country", "daynight", F.lit(1).alias("count")),
+        rejects=added.where(messages.is_reject()) if "rejected_text" in added.columns else None,
+        updated_at=updated_at,
+    )
+
+
+def by_grain(publishers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Publisher rows and country rows in one table keyed by (grain, id, daynight)."""
+    return merge.stack(
+        publishers.selectExpr("'publisher' AS grain", "publisher_id AS id", "'all' AS daynight", "*"),
+        countries.selectExpr("'country' AS grain", "country AS id", "*"),
+    ).drop("publisher_id", "country")
+
+
+def _advance(
+    draft: Draft,
+    totals: DataFrame,
+    pairs: DataFrame,
+    views: DataFrame,
+    rejects: DataFrame | None = None,
+    updated_at: float | None = None,
+) -> None:
+    new_pairs = draft.write(CLIPS, merge.unseen_rows(pairs, draft.read_if_any(CLIPS)))
+    contents = {
+        PUBLISHERS: merge.merge_publisher_totals(
+            draft.read(PUBLISHERS), totals, merge.clip_increments(new_pairs)
+        ),
+        COUNTRIES: merge.merge_country_counts(draft.read(COUNTRIES), views),
+    }
+    if rejects is not None:
+        contents[REJECTS] = rejects
+    counts = draft.write_all(contents)[PUBLISHERS].select("publisher_id", "count")
+    leaders = [leader.asDict() for leader in ranking.best(counts).collect()]
+    draft.notes.update(
+        leaders=leaders,
+        publishers=",".join(leader["publisher_id"] for leader in leaders),
+        last_update_timestamp=time.time() if updated_at is None else updated_at,
+    )

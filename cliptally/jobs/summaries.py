@@ -1,12 +1,12 @@
 """Stored summaries that later batches are merged into without the earlier events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cliptally.operators import ranking, sketches, statistics
 from cliptally.schemas import BINARY, DATE, INT, TEXT, record
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
 CLIP_SKETCHES = Table("clip_sketches", record(publisher_id=TEXT, sketch=BINARY))
 DAILY_SKETCHES = Table(
@@ -29,17 +29,14 @@ FREQUENCIES = Table(
 class ClipSummaries(VersionedOutput):
     """One bounded summary of the all-time distinct clips of each publisher."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [CLIP_SKETCHES])
-
     def add(self, pairs: DataFrame, step: str) -> Version:
         """Merge in rows with `publisher_id` and `clip`, such as events."""
 
-        def changes(previous: Version) -> list[DataFrame]:
-            stored, new = self.read(CLIP_SKETCHES, previous), sketches.clip_sketches(pairs)
-            return [CLIP_SKETCHES.gets(sketches.merge_clip_sketches(stored, new))]
+        def fill(draft: Draft) -> None:
+            stored, new = draft.read(CLIP_SKETCHES), sketches.clip_sketches(pairs)
+            draft.write(CLIP_SKETCHES, sketches.merge_clip_sketches(stored, new))
 
-        return self.commit(step, changes)
+        return self.commit(step, fill)
 
     def estimates(self) -> DataFrame:
         """(publisher_id, estimated_clips)."""
@@ -49,12 +46,9 @@ class ClipSummaries(VersionedOutput):
 class DailyClipSummaries(VersionedOutput):
     """One bounded summary of distinct clips per publisher and UTC date; late events join their date."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [DAILY_SKETCHES])
-
     def add(self, events: DataFrame, step: str) -> Version:
         daily = sketches.clip_sketches(statistics.with_publisher_and_date(events), ["event_date"])
-        return self.commit(step, lambda previous: [DAILY_SKETCHES.gets(daily)])
+        return self.commit(step, lambda draft: draft.write(DAILY_SKETCHES, daily))
 
     def trailing_estimates(self, days: int = 7) -> DataFrame:
         """(publisher_id, event_date, estimated_clips) over the `days` dates up to each date."""
@@ -64,15 +58,12 @@ class DailyClipSummaries(VersionedOutput):
 class PublisherFrequencies(VersionedOutput):
     """One summary of fixed size from which the busiest publishers can be told."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, [FREQUENCIES])
-
     def add(self, events: DataFrame, step: str) -> Version:
-        def changes(previous: Version) -> list[DataFrame]:
-            stored, new = self.read(FREQUENCIES, previous), sketches.frequency_summaries(events)
-            return [FREQUENCIES.gets(sketches.merge_frequency_summaries(stored, new))]
+        def fill(draft: Draft) -> None:
+            stored, new = draft.read(FREQUENCIES), sketches.frequency_summaries(events)
+            draft.write(FREQUENCIES, sketches.merge_frequency_summaries(stored, new))
 
-        return self.commit(step, changes)
+        return self.commit(step, fill)
 
     def top_publishers(self, n: int = ranking.LEADERS) -> DataFrame:
         """(leader_rank, publisher_id, estimated_count)."""

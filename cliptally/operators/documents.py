@@ -5,11 +5,12 @@ with about `piece_size` values, so that no task has to hold all of it. The leade
 which always exists, and one publisher's clips are never divided between pieces.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from cliptally.functions.lists import as_set, comma_joined
+from cliptally.functions.literals import constant
 from cliptally.functions.numbers import count_sum, finite
 from cliptally.operators import ranking, statistics
 from cliptally.operators.archive import document_entries
@@ -43,7 +44,7 @@ def list_document(
     publishers: DataFrame,
     clip_pairs: DataFrame,
     countries: DataFrame,
-    leaders: DataFrame,
+    leaders: list[dict],
     updated_at: float,
     piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
@@ -66,11 +67,11 @@ def list_document(
 
     lists = F.struct(
         _sorted_list(is_publisher, "publisher_id", "viewable_time").alias("viewable_time_sum_per_publisher"),
-        _leader_section(),
+        _leader_section(leaders),
         _sorted_list(is_publisher, "publisher_id", "unique_clips", "unique_clips_count").alias("unique_clips_count_per_publisher"),
         _sorted_list(is_country, "country", "daynight", "count").alias("clips_count_per_country_day_night"),
     )
-    return stack(entries, _first_piece(leaders)).groupBy("piece_no").agg(
+    return _by_piece(entries).agg(
         F.min(F.when(is_publisher, F.col("publisher_no") - 1)).alias("publishers_before"),
         F.min(F.when(is_country, F.col("country_no") - 1)).alias("countries_before"),
         lists.alias("statistics"),
@@ -118,15 +119,15 @@ def lookup_document(stored: StoredTotals, updated_at: float, piece_size: int = P
     def mapping(value: str) -> Column:
         return F.map_from_entries(_sorted_list(F.col(value).isNotNull(), "key", value))
 
+    leaders = [leader.asDict() for leader in ranking.best(stored.publisher_counts).collect()]
     clip_section = F.struct(mapping("members").alias("data"), mapping("clip_count").alias("counts"))
     mappings = F.struct(
         mapping("total").alias("viewable_time_sum_per_publisher"),
-        _leader_section(),
+        _leader_section(leaders),
         clip_section.alias("unique_clips_count_per_publisher"),
         mapping("views").alias("clips_count_per_country_day_night"),
     )
-    leaders = ranking.top_publishers(stored.publisher_counts)
-    return stack(entries, _first_piece(leaders)).groupBy("piece_no").agg(
+    return _by_piece(entries).agg(
         F.lit(piece_count).cast("long").alias("piece_count"),
         mappings.alias("statistics"),
         F.lit(float(updated_at)).alias("last_update_timestamp"),
@@ -153,15 +154,15 @@ def lookup_document_entries(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _first_piece(leaders: DataFrame) -> DataFrame:
-    """Exactly one row, even without leaders, which puts the leader list into piece 0."""
-    board = ranking.in_rank_order(F.collect_list(F.struct("publisher_id", "count")))
-    return leaders.agg(F.lit(0).cast("long").alias("piece_no"), board.alias("leaders"))
+def _by_piece(entries: DataFrame) -> GroupedData:
+    """Group by `piece_no`; one blank entry makes piece 0 exist even if there is nothing else."""
+    return stack(entries, entries.sparkSession.sql("SELECT 0L AS piece_no")).groupBy("piece_no")
 
 
-def _leader_section() -> Column:
-    leaders = F.flatten(F.collect_list("leaders"))
-    section = F.struct(leaders.alias("data"), comma_joined(leaders["publisher_id"]).alias("publishers"))
+def _leader_section(leaders: list[dict]) -> Column:
+    listed = constant(leaders, ArrayType(PUBLISHER_COUNT))
+    data = F.when(F.col("piece_no") == 0, listed).otherwise(F.array())
+    section = F.struct(data.alias("data"), comma_joined(data["publisher_id"]).alias("publishers"))
     return section.alias("top_n_publisher_by_count")
 
 

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliptally.functions import clock
 from cliptally.functions.numbers import count_sum, finite_sum
 from cliptally.operators import statistics
 
@@ -32,10 +33,18 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def publisher_increments(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """What each event adds to its publisher: (*within, publisher_id, viewable_time, count)."""
-    counted = F.col("event_id").isNotNull().cast("long")
-    return events.select(*within, "publisher_id", "viewable_time", counted.alias("count"))
+def contributions(events: DataFrame, zone: str = "UTC", kept: Sequence[str] = ()) -> DataFrame:
+    """What each event adds to the four statistics, at a fraction of its size.
+
+    The id is reduced to a `count` of 0 or 1 and the timestamp to its `daynight` label in `zone`.
+    """
+    label = clock.day_night(F.col("timestamp"), zone).alias("daynight")
+    return events.select(*kept, "publisher_id", "clip", "viewable_time", _counted(), "country", label)
+
+
+def publisher_increments(events: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """What each event adds to its publisher: (*kept, publisher_id, viewable_time, count)."""
+    return events.select(*kept, "publisher_id", "viewable_time", _counted())
 
 
 def clip_increments(new_pairs: DataFrame) -> DataFrame:
@@ -43,12 +52,6 @@ def clip_increments(new_pairs: DataFrame) -> DataFrame:
     return new_pairs.drop("clip").withColumn("unique_clips_count", F.lit(1).cast("long"))
 
 
-def country_increments(events: DataFrame, zone: str = "UTC") -> DataFrame:
-    """What each event adds to its country: (country, daynight, count)."""
-    labelled = statistics.with_place_and_time(events, zone)
-    return labelled.select("country", "daynight", F.lit(1).cast("long").alias("count"))
-
-
 def merge_publisher_totals(*parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add up every other column of the parts per (*within, publisher_id).
 
@@ -58,8 +61,9 @@ def merge_publisher_totals(*parts: DataFrame, within: Sequence[str] = ()) -> Dat
 
 
 def merge_country_counts(*parts: DataFrame) -> DataFrame:
-    """Add up (country, daynight, count) rows."""
-    return _add_up(stack(*parts), ["country", "daynight"])
+    """Add up (country, daynight, count) rows; those without a country or a label are left out."""
+    keys = ["country", "daynight"]
+    return _add_up(stack(*parts).dropna(subset=keys), keys)
 
 
 def merge_viewable_time(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def merge_unique_clips(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def merge_country_day_night(stored: DataFrame, events: DataFrame, zone: str = "UTC") -> DataFrame:
     """(country, daynight, count): the stored counts plus the views of new events."""
-    return merge_country_counts(stored, country_increments(events, zone))
+    return merge_country_counts(stored, statistics.views_by_country_day_night(events, zone))
 
 
 def union_clip_sets(stored: DataFrame, archived: DataFrame) -> DataFrame:
@@ -107,21 +111,29 @@ def unseen_rows(
 ) -> DataFrame:
     """The distinct rows of `arrivals` that `known` lacks, with null equal to null.
 
-    `known` holds each row once, or is None while there is no state. It only grows, whereas
-    arrivals are usually few, so they are measured first. If they fit `broadcast_limit` bytes, so
-    do the known rows among them, and the state is scanned in place without a shuffle. Otherwise
-    both sides are shuffled by the whole row, which no key can skew.
+    `known` is None while there is no state yet. State only grows, whereas arrivals are usually
+    few, so they are measured first. If they fit `broadcast_limit` bytes, the state is scanned in
+    place and only the rows that arrived again are shuffled. Otherwise all of it is. Either way the
+    shuffle is by the whole row after partial aggregation, which no key and no repeat can skew.
     """
     if known is None:
         return arrivals.distinct()
     names = arrivals.columns
-    known = known.select([F.col(name).alias(f"known_{name}") for name in names])
-    same = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in names]
     row_bytes = F.octet_length(F.concat_ws("", *names)) + _ROW_OVERHEAD_BYTES
-    if arrivals.agg(count_sum(row_bytes)).first()[0] > broadcast_limit:
-        return arrivals.distinct().join(known.hint("merge"), same, "left_anti")
-    seen_again = known.join(F.broadcast(arrivals), same, "left_semi")
-    return arrivals.join(F.broadcast(seen_again), same, "left_anti").distinct()
+    if arrivals.agg(count_sum(row_bytes)).first()[0] <= broadcast_limit:
+        same = F.expr(" AND ".join(f"known.{name} <=> arrived.{name}" for name in names))
+        known = known.alias("known").join(F.broadcast(arrivals.alias("arrived")), same, "left_semi")
+    return (
+        stack(arrivals, known.withColumn("is_known", F.lit(True)))
+        .groupBy(names)
+        .agg(F.bool_or("is_known").alias("is_known"))
+        .where(F.isnull("is_known"))
+        .select(names)
+    )
+
+
+def _counted() -> Column:
+    return F.isnotnull("event_id").cast("long").alias("count")
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

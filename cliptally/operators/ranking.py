@@ -32,16 +32,15 @@ def in_rank_order(entries: Column) -> Column:
     return F.sort_array(keyed)["entry"]
 
 
-def require_board_size(n: int) -> None:
-    if n < 0:
-        raise ValueError(f"the number of leaders cannot be negative: {n}")
+def best(counts: DataFrame, n: int = LEADERS) -> DataFrame:
+    """The `n` best rows, best first. Each task passes on only its own best `n`."""
+    _require_board_size(n)
+    return counts.orderBy(rank_order()).limit(n)
 
 
 def leaderboard(counts: DataFrame, n: int = LEADERS) -> DataFrame:
     """One row: `leaders` lists the `n` best rows in order, and `publishers` joins their ids."""
-    require_board_size(n)
-    best = counts.orderBy(rank_order()).limit(n)
-    board = best.agg(in_rank_order(F.collect_list(F.struct("*"))).alias("leaders"))
+    board = best(counts, n).agg(in_rank_order(F.collect_list(F.struct("*"))).alias("leaders"))
     return board.withColumn("publishers", comma_joined(F.col("leaders.publisher_id")))
 
 
@@ -52,7 +51,7 @@ def leader_rows(boards: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def top_publishers(counts: DataFrame, n: int = LEADERS) -> DataFrame:
-    """The `n` best rows with their `leader_rank`. Each task passes on only its own best `n`."""
+    """The `n` best rows with their `leader_rank`."""
     return leader_rows(leaderboard(counts, n))
 
 
@@ -61,7 +60,7 @@ def top_publishers_within(counts: DataFrame, within: Sequence[str], n: int = LEA
 
     Spark applies the cut before the shuffle as well, so a large group does not overload a task.
     """
-    require_board_size(n)
+    _require_board_size(n)
     place = F.row_number().over(Window.partitionBy(*within).orderBy(rank_order()))
     others = [name for name in counts.columns if name not in within]
     ranked = counts.select(*within, place.alias("leader_rank"), *others)
@@ -72,3 +71,8 @@ def with_rank(counts: DataFrame, count: str, rank: str) -> DataFrame:
     """Add `rank`, each publisher's place among all by the column `count`; null if that is null."""
     ranked = accumulate_in_order(counts, rank_order(count), **{rank: F.lit(1)}).rows
     return ranked.withColumn(rank, F.when(F.col(count).isNotNull(), F.col(rank)))
+
+
+def _require_board_size(n: int) -> None:
+    if n < 0:
+        raise ValueError(f"the number of leaders cannot be negative: {n}")

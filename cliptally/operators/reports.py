@@ -2,16 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions import clock
-from cliptally.functions.numbers import count_sum
+from cliptally.functions.numbers import count_sum, finite_sum
 from cliptally.operators import keyed, merge, ranking, statistics
 from cliptally.operators.running import accumulate_in_order
 
-DIMENSIONS = ("publisher_id", "country", "daynight")
-
 
 def publisher_scorecard(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every statistic of every publisher, with its rank and its share of all counted events."""
@@ -122,20 +120,66 @@ def statistics_by_all_groupings(events: DataFrame, zone: str = "UTC") -> DataFra
 
     `grouped_by` names the subset, and dimensions outside it hold '*'. An event is left out only
     of the subsets in which it lacks a value.
+
+    Distinct clips cannot be added up, so every subset needs its own shuffle of clips. Day and
+    night are therefore measured side by side in columns, which halves the subsets that are
+    shuffled, and become rows only at the end.
     """
-    labelled = events.withColumn("daynight", clock.day_night(F.col("timestamp"), zone))
-    subsets = [list(subset) for size in range(4) for subset in combinations(DIMENSIONS, size)]
-    grouped = {name: F.grouping(name) == 0 for name in DIMENSIONS}
-    names = F.concat_ws(",", *[F.when(used, name) for name, used in grouped.items()])
-    cube = labelled.groupingSets(subsets, *DIMENSIONS).agg(
-        F.when(names == "", "total").otherwise(names).alias("grouped_by"),
-        *[F.when(used, F.col(name)).otherwise("*").alias(f"{name}_shown") for name, used in grouped.items()],
-        F.count("*").alias("views"),
-        statistics.total_viewable_time(),
-        statistics.event_count(),
-        statistics.unique_clip_count(),
+    dimensions = ["publisher_id", "country"]
+    sides = {
+        "all": F.lit(True),
+        clock.DAY: F.col("daynight") == clock.DAY,
+        clock.NIGHT: F.col("daynight") == clock.NIGHT,
+    }
+
+    def per_clip_measures(side: str) -> list[Column]:
+        on_side = sides[side]
+        return [
+            F.count_if(on_side).alias(f"{side}_views"),
+            finite_sum(F.when(on_side, F.col("viewable_time"))).alias(f"{side}_time"),
+            F.count_if(on_side & F.isnotnull("event_id")).alias(f"{side}_count"),
+        ]
+
+    def measures(side: str) -> Column:
+        shown = F.isnotnull("clip") & (F.col(f"{side}_views") > 0)
+        return F.struct(
+            F.lit(side != "all").alias("by_daynight"),
+            F.lit(side).alias("daynight"),
+            count_sum(F.col(f"{side}_views")).alias("views"),
+            finite_sum(F.col(f"{side}_time")).alias("viewable_time"),
+            count_sum(F.col(f"{side}_count")).alias("count"),
+            F.count_if(shown).alias("unique_clips_count"),
+        )
+
+    subsets = [[*subset, "clip"] for size in range(3) for subset in combinations(dimensions, size)]
+    per_clip = (
+        events.withColumn("daynight", clock.day_night(F.col("timestamp"), zone))
+        .groupingSets(subsets, *dimensions, "clip")
+        .agg(
+            *[(F.grouping(name) == 0).alias(f"by_{name}") for name in dimensions],
+            *[measure for side in sides for measure in per_clip_measures(side)],
+        )
+    )
+    grand_total = events.sparkSession.sql("SELECT false AS by_publisher_id, false AS by_country")
+    groups = (
+        merge.stack(per_clip, grand_total)
+        .groupBy(*grand_total.columns, *dimensions)
+        .agg(F.inline(F.array(*map(measures, sides))))
+    )
+    used = {name: F.col(f"by_{name}") for name in (*dimensions, "daynight")}
+    names = F.concat_ws(",", *[F.when(is_used, name) for name, is_used in used.items()])
+    return (
+        groups.where((F.col("views") > 0) | (names == ""))
+        .select(
+            F.when(names == "", "total").otherwise(names).alias("grouped_by"),
+            *[F.when(used[name], F.col(name)).otherwise("*").alias(name) for name in used],
+            "views",
+            "viewable_time",
+            "count",
+            "unique_clips_count",
+        )
+        .dropna(subset=list(used))
     )
-    return cube.drop(*DIMENSIONS).withColumnsRenamed({f"{n}_shown": n for n in DIMENSIONS}).dropna()
 
 
 def statistics_without_repeats(events: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ A window over everything, or over one busy key, runs in a single task. Both func
 order into stretches instead, total each stretch on its own and add what came before it.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cliptally.functions.literals import constant
 from cliptally.functions.numbers import count_sum
 from cliptally.operators.merge import stack
 from cliptally.sources.scratch import materialize
@@ -67,7 +67,7 @@ def accumulate_in_order(rows: DataFrame, order: Sequence[Column], **amounts: Col
     columns, grand_totals = {}, {}
     for name, amount in amounts.items():
         starts = list(accumulate((row[name] if row else 0 for row in ranges), initial=0))
-        start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "range_no")
+        start = F.get(constant(starts, "array<bigint>"), "range_no")
         columns[name] = start + count_sum(amount, so_far)
         grand_totals[name] = starts[-1]
     return Accumulated(ranged.withColumns(columns).drop("range_no"), grand_totals)

@@ -23,11 +23,6 @@ def project_events(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
     return records.select([v.cast(EVENT[name].dataType).alias(name) for name, v in values.items()])
 
 
-def blank_event_ids(events: DataFrame) -> DataFrame:
-    """Halve the size of events about to be cached: statistics only ask whether there is an id."""
-    return events.withColumn("event_id", F.when(F.col("event_id").isNotNull(), ""))
-
-
 def with_publisher(events: DataFrame) -> DataFrame:
     """The rows that count towards some publisher."""
     return events.where(F.col("publisher_id").isNotNull())

@@ -75,7 +75,7 @@ GROUP BY received_date
 def build_snapshot(spark: SparkSession, folder: str, updated_at: float = APRIL_8_2024) -> DataFrame:
     """The entries of the nested document that exports the event log's statistics as lists."""
     store = snapshot.SnapshotStore(spark, scratch_location(spark, "snapshot"))
-    store.add_events(event_log(spark, folder), "event-log", updated_at)
+    store.add_events(event_log(spark, folder), "event-log", updated_at=updated_at)
     pieces = export.export_snapshot(store, scratch_location(spark, "document"), updated_at)
     return documents.list_document_entries(pieces)
 

@@ -13,7 +13,7 @@ from cliptally.plans import sql_fragments as sql
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import event_log, stored_totals
 from cliptally.sources.scratch import scratch_location
-from cliptally.sources.tables import read_table, table_location
+from cliptally.sources.tables import table_location
 from cliptally.streaming import distinct, landing, subscriber, totals
 from cliptally.streaming.runner import CATCH_UP, StreamOptions
 
@@ -140,8 +140,8 @@ FROM {sql.PUBLISHER_EVENTS} GROUP BY ALL
 
 def stream_new_clip_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every clip announced because a publisher showed it for the first time."""
-    stored = read_table(spark, folder, "stored_unique_clips")
-    output = _catch_up(distinct.follow_new_clip_pairs, spark, _events(folder), stored_clips=stored)
+    stored = stored_totals(spark, folder)
+    output = _catch_up(distinct.follow_new_clip_pairs, spark, _events(folder), stored=stored)
     return distinct.announced_clip_pairs(spark, output)
 
 

@@ -10,51 +10,51 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._to_path(location).getFileSystem(settings)
+        self._files = self._path_class(location).getFileSystem(settings)
 
-    def path(self, *relative: str) -> str:
+    def path(self, relative: str = "") -> str:
         """The full location of something inside the folder."""
-        return "/".join([self.location, *relative])
+        return f"{self.location}/{relative}" if relative else self.location
 
-    def exists(self, *relative: str) -> bool:
-        return self._files.exists(self._hadoop_path(*relative))
+    def exists(self, relative: str = "") -> bool:
+        return self._files.exists(self._hadoop_path(relative))
 
-    def is_file(self, *relative: str) -> bool:
-        return self._files.isFile(self._hadoop_path(*relative))
+    def is_file(self, relative: str = "") -> bool:
+        return self._files.isFile(self._hadoop_path(relative))
 
-    def names(self, *relative: str) -> list[str]:
+    def names(self, relative: str = "") -> list[str]:
         """The sorted names inside a subfolder, without hidden ones; none if it does not exist."""
-        if not self.exists(*relative):
+        if not self.exists(relative):
             return []
-        entries = self._files.listStatus(self._hadoop_path(*relative))
+        entries = self._files.listStatus(self._hadoop_path(relative))
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make(self, *relative: str) -> None:
+    def make(self, relative: str = "") -> None:
         """Create a subfolder and its parents, unless they exist."""
-        if not self._files.mkdirs(self._hadoop_path(*relative)):
-            raise OSError(f"cannot create {self.path(*relative)}")
+        if not self._files.mkdirs(self._hadoop_path(relative)):
+            raise OSError(f"cannot create {self.path(relative)}")
 
-    def read_text(self, *relative: str) -> str:
-        stream = self._files.open(self._hadoop_path(*relative))
+    def read_text(self, relative: str) -> str:
+        stream = self._files.open(self._hadoop_path(relative))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, text: str, *relative: str) -> None:
+    def publish_text(self, relative: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        target = self._hadoop_path(*relative)
-        draft = self._hadoop_path(*relative[:-1], f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        target = self._hadoop_path(relative)
+        unfinished = self._path_class(target.getParent(), f"_unfinished-{uuid.uuid4().hex}")
+        stream = self._files.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path(*relative)} was written by another job")
+        if self._files.exists(target) or not self._files.rename(unfinished, target):
+            raise FileExistsError(f"{self.path(relative)} was written by another job")
 
-    def _hadoop_path(self, *relative: str):
-        return self._to_path(self.path(*relative))
+    def _hadoop_path(self, relative: str):
+        return self._path_class(self.path(relative))

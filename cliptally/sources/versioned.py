@@ -1,9 +1,9 @@
 """Output tables that change together, one complete version at a time.
 
-Plain Parquet cannot be replaced atomically, so every step writes to a folder of its own and then
-publishes a small record that lists the folders making up the new version::
+Plain Parquet cannot be replaced atomically, so every step writes to new folders and then publishes
+a small record that lists the folders making up the new version::
 
-    version=000000002/attempt=5f0c1a9e/table=clips/part-*.parquet
+    clips/version=000000002/attempt=w5f0c1a9e/part-*.parquet
     _versions/000000002.json
     _steps/<digest of the step id>/2
 
@@ -15,12 +15,12 @@ has one writer at a time.
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cliptally.schemas import LONG, record
@@ -31,94 +31,98 @@ from cliptally.sources.tables import read_parquet
 # stays at a few dozen folders while each row is rewritten only a handful of times in its life.
 FOLDERS_PER_REWRITE = 16
 
+_UNPARTITIONED = ""
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """One table of a versioned output.
+    """One table of a versioned output, optionally laid out by a `partition` column.
 
     The rows of a step replace the table, or only the partitions that they belong to. With
-    `appends` they are added to it instead, and `combine`, if given, then reduces the rows of
-    several steps to one per key.
+    `appends` they are added instead, and `combine`, if given, then reduces the rows of several
+    steps to one per key.
     """
 
     name: str
     schema: StructType
+    partition: str | None = None
     appends: bool = False
     combine: Callable[[DataFrame], DataFrame] | None = None
 
-    def gets(self, rows: DataFrame) -> DataFrame:
-        """Address rows to this table, in the form that `VersionedOutput.commit` takes."""
-        columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        return rows.select(F.lit(self.name).alias("table"), *columns)
-
 
 @dataclass(frozen=True)
 class Version:
     """The record of one committed step. Number 0 is the empty state before the first step.
 
-    `folders` maps table, then partition ('' if there is none), then each data folder, oldest
-    first, to the number of steps whose rows it holds.
+    `folders` maps table, then partition, then each data folder, oldest first, to the number of
+    steps whose rows it holds. `notes` has the small values that the step stored with its tables.
     """
 
     number: int = 0
     step: str | None = None
-    writer: str | None = None
+    notes: dict = field(default_factory=dict)
     folders: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
 
-    def has_rows(self, table: Table) -> bool:
-        return bool(self.folders.get(table.name))
-
 
 class VersionedOutput:
-    """The versions of `tables` at one location, optionally laid out by a `partition` column."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        tables: Sequence[Table],
-        partition: str | None = None,
-    ):
+    """The versions at one location."""
+
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._root = Folder(spark, location)
-        self._tables = tables
-        self._layout = ["table", partition] if partition else ["table"]
+        self.root = Folder(spark, location)
         self._newest_known: int | None = None
 
     def latest(self) -> Version:
         """The newest complete version."""
         if self._newest_known is None:
-            numbers = (int(name.removesuffix(".json")) for name in self._root.names("_versions"))
+            numbers = (int(name.removesuffix(".json")) for name in self.root.names("_versions"))
             self._newest_known = max(numbers, default=0)
-        while self._root.exists(_record_path(self._newest_known + 1)):
+        while self.root.exists(_record_path(self._newest_known + 1)):
             self._newest_known += 1
         return self.version(self._newest_known)
 
     def version(self, number: int) -> Version:
+        """The version with this number, which must exist."""
         if number == 0:
             return Version()
-        return Version(**json.loads(self._root.read_text(_record_path(number))))
+        return Version(**json.loads(self.root.read_text(_record_path(number))))
 
     def version_of(self, step: str) -> Version | None:
         """The version that `step` committed, if it ever did."""
-        attempted = map(int, self._root.names(_attempts_path(step)))
-        versions = (self.version(n) for n in attempted if self._root.exists(_record_path(n)))
+        attempted = map(int, self.root.names(_attempts_path(step)))
+        versions = (self.version(n) for n in attempted if self.root.exists(_record_path(n)))
         return next((version for version in versions if version.step == step), None)
 
+    def commit(self, step: str, fill: Callable[["Draft"], object]) -> Version:
+        """Let `fill` write the next version and publish it, unless `step` is already committed."""
+        if committed := self.version_of(step):
+            return committed
+        draft = Draft(self, self.latest())
+        fill(draft)
+        version = Version(draft.number, step, draft.notes, draft.folders)
+        self.root.make(f"{_attempts_path(step)}/{version.number}")
+        self.root.publish_text(_record_path(version.number), json.dumps(asdict(version)))
+        return version
+
     def read(
         self, table: Table, version: Version | None = None, partitions: Iterable[str] | None = None
     ) -> DataFrame:
         """A table as of `version` (the newest by default), or only the given partitions of it."""
         held = (version or self.latest()).folders.get(table.name, {})
-        chosen = [held[name] for name in (held if partitions is None else partitions) if name in held]
-        rows = self._read_folders(table.schema, [name for folders in chosen for name in folders])
+        chosen = [held.get(name, {}) for name in (held if partitions is None else partitions)]
+        rows = self.read_folders(table, [name for folders in chosen for name in folders])
         overlapping = any(len(folders) > 1 for folders in chosen)
         return table.combine(rows) if table.combine and overlapping else rows
 
     def read_history(self, table: Table, versions: Iterable[Version]) -> DataFrame:
         """A table that every step replaces, as of each of `versions`, with a `version` column."""
-        folders = _data_folders(versions, table)
-        return self._read_folders(record(table.schema, version=LONG), sorted(folders))
+        numbered = Table(table.name, record(table.schema, version=LONG))
+        return self.read_folders(numbered, sorted(_data_folders(versions, table)))
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's data folders, as they were written."""
+        base = {"basePath": self.root.path(folders[0].partition("/")[0])} if folders else {}
+        return read_parquet(self.spark, table.schema, *map(self.root.path, folders), **base)
 
     def superseded_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the newest versions needs, for a retention job to expire."""
@@ -126,63 +130,79 @@ class VersionedOutput:
             raise ValueError("the newest version is always kept")
         versions = [self.version(number) for number in range(self.latest().number + 1)]
         unneeded = _data_folders(versions) - _data_folders(versions[-versions_kept:])
-        return sorted(map(self._root.path, unneeded))
-
-    def commit(
-        self, step: str, changes: Callable[[Version], Sequence[DataFrame]], writer: str | None = None
-    ) -> Version:
-        """Write `changes(previous version)` as the next version, unless `step` is committed.
-
-        Each DataFrame names its table in a `table` column; see `Table.gets`. All are written by
-        one Spark query, so shuffles that they have in common run once.
-        """
-        if committed := self.version_of(step):
-            return committed
-        previous = self.latest()
-        number = previous.number + 1
-        written = self._write(number, changes(previous))
-        folders = {
-            table.name: self._next_folders(table, previous, written) for table in self._tables
-        }
-        version = Version(number, step, writer, folders)
-        self._root.make(_attempts_path(step), str(number))
-        self._root.publish_text(json.dumps(asdict(version)), _record_path(number))
-        return version
-
-    def _next_folders(self, table: Table, previous: Version, written: str) -> dict:
-        replaced_whole = not table.appends and len(self._layout) == 1
-        held = {} if replaced_whole else dict(previous.folders.get(table.name, {}))
-        for partition, folder in self._partitions(table, written).items():
+        return sorted(map(self.root.path, unneeded))
+
+
+class Draft:
+    """The next version while a step writes it. A table that is not written stays as it was."""
+
+    def __init__(self, output: VersionedOutput, previous: Version):
+        self.previous = previous
+        self.number = previous.number + 1
+        self.notes: dict = {}
+        self.folders = dict(previous.folders)
+        self._output = output
+
+    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A table as the previous version has it."""
+        return self._output.read(table, self.previous, partitions)
+
+    def read_if_any(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame | None:
+        """Like `read`, but None if the previous version does not have the table."""
+        return self.read(table, partitions) if self.previous.folders.get(table.name) else None
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write this step's rows of a table; returns them as read back, to build on cheaply."""
+        written = self._save(table, rows)
+        self._include(table, written)
+        return self._output.read_folders(table, list(written.values()))
+
+    def write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """`write` several tables that do not depend on each other, side by side."""
+        with ThreadPoolExecutor(len(contents)) as pool:
+            writes = {
+                table: pool.submit(inheritable_thread_target(rows.sparkSession)(self.write), table, rows)
+                for table, rows in contents.items()
+            }
+        return {table: write.result() for table, write in writes.items()}
+
+    def write_split(self, rows: DataFrame, column: str, tables: Sequence[Table]) -> None:
+        """Fill several tables in one pass over `rows`, whose `column` names each row's table."""
+        folder = self._new_folder(f"by_{column}")
+        rows.write.partitionBy(column).parquet(self._output.root.path(folder))
+        written = self._partitions(folder)
+        for table in tables:
+            self._include(table, {_UNPARTITIONED: written[table.name]} if table.name in written else {})
+
+    def _save(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; returns the data folder of each partition."""
+        folder = self._new_folder(table.name)
+        rows.to(table.schema).write.parquet(self._output.root.path(folder), partitionBy=table.partition)
+        return self._partitions(folder) if table.partition else {_UNPARTITIONED: folder}
+
+    def _include(self, table: Table, written: Mapping[str, str]) -> None:
+        held = dict(self.folders.get(table.name, {})) if table.appends or table.partition else {}
+        for partition, folder in written.items():
             earlier = held.get(partition, {}) if table.appends else {}
-            held[partition] = self._compact(table, previous.number + 1, {**earlier, folder: 1})
-        return held
+            held[partition] = self._compact(table, {**earlier, folder: 1})
+        self.folders[table.name] = held
 
-    def _compact(self, table: Table, number: int, folders: dict[str, int]) -> dict[str, int]:
+    def _compact(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
         newest = list(folders)[-FOLDERS_PER_REWRITE:]
         if len(newest) < FOLDERS_PER_REWRITE or folders[newest[0]] != folders[newest[-1]]:
             return folders
-        rows = self._read_folders(table.schema, newest)
-        written = self._write(number, [table.gets(table.combine(rows) if table.combine else rows)])
-        (rewritten,) = self._partitions(table, written).values()
+        rows = self._output.read_folders(table, newest)
+        (rewritten,) = self._save(table, table.combine(rows) if table.combine else rows).values()
         kept = {name: steps for name, steps in folders.items() if name not in newest}
-        return self._compact(table, number, {**kept, rewritten: sum(map(folders.get, newest))})
-
-    def _write(self, number: int, parts: Sequence[DataFrame]) -> str:
-        folder = f"version={number:09d}/attempt={uuid.uuid4().hex[:8]}"
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        rows.write.partitionBy(self._layout).parquet(self._root.path(folder))
-        return folder
-
-    def _partitions(self, table: Table, written: str) -> dict[str, str]:
-        """The data folder of each partition of `table` that got rows in the folder `written`."""
-        folder = f"{written}/table={table.name}"
-        if len(self._layout) == 1:
-            return {"": folder} if self._root.exists(folder) else {}
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._root.names(folder)}
-
-    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        locations = map(self._root.path, folders)
-        return read_parquet(self.spark, schema, *locations, basePath=self._root.location)
+        return self._compact(table, {**kept, rewritten: sum(folders[name] for name in newest)})
+
+    def _new_folder(self, name: str) -> str:
+        # The letter keeps Spark from reading an id such as 1e999999 as a number.
+        return f"{name}/version={self.number:09d}/attempt=w{uuid.uuid4().hex[:8]}"
+
+    def _partitions(self, folder: str) -> dict[str, str]:
+        names = self._output.root.names(folder)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
 def _data_folders(versions: Iterable[Version], only: Table | None = None) -> set[str]:

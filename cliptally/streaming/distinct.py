@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.functions import clock
 from cliptally.functions.event_json import event_fields
-from cliptally.functions.lists import as_set
 from cliptally.operators import merge, statistics
-from cliptally.schemas import CLIP_PAIR, DATE, DOUBLE, EVENT, INT, LONG, PUBLISHER_TIME, TEXT, record
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.schemas import CLIP_PAIR, DATE, DOUBLE, EVENT, INT, LONG, TEXT, record
+from cliptally.sources.versioned import Draft, Table, VersionedOutput
 from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, keep_current
 
 CLIPS = Table("clips", CLIP_PAIR, appends=True)
@@ -24,35 +23,37 @@ SET_SIZES = Table("sizes", record(publisher_id=TEXT, unique_clips_count=LONG))
 SEEN_EVENTS = Table("seen_events", record(EVENT, day_no=INT), appends=True)
 DISTINCT_TOTALS = Table("publishers", record(publisher_id=TEXT, count=LONG, viewable_time=DOUBLE))
 
-DAILY_CLIPS = Table("clips", record(record(event_date=DATE), CLIP_PAIR), appends=True)
+_DAY_OF_PUBLISHER = record(event_date=DATE, publisher_id=TEXT)
+DAILY_CLIPS = Table(
+    "clips", record(_DAY_OF_PUBLISHER, clip=TEXT), partition="event_date", appends=True
+)
 DAILY_TOTALS = Table(
-    "publishers", record(record(event_date=DATE), PUBLISHER_TIME, count=LONG, unique_clips_count=LONG)
+    "publishers",
+    record(_DAY_OF_PUBLISHER, viewable_time=DOUBLE, count=LONG, unique_clips_count=LONG),
+    partition="event_date",
 )
 
-_NO_DAY = -(2**31)
+_OFF_CALENDAR_DAY_NO = -(2**31)
 
 
 def follow_unique_clips(
     spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
 ) -> StreamingQuery:
     """Keep each publisher's exact all-time clip set, as rows of pairs, and the size of each set."""
-    sets = VersionedOutput(spark, output, [CLIPS, SET_SIZES])
 
-    def changes(events: DataFrame, previous: Version) -> list[DataFrame]:
-        known = sets.read(CLIPS, previous) if previous.has_rows(CLIPS) else None
-        new_pairs = merge.unseen_rows(statistics.clip_pairs(events), known)
-        sizes = merge.merge_publisher_totals(
-            sets.read(SET_SIZES, previous), events.select("publisher_id"), merge.clip_increments(new_pairs)
-        )
-        return [SET_SIZES.gets(sizes), CLIPS.gets(new_pairs)]
+    def fill(draft: Draft, shown: DataFrame) -> None:
+        unseen = merge.unseen_rows(statistics.clip_pairs(shown), draft.read_if_any(CLIPS))
+        added = merge.clip_increments(draft.write(CLIPS, unseen))
+        sizes = merge.merge_publisher_totals(draft.read(SET_SIZES), shown.drop("clip"), added)
+        draft.write(SET_SIZES, sizes)
 
-    events = event_stream(spark, source, options).select(CLIP_PAIR.names)
-    return keep_current(events, sets, changes, state, options)
+    events = event_stream(spark, source, options)
+    return keep_current(events.select(CLIP_PAIR.names), fill, state, output, options)
 
 
 def current_unique_clips(spark: SparkSession, output: str) -> DataFrame:
     """(publisher_id, unique_clips, unique_clips_count) from the tables of `follow_unique_clips`."""
-    sets = VersionedOutput(spark, output, [CLIPS, SET_SIZES])
+    sets = VersionedOutput(spark, output)
     version = sets.latest()
     return (
         merge.stack(sets.read(CLIPS, version), sets.read(SET_SIZES, version))
@@ -67,29 +68,24 @@ def follow_new_clip_pairs(
     state: str,
     output: str,
     options: StreamOptions = FOLLOW,
-    stored_clips: DataFrame | None = None,
+    stored: merge.StoredTotals | None = None,
 ) -> StreamingQuery:
     """Append each (publisher_id, clip) once, in the update that first shows it.
 
-    Pairs in `stored_clips`, a table with one `unique_clips` list per publisher, are not news.
+    Pairs that are already in the clip sets of `stored` are not announced.
     """
-    announced = VersionedOutput(spark, output, [CLIPS])
-    stored_pairs = []
-    if stored_clips is not None:
-        stored_sets = stored_clips.withColumn("unique_clips", as_set(F.col("unique_clips")))
-        stored_pairs.append(statistics.listed_clips(stored_sets))
+    stored_pairs = [] if stored is None else [statistics.listed_clips(stored.unique_clips)]
 
-    def changes(pairs: DataFrame, previous: Version) -> list[DataFrame]:
-        known = merge.stack(announced.read(CLIPS, previous), *stored_pairs)
-        return [CLIPS.gets(merge.unseen_rows(pairs, known))]
+    def fill(draft: Draft, shown: DataFrame) -> None:
+        draft.write(CLIPS, merge.unseen_rows(shown, merge.stack(draft.read(CLIPS), *stored_pairs)))
 
     pairs = statistics.clip_pairs(event_stream(spark, source, options))
-    return keep_current(pairs, announced, changes, state, options)
+    return keep_current(pairs, fill, state, output, options)
 
 
 def announced_clip_pairs(spark: SparkSession, output: str) -> DataFrame:
     """Every (publisher_id, clip) that `follow_new_clip_pairs` has announced."""
-    return VersionedOutput(spark, output, [CLIPS]).read(CLIPS)
+    return VersionedOutput(spark, output).read(CLIPS)
 
 
 def follow_totals_without_repeats(
@@ -98,28 +94,28 @@ def follow_totals_without_repeats(
     """Keep each publisher's count and time, counting rows that are equal in all six fields once.
 
     A repeat has the timestamp of its original. Seen events are therefore stored in order of their
-    day, and an update is compared only with the days that it mentions.
+    day, and Parquet skips the days that an update does not mention.
     """
-    tables = VersionedOutput(spark, output, [SEEN_EVENTS, DISTINCT_TOTALS])
-
-    def changes(events: DataFrame, previous: Version) -> list[DataFrame]:
-        seen = None
-        if previous.has_rows(SEEN_EVENTS):
-            seen = tables.read(SEEN_EVENTS, previous).where(F.col("day_no").isin(_days(events, "day_no")))
-        fresh = merge.unseen_rows(events, seen)
-        totals = merge.merge_publisher_totals(
-            tables.read(DISTINCT_TOTALS, previous), merge.publisher_increments(fresh)
-        )
-        return [DISTINCT_TOTALS.gets(totals), SEEN_EVENTS.gets(fresh)]
 
-    day_no = F.coalesce(F.unix_date(clock.utc_date(F.col("timestamp"))), F.lit(_NO_DAY))
-    events = statistics.with_publisher(event_stream(spark, source, options))
-    return keep_current(events.select(*event_fields(), day_no.alias("day_no")), tables, changes, state, options)
+    def fill(draft: Draft, arrivals: DataFrame) -> None:
+        seen = draft.read_if_any(SEEN_EVENTS)
+        if seen is not None:
+            seen = seen.where(F.col("day_no").isin(_days(arrivals, "day_no")))
+        unseen = merge.unseen_rows(arrivals, seen).sortWithinPartitions("day_no")
+        added = merge.publisher_increments(draft.write(SEEN_EVENTS, unseen))
+        totals = merge.merge_publisher_totals(draft.read(DISTINCT_TOTALS), added)
+        draft.write(DISTINCT_TOTALS, totals)
+
+    day_no = F.unix_date(clock.utc_date(F.col("timestamp")))
+    events = statistics.with_publisher(event_stream(spark, source, options)).select(
+        *event_fields(), F.coalesce(day_no, F.lit(_OFF_CALENDAR_DAY_NO)).alias("day_no")
+    )
+    return keep_current(events, fill, state, output, options)
 
 
 def current_totals_without_repeats(spark: SparkSession, output: str) -> DataFrame:
     """(publisher_id, count, viewable_time) from the tables of `follow_totals_without_repeats`."""
-    return VersionedOutput(spark, output, [DISTINCT_TOTALS]).read(DISTINCT_TOTALS)
+    return VersionedOutput(spark, output).read(DISTINCT_TOTALS)
 
 
 def follow_daily_statistics(
@@ -129,31 +125,29 @@ def follow_daily_statistics(
 
     No date ever closes. An update reads and restates the dates of its own events and no others.
     """
-    daily = VersionedOutput(spark, output, [DAILY_CLIPS, DAILY_TOTALS], partition="event_date")
-    by_date = ["event_date"]
 
-    def changes(events: DataFrame, previous: Version) -> list[DataFrame]:
-        dates = [str(date) for date in _days(events, "event_date")] if previous.number else []
-        known = daily.read(DAILY_CLIPS, previous, dates) if dates else None
-        new_pairs = merge.unseen_rows(statistics.clip_pairs(events, by_date), known)
+    def fill(draft: Draft, added: DataFrame) -> None:
+        dates = [str(date) for date in _days(added, "event_date")]
+        pairs = statistics.clip_pairs(added, ["event_date"])
+        unseen = merge.unseen_rows(pairs, draft.read_if_any(DAILY_CLIPS, dates))
         totals = merge.merge_publisher_totals(
-            daily.read(DAILY_TOTALS, previous, dates),
-            merge.publisher_increments(events, by_date),
-            merge.clip_increments(new_pairs),
-            within=by_date,
+            draft.read(DAILY_TOTALS, dates),
+            added.drop("clip"),
+            merge.clip_increments(draft.write(DAILY_CLIPS, unseen)),
+            within=["event_date"],
         )
-        return [DAILY_TOTALS.gets(totals), DAILY_CLIPS.gets(new_pairs)]
+        draft.write(DAILY_TOTALS, totals)
 
     dated = statistics.with_publisher_and_date(event_stream(spark, source, options))
-    events = statistics.blank_event_ids(dated).drop("country", "timestamp")
-    return keep_current(events, daily, changes, state, options, costly_to_reread=True)
+    increments = merge.publisher_increments(dated, ["event_date", "clip"])
+    return keep_current(increments, fill, state, output, options, cache_updates=True)
 
 
 def current_daily_statistics(spark: SparkSession, output: str) -> DataFrame:
     """(event_date, publisher_id, viewable_time, count, unique_clips_count) of every date so far."""
-    return VersionedOutput(spark, output, [DAILY_TOTALS]).read(DAILY_TOTALS)
+    return VersionedOutput(spark, output).read(DAILY_TOTALS)
 
 
-def _days(events: DataFrame, column: str) -> list:
+def _days(update: DataFrame, column: str) -> list:
     """The distinct days of an update; the calendar bounds their number."""
-    return [row[0] for row in events.select(column).distinct().collect()]
+    return [row[0] for row in update.select(column).distinct().collect()]

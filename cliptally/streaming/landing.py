@@ -6,28 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.functions import clock
 from cliptally.functions.event_json import event_json
-from cliptally.jobs.ingest import IngestedEvents
+from cliptally.jobs import ingest
 from cliptally.operators import keyed, messages
 from cliptally.schemas import DATE, EVENT, INT, LONG, TEXT, record
 from cliptally.sources.events import stream_event_lines
 from cliptally.sources.tables import read_parquet
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, VersionedOutput
 from cliptally.streaming.runner import FOLLOW, StreamOptions, keep_current, message_stream, start
 
 _LANDED = record(
     record(message_id=LONG, position=INT), EVENT, rejected_text=TEXT, status=TEXT, event_date=DATE
 )
 
-
-def _last_write_per_key(writes: DataFrame) -> DataFrame:
-    return keyed.greatest_per_key(writes, ["key"], ["message_id", "position"])
-
-
+_ORDER_OF_WRITES = ("message_id", "position")
 KEYED_WRITES = Table(
     "entries",
     record(key=TEXT, message_id=LONG, position=INT, value=TEXT),
     appends=True,
-    combine=_last_write_per_key,
+    combine=lambda writes: keyed.greatest_per_key(writes, ["key"], _ORDER_OF_WRITES),
 )
 
 
@@ -68,18 +64,18 @@ def follow_keyed_events(
     with the value, so messages may be read in any order. An update writes only its own keys.
     """
 
-    def changes(events: DataFrame, previous: Version) -> list[DataFrame]:
-        writes = events.where(F.col("event_id").isNotNull())
-        winners = keyed.greatest_per_key(writes, ["event_id"], ["message_id", "position"])
-        return [KEYED_WRITES.gets(winners.withColumns({"key": F.col("event_id"), "value": event_json()}))]
+    def fill(draft: Draft, events: DataFrame) -> None:
+        winners = keyed.greatest_per_key(events, ["event_id"], _ORDER_OF_WRITES)
+        entry = {"key": F.col("event_id"), "value": event_json()}
+        draft.write(KEYED_WRITES, winners.withColumns(entry))
 
-    events = messages.decode_messages(message_stream(spark, source, options).drop("received_at"))
-    return keep_current(events, VersionedOutput(spark, output, [KEYED_WRITES]), changes, state, options)
+    decoded = messages.decode_messages(message_stream(spark, source, options).drop("received_at"))
+    return keep_current(decoded.dropna(subset=["event_id"]), fill, state, output, options)
 
 
 def current_keyed_events(spark: SparkSession, output: str) -> DataFrame:
     """(key, message_id, value) of the store that `follow_keyed_events` keeps."""
-    return VersionedOutput(spark, output, [KEYED_WRITES]).read(KEYED_WRITES).drop("position")
+    return VersionedOutput(spark, output).read(KEYED_WRITES).drop("position")
 
 
 def follow_event_files(
@@ -89,6 +85,5 @@ def follow_event_files(
 
     Read the results with `IngestedEvents(spark, output)`.
     """
-    table = IngestedEvents(spark, output)
     lines = stream_event_lines(spark, source, options.files_per_update)
-    return keep_current(lines, table, table.after_lines, state, options)
+    return keep_current(lines, ingest.add_lines, state, output, options)

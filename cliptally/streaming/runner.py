@@ -5,8 +5,8 @@ Every stream takes three locations. `source` is its input, `state` is Spark's ch
 empty, and restart with both as they were. No stream sets a watermark, so late events always count.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cliptally.schemas import EVENT
 from cliptally.sources.channel import stream_messages
 from cliptally.sources.tables import stream_files
-from cliptally.sources.versioned import Version, VersionedOutput
+from cliptally.sources.versioned import Draft, VersionedOutput
 
 # All-time totals never expire, so they are kept off the heap unless the session says otherwise.
 _STATE_STORE_DEFAULTS = {
@@ -64,33 +64,33 @@ def start(writer: DataStreamWriter, state: str, options: StreamOptions) -> Strea
 
 def keep_current(
     stream: DataFrame,
-    output: VersionedOutput,
-    changes: Callable[[DataFrame, Version], Sequence[DataFrame]],
+    fill: Callable[[Draft, DataFrame], object],
     state: str,
+    output: str,
     options: StreamOptions,
-    costly_to_reread: bool = False,
+    cache_updates: bool = False,
 ) -> StreamingQuery:
-    """Commit `changes(update, previous version)` to `output` for every update of `stream`.
+    """Commit one version of `output` per update of `stream`, written by `fill(draft, update)`.
 
     An update holds the new rows of the stream, or the changed ones if it aggregates. After a stop
     Spark may offer the last update again; it is then recognised by its number and not reapplied.
-    An update that is `costly_to_reread`, or parsed from text, is cached while it is committed.
+    Every use of an update computes all of it again, so set `cache_updates` if there are several.
     """
-    cache = costly_to_reread or options.source_format not in ("parquet", "orc")
+    versions = VersionedOutput(stream.sparkSession, output)
 
     def commit(update: DataFrame, update_no: int) -> None:
-        writer = update.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if _already_committed(output, update_no, writer):
+        stream_id = update.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if _already_committed(versions, update_no, stream_id):
             # The update must still be computed, or Spark's own state would not advance with it.
             update.write.format("noop").mode("append").save()
             return
-        if cache:
-            update.persist()
-        try:
-            output.commit(_step(update_no), lambda previous: changes(update, previous), writer)
-        finally:
-            if cache:
-                update.unpersist()
+
+        def fill_and_sign(draft: Draft) -> None:
+            draft.notes["stream_id"] = stream_id
+            with _cached(update) if cache_updates else nullcontext():
+                fill(draft, update)
+
+        versions.commit(_step(update_no), fill_and_sign)
 
     with _state_store_defaults(stream.sparkSession):
         return start(stream.writeStream.outputMode("update").foreachBatch(commit), state, options)
@@ -100,11 +100,12 @@ def _step(update_no: int) -> str:
     return f"stream-update-{update_no}"
 
 
-def _already_committed(output: VersionedOutput, update_no: int, writer: str) -> bool:
-    """Whether `output` has this update. Fails if it was not written from this stream's state."""
-    committed = output.version_of(_step(update_no))
-    last = committed or output.version_of(_step(update_no - 1))
-    if last.writer != writer if last else update_no > 0:
+def _already_committed(versions: VersionedOutput, update_no: int, stream_id: str) -> bool:
+    """Whether the output has this update. Fails if it was not written from this stream's state."""
+    committed = versions.version_of(_step(update_no))
+    last = committed or versions.version_of(_step(update_no - 1))
+    belong_together = update_no == 0 if last is None else last.notes["stream_id"] == stream_id
+    if not belong_together:
         raise ValueError(
             "the stream's state and output do not belong together; going on would lose or "
             "recount input, so restore the pair or start with both empty"
@@ -112,6 +113,15 @@ def _already_committed(output: VersionedOutput, update_no: int, writer: str) ->
     return committed is not None
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are only set meanwhile."""

@@ -3,10 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptally.jobs.snapshot import SnapshotStore
+from cliptally.jobs import snapshot
 from cliptally.operators.merge import StoredTotals
-from cliptally.operators.messages import unpack_messages
-from cliptally.operators.statistics import blank_event_ids
 from cliptally.streaming.runner import FOLLOW, StreamOptions, keep_current, message_stream
 
 
@@ -25,9 +23,9 @@ def follow_snapshot(
     update time and the rejected messages, all as of the same input. `stored` totals are merged in
     before the first message, and not again on a restart.
     """
-    store = SnapshotStore(spark, output, zone)
     if stored is not None:
-        store.add_stored_totals(stored)
-    messages = message_stream(spark, source, options).drop("received_at")
-    unpacked = blank_event_ids(unpack_messages(messages))
-    return keep_current(unpacked, store, store.after_messages, state, options, costly_to_reread=True)
+        snapshot.SnapshotStore(spark, output).add_stored_totals(stored)
+    added = snapshot.message_contributions(message_stream(spark, source, options), zone)
+    return keep_current(
+        added, snapshot.add_contributions, state, output, options, cache_updates=True
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cliptally.operators import keyed, merge, ranking, sketches, statistics
 from cliptally.schemas import COUNTRY_COUNT, INT, LONG, PUBLISHER_COUNT, PUBLISHER_TIME, TEXT, record
-from cliptally.sources.versioned import Table, Version, VersionedOutput
+from cliptally.sources.versioned import Draft, Table, VersionedOutput
 from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, keep_current
 
 
@@ -78,28 +78,27 @@ def follow_top_publishers(
     The state counts every publisher. Counts only grow, so the new board is found among the old
     one and the publishers that just changed; `n` must therefore stay the same across restarts.
     """
-    ranking.require_board_size(n)
-    board = VersionedOutput(spark, output, [LEADERS])
+    if n < 1:
+        raise ValueError(f"a leaderboard to follow has at least one place, not {n}")
 
-    def changes(changed: DataFrame, previous: Version) -> list[DataFrame]:
-        contenders = merge.stack(board.read(LEADERS, previous), changed)
+    def fill(draft: Draft, changed: DataFrame) -> None:
+        contenders = merge.stack(draft.read(LEADERS), ranking.best(changed, n))
         counts = contenders.groupBy("publisher_id").agg(F.max("count").alias("count"))
-        return [LEADERS.gets(ranking.top_publishers(counts, n))]
+        draft.write(LEADERS, ranking.top_publishers(counts, n))
 
-    counts = statistics.event_count_by_publisher(event_stream(spark, source, options))
-    return keep_current(counts, board, changes, state, options)
+    all_counts = statistics.event_count_by_publisher(event_stream(spark, source, options))
+    return keep_current(all_counts, fill, state, output, options)
 
 
 def current_rows(spark: SparkSession, output: str, table: Table) -> DataFrame:
     """The rows of one of this module's tables after the last complete update."""
-    return VersionedOutput(spark, output, [table]).read(table).drop("as_of_version")
+    return VersionedOutput(spark, output).read(table).drop("as_of_version")
 
 
 def _restate_changed(
     totals: DataFrame, table: Table, state: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
-    def changes(changed: DataFrame, previous: Version) -> list[DataFrame]:
-        return [table.gets(changed.withColumn("as_of_version", F.lit(previous.number + 1)))]
+    def fill(draft: Draft, changed: DataFrame) -> None:
+        draft.write(table, changed.withColumn("as_of_version", F.lit(draft.number)))
 
-    versions = VersionedOutput(totals.sparkSession, output, [table])
-    return keep_current(totals, versions, changes, state, options)
+    return keep_current(totals, fill, state, output, options)
