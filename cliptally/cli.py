@@ -15,7 +15,7 @@ from cliptally.plans.inputs import stored_totals
 from cliptally.sources.events import read_events
 from cliptally.sources.tables import read_parquet
 from cliptally.sources.versioned import VersionedOutput
-from cliptally.streaming import distinct, landing, subscriber, totals
+from cliptally.streaming import daily, distinct, landing, subscriber, totals
 from cliptally.streaming.runner import FOLLOW, StreamOptions
 
 STREAMS = {
@@ -30,7 +30,7 @@ STREAMS = {
     "unique-clips": distinct.follow_unique_clips,
     "new-clip-pairs": distinct.follow_new_clip_pairs,
     "totals-without-repeats": distinct.follow_totals_without_repeats,
-    "daily-statistics": distinct.follow_daily_statistics,
+    "daily-statistics": daily.follow_daily_statistics,
 }
 
 _ROWS_SHOWN = 50

@@ -16,6 +16,7 @@ from cliptally.schemas import BOOLEAN, EVENT, EVENT_FIELDS, NUMERIC_EVENT_FIELDS
 
 _JSON_WHITE_SPACE = " \t\n\r"
 _END_MARK = "cliptally_end_of_text"
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
 def event_fields(event: Column | None = None, fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
@@ -29,7 +30,12 @@ def event_fields(event: Column | None = None, fields: Sequence[str] = EVENT_FIEL
 
 def event_json() -> Column:
     """The row's event as a strict JSON object on one line. Null fields are left out."""
-    return F.to_json(F.struct(*event_fields()), {"ignoreNullFields": "true"})
+    return F.to_json(F.struct(*event_fields()), _WITHOUT_NULLS)
+
+
+def event_list_json() -> Column:
+    """Aggregate: a group's events as a JSON list of such objects. The group must be bounded."""
+    return F.to_json(F.collect_list(F.struct(*event_fields())), _WITHOUT_NULLS)
 
 
 def parse_events(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:

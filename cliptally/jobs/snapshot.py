@@ -43,8 +43,8 @@ class SnapshotStore(VersionedOutput):
             stored.publisher_counts,
             stored.unique_clips.select("publisher_id"),
         )
-        pairs = statistics.clip_pairs(statistics.listed_clips(stored.unique_clips))
-        return self.commit(step, lambda draft: _advance(draft, totals, pairs, stored.country_counts))
+        pairs, views = statistics.listed_clips(stored.unique_clips), stored.country_counts
+        return self.commit(step, lambda draft: _advance(draft, totals, pairs, views))
 
     def rows(self, version: Version | None = None) -> DataFrame:
         """One version as a flat table, with a row per publisher and per country and label."""
@@ -81,7 +81,7 @@ def add_contributions(draft: Draft, added: DataFrame, updated_at: float | None =
     _advance(
         draft,
         totals=added.select("publisher_id", "viewable_time", "count"),
-        pairs=statistics.clip_pairs(added),
+        pairs=added.select("publisher_id", "clip"),
         views=added.select("country", "daynight", F.lit(1).alias("count")),
         rejects=added.where(messages.is_reject()) if "rejected_text" in added.columns else None,
         updated_at=updated_at,
@@ -104,7 +104,7 @@ def _advance(
     rejects: DataFrame | None = None,
     updated_at: float | None = None,
 ) -> None:
-    new_pairs = draft.write(CLIPS, merge.unseen_rows(pairs, draft.read_if_any(CLIPS)))
+    new_pairs = draft.write(CLIPS, merge.new_clip_pairs(pairs, draft.read_if_any(CLIPS)))
     contents = {
         PUBLISHERS: merge.merge_publisher_totals(
             draft.read(PUBLISHERS), totals, merge.clip_increments(new_pairs)

@@ -15,8 +15,8 @@ from cliptally.functions import clock
 from cliptally.functions.numbers import count_sum, finite_sum
 from cliptally.operators import statistics
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 96
+# The most hashes that are ever broadcast; as a join table they take about 60 MB.
+MOST_HASHES_BROADCAST = 1_000_000
 
 
 class StoredTotals(NamedTuple):
@@ -106,29 +106,32 @@ def union_clip_sets(stored: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def unseen_rows(
-    arrivals: DataFrame, known: DataFrame | None, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+def new_clip_pairs(
+    events: DataFrame,
+    known: DataFrame | None,
+    within: Sequence[str] = (),
+    broadcast_limit: int = MOST_HASHES_BROADCAST,
 ) -> DataFrame:
-    """The distinct rows of `arrivals` that `known` lacks, with null equal to null.
+    """The distinct (*within, publisher_id, clip) that `events` have and `known` lacks.
 
-    `known` is None while there is no state yet. State only grows, whereas arrivals are usually
-    few, so they are measured first. If they fit `broadcast_limit` bytes, the state is scanned in
-    place and only the rows that arrived again are shuffled. Otherwise all of it is. Either way the
-    shuffle is by the whole row after partial aggregation, which no key and no repeat can skew.
+    `known` is None while there is no state yet. State only grows, whereas a batch is often small.
+    If it has at most `broadcast_limit` events, their hashes are broadcast and only the known pairs
+    with one of those hashes are shuffled; otherwise all are. Either way the pairs themselves are
+    compared, after partial aggregation, so neither a busy publisher nor a popular clip can skew it.
     """
+    shown = statistics.clip_pairs(events, within)
     if known is None:
-        return arrivals.distinct()
-    names = arrivals.columns
-    row_bytes = F.octet_length(F.concat_ws("", *names)) + _ROW_OVERHEAD_BYTES
-    if arrivals.agg(count_sum(row_bytes)).first()[0] <= broadcast_limit:
-        same = F.expr(" AND ".join(f"known.{name} <=> arrived.{name}" for name in names))
-        known = known.alias("known").join(F.broadcast(arrivals.alias("arrived")), same, "left_semi")
+        return shown.distinct()
+    if events.count() <= broadcast_limit:
+        pair_hash = F.xxhash64(*shown.columns)
+        hashes = F.broadcast(shown.select(pair_hash.alias("shown_hash")))
+        known = known.join(hashes, pair_hash == F.col("shown_hash"), "left_semi")
     return (
-        stack(arrivals, known.withColumn("is_known", F.lit(True)))
-        .groupBy(names)
+        stack(shown, known.withColumn("is_known", F.lit(True)))
+        .groupBy(shown.columns)
         .agg(F.bool_or("is_known").alias("is_known"))
         .where(F.isnull("is_known"))
-        .select(names)
+        .drop("is_known")
     )
 
 

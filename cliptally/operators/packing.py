@@ -1,50 +1,73 @@
-"""Packing events into messages: strict JSON lists of a bounded number of events, on one line.
+"""Packing events into messages: strict JSON lists of a bounded number of events, on one line."""
 
-Cutting events into messages means numbering them, and one numbering would be one task. Events are
-therefore dealt into lanes that are numbered side by side.
-"""
+import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cliptally.functions.event_json import event_json
+from cliptally.functions.event_json import event_json, event_list_json
 from cliptally.functions.numbers import count_sum
 from cliptally.schemas import EVENT_FIELDS
 
 EVENTS_PER_MESSAGE = 10_000
 
-_MESSAGES_PER_LANE = 4
+_FEWEST_MESSAGES_PER_TASK = 4
 _LANES_BY_CONTENT = 256
 _MOST_LANES_PER_BATCH = 2**20
 
 
 def pack_events(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:
-    """(event_count, value): all events in messages of at most `events_per_message`.
+    """(event_count, value): all events of a table in messages of at most `events_per_message`.
 
-    Only the last message of a lane can be short, which adds at most a quarter to the fewest
-    messages possible, and the events are shuffled once.
+    Only the last message of a partition can be short. Small partitions are joined first, so that
+    short messages add at most a quarter to the fewest possible.
     """
     _require_message_size(events_per_message)
-    lanes = max(1, -(-events.count() // (events_per_message * _MESSAGES_PER_LANE)))
-    # The input partition is part of the hash so that copies of one event are spread as well.
-    lane = F.pmod(F.xxhash64("event_id", "timestamp", F.spark_partition_id()), lanes)
-    place = F.row_number().over(Window.partitionBy("lane").orderBy("lane")) - 1
+    tasks = math.ceil(events.count() / (events_per_message * _FEWEST_MESSAGES_PER_TASK))
+    return pack_partitions(events.coalesce(max(tasks, 1)), events_per_message)
+
+
+def pack_partitions(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:
+    """(event_count, value): the events of a table or a stream, packed where they lie.
+
+    It does not matter which events share a message, and grouping them would shuffle every one.
+    Spark therefore writes each event as JSON, and Arrow only joins runs of neighbours.
+    """
+    _require_message_size(events_per_message)
+
+    def message(objects: pa.Array) -> pa.RecordBatch:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(objects)], objects), ",")
+        return pa.record_batch({"event_count": [len(objects)], "objects": joined})
+
+    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = pa.array([], pa.string())
+        for batch in batches:
+            waiting = pa.concat_arrays([waiting, batch["object"].cast(pa.string())])
+            while len(waiting) >= events_per_message:
+                yield message(waiting[:events_per_message])
+                waiting = waiting[events_per_message:]
+        if len(waiting) > 0:
+            yield message(waiting)
+
     return (
-        events.select(*EVENT_FIELDS, lane.alias("lane"))
-        .withColumn("message_no", _message_no(place, events_per_message))
-        .groupBy("lane", "message_no")
-        .agg(*_message())
-        .drop("lane", "message_no")
+        events.select(event_json().alias("object"))
+        .mapInArrow(messages, "event_count bigint, objects string")
+        .select("event_count", F.concat(F.lit("["), "objects", F.lit("]")).alias("value"))
     )
 
 
 def pack_batches(log: DataFrame, events_per_message: int, lane: Column | None = None) -> DataFrame:
     """(batch_id, message_no, event_count, value): each batch in full messages and a last short one.
 
-    A first pass counts the rows of each lane, which tells every lane where its numbering starts
-    within the batch. `lane` must therefore give a row the same value on every evaluation. The
-    default is a hash of the event; for rows read from files, `sources.tables.file_stretch` is
-    cheaper and also spreads identical rows.
+    Filling every message means numbering a batch's events, and one numbering would be one task.
+    Events are therefore dealt into lanes that are numbered side by side. A first pass counts the
+    rows of each lane, which tells every lane where its numbers start within the batch.
+
+    `lane` must give a row the same value in both passes. The default is a hash of the event; for
+    rows read from files, `sources.tables.file_stretch` is cheaper and also spreads identical rows.
     """
     _require_message_size(events_per_message)
     if lane is None:
@@ -54,31 +77,19 @@ def pack_batches(log: DataFrame, events_per_message: int, lane: Column | None =
 
     earlier_lanes = Window.partitionBy("batch_id").orderBy("lane")
     start = count_sum(F.col("count"), earlier_lanes.rowsBetween(Window.unboundedPreceding, -1))
-    starts = laned.groupBy("batch_id", "lane").count().select("batch_id", "lane", start.alias("start"))
+    starts = laned.groupBy("batch_id", "lane").count().withColumn("start", start).drop("count")
 
     # Ordering by every field makes a retried task number its rows as the lost one did.
     in_lane = Window.partitionBy("lane", "batch_id").orderBy(*reversed(EVENT_FIELDS))
+    message_no = F.floor((F.col("start") + F.col("place")) / events_per_message) + 1
     return (
         laned.withColumn("place", F.row_number().over(in_lane) - 1)
         .join(starts, ["lane", "batch_id"])
-        .withColumn("message_no", _message_no(F.col("start") + F.col("place"), events_per_message))
-        .groupBy("batch_id", "message_no")
-        .agg(*_message())
+        .groupBy("batch_id", message_no.cast("int").alias("message_no"))
+        .agg(F.count("*").alias("event_count"), event_list_json().alias("value"))
     )
 
 
-def _message_no(place: Column, events_per_message: int) -> Column:
-    return (F.floor(place / events_per_message) + 1).cast("int")
-
-
-def _message() -> list[Column]:
-    objects = F.array_join(F.collect_list(event_json()), ",")
-    return [
-        F.count("*").alias("event_count"),
-        F.concat(F.lit("["), objects, F.lit("]")).alias("value"),
-    ]
-
-
 def _require_message_size(events_per_message: int) -> None:
     if events_per_message < 1:
         raise ValueError(f"a message holds at least one event, not {events_per_message}")

@@ -15,7 +15,10 @@ _REGISTER_BITS = 15
 
 # A frequent-items summary of this size miscounts by at most 0.03% of all events.
 PUBLISHERS_TRACKED = 10_000
-_SHARDS = 64
+
+_MERGE_GROUPS = 256
+_HASH_CLASSES = 512
+_SPARES = 32
 
 
 def clip_sketches(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -50,39 +53,60 @@ def trailing_clip_estimates(daily_sketches: DataFrame, days: int = 7) -> DataFra
 
 
 def frequency_summaries(events: DataFrame) -> DataFrame:
-    """A few rows of (sketch, spares), one per hash shard, that know the most frequent publishers.
+    """A few hundred rows of (sketch, spares) at most, which together know the busiest publishers.
 
-    When traffic is spread evenly over more publishers than a sketch tracks, it vouches for none
-    of them. `spares` names one publisher of each shard, to fill the board in that case.
+    Each task sketches its own rows, and the sketches are merged in groups. When traffic is spread
+    evenly over more publishers than a sketch tracks, it vouches for none of them. A few narrow hash
+    classes are therefore groups of their own, and each names one spare publisher to fill the board.
     """
-    counted = with_publisher(events).where(F.col("event_id").isNotNull())
-    sketch = F.call_function("approx_top_k_accumulate", F.col("publisher_id"), F.lit(PUBLISHERS_TRACKED))
-    shards = counted.groupBy(F.pmod(F.xxhash64("publisher_id"), _SHARDS))
-    summaries = shards.agg(sketch.alias("sketch"), F.array(F.min("publisher_id")).alias("spares"))
-    return summaries.select("sketch", "spares")
+    publisher = F.col("publisher_id")
+    hash_class = F.pmod(F.xxhash64(publisher), _HASH_CLASSES)
+    group_of_task = _SPARES + F.spark_partition_id() % _MERGE_GROUPS
+    return (
+        with_publisher(events)
+        .where(F.col("event_id").isNotNull())
+        .withColumn("group", F.when(hash_class < _SPARES, hash_class).otherwise(group_of_task))
+        .groupBy("group")
+        .agg(
+            _top_k("accumulate", publisher).alias("sketch"),
+            F.array(F.min(publisher)).alias("spares"),
+        )
+        .drop("group")
+    )
 
 
 def merge_frequency_summaries(*summaries: DataFrame) -> DataFrame:
     """One summary of the events behind all the given ones, with the same bound on its error."""
-    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(PUBLISHERS_TRACKED))
     spares = F.sort_array(F.array_distinct(F.flatten(F.collect_list("spares"))))
     # Without a grouping key Spark's combine fails on tasks that happen to get no rows.
-    everything = stack(*summaries).groupBy(F.lit("all"))
-    merged = everything.agg(sketch.alias("sketch"), F.slice(spares, 1, _SHARDS).alias("spares"))
-    return merged.select("sketch", "spares")
+    return (
+        stack(*summaries)
+        .groupBy(F.lit("all").alias("group"))
+        .agg(
+            _top_k("combine", F.col("sketch")).alias("sketch"),
+            F.slice(spares, 1, _SPARES).alias("spares"),
+        )
+        .drop("group")
+    )
 
 
 def estimated_top_publishers(summary: DataFrame, n: int = ranking.LEADERS) -> DataFrame:
     """(leader_rank, publisher_id, estimated_count) from a frequency summary."""
-    if n > _SHARDS:
-        raise ValueError(f"a frequency summary answers for at most {_SHARDS} leaders, not {n}")
-    tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(PUBLISHERS_TRACKED))
-    seen_once = F.transform(
-        "spares", lambda spare: F.struct(spare.alias("item"), F.lit(1).cast("long").alias("count"))
-    )
+    if n > _SPARES:
+        raise ValueError(f"a frequency summary answers for at most {_SPARES} leaders, not {n}")
+
+    def seen_once(spare: Column) -> Column:
+        return F.struct(spare.alias("item"), F.lit(1).cast("long").alias("count"))
+
+    candidates = F.concat(_top_k("estimate", F.col("sketch")), F.transform("spares", seen_once))
     counts = (
-        summary.select(F.inline(F.concat(tracked, seen_once)))
+        summary.select(F.inline(candidates))
         .groupBy(F.col("item").alias("publisher_id"))
         .agg(F.max("count").alias("count"))
     )
     return ranking.top_publishers(counts, n).withColumnRenamed("count", "estimated_count")
+
+
+def _top_k(stage: str, value: Column) -> Column:
+    """One of Spark's `approx_top_k_*` functions, which have no Python wrappers."""
+    return F.call_function(f"approx_top_k_{stage}", value, F.lit(PUBLISHERS_TRACKED))

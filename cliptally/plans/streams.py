@@ -14,7 +14,7 @@ from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import event_log, stored_totals
 from cliptally.sources.scratch import scratch_location
 from cliptally.sources.tables import table_location
-from cliptally.streaming import distinct, landing, subscriber, totals
+from cliptally.streaming import daily, distinct, landing, subscriber, totals
 from cliptally.streaming.runner import CATCH_UP, StreamOptions
 
 
@@ -140,8 +140,8 @@ FROM {sql.PUBLISHER_EVENTS} GROUP BY ALL
 
 def stream_new_clip_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every clip announced because a publisher showed it for the first time."""
-    stored = stored_totals(spark, folder)
-    output = _catch_up(distinct.follow_new_clip_pairs, spark, _events(folder), stored=stored)
+    stored = table_location(folder, "stored_unique_clips")
+    output = _catch_up(distinct.follow_new_clip_pairs, spark, _events(folder), known_clips=stored)
     return distinct.announced_clip_pairs(spark, output)
 
 
@@ -165,8 +165,8 @@ FROM (SELECT DISTINCT * FROM {sql.FINITE_EVENTS}) WHERE publisher_id IS NOT NULL
 
 def stream_daily_publisher_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Publisher statistics per calendar day, with late events restating their own day."""
-    output = _catch_up(distinct.follow_daily_statistics, spark, _events(folder))
-    return distinct.current_daily_statistics(spark, output)
+    output = _catch_up(daily.follow_daily_statistics, spark, _events(folder))
+    return daily.current_daily_statistics(spark, output)
 
 
 STREAM_DAILY_PUBLISHER_STATISTICS_SQL = f"""

@@ -28,15 +28,16 @@ def read_channel(spark: SparkSession, channel: str) -> DataFrame:
 
 
 def stream_messages(
-    spark: SparkSession, source: str, file_format: str = "parquet", files_per_update: int | None = None
+    spark: SparkSession, source: str, file_format: str = "parquet", **options: int
 ) -> DataFrame:
-    """(message_id, received_at, value) from a message log, or from a channel if the format is 'text'.
+    """(message_id, received_at, value) from a message log or, in 'text' format, from a channel.
 
     A channel carries no ids. There, the time at which a file was written stands for both the
     arrival and the id of its messages, so ids still rise with arrival but are not unique.
     """
     if file_format != "text":
-        return stream_files(spark, MESSAGE, source, file_format, files_per_update)
-    lines = stream_files(spark, record(value=TEXT), source, file_format, files_per_update)
+        return stream_files(spark, MESSAGE, source, file_format, **options)
     written = F.col("_metadata.file_modification_time")
-    return lines.select(F.unix_micros(written).alias("message_id"), written.alias("received_at"), "value")
+    return stream_files(spark, record(value=TEXT), source, file_format, **options).select(
+        F.unix_micros(written).alias("message_id"), written.alias("received_at"), "value"
+    )

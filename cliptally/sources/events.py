@@ -15,14 +15,20 @@ def read_events(spark: SparkSession, location: str, file_format: str = "parquet"
     return spark.read.format(file_format).schema(EVENT).options(**FAIL_ON_BAD_FILES).load(location)
 
 
-def stream_event_lines(
-    spark: SparkSession, folder: str, files_per_update: int | None = None
-) -> DataFrame:
+def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line) for the lines of the text files in a folder."""
+    return _named_lines(spark.read.options(**FAIL_ON_BAD_FILES).text(folder))
+
+
+def stream_event_lines(spark: SparkSession, folder: str, **options: int) -> DataFrame:
     """(file_name, line) for the lines of the text files that appear in a folder."""
-    lines = stream_files(spark, record(value=TEXT), folder, "text", files_per_update)
-    return lines.select(file_name().alias("file_name"), F.col("value").alias("line"))
+    return _named_lines(stream_files(spark, record(value=TEXT), folder, "text", **options))
 
 
 def file_name() -> Column:
     """The name of the file that a row was read from, without Spark's percent-encoding."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(file_name().alias("file_name"), F.col("value").alias("line"))

@@ -69,14 +69,12 @@ def stream_files(
     schema: StructType,
     location: str,
     file_format: str = "parquet",
-    files_per_update: int | None = None,
+    **options: int,
 ) -> DataFrame:
     """Follow a folder, or take a single file, as a stream. Each file is delivered once."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**FAIL_ON_BAD_FILES)
+    reader = spark.readStream.format(file_format).schema(schema)
     # By default Spark skips a file that is a week older than the newest; late input must count.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_update is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_update)
+    reader = reader.options(maxFileAge="36500d", **FAIL_ON_BAD_FILES, **options)
     if Folder(spark, location).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = location.rpartition("/")

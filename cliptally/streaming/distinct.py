@@ -1,39 +1,53 @@
 """Streams that must remember everything they have seen: exact clip sets and repeated events.
 
-Their memory is a table in the output rather than Spark's state store. A streaming `collect_set`
-would hold a publisher's whole set in one value, and a streaming `dropDuplicates` would send all
-copies of a row to one task. Here each update is made distinct with partial aggregation, compared
-with the table, and only what is new is added, in the same commit as the totals.
+Spark's state store holds one small entry per distinct row, never a publisher's whole set. An update
+looks up only its own rows and appends only what is new, so its cost does not grow with the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cliptally.functions import clock
 from cliptally.functions.event_json import event_fields
 from cliptally.operators import merge, statistics
-from cliptally.schemas import CLIP_PAIR, DATE, DOUBLE, EVENT, INT, LONG, TEXT, record
+from cliptally.schemas import CLIP_PAIR, DOUBLE, LONG, PUBLISHER_CLIPS, TEXT, record
+from cliptally.sources.tables import stream_files
 from cliptally.sources.versioned import Draft, Table, VersionedOutput
 from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, keep_current
 
 CLIPS = Table("clips", CLIP_PAIR, appends=True)
-SET_SIZES = Table("sizes", record(publisher_id=TEXT, unique_clips_count=LONG))
-
-SEEN_EVENTS = Table("seen_events", record(EVENT, day_no=INT), appends=True)
-DISTINCT_TOTALS = Table("publishers", record(publisher_id=TEXT, count=LONG, viewable_time=DOUBLE))
-
-_DAY_OF_PUBLISHER = record(event_date=DATE, publisher_id=TEXT)
-DAILY_CLIPS = Table(
-    "clips", record(_DAY_OF_PUBLISHER, clip=TEXT), partition="event_date", appends=True
+SET_SIZES = Table(
+    "sizes",
+    record(publisher_id=TEXT, unique_clips_count=LONG),
+    appends=True,
+    combine=merge.merge_publisher_totals,
 )
-DAILY_TOTALS = Table(
+DISTINCT_TOTALS = Table(
     "publishers",
-    record(_DAY_OF_PUBLISHER, viewable_time=DOUBLE, count=LONG, unique_clips_count=LONG),
-    partition="event_date",
+    record(publisher_id=TEXT, count=LONG, viewable_time=DOUBLE),
+    appends=True,
+    combine=merge.merge_publisher_totals,
 )
 
-_OFF_CALENDAR_DAY_NO = -(2**31)
+
+def first_sightings(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each distinct row of a stream once, in the update that first brings it; null equals null.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation combines
+    them before the shuffle. Rows are stamped with the time of their update, which Spark fixes per
+    update and restores on a replay, and a row is new if it has no other stamp. The rows of the
+    stream `known` count as seen long ago.
+    """
+    this_update = F.current_timestamp()
+    stamped = rows.withColumn("seen_at", this_update)
+    if known is not None:
+        stamped = stamped.unionByName(known.withColumn("seen_at", F.timestamp_seconds(F.lit(0))))
+    return (
+        stamped.groupBy(rows.columns)
+        .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+        .where((F.col("first_seen") == this_update) & (F.col("last_seen") == this_update))
+        .select(rows.columns)
+    )
 
 
 def follow_unique_clips(
@@ -41,14 +55,14 @@ def follow_unique_clips(
 ) -> StreamingQuery:
     """Keep each publisher's exact all-time clip set, as rows of pairs, and the size of each set."""
 
-    def fill(draft: Draft, shown: DataFrame) -> None:
-        unseen = merge.unseen_rows(statistics.clip_pairs(shown), draft.read_if_any(CLIPS))
-        added = merge.clip_increments(draft.write(CLIPS, unseen))
-        sizes = merge.merge_publisher_totals(draft.read(SET_SIZES), shown.drop("clip"), added)
-        draft.write(SET_SIZES, sizes)
+    def fill(draft: Draft, unseen: DataFrame) -> None:
+        growth = unseen.groupBy("publisher_id").agg(F.count("clip").alias("unique_clips_count"))
+        draft.write(CLIPS, statistics.clip_pairs(unseen))
+        draft.write(SET_SIZES, growth)
 
-    events = event_stream(spark, source, options)
-    return keep_current(events.select(CLIP_PAIR.names), fill, state, output, options)
+    # Null clips stay in, so that a publisher without any clip gets the size 0.
+    shown = statistics.with_publisher(event_stream(spark, source, options)).select(CLIP_PAIR.names)
+    return keep_current(first_sightings(shown), fill, state, output, options, cache_updates=True)
 
 
 def current_unique_clips(spark: SparkSession, output: str) -> DataFrame:
@@ -68,19 +82,19 @@ def follow_new_clip_pairs(
     state: str,
     output: str,
     options: StreamOptions = FOLLOW,
-    stored: merge.StoredTotals | None = None,
+    known_clips: str | None = None,
 ) -> StreamingQuery:
     """Append each (publisher_id, clip) once, in the update that first shows it.
 
-    Pairs that are already in the clip sets of `stored` are not announced.
+    `known_clips` is the location of a Parquet table of clip lists that are not to be announced.
+    It enters the state whole with the first update and is not read again.
     """
-    stored_pairs = [] if stored is None else [statistics.listed_clips(stored.unique_clips)]
-
-    def fill(draft: Draft, shown: DataFrame) -> None:
-        draft.write(CLIPS, merge.unseen_rows(shown, merge.stack(draft.read(CLIPS), *stored_pairs)))
-
-    pairs = statistics.clip_pairs(event_stream(spark, source, options))
-    return keep_current(pairs, fill, state, output, options)
+    known = None
+    if known_clips is not None:
+        clip_lists = stream_files(spark, PUBLISHER_CLIPS, known_clips)
+        known = statistics.clip_pairs(statistics.listed_clips(clip_lists))
+    unseen = first_sightings(statistics.clip_pairs(event_stream(spark, source, options)), known)
+    return keep_current(unseen, lambda draft, new: draft.write(CLIPS, new), state, output, options)
 
 
 def announced_clip_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -91,63 +105,16 @@ def announced_clip_pairs(spark: SparkSession, output: str) -> DataFrame:
 def follow_totals_without_repeats(
     spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
 ) -> StreamingQuery:
-    """Keep each publisher's count and time, counting rows that are equal in all six fields once.
+    """Keep each publisher's count and time, counting rows that are equal in all six fields once."""
 
-    A repeat has the timestamp of its original. Seen events are therefore stored in order of their
-    day, and Parquet skips the days that an update does not mention.
-    """
+    def fill(draft: Draft, unseen: DataFrame) -> None:
+        growth = merge.merge_publisher_totals(merge.publisher_increments(unseen))
+        draft.write(DISTINCT_TOTALS, growth)
 
-    def fill(draft: Draft, arrivals: DataFrame) -> None:
-        seen = draft.read_if_any(SEEN_EVENTS)
-        if seen is not None:
-            seen = seen.where(F.col("day_no").isin(_days(arrivals, "day_no")))
-        unseen = merge.unseen_rows(arrivals, seen).sortWithinPartitions("day_no")
-        added = merge.publisher_increments(draft.write(SEEN_EVENTS, unseen))
-        totals = merge.merge_publisher_totals(draft.read(DISTINCT_TOTALS), added)
-        draft.write(DISTINCT_TOTALS, totals)
-
-    day_no = F.unix_date(clock.utc_date(F.col("timestamp")))
-    events = statistics.with_publisher(event_stream(spark, source, options)).select(
-        *event_fields(), F.coalesce(day_no, F.lit(_OFF_CALENDAR_DAY_NO)).alias("day_no")
-    )
-    return keep_current(events, fill, state, output, options)
+    events = statistics.with_publisher(event_stream(spark, source, options)).select(event_fields())
+    return keep_current(first_sightings(events), fill, state, output, options)
 
 
 def current_totals_without_repeats(spark: SparkSession, output: str) -> DataFrame:
     """(publisher_id, count, viewable_time) from the tables of `follow_totals_without_repeats`."""
     return VersionedOutput(spark, output).read(DISTINCT_TOTALS)
-
-
-def follow_daily_statistics(
-    spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
-) -> StreamingQuery:
-    """Keep the publisher statistics of every UTC date, in a table laid out by `event_date`.
-
-    No date ever closes. An update reads and restates the dates of its own events and no others.
-    """
-
-    def fill(draft: Draft, added: DataFrame) -> None:
-        dates = [str(date) for date in _days(added, "event_date")]
-        pairs = statistics.clip_pairs(added, ["event_date"])
-        unseen = merge.unseen_rows(pairs, draft.read_if_any(DAILY_CLIPS, dates))
-        totals = merge.merge_publisher_totals(
-            draft.read(DAILY_TOTALS, dates),
-            added.drop("clip"),
-            merge.clip_increments(draft.write(DAILY_CLIPS, unseen)),
-            within=["event_date"],
-        )
-        draft.write(DAILY_TOTALS, totals)
-
-    dated = statistics.with_publisher_and_date(event_stream(spark, source, options))
-    increments = merge.publisher_increments(dated, ["event_date", "clip"])
-    return keep_current(increments, fill, state, output, options, cache_updates=True)
-
-
-def current_daily_statistics(spark: SparkSession, output: str) -> DataFrame:
-    """(event_date, publisher_id, viewable_time, count, unique_clips_count) of every date so far."""
-    return VersionedOutput(spark, output).read(DAILY_TOTALS)
-
-
-def _days(update: DataFrame, column: str) -> list:
-    """The distinct days of an update; the calendar bounds their number."""
-    return [row[0] for row in update.select(column).distinct().collect()]

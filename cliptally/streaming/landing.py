@@ -85,5 +85,5 @@ def follow_event_files(
 
     Read the results with `IngestedEvents(spark, output)`.
     """
-    lines = stream_event_lines(spark, source, options.files_per_update)
+    lines = stream_event_lines(spark, source, **options.update_limit)
     return keep_current(lines, ingest.add_lines, state, output, options)

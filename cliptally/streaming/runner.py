@@ -17,12 +17,14 @@ from cliptally.sources.channel import stream_messages
 from cliptally.sources.tables import stream_files
 from cliptally.sources.versioned import Draft, VersionedOutput
 
-# All-time totals never expire, so they are kept off the heap unless the session says otherwise.
+# All-time state never expires. Unless the session says otherwise it is kept off the heap, only its
+# changes are uploaded, and writes are spared the lookup that would just serve to count its rows.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,13 +33,23 @@ class StreamOptions:
     """How a stream reads and how often it updates its output.
 
     With `stop_when_caught_up` it works through the input that is there and ends, which suits a
-    scheduled job; otherwise it looks for more every `interval_seconds`.
+    scheduled job; otherwise it looks for more every `interval_seconds`. A backlog is taken in
+    updates of `bytes_per_update`, or of `files_per_update` if that is set, so a stop never throws
+    away more than one update's work.
     """
 
     interval_seconds: float = 10
     stop_when_caught_up: bool = False
     source_format: str = "parquet"
     files_per_update: int | None = None
+    bytes_per_update: int = 256 * 1024**3
+
+    @property
+    def update_limit(self) -> dict[str, int]:
+        """The option that bounds an update of Spark's file source, which accepts only one."""
+        if self.files_per_update is not None:
+            return {"maxFilesPerTrigger": self.files_per_update}
+        return {"maxBytesPerTrigger": self.bytes_per_update}
 
 
 FOLLOW = StreamOptions()
@@ -46,12 +58,12 @@ CATCH_UP = StreamOptions(stop_when_caught_up=True)
 
 def event_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
     """The six event fields of the files that appear at `source`."""
-    return stream_files(spark, EVENT, source, options.source_format, options.files_per_update)
+    return stream_files(spark, EVENT, source, options.source_format, **options.update_limit)
 
 
 def message_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
     """(message_id, received_at, value) of a message log or, in text format, of a channel."""
-    return stream_messages(spark, source, options.source_format, options.files_per_update)
+    return stream_messages(spark, source, options.source_format, **options.update_limit)
 
 
 def start(writer: DataStreamWriter, state: str, options: StreamOptions) -> StreamingQuery:

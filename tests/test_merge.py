@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from cliptally import schemas
 from cliptally.operators import merge, statistics
 from tests import awkward_tables as awkward
-from tests.support import bag, event, frame
+from tests.support import bag, event, frame, plan_of
 
 EVENTS = st.tuples(
     st.sampled_from(awkward.CLIPS),
@@ -41,11 +41,11 @@ def test_stored_clip_counts_are_recounted(spark):
     assert bag(statistics.clip_sets_as_text(merged)) == bag([("01", ",a,b", 3), ("02", "", 0)])
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [(merge.BROADCAST_LIMIT_BYTES, True), (100, False)])
-def test_unseen_rows_are_broadcast_only_within_the_limit(spark, limit, broadcasts):
-    known = [event(clip=None), event(time=0.0), event(time=0.0), event(clip="only known")]
-    new = [event(clip="new"), event(clip=None, country=None)]
-    arrivals = frame(spark, [event(clip=None), event(time=-0.0), *new, *new])
-    unseen = merge.unseen_rows(arrivals, frame(spark, known), limit)
+@pytest.mark.parametrize(("limit", "broadcasts"), [(7, True), (6, False)])
+def test_a_batch_is_broadcast_only_within_the_limit(spark, limit, broadcasts):
+    known = frame(spark, [("01", "a"), ("01", ""), ("02", "only known")], schemas.CLIP_PAIR)
+    new = [("01", "b"), ("02", "a")]
+    shown = frame(spark, [("01", "a"), ("01", ""), ("01", None), *new, *new], schemas.CLIP_PAIR)
+    unseen = merge.new_clip_pairs(shown, known, broadcast_limit=limit)
     assert bag(unseen) == bag(new)
-    assert ("Broadcast" in unseen._jdf.queryExecution().executedPlan().toString()) == broadcasts
+    assert ("Broadcast" in plan_of(unseen)) == broadcasts

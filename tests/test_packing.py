@@ -7,9 +7,19 @@ import pytest
 from cliptally import schemas
 from cliptally.jobs.publish import publish_events
 from cliptally.operators import packing
+from cliptally.operators.generator import generate_events
 from cliptally.plans import messaging
 from cliptally.plans.inputs import event_log
-from tests.support import FIRST_BATCH, SECOND_BATCH, bag, event, finite_only, frame, write_rows
+from tests.support import (
+    FIRST_BATCH,
+    SECOND_BATCH,
+    bag,
+    event,
+    finite_only,
+    frame,
+    plan_of,
+    write_rows,
+)
 
 
 def events_in(text):
@@ -67,6 +77,15 @@ def test_published_events_come_back_unchanged(spark, request, tables, size):
     assert len(sizes) <= 1.25 * math.ceil(len(sent) / size)
 
 
+def test_messages_are_filled_across_arrow_batches_without_a_shuffle(spark):
+    events = generate_events(spark, 40_000).drop("event_no")
+    packed = packing.pack_events(events, 15_000)
+    messages = packed.collect()
+    assert [message.event_count for message in messages] == [15_000, 15_000, 10_000]
+    assert bag(row for message in messages for row in events_in(message.value)) == bag(events)
+    assert "Exchange" not in plan_of(packed)
+
+
 def test_publishing_adds_to_the_channel(spark, tmp_path):
     for batch in (FIRST_BATCH, SECOND_BATCH):
         publish_events(frame(spark, batch), str(tmp_path), events_per_message=2)

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,9 +16,9 @@ from cliptally.operators import keyed, statistics
 from cliptally.plans import messaging, snapshots, streams
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import stored_totals
-from cliptally.sources.tables import TABLE_SCHEMAS
+from cliptally.sources.tables import TABLE_SCHEMAS, table_location
 from cliptally.sources.versioned import VersionedOutput
-from cliptally.streaming import distinct, landing, subscriber, totals
+from cliptally.streaming import daily, distinct, landing, publisher, subscriber, totals
 from cliptally.streaming.runner import CATCH_UP, StreamOptions
 from tests.awkward_tables import TABLES
 from tests.support import (
@@ -73,8 +74,8 @@ EVENT_STREAMS = {
         distinct.current_totals_without_repeats,
         streams.STREAM_TOTALS_WITHOUT_REPEATS_SQL,
     ),
-    distinct.follow_daily_statistics: (
-        distinct.current_daily_statistics,
+    daily.follow_daily_statistics: (
+        daily.current_daily_statistics,
         streams.STREAM_DAILY_PUBLISHER_STATISTICS_SQL,
     ),
 }
@@ -98,6 +99,11 @@ class Deployment:
     def run(self, follow, options=FILE_BY_FILE, **arguments):
         self.start(follow, options, **arguments).awaitTermination()
 
+    def forget_first_update(self):
+        """Without its commit mark, Spark takes the update for unfinished and runs it again."""
+        for mark in ("0", ".0.crc"):
+            (Path(self.state) / "commits" / mark).unlink()
+
     def run_through_a_crash(self, follow, table, **arguments):
         """Feed a table in three shuffled parts. The second is committed, but Spark never learns so."""
         rows = random.Random(1).sample(TABLES[table], len(TABLES[table]))
@@ -162,8 +168,8 @@ def test_stored_totals_count_once_across_restarts(spark, deployment, expected, a
 
 
 def test_each_new_pair_is_announced_once(spark, deployment, expected, awkward_folder):
-    stored = stored_totals(spark, awkward_folder)
-    deployment.run_through_a_crash(distinct.follow_new_clip_pairs, "view_events", stored=stored)
+    known = table_location(awkward_folder, "stored_unique_clips")
+    deployment.run_through_a_crash(distinct.follow_new_clip_pairs, "view_events", known_clips=known)
     announced = distinct.announced_clip_pairs(spark, deployment.output)
     assert bag(announced) == expected(streams.STREAM_NEW_CLIP_PAIRS_SQL)
 
@@ -173,9 +179,7 @@ def test_events_land_once_when_an_update_is_replayed(spark, deployment, expected
     assert landing.landed_events(spark, deployment.output).isEmpty()
     deployment.deliver(TABLES["channel_messages"][1::2], schemas.MESSAGE)
     deployment.run(landing.follow_events)
-    # Without its commit mark, Spark takes the update for unfinished and runs it again.
-    for mark in ("0", ".0.crc"):
-        (tmp_path / "state" / "commits" / mark).unlink()
+    deployment.forget_first_update()
     deployment.deliver(TABLES["channel_messages"][0::2], schemas.MESSAGE)
     deployment.run(landing.follow_events)
     landed = landing.landed_events(spark, deployment.output)
@@ -196,6 +200,34 @@ def test_messages_published_while_the_subscriber_is_down_count_once(spark, deplo
         assert bag(snapshot_rows(spark, deployment.output)) == bag(rows)
 
 
+def test_a_restarted_publisher_sends_each_event_once(spark, deployment, tmp_path):
+    deployment.deliver(FIRST_BATCH)
+    deployment.run(publisher.follow_and_publish, events_per_message=2)
+    deployment.forget_first_update()
+    deployment.deliver(SECOND_BATCH)
+    deployment.run(publisher.follow_and_publish, events_per_message=2)
+
+    state, output = str(tmp_path / "subscriber"), str(tmp_path / "snapshot")
+    as_text = replace(CATCH_UP, source_format="text")
+    subscriber.follow_snapshot(spark, deployment.output, state, output, as_text).awaitTermination()
+    assert bag(snapshot_rows(spark, output)) == bag(SNAPSHOT_AFTER_BOTH)
+
+
+def test_a_backlog_is_taken_in_bounded_updates(spark, deployment):
+    deployment.deliver(FIRST_BATCH)
+    deployment.deliver(SECOND_BATCH)
+    deployment.run(totals.follow_viewable_time, replace(CATCH_UP, bytes_per_update=1))
+    assert VersionedOutput(spark, deployment.output).latest().number == 2
+
+
+def test_a_pair_is_announced_by_the_update_that_first_shows_it(spark, deployment):
+    for clips, announced in [("aab", "ab"), ("bc", "abc"), ("ac", "abc")]:
+        deployment.deliver([event(clip=clip) for clip in clips])
+        deployment.run(distinct.follow_new_clip_pairs)
+        found = distinct.announced_clip_pairs(spark, deployment.output)
+        assert bag(found) == bag(("01", clip) for clip in announced)
+
+
 def test_events_that_came_while_off_the_board_count(spark, deployment):
     for batch, leader in [(FIRST_BATCH, (1, "01", 3)), (SECOND_BATCH, (1, "02", 4))]:
         deployment.deliver(batch)
@@ -214,13 +246,13 @@ def test_delivering_everything_twice_changes_no_total(spark, deployment, expecte
 def test_a_late_event_restates_only_its_own_date(spark, deployment):
     def files_after(rows):
         deployment.deliver(rows)
-        deployment.run(distinct.follow_daily_statistics)
-        return set(distinct.current_daily_statistics(spark, deployment.output).inputFiles())
+        deployment.run(daily.follow_daily_statistics)
+        return set(daily.current_daily_statistics(spark, deployment.output).inputFiles())
 
     before = files_after([event(), event(at=NEW_YEAR + 365 * DAY)])
     after = files_after([event(), event(clip="late")])
     assert [path.split("/")[-2] for path in before & after] == ["event_date=2024-12-31"]
-    assert bag(distinct.current_daily_statistics(spark, deployment.output)) == bag(
+    assert bag(daily.current_daily_statistics(spark, deployment.output)) == bag(
         [(date(2024, 1, 1), "01", 3.0, 3, 2), (date(2024, 12, 31), "01", 1.0, 1, 1)]
     )
 
