@@ -4,22 +4,35 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cliptally import schemas
-from cliptally.jobs import export, keyed_store, publish, quarantine, replay, snapshot
+from cliptally.functions.clock import utc_date_of_instant
+from cliptally.jobs import (
+    consolidate,
+    export,
+    ingest,
+    keyed_store,
+    publish,
+    quarantine,
+    replay,
+    snapshot,
+    summaries,
+)
 from cliptally.operators.packing import EVENTS_PER_MESSAGE
 from cliptally.plans.catalog import QUERIES
 from cliptally.plans.inputs import stored_totals
 from cliptally.sources.events import read_events
 from cliptally.sources.tables import read_parquet
 from cliptally.sources.versioned import VersionedOutput
-from cliptally.streaming import daily, distinct, landing, subscriber, totals
+from cliptally.streaming import daily, distinct, landing, publisher, subscriber, totals
 from cliptally.streaming.runner import FOLLOW, StreamOptions
 
 STREAMS = {
     "snapshot": subscriber.follow_snapshot,
+    "channel": publisher.follow_and_publish,
     "events": landing.follow_events,
     "keyed-events": landing.follow_keyed_events,
     "event-files": landing.follow_event_files,
@@ -32,6 +45,11 @@ STREAMS = {
     "totals-without-repeats": distinct.follow_totals_without_repeats,
     "daily-statistics": daily.follow_daily_statistics,
 }
+SUMMARIES = {
+    "clips": summaries.ClipSummaries,
+    "daily-clips": summaries.DailyClipSummaries,
+    "publishers": summaries.PublisherFrequencies,
+}
 
 _ROWS_SHOWN = 50
 
@@ -42,6 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.run(SparkSession.builder.appName(f"cliptally {args.command}").getOrCreate(), args)
 
 
+def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_events(spark, args.events, args.events_format)
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of random events."""
     publish.write_generated_events(
@@ -51,16 +73,17 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack a table of events into messages and add them to a channel folder."""
-    publish.publish_events(read_events(spark, args.events), args.channel, args.events_per_message)
+    publish.publish_events(_events(spark, args), args.channel, args.events_per_message)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep an output current from a stream; 'snapshot' is the subscriber."""
     follow = STREAMS[args.stream]
-    given = {"zone": args.zone, "stored": args.stored and stored_totals(spark, args.stored)}
-    given = {name: value for name, value in given.items() if value is not None}
+    stored = args.stored and stored_totals(spark, args.stored)
+    offered = {"zone": args.zone, "stored": stored, "known_clips": args.known_clips}
+    given = {name: value for name, value in offered.items() if value is not None}
     if unknown := given.keys() - inspect.signature(follow).parameters.keys():
-        raise SystemExit(f"the stream {args.stream} does not take --{min(unknown)}")
+        raise SystemExit(f"{args.stream} does not take --{min(unknown).replace('_', '-')}")
     options = StreamOptions(
         args.interval, args.stop_when_caught_up, args.source_format, args.files_per_update
     )
@@ -72,23 +95,53 @@ def _apply_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     store = snapshot.SnapshotStore(spark, args.snapshot)
     if args.stored:
         store.add_stored_totals(stored_totals(spark, args.stored))
-    store.add_events(read_events(spark, args.events), args.step, args.zone)
+    store.add_events(_events(spark, args), args.step, args.zone)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a message log to a snapshot day by day."""
     messages = read_parquet(spark, schemas.MESSAGE, args.messages)
-    replay.replay_message_log(messages, args.snapshot, args.zone).show(_ROWS_SHOWN)
+    if args.before:
+        messages = messages.where(utc_date_of_instant(messages["received_at"]) < args.before)
+    versions = replay.replay_message_log(messages, args.snapshot, args.zone)
+    versions.orderBy("received_date").show(_ROWS_SHOWN)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the rejected messages of a snapshot that can be mended."""
+    snapshot.SnapshotStore(spark, args.snapshot).recover_rejects(args.step, args.zone)
+
+
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the newest archived document of each retired subscriber into a snapshot."""
+    archived = read_parquet(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
+    consolidate.take_over_archive(archived, args.snapshot)
+
+
+def _merge_subscribers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the combined totals of the newest archived document of each subscriber."""
+    archived = read_parquet(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
+    consolidate.merge_subscriber_snapshots(archived, args.step, args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a snapshot as a nested document."""
-    export.export_snapshot(snapshot.SnapshotStore(spark, args.snapshot), args.output)
+    store = snapshot.SnapshotStore(spark, args.snapshot)
+    updated_at = store.latest().notes.get("last_update_timestamp")
+    if args.lookups:
+        export.export_lookups(store.totals(), args.output, updated_at, file_format=args.format)
+    else:
+        export.export_snapshot(store, args.output, updated_at, file_format=args.format)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the JSON-lines event files of a folder, each once, and quarantine bad lines."""
+    ingest.IngestedEvents(spark, args.output).add_folder(args.files)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split an event log into valid and quarantined events."""
-    log = read_parquet(spark, schemas.LOGGED_EVENT, args.events)
+    log = read_parquet(spark, schemas.LOGGED_EVENT, args.log)
     quarantine.validate_events(log, args.output).show(_ROWS_SHOWN)
 
 
@@ -99,13 +152,20 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _write_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write events as a new key-value table."""
-    keyed_store.write_keyed_events(read_events(spark, args.events), args.output, args.key_field)
+    keyed_store.write_keyed_events(_events(spark, args), args.output, args.key_field)
 
 
 def _upsert_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write events into a key-value store, once per step id."""
     initial = read_parquet(spark, schemas.KEYED_EVENT, args.initial) if args.initial else None
-    keyed_store.upsert_keyed_events(read_events(spark, args.events), args.step, args.store, initial)
+    keyed_store.upsert_keyed_events(_events(spark, args), args.step, args.store, initial)
+
+
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge events into stored summaries, once per step id, and show the estimates."""
+    store = SUMMARIES[args.summary](spark, args.output)
+    store.add(_events(spark, args), args.step)
+    store.estimates().show(_ROWS_SHOWN)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,15 +192,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cliptally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    choices = {"stream": list(STREAMS), "summary": list(SUMMARIES), "name": sorted(QUERIES)}
     zone_help = "time zone whose clocks tell day from night (default: UTC)"
     stored_help = "folder with the four stored_* tables to start from"
 
     def command(name: str, run: Callable, *positionals: str) -> Callable:
+        """Declare a command; returns the function that declares its options."""
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        choices = {"stream": list(STREAMS), "name": sorted(QUERIES)}
         for positional in positionals:
-            subparser.add_argument(positional, choices=choices.get(positional))
+            allowed = choices.get(positional)
+            listed = allowed and ", ".join(allowed)
+            subparser.add_argument(positional, choices=allowed, metavar=positional, help=listed)
+        if "events" in positionals:
+            formats = ["parquet", "orc", "json"]
+            subparser.add_argument("--events-format", default="parquet", choices=formats)
         return subparser.add_argument
 
     option = command("generate", _generate, "output")
@@ -159,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-update", type=int)
     option("--zone", help=zone_help)
     option("--stored", help=stored_help)
+    option("--known-clips", help="table of clip lists that are not to be announced as new")
 
     option = command("apply-batch", _apply_batch, "events", "step", "snapshot")
     option("--zone", default="UTC", help=zone_help)
@@ -166,9 +233,20 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("replay", _replay, "messages", "snapshot")
     option("--zone", default="UTC", help=zone_help)
+    option("--before", type=date.fromisoformat, help="first UTC date that is not complete yet")
+
+    option = command("recover", _recover, "step", "snapshot")
+    option("--zone", default="UTC", help=zone_help)
+
+    command("take-over", _take_over, "archive", "snapshot")
+    command("merge-subscribers", _merge_subscribers, "archive", "step", "output")
+
+    option = command("export", _export, "snapshot", "output")
+    option("--lookups", action="store_true", help="write mappings instead of lists")
+    option("--format", default="parquet", choices=list(export.WRITERS))
 
-    command("export", _export, "snapshot", "output")
-    command("validate", _validate, "events", "output")
+    command("ingest", _ingest, "files", "output")
+    command("validate", _validate, "log", "output")
     command("screen", _screen, "messages", "output")
 
     option = command("write-keyed", _write_keyed, "events", "output")
@@ -177,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("upsert-keyed", _upsert_keyed, "events", "step", "store")
     option("--initial", help="key-value table to start from while the store is empty")
 
+    command("summarize", _summarize, "summary", "events", "step", "output")
     command("status", _status, "output")
 
     option = command("superseded", _superseded, "output")

@@ -18,6 +18,10 @@ _JSON_WHITE_SPACE = " \t\n\r"
 _END_MARK = "cliptally_end_of_text"
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
+# The words that Python prints for values that are neither text nor a finite number.
+_PYTHON_WORD = r"(?:None|True|False|nan|-?inf)\b"
+_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+
 
 def event_fields(event: Column | None = None, fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
     """The fields of a struct column, or of the row itself, with NaN and infinities as null."""
@@ -74,6 +78,13 @@ def parse_event(text: Column) -> Column:
     return F.when(_opens_object(text), F.get(parse_events(text), 0))
 
 
+def python_words_as_null(text: Column) -> Column:
+    """Write `null` for Python's None, True, False, nan and inf wherever they are not quoted."""
+    # Each match starts where the last one ended, so a match never starts inside a string.
+    up_to_word = rf"""(?s)\G((?:{_QUOTED}|(?!{_PYTHON_WORD})[^'"])*+){_PYTHON_WORD}"""
+    return F.regexp_replace(text, up_to_word, "$1null")
+
+
 def _opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
 

@@ -1,19 +1,15 @@
-"""Writing statistics out as nested documents, and merging the documents of many subscribers."""
+"""Writing statistics out as nested documents, in Parquet or as JSON lines."""
 
 import time
 
 from pyspark.sql import DataFrame
 
 from cliptally.jobs import snapshot
-from cliptally.operators import archive, documents
+from cliptally.operators import documents
 from cliptally.operators.merge import StoredTotals
-from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, LONG, PUBLISHER_TIME, record
-from cliptally.sources.tables import write_table
-from cliptally.sources.versioned import Draft, Table, VersionedOutput
+from cliptally.sources.tables import write_json, write_table
 
-MERGED_PUBLISHERS = Table("publishers", record(PUBLISHER_TIME, unique_clips_count=LONG, subscribers=LONG))
-MERGED_CLIPS = Table("clips", CLIP_PAIR)
-MERGED_COUNTRIES = Table("countries", record(COUNTRY_COUNT, subscribers=LONG))
+WRITERS = {"parquet": write_table, "json": write_json}
 
 
 def export_snapshot(
@@ -21,6 +17,7 @@ def export_snapshot(
     output: str,
     updated_at: float | None = None,
     piece_size: int = documents.PIECE_SIZE,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write the newest version of a snapshot as a document of lists; returns its pieces.
 
@@ -35,7 +32,7 @@ def export_snapshot(
         time.time() if updated_at is None else updated_at,
         piece_size,
     )
-    return write_table(pieces.to(documents.LIST_PIECE), output)
+    return WRITERS[file_format](pieces.to(documents.LIST_PIECE), output)
 
 
 def export_lookups(
@@ -43,35 +40,10 @@ def export_lookups(
     output: str,
     updated_at: float | None = None,
     piece_size: int = documents.PIECE_SIZE,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Write stored totals as a document of mappings; returns its pieces."""
     pieces = documents.lookup_document(
         stored, time.time() if updated_at is None else updated_at, piece_size
     )
-    return write_table(pieces.to(documents.LOOKUP_PIECE), output)
-
-
-def merge_subscriber_snapshots(archived: DataFrame, step: str, location: str) -> DataFrame:
-    """Merge each subscriber's newest document into keyed tables; returns them as one flat table.
-
-    Documents hold running totals, so each step replaces the result of the one before it.
-    """
-    output = VersionedOutput(archived.sparkSession, location)
-    newest = archive.newest_documents(archived)
-
-    def fill(draft: Draft) -> None:
-        written = draft.write_all(
-            {
-                MERGED_CLIPS: archive.united_clip_pairs(newest),
-                MERGED_COUNTRIES: archive.merged_countries(newest),
-            }
-        )
-        draft.write(MERGED_PUBLISHERS, archive.merged_publishers(newest, written[MERGED_CLIPS]))
-
-    version = output.commit(step, fill)
-    merged = snapshot.by_grain(
-        output.read(MERGED_PUBLISHERS, version), output.read(MERGED_COUNTRIES, version)
-    )
-    return merged.select(
-        "grain", "id", "daynight", "viewable_time", "unique_clips_count", "count", "subscribers"
-    )
+    return WRITERS[file_format](pieces.to(documents.LOOKUP_PIECE), output)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cliptally.operators import messages
 from cliptally.operators.merge import stack
 from cliptally.schemas import EVENT, TEXT, record
+from cliptally.sources.events import read_event_lines
 from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
 FILES = Table("files", record(file_name=TEXT), appends=True)
@@ -21,6 +22,10 @@ QUARANTINE = Table(messages.REJECTED, record(FILES.schema, rejected_line=TEXT),
 class IngestedEvents(VersionedOutput):
     """The events, the quarantined lines and the names of the files that they came from."""
 
+    def add_folder(self, folder: str) -> Version:
+        """Load the JSON-lines files of a folder, leaving out those that were loaded before."""
+        return self.add_lines(read_event_lines(self.spark, folder))
+
     def add_lines(self, lines: DataFrame) -> Version:
         """Load (file_name, line) rows, leaving out the files that were loaded before."""
         return self.commit(uuid.uuid4().hex, lambda draft: add_lines(draft, lines))
@@ -36,7 +41,14 @@ class IngestedEvents(VersionedOutput):
 
 
 def add_lines(draft: Draft, lines: DataFrame) -> None:
-    """Fill the next version from the (file_name, line) rows of files that are new to it."""
-    fresh = lines.join(draft.read(FILES), "file_name", "left_anti")
-    draft.write_split(messages.decode_lines(fresh), "status", [EVENTS, QUARANTINE])
-    draft.write(FILES, fresh.select("file_name").distinct())
+    """Fill the next version from the (file_name, line) rows of files that are new to it.
+
+    The lines are joined with the few new names, not with the ever longer list of all names.
+    """
+    names = lines.select("file_name").distinct()
+    if (loaded := draft.read_if_any(FILES)) is None:
+        draft.write(FILES, names)
+    else:
+        new_names = draft.write(FILES, names.join(loaded, "file_name", "left_anti"))
+        lines = lines.join(new_names, "file_name", "left_semi")
+    draft.write_split(messages.decode_lines(lines), "status", [EVENTS, QUARANTINE])

@@ -1,25 +1,29 @@
 """Separating good input from bad in one pass, keeping both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliptally.operators import validation
-from cliptally.operators.messages import classify_messages
-from cliptally.sources.tables import write_table
+from cliptally.operators import messages, validation
+from cliptally.schemas import LONG, TEXT, record
+from cliptally.sources.tables import read_parquet, write_table
 
+_SCREENED = record(message_id=LONG, status=TEXT, event_count=LONG, rejected_text=TEXT)
 
-def screen_messages(messages: DataFrame, output: str) -> DataFrame:
+
+def screen_messages(log: DataFrame, output: str) -> DataFrame:
     """Write and return (message_id, status, event_count, rejected_text), laid out by status.
 
     The folder `status=rejected` is the quarantine; it holds each rejected text unchanged.
     """
-    screened = classify_messages(messages).select(
-        "message_id",
-        "status",
-        F.zeroifnull(F.array_size("events")).cast("long").alias("event_count"),
-        "rejected_text",
-    )
-    return write_table(screened, output, partition_by=["status"])
+    event_count = F.zeroifnull(F.array_size("events"))
+    screened = messages.classify_messages(log).withColumn("event_count", event_count)
+    return write_table(screened.to(_SCREENED), output, partition_by=["status"])
+
+
+def recover_events(spark: SparkSession, screened: str) -> DataFrame:
+    """The events of those messages in the quarantine of `screen_messages` that can be mended."""
+    rejects = read_parquet(spark, _SCREENED, screened).where(F.col("status") == messages.REJECTED)
+    return messages.decode_messages(messages.repair_rejects(rejects))
 
 
 def validate_events(log: DataFrame, output: str) -> DataFrame:

@@ -12,34 +12,44 @@ from cliptally.jobs import snapshot
 from cliptally.operators import statistics
 from cliptally.operators.merge import stack
 from cliptally.sources.scratch import materialize
-from cliptally.sources.versioned import Version
+from cliptally.sources.versioned import Draft, Version
 
 
 def replay_message_log(messages: DataFrame, location: str, zone: str = "UTC") -> DataFrame:
     """Apply the messages by UTC date of arrival, oldest first; returns the state after each date.
 
-    A date is one step, so it must be offered whole. Dates that are already committed are skipped,
-    which is also how a stopped replay resumes. The pending dates are decoded together and laid
-    out by date, so that each step reads only its own events and the version before it.
+    Dates that are already committed are skipped, which is also how a stopped replay resumes. A date
+    must therefore be offered whole, and one that has gained messages since is an error. The pending
+    dates are decoded together and laid out by date, so that each step reads only its own events and
+    the version before it.
     """
     store = snapshot.SnapshotStore(messages.sparkSession, location)
     received_date = F.col("received_date")
     dated = messages.withColumn(
         "received_date", clock.utc_date_of_instant(F.col("received_at")).cast("string")
     )
-    dates = sorted(row[0] for row in dated.select(received_date).distinct().collect())
-    versions = {date: store.version_of(_step(date)) for date in dates}
-    if pending := [date for date in dates if versions[date] is None]:
+    last_ids = dict(dated.groupBy(received_date).agg(F.max("message_id")).collect())
+    versions = {date: store.version_of(_step(date)) for date in sorted(last_ids)}
+    for date, version in versions.items():
+        if version is not None and version.notes["last_message_id"] < last_ids[date]:
+            raise ValueError(f"{date} was replayed before all its messages had arrived")
+
+    if pending := [date for date, version in versions.items() if version is None]:
         added = snapshot.message_contributions(
             dated.where(received_date.isin(pending)), zone, kept=("received_date",)
         )
         by_date = materialize(added, "replay", partition_by=["received_date"])
         for date in pending:
-            fill = partial(snapshot.add_contributions, added=by_date.where(received_date == date))
-            versions[date] = store.commit(_step(date), fill)
+            fill = partial(_add_date, by_date.where(received_date == date), last_ids[date])
+            versions[date] = store.commit(_step(date), fill, zone=zone)
     return _describe(store, versions)
 
 
+def _add_date(added: DataFrame, last_message_id: int, draft: Draft) -> None:
+    snapshot.add_contributions(draft, added)
+    draft.notes["last_message_id"] = last_message_id
+
+
 def _step(date: str) -> str:
     return f"messages-of-{date}"
 

@@ -9,10 +9,12 @@ comma-joined) and `last_update_timestamp`, so a dashboard can show them without
 """
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptally.functions.literals import constant
 from cliptally.operators import merge, messages, ranking, statistics
 from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, LONG, PUBLISHER_TIME, TEXT, record
 from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
@@ -34,7 +36,8 @@ class SnapshotStore(VersionedOutput):
         The clocks of `zone` decide between day and night. The update time defaults to now.
         """
         added = merge.contributions(events, zone)
-        return self.commit(step, lambda draft: add_contributions(draft, added, updated_at))
+        fill = partial(add_contributions, added=added, updated_at=updated_at)
+        return self.commit(step, fill, zone=zone)
 
     def add_stored_totals(self, stored: merge.StoredTotals, step: str = "stored-totals") -> Version:
         """Merge in totals that were kept elsewhere, once however often this is called."""
@@ -46,14 +49,39 @@ class SnapshotStore(VersionedOutput):
         pairs, views = statistics.listed_clips(stored.unique_clips), stored.country_counts
         return self.commit(step, lambda draft: _advance(draft, totals, pairs, views))
 
+    def recover_rejects(self, step: str, zone: str = "UTC") -> Version:
+        """Count the events of the rejected messages that can be mended.
+
+        The same version takes those messages out of the rejects, so none is ever counted twice.
+        """
+
+        def fill(draft: Draft) -> None:
+            retried = messages.repair_rejects(draft.read(REJECTS))
+            draft.clear(REJECTS)
+            add_contributions(draft, message_contributions(retried, zone))
+
+        return self.commit(step, fill, zone=zone)
+
     def rows(self, version: Version | None = None) -> DataFrame:
         """One version as a flat table, with a row per publisher and per country and label."""
         version = version or self.latest()
-        ids = F.lit([leader["publisher_id"] for leader in leaders_of(version)]).cast("array<string>")
-        rank = F.nullifzero(F.array_position(ids, F.col("publisher_id"))).cast("int")
+        leader_ids = [leader["publisher_id"] for leader in leaders_of(version)]
+        place = F.array_position(constant(leader_ids, "array<string>"), F.col("publisher_id"))
+        rank = F.nullifzero(place).cast("int")
         publishers = self.read(PUBLISHERS, version).withColumn("leader_rank", rank)
         return by_grain(publishers, self.read(COUNTRIES, version))
 
+    def totals(self, version: Version | None = None) -> merge.StoredTotals:
+        """One version as four separate tables, with each publisher's clips gathered in a list."""
+        version = version or self.latest()
+        publishers = self.read(PUBLISHERS, version)
+        return merge.StoredTotals(
+            viewable_time=publishers.select("publisher_id", "viewable_time"),
+            publisher_counts=publishers.select("publisher_id", "count"),
+            unique_clips=statistics.clip_lists(self.read(CLIPS, version), publishers),
+            country_counts=self.read(COUNTRIES, version),
+        )
+
 
 def apply_batch(events: DataFrame, step: str, location: str, zone: str = "UTC") -> DataFrame:
     """One incremental step on the snapshot at `location`; returns the rows of the step's version.
@@ -91,7 +119,9 @@ def add_contributions(draft: Draft, added: DataFrame, updated_at: float | None =
 def by_grain(publishers: DataFrame, countries: DataFrame) -> DataFrame:
     """Publisher rows and country rows in one table keyed by (grain, id, daynight)."""
     return merge.stack(
-        publishers.selectExpr("'publisher' AS grain", "publisher_id AS id", "'all' AS daynight", "*"),
+        publishers.selectExpr(
+            "'publisher' AS grain", "publisher_id AS id", "'all' AS daynight", "*"
+        ),
         countries.selectExpr("'country' AS grain", "country AS id", "*"),
     ).drop("publisher_id", "country")
 
@@ -104,6 +134,7 @@ def _advance(
     rejects: DataFrame | None = None,
     updated_at: float | None = None,
 ) -> None:
+    """Add publisher totals, clip pairs and country views to the previous version, and rank anew."""
     new_pairs = draft.write(CLIPS, merge.new_clip_pairs(pairs, draft.read_if_any(CLIPS)))
     contents = {
         PUBLISHERS: merge.merge_publisher_totals(

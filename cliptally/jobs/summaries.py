@@ -39,18 +39,20 @@ class ClipSummaries(VersionedOutput):
         return self.commit(step, fill)
 
     def estimates(self) -> DataFrame:
-        """(publisher_id, estimated_clips)."""
-        return self.read(CLIP_SKETCHES).select("publisher_id", sketches.estimated_clips(F.col("sketch")))
+        """(publisher_id, estimated_clips) from the newest summaries."""
+        estimate = sketches.estimated_clips(F.col("sketch"))
+        return self.read(CLIP_SKETCHES).select("publisher_id", estimate)
 
 
 class DailyClipSummaries(VersionedOutput):
-    """One bounded summary of distinct clips per publisher and UTC date; late events join their date."""
+    """One bounded summary of distinct clips per publisher and UTC date."""
 
     def add(self, events: DataFrame, step: str) -> Version:
+        """Merge in a batch of events; late ones join the summary of their own date."""
         daily = sketches.clip_sketches(statistics.with_publisher_and_date(events), ["event_date"])
         return self.commit(step, lambda draft: draft.write(DAILY_SKETCHES, daily))
 
-    def trailing_estimates(self, days: int = 7) -> DataFrame:
+    def estimates(self, days: int = 7) -> DataFrame:
         """(publisher_id, event_date, estimated_clips) over the `days` dates up to each date."""
         return sketches.trailing_clip_estimates(self.read(DAILY_SKETCHES), days)
 
@@ -59,12 +61,14 @@ class PublisherFrequencies(VersionedOutput):
     """One summary of fixed size from which the busiest publishers can be told."""
 
     def add(self, events: DataFrame, step: str) -> Version:
+        """Merge in a batch of events, unless `step` is already committed."""
+
         def fill(draft: Draft) -> None:
             stored, new = draft.read(FREQUENCIES), sketches.frequency_summaries(events)
             draft.write(FREQUENCIES, sketches.merge_frequency_summaries(stored, new))
 
         return self.commit(step, fill)
 
-    def top_publishers(self, n: int = ranking.LEADERS) -> DataFrame:
-        """(leader_rank, publisher_id, estimated_count)."""
+    def estimates(self, n: int = ranking.LEADERS) -> DataFrame:
+        """(leader_rank, publisher_id, estimated_count) from the newest summary."""
         return sketches.estimated_top_publishers(self.read(FREQUENCIES), n)

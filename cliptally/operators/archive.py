@@ -57,20 +57,15 @@ def document_entries(documents: DataFrame, kept: Sequence[str]) -> DataFrame:
     Null entries give no row but take up a position. Clip sets are cleaned and recounted.
     """
 
-    def entries(statistic: str, cells: Callable[[Column], dict[str, Column]]) -> Column:
+    def entries(statistic: str) -> Column:
         def row(entry: Column, index: Column) -> Column:
-            values = {"statistic": F.lit(statistic), "position": index + 1, **cells(entry)}
-            typed = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in _ENTRY]
+            cells = {"statistic": statistic, "position": index + 1, **_cells(statistic, entry)}
+            typed = [F.lit(cells.get(f.name)).cast(f.dataType).alias(f.name) for f in _ENTRY]
             return F.when(entry.isNotNull(), F.struct(*typed))
 
         return F.transform(_list(statistic), row)
 
-    every_entry = F.concat(
-        entries("time", lambda e: {"id": e.publisher_id, "viewable_time": finite(e.viewable_time)}),
-        entries("leader", lambda e: {"id": e.publisher_id, "count": e["count"], "members": F.col(_LEADER_TEXT)}),
-        entries("clips", lambda e: {"id": e.publisher_id, "clips": F.sort_array(as_set(e.unique_clips))}),
-        entries("country", lambda e: {"id": e.country, "daynight": e.daynight, "count": e["count"]}),
-    )
+    every_entry = F.concat(*map(entries, LISTS))
     from_clips = {
         "count": F.coalesce("count", F.array_size("clips").cast("long")),
         "members": F.coalesce("members", F.array_join("clips", ",")),
@@ -79,9 +74,23 @@ def document_entries(documents: DataFrame, kept: Sequence[str]) -> DataFrame:
     return rows.withColumns(from_clips).drop("clips")
 
 
+def document_totals(documents: DataFrame) -> merge.StoredTotals:
+    """The running totals in the documents, as state to go on from.
+
+    A leader list is cut short, so it cannot stand for the event counts; those start from nothing.
+    """
+    return merge.StoredTotals(
+        viewable_time=list_entries(documents, "time"),
+        publisher_counts=list_entries(documents, "leader").limit(0),
+        unique_clips=list_entries(documents, "clips"),
+        country_counts=list_entries(documents, "country"),
+    )
+
+
 def united_clip_pairs(documents: DataFrame) -> DataFrame:
     """The distinct (publisher_id, clip) of all the documents."""
-    return statistics.clip_pairs(statistics.listed_clips(list_entries(documents, "clips"))).distinct()
+    members = statistics.listed_clips(list_entries(documents, "clips"))
+    return statistics.clip_pairs(members).distinct()
 
 
 def merged_publishers(documents: DataFrame, clip_pairs: DataFrame) -> DataFrame:
@@ -180,6 +189,18 @@ def document_changes(archive: DataFrame) -> DataFrame:
     return changes.withColumn("regressed", lost | (F.col("views_change") < 0))
 
 
+def _cells(statistic: str, entry: Column) -> dict[str, Column]:
+    """The cells that an entry of one of the `LISTS` fills in its row."""
+    if statistic == "country":
+        return {"id": entry["country"], "daynight": entry["daynight"], "count": entry["count"]}
+    publisher = entry["publisher_id"]
+    if statistic == "time":
+        return {"id": publisher, "viewable_time": finite(entry["viewable_time"])}
+    if statistic == "leader":
+        return {"id": publisher, "count": entry["count"], "members": F.col(_LEADER_TEXT)}
+    return {"id": publisher, "clips": F.sort_array(as_set(entry["unique_clips"]))}
+
+
 def _contents() -> Column:
     """A document's publishers, its (publisher, clip) pairs and its views."""
 
@@ -188,10 +209,11 @@ def _contents() -> Column:
         return F.transform(clips, lambda clip: pair_key(entry["publisher_id"], clip))
 
     counts = F.array_compact(_list("country")["count"])
+    views = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
     return F.struct(
         as_set(_list("time")["publisher_id"]).alias("publishers"),
         as_set(F.flatten(F.transform(_list("clips"), pairs_of))).alias("pairs"),
-        F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count).alias("views"),
+        views.alias("views"),
     )
 
 

@@ -33,7 +33,9 @@ LOOKUP_PIECE = record(
     statistics=record(
         viewable_time_sum_per_publisher=MapType(TEXT, DOUBLE),
         top_n_publisher_by_count=record(data=ArrayType(PUBLISHER_COUNT), publishers=TEXT),
-        unique_clips_count_per_publisher=record(data=MapType(TEXT, TEXT), counts=MapType(TEXT, LONG)),
+        unique_clips_count_per_publisher=record(
+            data=MapType(TEXT, TEXT), counts=MapType(TEXT, LONG)
+        ),
         clips_count_per_country_day_night=MapType(TEXT, record(day=LONG, night=LONG)),
     ),
     last_update_timestamp=DOUBLE,
@@ -65,11 +67,14 @@ def list_document(
     entries = placed.join(clip_sets.hint("merge"), "publisher_id", "left")
     entries = entries.withColumn("unique_clips", F.coalesce("unique_clips", F.array()))
 
+    time_list = _sorted_list(is_publisher, "publisher_id", "viewable_time")
+    clip_list = _sorted_list(is_publisher, "publisher_id", "unique_clips", "unique_clips_count")
+    country_list = _sorted_list(is_country, "country", "daynight", "count")
     lists = F.struct(
-        _sorted_list(is_publisher, "publisher_id", "viewable_time").alias("viewable_time_sum_per_publisher"),
+        time_list.alias("viewable_time_sum_per_publisher"),
         _leader_section(leaders),
-        _sorted_list(is_publisher, "publisher_id", "unique_clips", "unique_clips_count").alias("unique_clips_count_per_publisher"),
-        _sorted_list(is_country, "country", "daynight", "count").alias("clips_count_per_country_day_night"),
+        clip_list.alias("unique_clips_count_per_publisher"),
+        country_list.alias("clips_count_per_country_day_night"),
     )
     return _by_piece(entries).agg(
         F.min(F.when(is_publisher, F.col("publisher_no") - 1)).alias("publishers_before"),
@@ -89,18 +94,19 @@ def list_document_entries(pieces: DataFrame) -> DataFrame:
         .when(statistic == "country", F.col("countries_before"))
         .otherwise(F.col("publishers_before"))
     )
-    return entries.select(
-        "statistic",
-        (earlier + F.col("position")).cast("int").alias("position"),
-        *["id", "daynight", "viewable_time", "count", "members", "last_update_timestamp"],
-    )
+    position = (earlier + F.col("position")).cast("int").alias("position")
+    cells = ["id", "daynight", "viewable_time", "count", "members"]
+    return entries.select("statistic", position, *cells, "last_update_timestamp")
 
 
-def lookup_document(stored: StoredTotals, updated_at: float, piece_size: int = PIECE_SIZE) -> DataFrame:
+def lookup_document(
+    stored: StoredTotals, updated_at: float, piece_size: int = PIECE_SIZE
+) -> DataFrame:
     """Stored totals as mappings keyed by publisher or country, in rows of `LOOKUP_PIECE`."""
     publisher, clips = F.col("publisher_id").alias("key"), F.col("clips")
+    total = F.zeroifnull(finite(F.col("viewable_time")))
     entries = stack(
-        stored.viewable_time.select(publisher, F.zeroifnull(finite(F.col("viewable_time"))).alias("total")),
+        stored.viewable_time.select(publisher, total.alias("total")),
         stored.unique_clips.select(publisher, F.col("unique_clips").alias("clips")),
         statistics.day_night_side_by_side(stored.country_counts).select(
             F.col("country").alias("key"), F.struct("day", "night").alias("views")
@@ -111,7 +117,9 @@ def lookup_document(stored: StoredTotals, updated_at: float, piece_size: int = P
     entries = entries.withColumn("clips", F.when(clips.isNotNull(), F.sort_array(as_set(clips))))
     entries = entries.select(
         F.pmod(F.xxhash64("key"), piece_count).alias("piece_no"),
-        *["key", "total", "views"],
+        "key",
+        "total",
+        "views",
         F.array_join(clips, ",").alias("members"),
         F.array_size(clips).cast("long").alias("clip_count"),
     )

@@ -1,4 +1,4 @@
-"""What the statistics were after every batch of an event log, without replaying it batch by batch."""
+"""What the statistics were after every batch of an event log, found without replaying it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

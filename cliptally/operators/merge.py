@@ -20,7 +20,7 @@ MOST_HASHES_BROADCAST = 1_000_000
 
 
 class StoredTotals(NamedTuple):
-    """The four statistics as separate tables with one row per key, clip sets as lists."""
+    """The four statistics as separate tables, with the clip sets as lists."""
 
     viewable_time: DataFrame
     publisher_counts: DataFrame
@@ -39,7 +39,8 @@ def contributions(events: DataFrame, zone: str = "UTC", kept: Sequence[str] = ()
     The id is reduced to a `count` of 0 or 1 and the timestamp to its `daynight` label in `zone`.
     """
     label = clock.day_night(F.col("timestamp"), zone).alias("daynight")
-    return events.select(*kept, "publisher_id", "clip", "viewable_time", _counted(), "country", label)
+    for_publisher = ["publisher_id", "clip", "viewable_time", _counted()]
+    return events.select(*kept, *for_publisher, "country", label)
 
 
 def publisher_increments(events: DataFrame, kept: Sequence[str] = ()) -> DataFrame:

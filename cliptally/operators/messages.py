@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions import clock
-from cliptally.functions.event_json import event_fields, parse_event, parse_events
+from cliptally.functions.event_json import (
+    event_fields,
+    parse_event,
+    parse_events,
+    python_words_as_null,
+)
 from cliptally.schemas import EVENT_FIELDS
 
 ACCEPTED = "accepted"
@@ -68,6 +73,18 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
     return unpack_messages(messages, fields).where(is_event()).drop("rejected_text")
 
 
+def repair_rejects(rejects: DataFrame) -> DataFrame:
+    """(message_id, value) for each (message_id, rejected_text), to be read once more.
+
+    A sender that prints Python lists writes `None` or `nan` for a missing value, and one such word
+    costs its whole message. The text is mended if that is its only fault, and else stays as it is.
+    """
+    text = F.col("rejected_text")
+    mended = python_words_as_null(text)
+    value = F.when(parse_events(mended, fields=()).isNotNull(), mended).otherwise(text)
+    return rejects.select("message_id", value.alias("value"))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """(file_name, status, event fields, rejected_line) for each line that is not blank."""
     line, event = F.col("line"), F.col("event")
@@ -101,3 +118,24 @@ def event_lateness(messages: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
         )
     )
+
+
+def repeated_messages(messages: DataFrame) -> DataFrame:
+    """One row per text with events that arrived more than once, and so was counted again.
+
+    Copies meet by their SHA-256 digest, so the texts themselves are never shuffled.
+    """
+    copies, event_count = F.col("deliveries") - 1, F.col("event_count")
+    return (
+        classify_messages(messages.withColumn("digest", F.sha2("value", 256)))
+        .groupBy("digest")
+        .agg(
+            F.min("message_id").alias("first_message_id"),
+            F.max("message_id").alias("last_message_id"),
+            F.count("*").alias("deliveries"),
+            F.max(F.array_size("events")).cast("long").alias("event_count"),
+        )
+        .where((copies > 0) & (event_count > 0))
+        .withColumn("recounted_events", copies * event_count)
+        .drop("digest")
+    )

@@ -110,7 +110,11 @@ def top_publishers_by_country_day_night(
     totals = (
         statistics.with_publisher(statistics.with_place_and_time(events, zone))
         .groupBy("country", "daynight", "publisher_id")
-        .agg(statistics.event_count(), statistics.total_viewable_time(), statistics.unique_clip_count())
+        .agg(
+            statistics.event_count(),
+            statistics.total_viewable_time(),
+            statistics.unique_clip_count(),
+        )
     )
     return ranking.top_publishers_within(totals, ["country", "daynight"], n)
 
@@ -193,7 +197,10 @@ def statistics_without_repeats(events: DataFrame) -> DataFrame:
         "kept_viewable_time", F.when(~identified, F.col("viewable_time"))
     )
     winners = keyed.latest_event_per_key(events).select(
-        "publisher_id", F.lit(1).alias("kept_count"), F.col("viewable_time").alias("kept_viewable_time")
+        "publisher_id",
+        F.lit(1).alias("kept_count"),
+        F.col("viewable_time").alias("kept_viewable_time"),
+    )
+    return merge.merge_publisher_totals(as_counted, winners).select(
+        "publisher_id", "count", "viewable_time", "kept_count", "kept_viewable_time"
     )
-    totals = merge.merge_publisher_totals(as_counted, winners)
-    return totals.select("publisher_id", "count", "viewable_time", "kept_count", "kept_viewable_time")

@@ -5,7 +5,7 @@ each time. Sums and counts are combined before they are shuffled, and distinct c
 (publisher, clip), so a publisher with a large share of the traffic is spread over all tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,9 +79,9 @@ def clip_pairs(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def listed_clips(clip_lists: DataFrame) -> DataFrame:
+def listed_clips(lists: DataFrame) -> DataFrame:
     """(publisher_id, clip) for each member of `unique_clips`; an empty list gives a null clip."""
-    return clip_lists.select("publisher_id", F.explode_outer("unique_clips").alias("clip"))
+    return lists.select("publisher_id", F.explode_outer("unique_clips").alias("clip"))
 
 
 def sorted_clips() -> Column:
@@ -99,6 +99,15 @@ def unique_clips_by_publisher(events: DataFrame) -> DataFrame:
     return pairs.groupBy("publisher_id").agg(sorted_clips())
 
 
+def clip_lists(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(publisher_id, unique_clips, unique_clips_count) from state kept as pairs and set sizes."""
+    return (
+        pairs.unionByName(sizes, allowMissingColumns=True)
+        .groupBy("publisher_id")
+        .agg(sorted_clips(), F.sum("unique_clips_count").alias("unique_clips_count"))
+    )
+
+
 def clip_sets_as_text(clip_sets: DataFrame) -> DataFrame:
     """Turn the list `unique_clips` into comma-joined text, and add its size."""
     clips = F.col("unique_clips")
@@ -125,7 +134,7 @@ def views_by_country_day_night(events: DataFrame, zone: str = "UTC") -> DataFram
 
 
 def views_relabelled_by_zone(events: DataFrame, zone: str) -> DataFrame:
-    """(country, daynight, count, relabelled): views in `zone`, and how many UTC labels otherwise."""
+    """(country, daynight, count, relabelled) in `zone`; the last are those that UTC would flip."""
     differs = F.col("daynight") != clock.day_night(F.col("timestamp"))
     return (
         with_place_and_time(events, zone)
@@ -134,6 +143,20 @@ def views_relabelled_by_zone(events: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def views_on_local_clocks(events: DataFrame, zones: Mapping[str, str]) -> DataFrame:
+    """(country, zone, daynight, count), each view labelled by the clocks of its own country.
+
+    `zones` gives the time zone of each country code; any other country is counted in UTC.
+    """
+    country, timestamp = F.col("country"), F.col("timestamp")
+    zone_name, label = F.lit("UTC"), F.col("daynight")
+    for code, zone in zones.items():
+        zone_name = F.when(country == code, zone).otherwise(zone_name)
+        label = F.when(country == code, clock.day_night(timestamp, zone)).otherwise(label)
+    keys = [country, zone_name.alias("zone"), label.alias("daynight")]
+    return with_place_and_time(events).groupBy(keys).count()
+
+
 def day_and_night_counts() -> list[Column]:
     """Aggregates `day` and `night`, over rows of (daynight, count)."""
     return [

@@ -1,9 +1,12 @@
-"""Checking events against the domains that senders are meant to keep to."""
+"""Checking events against the domains that senders should keep to, and totals for consistency."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions import clock
+from cliptally.functions.lists import set_size
+from cliptally.functions.numbers import finite
+from cliptally.operators.merge import StoredTotals, stack
 from cliptally.schemas import COUNTRIES, EVENT_FIELDS, MAX_VIEWABLE_TENTHS
 
 _DIGITS = r"\A[0-9]+\z"
@@ -25,9 +28,10 @@ def _rules() -> dict[str, Column]:
 def with_broken_rules(events: DataFrame) -> DataFrame:
     """Add `broken_rules`, the list of fields that break their rule; null for a valid event."""
     broken = [F.when(~holds.eqNullSafe(True), field) for field, holds in _rules().items()]
-    return events.withColumn("broken_rules", F.concat_ws(",", *broken)).withColumn(
-        "broken_rules", F.when(F.col("broken_rules") != "", F.split("broken_rules", ","))
-    )
+    # Joining drops the nulls as `array_compact` would, but stays in generated code.
+    joined = events.withColumn("broken_rules", F.concat_ws(",", *broken))
+    names = F.col("broken_rules")
+    return joined.withColumn("broken_rules", F.when(names != "", F.split(names, ",")))
 
 
 def faults_per_batch(checked: DataFrame) -> DataFrame:
@@ -38,3 +42,37 @@ def faults_per_batch(checked: DataFrame) -> DataFrame:
         F.count_if(broken.isNull()).alias("valid"),
         *[F.count_if(F.array_contains(broken, name)).alias(f"bad_{name}") for name in EVENT_FIELDS],
     )
+
+
+def stored_total_faults(stored: StoredTotals) -> DataFrame:
+    """(publisher_id, fault) for each way in which the separately stored totals are unsound.
+
+    A merge tolerates all of these, but they show that the tables were not written together.
+    """
+    clip_count = set_size(F.col("unique_clips"))
+    soundness = stack(
+        stored.viewable_time.withColumn("time_ok", finite(F.col("viewable_time")).isNotNull()),
+        stored.publisher_counts.withColumn("count_ok", F.col("count") >= 0),
+        stored.unique_clips.withColumns(
+            {
+                "clips_ok": F.size("unique_clips") == clip_count,
+                "clip_count_ok": F.col("unique_clips_count") == clip_count,
+            }
+        ),
+    )
+    checks = [name for name in soundness.columns if name.endswith("_ok")]
+    faults = {
+        "no_viewable_time": F.isnull("time_ok"),
+        "no_count": F.isnull("count_ok"),
+        "no_clip_list": F.isnull("clips_ok"),
+        "viewable_time_not_finite": ~F.col("time_ok"),
+        "negative_count": ~F.col("count_ok"),
+        "null_or_repeated_clips": ~F.col("clips_ok"),
+        "stale_clip_count": ~F.col("clip_count_ok"),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in faults.items()]))
+    return (
+        soundness.groupBy("publisher_id")
+        .agg(*[F.bool_and(name).alias(name) for name in checks])
+        .select("publisher_id", F.explode(found).alias("fault"))
+    )

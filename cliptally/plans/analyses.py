@@ -113,7 +113,7 @@ GROUP BY publisher_id
 
 
 def top_publishers_by_country_day_night(spark: SparkSession, folder: str) -> DataFrame:
-    """The leading publishers of each country by day and by night, with their time and clips there."""
+    """The leaders of each country by day and by night, with their time and clips there."""
     return reports.top_publishers_by_country_day_night(event_log(spark, folder))
 
 
@@ -129,7 +129,7 @@ QUALIFY leader_rank <= 10
 
 
 def statistics_by_all_groupings(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics for every combination of publisher, country and day or night, with subtotals."""
+    """The statistics by every combination of publisher, country and day or night, and in total."""
     return reports.statistics_by_all_groupings(event_log(spark, folder))
 
 

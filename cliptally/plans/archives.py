@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliptally.jobs import export
+from cliptally.jobs import consolidate, snapshot
 from cliptally.operators import archive
 from cliptally.plans import sql_fragments as sql
-from cliptally.plans.inputs import snapshot_archive
+from cliptally.plans.inputs import event_log, snapshot_archive
 from cliptally.sources.scratch import scratch_location
 
 _NEWEST = """(
-    FROM snapshot_archive QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY subscriber_id))"""
+    FROM snapshot_archive
+    QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY subscriber_id))"""
 
 
 def _entries(statistic: str, documents: str = "snapshot_archive") -> str:
@@ -35,10 +36,10 @@ SELECT subscriber_id, snapshot_id, statistic, CAST(place AS INT) AS position,
        CASE WHEN isfinite(viewable_time) THEN viewable_time END AS viewable_time,
        CASE statistic WHEN 'clips' THEN coalesce(len(list_distinct(unique_clips)), 0)
                       ELSE count END AS count,
-       CASE statistic WHEN 'leader' THEN publishers
-                      WHEN 'clips'
-                      THEN coalesce(array_to_string(list_sort(list_distinct(unique_clips)), ','), '')
-                      END AS members
+       CASE WHEN statistic = 'leader' THEN publishers
+            WHEN statistic = 'clips'
+            THEN coalesce(array_to_string(list_sort(list_distinct(unique_clips)), ','), '')
+            END AS members
 FROM (FROM {_entries("time", _NEWEST)} UNION ALL BY NAME FROM {_entries("leader", _NEWEST)}
       UNION ALL BY NAME
       FROM {_entries("clips", _NEWEST)} UNION ALL BY NAME FROM {_entries("country", _NEWEST)})
@@ -48,8 +49,9 @@ WHERE present
 
 def merge_subscriber_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One set of totals from the newest document of every subscriber."""
-    location = scratch_location(spark, "merged-subscribers")
-    return export.merge_subscriber_snapshots(snapshot_archive(spark, folder), "archive", location)
+    return consolidate.merge_subscriber_snapshots(
+        snapshot_archive(spark, folder), "archive", scratch_location(spark, "merged-subscribers")
+    )
 
 
 MERGE_SUBSCRIBER_SNAPSHOTS_SQL = f"""
@@ -69,6 +71,24 @@ WHERE country IS NOT NULL AND daynight IS NOT NULL GROUP BY country, daynight
 """
 
 
+def resume_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """A snapshot that takes over from the archived subscribers and then merges the event log in."""
+    location = scratch_location(spark, "snapshot")
+    consolidate.take_over_archive(snapshot_archive(spark, folder), location)
+    return snapshot.apply_batch(event_log(spark, folder), "event-log", location)
+
+
+RESUME_FROM_ARCHIVE_SQL = f"""
+WITH stored_viewable_time AS (SELECT publisher_id, viewable_time FROM {_entries("time", _NEWEST)}),
+stored_publisher_counts AS (SELECT '' AS publisher_id, 0 AS count WHERE false),
+stored_unique_clips AS (FROM {_entries("clips", _NEWEST)}),
+stored_country_counts AS (
+    SELECT country, daynight, coalesce(count, 0) FROM {_entries("country", _NEWEST)}
+    WHERE country IS NOT NULL AND daynight IS NOT NULL)
+FROM ({sql.snapshot_rows("view_events", with_stored=True)})
+"""
+
+
 def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps and contradictions in every archived document."""
     return archive.validate_documents(snapshot_archive(spark, folder))

@@ -10,9 +10,10 @@ from cliptally.sources.tables import read_table
 
 
 def approx_merge_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct clips per publisher, from summaries of the stored sets and the event log."""
+    """Estimated distinct clips per publisher, from summaries of the stored sets and new events."""
     store = summaries.ClipSummaries(spark, scratch_location(spark, "clip-summaries"))
-    store.add(statistics.listed_clips(read_table(spark, folder, "stored_unique_clips")), "stored-sets")
+    stored = read_table(spark, folder, "stored_unique_clips")
+    store.add(statistics.listed_clips(stored), "stored-sets")
     store.add(event_log(spark, folder), "event-log")
     return store.estimates()
 
@@ -21,11 +22,11 @@ def approx_unique_clips_trailing_week(spark: SparkSession, folder: str) -> DataF
     """Estimated distinct clips per publisher over the seven days that end on each of its dates."""
     store = summaries.DailyClipSummaries(spark, scratch_location(spark, "daily-summaries"))
     store.add(event_log(spark, folder), "event-log")
-    return store.trailing_estimates(days=7)
+    return store.estimates(days=7)
 
 
 def approx_top_publishers(spark: SparkSession, folder: str) -> DataFrame:
     """The leading publishers with counts right to 0.1% of all events, from a fixed-size summary."""
     store = summaries.PublisherFrequencies(spark, scratch_location(spark, "frequencies"))
     store.add(event_log(spark, folder), "event-log")
-    return store.top_publishers()
+    return store.estimates()

@@ -28,7 +28,8 @@ def merge_publisher_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 MERGE_PUBLISHER_COUNTS_SQL = f"""
 SELECT publisher_id, coalesce(stored.count, 0) + coalesce(added.count, 0) AS count
-FROM stored_publisher_counts AS stored FULL JOIN {sql.PUBLISHER_COUNTS} AS added USING (publisher_id)
+FROM stored_publisher_counts AS stored
+FULL JOIN {sql.PUBLISHER_COUNTS} AS added USING (publisher_id)
 """
 
 

@@ -36,7 +36,8 @@ def generate_events(spark: SparkSession, folder: str, seed: int = 0) -> DataFram
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     """The faults in each batch of the event log, after the faulty events are quarantined."""
-    return quarantine.validate_events(event_log(spark, folder), scratch_location(spark, "validated"))
+    output = scratch_location(spark, "validated")
+    return quarantine.validate_events(event_log(spark, folder), output)
 
 
 VALIDATE_EVENTS_SQL = f"""
@@ -80,7 +81,8 @@ WHERE NOT regexp_full_match(line, '[ \t\n\v\f\r]*')
 
 def filter_data_messages(spark: SparkSession, folder: str) -> DataFrame:
     """What each message is: data, an empty poll or list, a notice, or damaged and quarantined."""
-    screened = quarantine.screen_messages(message_log(spark, folder), scratch_location(spark, "screened"))
+    output = scratch_location(spark, "screened")
+    screened = quarantine.screen_messages(message_log(spark, folder), output)
     return screened.select("message_id", "status", "event_count")
 
 
@@ -102,6 +104,36 @@ def decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
 DECODE_EVENT_BATCHES_SQL = f"SELECT * EXCLUDE (received_at) FROM {sql.MESSAGE_EVENTS}"
 
 
+def recover_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of quarantined messages whose only fault is a Python word such as `None`."""
+    output = scratch_location(spark, "screened")
+    quarantine.screen_messages(message_log(spark, folder), output)
+    return quarantine.recover_events(spark, output)
+
+
+_PYTHON_WORDS_AS_NULL = r"regexp_replace(token, '(None|True|False|nan|-?inf)\b', 'null', 'g')"
+RECOVER_REJECTED_MESSAGES_SQL = f"""
+WITH mended AS MATERIALIZED (
+    SELECT message_id, received_at,
+           CAST({sql.strict_json("value", unquoted=_PYTHON_WORDS_AS_NULL)} AS VARCHAR) AS value
+    FROM {sql.PARSED_MESSAGES} WHERE objects IS NULL)
+FROM (WITH channel_messages AS (FROM mended) {DECODE_EVENT_BATCHES_SQL})
+"""
+
+
+def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the channel delivered more than once, and the events counted again."""
+    return messages.repeated_messages(message_log(spark, folder))
+
+
+REPEATED_MESSAGES_SQL = f"""
+SELECT min(message_id) AS first_message_id, max(message_id) AS last_message_id,
+       count(*) AS deliveries, max(len(objects)) AS event_count,
+       (deliveries - 1) * event_count AS recounted_events
+FROM {sql.PARSED_MESSAGES} WHERE len(objects) > 0 GROUP BY value HAVING deliveries > 1
+"""
+
+
 def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late events arrive, and so which earlier dates each day's messages still change."""
     return messages.event_lateness(message_log(spark, folder))
@@ -116,7 +148,9 @@ WHERE delay IS NOT NULL GROUP BY ALL
 """
 
 
-def encode_event_batches(spark: SparkSession, folder: str, events_per_message: int = 1_000) -> DataFrame:
+def encode_event_batches(
+    spark: SparkSession, folder: str, events_per_message: int = 1_000
+) -> DataFrame:
     """Each batch of the event log as numbered JSON messages; batches are never mixed."""
     return packing.pack_batches(event_log(spark, folder), events_per_message, lane=file_stretch())
 

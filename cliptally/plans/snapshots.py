@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cliptally.jobs import export, replay, snapshot
-from cliptally.operators import documents
+from cliptally.operators import documents, validation
 from cliptally.plans import sql_fragments as sql
 from cliptally.plans import totals
 from cliptally.plans.inputs import event_log, message_log, stored_totals
@@ -23,6 +23,29 @@ def first_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 FIRST_SNAPSHOT_SQL = sql.snapshot_rows("view_events")
 
 
+def validate_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The publishers on which the separately stored statistics are incomplete or contradictory."""
+    return validation.stored_total_faults(stored_totals(spark, folder))
+
+
+VALIDATE_STORED_TOTALS_SQL = """
+FROM (SELECT publisher_id, unnest([
+          CASE WHEN viewable_time IS NULL THEN 'no_viewable_time' END,
+          CASE WHEN count IS NULL THEN 'no_count' END,
+          CASE WHEN unique_clips IS NULL THEN 'no_clip_list' END,
+          CASE WHEN NOT isfinite(viewable_time) THEN 'viewable_time_not_finite' END,
+          CASE WHEN count < 0 THEN 'negative_count' END,
+          CASE WHEN len(unique_clips) <> len(list_distinct(unique_clips))
+               THEN 'null_or_repeated_clips' END,
+          CASE WHEN unique_clips_count <> len(list_distinct(unique_clips))
+               THEN 'stale_clip_count' END]) AS fault
+      FROM stored_viewable_time
+      FULL JOIN stored_publisher_counts USING (publisher_id)
+      FULL JOIN stored_unique_clips USING (publisher_id))
+WHERE fault IS NOT NULL
+"""
+
+
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The four separately stored statistics, written as one consistent version of a snapshot."""
     store = snapshot.SnapshotStore(spark, scratch_location(spark, "snapshot"))
@@ -44,7 +67,8 @@ APPLY_BATCH_SQL = sql.snapshot_rows("view_events", with_stored=True)
 
 def replay_message_log(spark: SparkSession, folder: str) -> DataFrame:
     """The overall totals after each day, when archived messages are applied a day at a time."""
-    return replay.replay_message_log(message_log(spark, folder), scratch_location(spark, "snapshot"))
+    location = scratch_location(spark, "snapshot")
+    return replay.replay_message_log(message_log(spark, folder), location)
 
 
 REPLAY_MESSAGE_LOG_SQL = f"""
@@ -65,7 +89,8 @@ labels AS (
 SELECT received_date, count(publisher_id) AS publisher_count, {sql.TIME_SUM} AS viewable_time,
        CAST(coalesce(sum(count), 0) AS BIGINT) AS count,
        CAST(coalesce(sum(clips), 0) AS BIGINT) AS clip_pairs,
-       coalesce(string_agg(publisher_id, ',' ORDER BY place) FILTER (place <= 10), '') AS publishers,
+       coalesce(string_agg(publisher_id, ',' ORDER BY place) FILTER (place <= 10), '')
+           AS publishers,
        coalesce(max(by_day), 0) AS day, coalesce(max(by_night), 0) AS night
 FROM dates LEFT JOIN ranked USING (received_date) LEFT JOIN labels USING (received_date)
 GROUP BY received_date

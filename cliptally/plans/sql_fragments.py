@@ -22,11 +22,13 @@ PUBLISHER_COUNTS = f"""(
 BATCH_COUNTS = f"""(
     SELECT batch_id, publisher_id, count(event_id) AS count FROM {PUBLISHER_EVENTS} GROUP BY ALL)"""
 COUNTRY_EVENTS = f"""(
-    SELECT *, {DAYNIGHT} AS daynight FROM view_events WHERE country IS NOT NULL AND {ON_CALENDAR})"""
+    SELECT *, {DAYNIGHT} AS daynight
+    FROM view_events WHERE country IS NOT NULL AND {ON_CALENDAR})"""
 
 # The appended null keeps publishers whose list is empty.
 STORED_PAIRS = """(
-    SELECT publisher_id, unnest(list_append(unique_clips, NULL)) AS clip FROM stored_unique_clips)"""
+    SELECT publisher_id, unnest(list_append(unique_clips, NULL)) AS clip
+    FROM stored_unique_clips)"""
 
 FINITE_EVENTS = """(
     SELECT clip, country, event_id, publisher_id,
@@ -40,19 +42,27 @@ LATEST_EVENTS = f"""(
         publisher_id DESC NULLS LAST) = 1)"""
 
 
-def strict_json(text: str) -> str:
-    """The column `text` as JSON, its single-quoted strings requoted; null if it is not JSON."""
-    tokens = rf"""regexp_extract_all({text}, '(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^"'']+|.')"""
+def strict_json(text: str, unquoted: str = "token") -> str:
+    """The column `text` as JSON, its single-quoted strings requoted; null if it is not JSON.
+
+    `unquoted` is an expression that replaces each `token` between the strings.
+    """
+    pattern = r"""(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^"'']+|."""
+    tokens = f"regexp_extract_all({text}, '{pattern}')"
     characters = r"""regexp_extract_all(token[2:-2], '(?s)[^\\"]+|\\.|.')"""
     escaped = r"""CASE part WHEN '"' THEN '\"' WHEN '\''' THEN '''' ELSE part END"""
     requoted = f"""'"' || array_to_string([{escaped} FOR part IN {characters}], '') || '"'"""
-    token = f"""CASE WHEN length(token) > 1 AND token[1] IN ('"', '''') THEN {requoted} ELSE token END"""
+    is_string = """length(token) > 1 AND token[1] IN ('"', '''')"""
+    token = f"CASE WHEN {is_string} THEN {requoted} ELSE {unquoted} END"
     return f"TRY_CAST(array_to_string([{token} FOR token IN {tokens}], '') AS JSON)"
 
 
 def json_fields(event: str) -> str:
     """The six event fields of the JSON object `event`."""
-    texts = [f"{event} ->> '{name}' AS {name}" for name in ("clip", "country", "event_id", "publisher_id")]
+    texts = [
+        f"{event} ->> '{name}' AS {name}"
+        for name in ("clip", "country", "event_id", "publisher_id")
+    ]
     numbers = [
         f"""CASE WHEN json_type({event}, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                  THEN TRY_CAST({event} ->> '{name}' AS DOUBLE) END AS "{name}" """

@@ -18,7 +18,8 @@ _STORED_EVENTS = f"""(
 def write_keyed_events(spark: SparkSession, folder: str, key_field: str = "event_id") -> DataFrame:
     """A new store after the event log is written to it; a repeated key keeps its latest event."""
     location = scratch_location(spark, "keyed")
-    return keyed.decode_entries(keyed_store.write_keyed_events(event_log(spark, folder), location, key_field))
+    entries = keyed_store.write_keyed_events(event_log(spark, folder), location, key_field)
+    return keyed.decode_entries(entries)
 
 
 WRITE_KEYED_EVENTS_SQL = f"SELECT event_id AS key, * FROM {sql.LATEST_EVENTS}"

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.jobs.publish import publish_events
 from cliptally.jobs.snapshot import SnapshotStore
-from cliptally.operators import keyed, statistics
+from cliptally.operators import keyed, messages, statistics
 from cliptally.plans import sql_fragments as sql
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import event_log, stored_totals
+from cliptally.sources.channel import read_channel
 from cliptally.sources.scratch import scratch_location
 from cliptally.sources.tables import table_location
-from cliptally.streaming import daily, distinct, landing, subscriber, totals
+from cliptally.streaming import daily, distinct, landing, publisher, subscriber, totals
 from cliptally.streaming.runner import CATCH_UP, StreamOptions
 
 
@@ -60,16 +61,26 @@ RESUME_STREAM_FROM_STORED_SQL = sql.snapshot_rows(sql.MESSAGE_EVENTS, with_store
 
 
 def publish_and_subscribe(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: the event log is published, and a subscriber builds its snapshot from the channel."""
+    """End to end: the snapshot of a subscriber to the channel that the event log is sent to."""
     channel = scratch_location(spark, "channel")
     publish_events(event_log(spark, folder), channel)
-    output = _catch_up(subscriber.follow_snapshot, spark, channel, replace(CATCH_UP, source_format="text"))
+    as_text = replace(CATCH_UP, source_format="text")
+    output = _catch_up(subscriber.follow_snapshot, spark, channel, as_text)
     return SnapshotStore(spark, output).rows()
 
 
 PUBLISH_AND_SUBSCRIBE_SQL = sql.snapshot_rows("view_events")
 
 
+def stream_published_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events in a channel to which a streaming publisher has sent each of them exactly once."""
+    channel = _catch_up(publisher.follow_and_publish, spark, _events(folder))
+    return messages.decode_messages(read_channel(spark, channel).select("value")).drop("position")
+
+
+STREAM_PUBLISHED_EVENTS_SQL = f"SELECT * FROM {sql.FINITE_EVENTS}"
+
+
 def read_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The table, laid out by event date, in which every event of the messages has landed once."""
     return landing.landed_events(spark, _catch_up(landing.follow_events, spark, _messages(folder)))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cliptally.operators import ranking, statistics
 from cliptally.plans import sql_fragments as sql
 from cliptally.plans.inputs import event_log
+from cliptally.schemas import MAIN_ZONES
 
 
 def viewable_time_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,9 @@ FROM ({TOP_PUBLISHERS_SQL})
 """
 
 
-def top_publishers_per_batch(spark: SparkSession, folder: str, n: int = ranking.LEADERS) -> DataFrame:
+def top_publishers_per_batch(
+    spark: SparkSession, folder: str, n: int = ranking.LEADERS
+) -> DataFrame:
     """The leading publishers of each batch on its own."""
     counts = statistics.event_count_by_publisher(event_log(spark, folder), ["batch_id"])
     return ranking.top_publishers_within(counts, ["batch_id"], n)
@@ -106,7 +109,9 @@ SELECT country, daynight, count(*) AS count FROM {sql.COUNTRY_EVENTS} GROUP BY A
 """
 
 
-def views_day_night_in_time_zone(spark: SparkSession, folder: str, zone: str = "Europe/Rome") -> DataFrame:
+def views_day_night_in_time_zone(
+    spark: SparkSession, folder: str, zone: str = "Europe/Rome"
+) -> DataFrame:
     """Day and night views per country on one zone's clocks, and how many UTC labels otherwise."""
     return statistics.views_relabelled_by_zone(event_log(spark, folder), zone)
 
@@ -115,8 +120,24 @@ VIEWS_DAY_NIGHT_IN_TIME_ZONE_SQL = f"""
 SELECT country, local_label AS daynight, count(*) AS count,
        count(*) FILTER (local_label <> utc_label) AS relabelled
 FROM (SELECT country, daynight AS utc_label,
-             CASE WHEN hour(timezone('Europe/Rome', timezone('UTC', {sql.INSTANT}))) BETWEEN 7 AND 18
-                  THEN 'day' ELSE 'night' END AS local_label
+             CASE WHEN hour(timezone('Europe/Rome', timezone('UTC', {sql.INSTANT})))
+                  BETWEEN 7 AND 18 THEN 'day' ELSE 'night' END AS local_label
+      FROM {sql.COUNTRY_EVENTS})
+GROUP BY ALL
+"""
+
+
+def views_day_night_on_local_clocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Day and night views per country as its own viewers' clocks tell them apart."""
+    return statistics.views_on_local_clocks(event_log(spark, folder), MAIN_ZONES)
+
+
+VIEWS_DAY_NIGHT_ON_LOCAL_CLOCKS_SQL = f"""
+SELECT country, zone,
+       CASE WHEN hour(timezone(zone, timezone('UTC', {sql.INSTANT}))) BETWEEN 7 AND 18
+            THEN 'day' ELSE 'night' END AS daynight,
+       count(*) AS count
+FROM (SELECT country, "timestamp", coalesce(MAP {MAIN_ZONES}[country], 'UTC') AS zone
       FROM {sql.COUNTRY_EVENTS})
 GROUP BY ALL
 """

@@ -33,6 +33,19 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
 # The country codes that senders use. They are opaque labels, not ISO 3166 codes.
 COUNTRIES = ("CH", "DE", "EN", "FR", "IT", "JP", "NE", "RU", "US")
 
+# The time zone that most viewers of each country code live in.
+MAIN_ZONES = {
+    "CH": "Europe/Zurich",
+    "DE": "Europe/Berlin",
+    "EN": "Europe/London",
+    "FR": "Europe/Paris",
+    "IT": "Europe/Rome",
+    "JP": "Asia/Tokyo",
+    "NE": "Europe/Amsterdam",
+    "RU": "Europe/Moscow",
+    "US": "America/New_York",
+}
+
 # Viewable time is measured in tenths, from 0.0 to 29.9.
 MAX_VIEWABLE_TENTHS = 299
 

@@ -10,7 +10,7 @@ from cliptally.sources.tables import FAIL_ON_BAD_FILES, stream_files
 def read_events(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """The six event fields of a Parquet, ORC or JSON table; other columns are not read.
 
-    JSON files of unknown quality should go through `jobs.ingest`, which keeps the bad lines.
+    A bad JSON line fails the job. Files of unknown quality should go through `jobs.ingest`.
     """
     return spark.read.format(file_format).schema(EVENT).options(**FAIL_ON_BAD_FILES).load(location)
 

@@ -28,9 +28,9 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
     if spark.conf.get("spark.master").partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _folder_for_local_mode()

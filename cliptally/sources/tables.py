@@ -22,7 +22,11 @@ TABLE_SCHEMAS = {
 }
 
 # Totals built on part of the input look right and are not, so a bad file always fails the job.
-FAIL_ON_BAD_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+FAIL_ON_BAD_FILES = {
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    "mode": "FAILFAST",
+}
 
 
 def table_location(folder: str, name: str) -> str:
@@ -35,7 +39,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLE_SCHEMAS[name], table_location(folder, name))
 
 
-def read_parquet(spark: SparkSession, schema: StructType, *locations: str, **options: str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType, *locations: str, **options: str
+) -> DataFrame:
     """Exactly the columns of `schema` from Parquet files or folders; no rows if none is given."""
     if not locations:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -50,6 +56,12 @@ def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     return read_parquet(rows.sparkSession, rows.schema, location)
 
 
+def write_json(rows: DataFrame, location: str) -> DataFrame:
+    """Like `write_table`, but as one JSON object per line, for readers without Parquet."""
+    rows.write.json(location)
+    return rows.sparkSession.read.schema(rows.schema).options(**FAIL_ON_BAD_FILES).json(location)
+
+
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Archived snapshot documents. An archive that does not exist yet is empty."""
     present = [location] if Folder(spark, location).exists() else []

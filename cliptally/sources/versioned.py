@@ -55,12 +55,14 @@ class Version:
     """The record of one committed step. Number 0 is the empty state before the first step.
 
     `folders` maps table, then partition, then each data folder, oldest first, to the number of
-    steps whose rows it holds. `notes` has the small values that the step stored with its tables.
+    steps whose rows it holds. `notes` has the small values that the step stored with its tables,
+    and `settings` those that hold for all steps.
     """
 
     number: int = 0
     step: str | None = None
     notes: dict = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)
     folders: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
 
 
@@ -93,13 +95,23 @@ class VersionedOutput:
         versions = (self.version(n) for n in attempted if self.root.exists(_record_path(n)))
         return next((version for version in versions if version.step == step), None)
 
-    def commit(self, step: str, fill: Callable[["Draft"], object]) -> Version:
-        """Let `fill` write the next version and publish it, unless `step` is already committed."""
+    def commit(
+        self, step: str, fill: Callable[["Draft"], object], **settings: str | int
+    ) -> Version:
+        """Let `fill` write the next version and publish it, unless `step` is already committed.
+
+        `settings` are choices that give the stored numbers their meaning, such as a time zone.
+        A step that would change one is refused.
+        """
         if committed := self.version_of(step):
             return committed
-        draft = Draft(self, self.latest())
+        previous = self.latest()
+        if any(previous.settings.get(name, value) != value for name, value in settings.items()):
+            raise ValueError(f"this output is kept with {previous.settings}, not with {settings}")
+        draft = Draft(self, previous)
         fill(draft)
-        version = Version(draft.number, step, draft.notes, draft.folders)
+        settings = previous.settings | settings
+        version = Version(draft.number, step, draft.notes, settings, draft.folders)
         self.root.make(f"{_attempts_path(step)}/{version.number}")
         self.root.publish_text(_record_path(version.number), json.dumps(asdict(version)))
         return version
@@ -125,7 +137,7 @@ class VersionedOutput:
         return read_parquet(self.spark, table.schema, *map(self.root.path, folders), **base)
 
     def superseded_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the newest versions needs, for a retention job to expire."""
+        """The data folders that none of the newest versions needs, and that may be expired."""
         if versions_kept < 1:
             raise ValueError("the newest version is always kept")
         versions = [self.version(number) for number in range(self.latest().number + 1)]
@@ -147,7 +159,9 @@ class Draft:
         """A table as the previous version has it."""
         return self._output.read(table, self.previous, partitions)
 
-    def read_if_any(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame | None:
+    def read_if_any(
+        self, table: Table, partitions: Iterable[str] | None = None
+    ) -> DataFrame | None:
         """Like `read`, but None if the previous version does not have the table."""
         return self.read(table, partitions) if self.previous.folders.get(table.name) else None
 
@@ -159,11 +173,11 @@ class Draft:
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """`write` several tables that do not depend on each other, side by side."""
+        writes = {}
         with ThreadPoolExecutor(len(contents)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(rows.sparkSession)(self.write), table, rows)
-                for table, rows in contents.items()
-            }
+            for table, rows in contents.items():
+                in_same_job_group = inheritable_thread_target(rows.sparkSession)
+                writes[table] = pool.submit(in_same_job_group(self.write), table, rows)
         return {table: write.result() for table, write in writes.items()}
 
     def write_split(self, rows: DataFrame, column: str, tables: Sequence[Table]) -> None:
@@ -172,15 +186,22 @@ class Draft:
         rows.write.partitionBy(column).parquet(self._output.root.path(folder))
         written = self._partitions(folder)
         for table in tables:
-            self._include(table, {_UNPARTITIONED: written[table.name]} if table.name in written else {})
+            own_folder = written.get(table.name)
+            self._include(table, {_UNPARTITIONED: own_folder} if own_folder else {})
+
+    def clear(self, table: Table) -> None:
+        """Let the next version start a table afresh. Earlier versions keep their rows."""
+        self.folders.pop(table.name, None)
 
     def _save(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; returns the data folder of each partition."""
         folder = self._new_folder(table.name)
-        rows.to(table.schema).write.parquet(self._output.root.path(folder), partitionBy=table.partition)
+        location = self._output.root.path(folder)
+        rows.to(table.schema).write.parquet(location, partitionBy=table.partition)
         return self._partitions(folder) if table.partition else {_UNPARTITIONED: folder}
 
     def _include(self, table: Table, written: Mapping[str, str]) -> None:
+        """List newly written folders in the next version, after or instead of the earlier ones."""
         held = dict(self.folders.get(table.name, {})) if table.appends or table.partition else {}
         for partition, folder in written.items():
             earlier = held.get(partition, {}) if table.appends else {}
@@ -188,6 +209,7 @@ class Draft:
         self.folders[table.name] = held
 
     def _compact(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
+        """Rewrite the newest folders as one whenever enough of them hold equally many steps."""
         newest = list(folders)[-FOLDERS_PER_REWRITE:]
         if len(newest) < FOLDERS_PER_REWRITE or folders[newest[0]] != folders[newest[-1]]:
             return folders

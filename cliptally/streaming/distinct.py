@@ -69,11 +69,7 @@ def current_unique_clips(spark: SparkSession, output: str) -> DataFrame:
     """(publisher_id, unique_clips, unique_clips_count) from the tables of `follow_unique_clips`."""
     sets = VersionedOutput(spark, output)
     version = sets.latest()
-    return (
-        merge.stack(sets.read(CLIPS, version), sets.read(SET_SIZES, version))
-        .groupBy("publisher_id")
-        .agg(statistics.sorted_clips(), F.sum("unique_clips_count").alias("unique_clips_count"))
-    )
+    return statistics.clip_lists(sets.read(CLIPS, version), sets.read(SET_SIZES, version))
 
 
 def follow_new_clip_pairs(

@@ -44,7 +44,7 @@ def follow_events(
 
 
 def landed_events(spark: SparkSession, output: str) -> DataFrame:
-    """(message_id, position, event fields, event_date) of all that `follow_events` has committed."""
+    """(message_id, position, event fields, event_date) of what `follow_events` committed."""
     landed = read_parquet(spark, _LANDED, output).where(F.col("status") == messages.ACCEPTED)
     return landed.drop("status", "rejected_text")
 

@@ -81,12 +81,14 @@ def keep_current(
     output: str,
     options: StreamOptions,
     cache_updates: bool = False,
+    **settings: str | int,
 ) -> StreamingQuery:
     """Commit one version of `output` per update of `stream`, written by `fill(draft, update)`.
 
     An update holds the new rows of the stream, or the changed ones if it aggregates. After a stop
     Spark may offer the last update again; it is then recognised by its number and not reapplied.
     Every use of an update computes all of it again, so set `cache_updates` if there are several.
+    `settings` must stay the same across restarts; see `VersionedOutput.commit`.
     """
     versions = VersionedOutput(stream.sparkSession, output)
 
@@ -102,7 +104,7 @@ def keep_current(
             with _cached(update) if cache_updates else nullcontext():
                 fill(draft, update)
 
-        versions.commit(_step(update_no), fill_and_sign)
+        versions.commit(_step(update_no), fill_and_sign, **settings)
 
     with _state_store_defaults(stream.sparkSession):
         return start(stream.writeStream.outputMode("update").foreachBatch(commit), state, options)

@@ -27,5 +27,5 @@ def follow_snapshot(
         snapshot.SnapshotStore(spark, output).add_stored_totals(stored)
     added = snapshot.message_contributions(message_stream(spark, source, options), zone)
     return keep_current(
-        added, snapshot.add_contributions, state, output, options, cache_updates=True
+        added, snapshot.add_contributions, state, output, options, cache_updates=True, zone=zone
     )

@@ -12,7 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cliptally.operators import keyed, merge, ranking, sketches, statistics
-from cliptally.schemas import COUNTRY_COUNT, INT, LONG, PUBLISHER_COUNT, PUBLISHER_TIME, TEXT, record
+from cliptally.schemas import (
+    COUNTRY_COUNT,
+    INT,
+    LONG,
+    PUBLISHER_COUNT,
+    PUBLISHER_TIME,
+    TEXT,
+    record,
+)
 from cliptally.sources.versioned import Draft, Table, VersionedOutput
 from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, keep_current
 
@@ -53,7 +61,7 @@ def follow_country_views(
 ) -> StreamingQuery:
     """Keep the table `COUNTRY_VIEWS`: each country's all-time views by day and by night."""
     views = statistics.views_by_country_day_night(event_stream(spark, source, options), zone)
-    return _restate_changed(views, COUNTRY_VIEWS, state, output, options)
+    return _restate_changed(views, COUNTRY_VIEWS, state, output, options, zone=zone)
 
 
 def follow_clip_estimates(
@@ -87,7 +95,7 @@ def follow_top_publishers(
         draft.write(LEADERS, ranking.top_publishers(counts, n))
 
     all_counts = statistics.event_count_by_publisher(event_stream(spark, source, options))
-    return keep_current(all_counts, fill, state, output, options)
+    return keep_current(all_counts, fill, state, output, options, leaders=n)
 
 
 def current_rows(spark: SparkSession, output: str, table: Table) -> DataFrame:
@@ -96,9 +104,14 @@ def current_rows(spark: SparkSession, output: str, table: Table) -> DataFrame:
 
 
 def _restate_changed(
-    totals: DataFrame, table: Table, state: str, output: str, options: StreamOptions
+    totals: DataFrame,
+    table: Table,
+    state: str,
+    output: str,
+    options: StreamOptions,
+    **settings: str,
 ) -> StreamingQuery:
     def fill(draft: Draft, changed: DataFrame) -> None:
         draft.write(table, changed.withColumn("as_of_version", F.lit(draft.number)))
 
-    return keep_current(totals, fill, state, output, options)
+    return keep_current(totals, fill, state, output, options, **settings)

@@ -4,10 +4,10 @@ import pytest
 
 from cliptally.cli import main
 from cliptally.jobs.keyed_store import read_keyed_store
-from cliptally.jobs.snapshot import SnapshotStore
+from cliptally.jobs.snapshot import CLIPS, SnapshotStore
 from cliptally.sources.tables import table_location
 from tests.awkward_tables import TABLES
-from tests.support import bag
+from tests.support import FIRST_BATCH, as_object, bag
 
 
 @pytest.fixture
@@ -57,6 +57,34 @@ def test_commands_on_the_standard_tables(spark, run, tmp_path, awkward_folder):
     assert spark.read.parquet(f"{tmp_path}/copy").count() == len(TABLES["view_events"])
 
 
+def test_archive_commands(spark, run, tmp_path, awkward_folder):
+    archive = table_location(awkward_folder, "snapshot_archive")
+    run(f"merge-subscribers {archive} first @merged")
+    run(f"take-over {archive} @snapshot")
+    run("recover first @snapshot")
+    run("export @snapshot @lookups --lookups --format json")
+    merged, taken_over = (SnapshotStore(spark, f"{tmp_path}/{n}") for n in ("merged", "snapshot"))
+    assert bag(merged.read(CLIPS)) == bag(taken_over.read(CLIPS))
+    exported = json.loads(spark.read.text(f"{tmp_path}/lookups").first().value)
+    assert exported["last_update_timestamp"] == taken_over.latest().notes["last_update_timestamp"]
+
+
+def test_json_files_can_be_ingested_and_summarized(run, tmp_path):
+    (tmp_path / "files").mkdir()
+    lines = (json.dumps(as_object(row)) for row in FIRST_BATCH)
+    (tmp_path / "files" / "monday.jsonl").write_text("\n".join(lines))
+    run("ingest @files @ingested")
+    assert json.loads(run("status @ingested"))["version"] == 1
+    shown = run("summarize publishers @files first @summary --events-format json")
+    assert "|1|01|3|" in shown.replace(" ", "")
+
+
+def test_a_replay_can_stop_before_an_unfinished_date(run, awkward_folder):
+    messages = table_location(awkward_folder, "channel_messages")
+    shown = run(f"replay {messages} @snapshot --before 2024-01-02")
+    assert "2024-01-01" in shown and "2024-01-02" not in shown
+
+
 def test_an_option_that_a_stream_lacks_is_refused(run):
     with pytest.raises(SystemExit, match="--zone"):
         run("follow viewable-time @in @state @out --zone Europe/Rome")

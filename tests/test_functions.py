@@ -56,8 +56,8 @@ def test_hours_labels_and_dates_at_the_boundaries(spark):
     }
     cases |= dict.fromkeys([None, NAN, INF, -INF, NEW_YEAR * 1000], (None, None, None))
     x = F.col("x")
-    found = numbers(spark, cases).select(clock.hour_of_day(x), clock.day_night(x), clock.utc_date(x))
-    assert found.collect() == list(cases.values())
+    readings = clock.hour_of_day(x), clock.day_night(x), clock.utc_date(x)
+    assert numbers(spark, cases).select(*readings).collect() == list(cases.values())
 
 
 @pytest.mark.parametrize("zone", ["Europe/Rome", "Asia/Kathmandu", "America/St_Johns"])

@@ -36,7 +36,8 @@ def test_merging_in_pieces_equals_one_pass(spark, statistic, merge_into, batches
 
 
 def test_stored_clip_counts_are_recounted(spark):
-    stored = frame(spark, [("01", ["b", None, "a", "b"], 99), ("02", [], 5)], schemas.PUBLISHER_CLIPS)
+    stale = [("01", ["b", None, "a", "b"], 99), ("02", [], 5)]
+    stored = frame(spark, stale, schemas.PUBLISHER_CLIPS)
     merged = merge.merge_unique_clips(stored, frame(spark, [event(clip="a"), event(clip="")]))
     assert bag(statistics.clip_sets_as_text(merged)) == bag([("01", ",a,b", 3), ("02", "", 0)])
 

@@ -1,4 +1,4 @@
-"""Decoding, checked against Python's own JSON parser. All damaged texts are made up for the test."""
+"""Decoding, checked against Python's JSON parser. All damaged texts are made up for the tests."""
 
 import json
 import math
@@ -100,3 +100,21 @@ def test_screening_quarantines_rejected_text_unchanged(spark, tmp_path):
     ]
     quarantine = spark.read.parquet(f"{output}/status=rejected")
     assert bag(quarantine.select("message_id", "rejected_text")) == bag(list(enumerate(texts))[5:])
+
+
+def test_only_unquoted_python_words_are_mended(spark):
+    long_list = "[" + "{'clip': 'it\\'s', 'timestamp': 1.5}, " * 50_000
+    cases = {
+        "[{'clip': None, 'x': [True, False]}]": "[{'clip': null, 'x': [null, null]}]",
+        "{'timestamp': nan, 'viewable_time': -inf}": "{'timestamp': null, 'viewable_time': null}",
+        """{'a': ' None', "b'": None, 'c': 'nan'}""": """{'a': ' None', "b'": null, 'c': 'nan'}""",
+        long_list + "{'clip': None}]": long_list + "{'clip': null}]",
+    }
+    cases |= {text: text for text in ["None", "[None]", "[{'clip': None}", "{'clip': Nones}", ""]}
+    rejects = message_frame(spark, cases).withColumnRenamed("value", "rejected_text")
+    assert bag(messages.repair_rejects(rejects)) == bag(enumerate(cases.values()))
+
+
+def test_only_repeats_of_messages_with_events_are_reported(spark):
+    texts = ["[{}, {}]", None, None, "[]", "[]", "[{", "[{", "[{}, {}]", "[{},{}]", "[{}, {}]"]
+    assert messages.repeated_messages(message_frame(spark, texts)).collect() == [(0, 9, 3, 2, 4)]

@@ -59,7 +59,7 @@ def test_lanes_by_content_fill_every_message(spark, awkward_folder):
 def test_copies_of_one_row_across_files_fill_every_message(spark, tmp_path):
     part = [(1, *event())] * 37 + [(2, *event(event_id=f"e{n}")) for n in range(4)]
     for number in range(5):
-        write_rows(tmp_path / "view_events.parquet" / f"{number}.parquet", part, schemas.LOGGED_EVENT)
+        write_rows(tmp_path / f"view_events.parquet/{number}.parquet", part, schemas.LOGGED_EVENT)
     assert_packed_by_batch(messaging.encode_event_batches(spark, str(tmp_path), 10), part * 5, 10)
 
 

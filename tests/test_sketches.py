@@ -81,7 +81,7 @@ def test_late_events_join_the_summary_of_their_own_date(spark, tmp_path):
     store = summaries.DailyClipSummaries(spark, str(tmp_path))
     store.add(frame(spark, [event("a"), event("b", at=NEW_YEAR + 6 * DAY)]), "first")
     store.add(frame(spark, [event("a"), event(""), event(None, at=NEW_YEAR + 7 * DAY)]), "late")
-    assert bag(store.trailing_estimates()) == bag(
+    assert bag(store.estimates()) == bag(
         [("01", date(2024, 1, 1), 2), ("01", date(2024, 1, 7), 3), ("01", date(2024, 1, 8), 1)]
     )
 
@@ -92,10 +92,11 @@ def test_late_events_join_the_summary_of_their_own_date(spark, tmp_path):
     ids=["all different", "evenly spread", "four heavy hitters"],
 )
 def test_leaders_among_more_publishers_than_are_tracked(spark, tmp_path, publisher):
-    events = spark.range(300_000).selectExpr("id", f"{publisher} AS publisher_id", "'e' AS event_id")
+    fields = f"{publisher} AS publisher_id", "'e' AS event_id"
+    events = spark.range(300_000).selectExpr("id", *fields)
     store = summaries.PublisherFrequencies(spark, str(tmp_path))
     store.add(events.where("id < 100000"), "first")
     store.add(events.where("id >= 100000"), "second")
     exact = dict(statistics.event_count_by_publisher(events).collect())
-    assert_leaders_within_bounds(store.top_publishers().collect(), exact)
+    assert_leaders_within_bounds(store.estimates().collect(), exact)
     assert len(store.read(summaries.FREQUENCIES).first().sketch.sketch) < 300 * 1024

@@ -5,9 +5,10 @@ from datetime import date, datetime, timezone
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cliptally import schemas
-from cliptally.jobs import export, snapshot
+from cliptally.jobs import consolidate, export, snapshot
 from cliptally.jobs.replay import replay_message_log
 from cliptally.jobs.snapshot import SnapshotStore, apply_batch
 from cliptally.operators import archive, documents
@@ -63,6 +64,12 @@ def test_unreadable_state_fails_the_step(spark, tmp_path, location, table):
     assert store.latest().number == 1
 
 
+def test_day_and_night_of_two_zones_are_never_mixed(spark, location):
+    apply_batch(frame(spark, FIRST_BATCH), "1", location, "Europe/Rome")
+    with pytest.raises(ValueError, match="Europe/Rome"):
+        apply_batch(frame(spark, SECOND_BATCH), "2", location)
+
+
 def message_log(spark):
     """Three dates; the second has only an empty poll and a message cut short for the test."""
     texts = [
@@ -103,6 +110,58 @@ def test_a_stopped_replay_resumes_and_applies_each_date_once(spark, location, mo
     assert store.read(snapshot.REJECTS).collect() == [(2, '[{"clip":')]
 
 
+def test_a_date_that_gained_messages_after_its_replay_is_an_error(spark, location):
+    replay_message_log(message_log(spark).where("message_id = 1"), location)
+    with pytest.raises(ValueError, match="2024-01-02"):
+        replay_message_log(message_log(spark), location)
+
+
+def test_mended_messages_count_once_and_leave_the_rejects(spark, location):
+    with_none = F.replace("value", F.lit("'clip'"), F.lit("'player': None, 'clip'"))
+    replay_message_log(message_log(spark).withColumn("value", with_none), location)
+    store = SnapshotStore(spark, location)
+    assert store.read(snapshot.REJECTS).count() == 2
+    for step in ("first try", "second try"):
+        assert bag(store.rows(store.recover_rejects(step))) == bag(SNAPSHOT_AFTER_BOTH)
+        assert store.read(snapshot.REJECTS).collect() == [(2, '[{"clip":')]
+
+
+def test_a_document_restores_everything_but_the_event_counts(spark, tmp_path, location):
+    retired = SnapshotStore(spark, str(tmp_path / "retired"))
+    retired.add_events(frame(spark, FIRST_BATCH), "1")
+    document = export.export_snapshot(retired, str(tmp_path / "document"), file_format="json")
+    archived = document.withColumns({"snapshot_id": F.lit(1), "subscriber_id": F.lit(1)})
+    for _ in range(2):
+        consolidate.take_over_archive(archived, location)
+    rows = apply_batch(frame(spark, SECOND_BATCH), "2", location)
+    assert bag(rows.where("grain = 'country'")) == bag(SNAPSHOT_AFTER_BOTH[3:])
+    assert bag(rows.where("grain = 'publisher'").drop("grain", "daynight")) == bag(
+        [("01", 15.5, 0, 2, 3), ("02", 34.2, 2, 3, 2), ("03", 7.0, 3, 2, 1)]
+    )
+
+
+def test_lookups_in_json_are_plain_objects(spark, tmp_path, location):
+    store = SnapshotStore(spark, location)
+    store.add_events(frame(spark, FIRST_BATCH), "1")
+    export.export_lookups(store.totals(), str(tmp_path / "lookups"), 5.0, file_format="json")
+    text = "".join(path.read_text() for path in (tmp_path / "lookups").glob("part-*"))
+    assert json.loads(text)["statistics"] == {
+        "viewable_time_sum_per_publisher": {"01": 15.5, "02": 30.0},
+        "top_n_publisher_by_count": {
+            "data": [{"publisher_id": "01", "count": 3}, {"publisher_id": "02", "count": 2}],
+            "publishers": "01,02",
+        },
+        "unique_clips_count_per_publisher": {
+            "data": {"01": "0001,0002", "02": "0001,0003"},
+            "counts": {"01": 2, "02": 2},
+        },
+        "clips_count_per_country_day_night": {
+            "FR": {"day": 1, "night": 1},
+            "IT": {"day": 2, "night": 1},
+        },
+    }
+
+
 def test_a_small_snapshot_is_one_document_that_passes_validation(spark, tmp_path, location):
     store = SnapshotStore(spark, location)
     store.add_events(frame(spark, FIRST_BATCH), "1")

@@ -1,4 +1,4 @@
-"""Streams fed in pieces, out of order and across stops must end where one pass over the table does."""
+"""Streams fed in pieces, out of order and across stops must end where a single pass does."""
 
 import random
 from dataclasses import replace
@@ -105,7 +105,7 @@ class Deployment:
             (Path(self.state) / "commits" / mark).unlink()
 
     def run_through_a_crash(self, follow, table, **arguments):
-        """Feed a table in three shuffled parts. The second is committed, but Spark never learns so."""
+        """Feed a table in three shuffled parts, crashing just after the second is committed."""
         rows = random.Random(1).sample(TABLES[table], len(TABLES[table]))
         commit = VersionedOutput.commit
 
@@ -273,3 +273,18 @@ def test_totals_are_kept_off_the_heap_without_changing_the_session(spark, deploy
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    ("follow", "change"),
+    [
+        (totals.follow_country_views, {"zone": "Europe/Rome"}),
+        (totals.follow_top_publishers, {"n": 20}),
+    ],
+)
+def test_a_restart_cannot_change_what_the_state_means(deployment, follow, change):
+    deployment.deliver(FIRST_BATCH)
+    deployment.run(follow)
+    deployment.deliver(SECOND_BATCH)
+    with pytest.raises(StreamingQueryException, match="this output is kept with"):
+        deployment.run(follow, **change)
