@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cliptally import schemas
 from cliptally.functions.clock import utc_date_of_instant
@@ -25,16 +26,20 @@ from cliptally.operators.packing import EVENTS_PER_MESSAGE
 from cliptally.plans.catalog import QUERIES
 from cliptally.plans.inputs import stored_totals
 from cliptally.sources.events import read_events
+from cliptally.sources.filesystem import Folder
 from cliptally.sources.tables import read_parquet
-from cliptally.sources.versioned import VersionedOutput
+from cliptally.sources.versioned import Version, VersionedOutput
 from cliptally.streaming import daily, distinct, landing, publisher, subscriber, totals
 from cliptally.streaming.runner import FOLLOW, StreamOptions
 
-STREAMS = {
+MESSAGE_STREAMS = {
     "snapshot": subscriber.follow_snapshot,
-    "channel": publisher.follow_and_publish,
     "events": landing.follow_events,
     "keyed-events": landing.follow_keyed_events,
+}
+STREAMS = {
+    **MESSAGE_STREAMS,
+    "channel": publisher.follow_and_publish,
     "event-files": landing.follow_event_files,
     "viewable-time": totals.follow_viewable_time,
     "top-publishers": totals.follow_top_publishers,
@@ -60,7 +65,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.run(SparkSession.builder.appName(f"cliptally {args.command}").getOrCreate(), args)
 
 
+def _require_table_of(
+    spark: SparkSession, schema: StructType, location: str, file_format: str = "parquet"
+) -> None:
+    """Refuse the wrong table, which would read as all nulls and be committed as an empty step."""
+    if file_format not in ("parquet", "orc") or not Folder(spark, location).names():
+        return
+    if set(schema.names).isdisjoint(spark.read.load(location, file_format).columns):
+        raise SystemExit(f"{location} has none of the columns {', '.join(schema.names)}")
+
+
+def _require_version(output: VersionedOutput) -> Version:
+    """The newest version of an output that the command is not meant to create."""
+    version = output.latest()
+    if version.number == 0:
+        raise SystemExit(f"nothing has been committed at {output.root.location}")
+    return version
+
+
+def _table(spark: SparkSession, schema: StructType, location: str) -> DataFrame:
+    _require_table_of(spark, schema, location)
+    return read_parquet(spark, schema, location)
+
+
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    _require_table_of(spark, schemas.EVENT, args.events, args.events_format)
     return read_events(spark, args.events, args.events_format)
 
 
@@ -84,6 +113,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: value for name, value in offered.items() if value is not None}
     if unknown := given.keys() - inspect.signature(follow).parameters.keys():
         raise SystemExit(f"{args.stream} does not take --{min(unknown).replace('_', '-')}")
+    if follow is not landing.follow_event_files:
+        schema = schemas.MESSAGE if args.stream in MESSAGE_STREAMS else schemas.EVENT
+        _require_table_of(spark, schema, args.source, args.source_format)
     options = StreamOptions(
         args.interval, args.stop_when_caught_up, args.source_format, args.files_per_update
     )
@@ -100,7 +132,7 @@ def _apply_batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a message log to a snapshot day by day."""
-    messages = read_parquet(spark, schemas.MESSAGE, args.messages)
+    messages = _table(spark, schemas.MESSAGE, args.messages)
     if args.before:
         messages = messages.where(utc_date_of_instant(messages["received_at"]) < args.before)
     versions = replay.replay_message_log(messages, args.snapshot, args.zone)
@@ -109,25 +141,27 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the rejected messages of a snapshot that can be mended."""
-    snapshot.SnapshotStore(spark, args.snapshot).recover_rejects(args.step, args.zone)
+    store = snapshot.SnapshotStore(spark, args.snapshot)
+    _require_version(store)
+    store.recover_rejects(args.step, args.zone)
 
 
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the newest archived document of each retired subscriber into a snapshot."""
-    archived = read_parquet(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
+    archived = _table(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
     consolidate.take_over_archive(archived, args.snapshot)
 
 
 def _merge_subscribers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the combined totals of the newest archived document of each subscriber."""
-    archived = read_parquet(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
+    archived = _table(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
     consolidate.merge_subscriber_snapshots(archived, args.step, args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a snapshot as a nested document."""
     store = snapshot.SnapshotStore(spark, args.snapshot)
-    updated_at = store.latest().notes.get("last_update_timestamp")
+    updated_at = _require_version(store).notes["last_update_timestamp"]
     if args.lookups:
         export.export_lookups(store.totals(), args.output, updated_at, file_format=args.format)
     else:
@@ -141,13 +175,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split an event log into valid and quarantined events."""
-    log = read_parquet(spark, schemas.LOGGED_EVENT, args.log)
+    log = _table(spark, schemas.LOGGED_EVENT, args.log)
     quarantine.validate_events(log, args.output).show(_ROWS_SHOWN)
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify the messages of a log and quarantine the damaged ones."""
-    quarantine.screen_messages(read_parquet(spark, schemas.MESSAGE, args.messages), args.output)
+    quarantine.screen_messages(_table(spark, schemas.MESSAGE, args.messages), args.output)
 
 
 def _write_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,7 +191,7 @@ def _write_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write events into a key-value store, once per step id."""
-    initial = read_parquet(spark, schemas.KEYED_EVENT, args.initial) if args.initial else None
+    initial = _table(spark, schemas.KEYED_EVENT, args.initial) if args.initial else None
     keyed_store.upsert_keyed_events(_events(spark, args), args.step, args.store, initial)
 
 
@@ -170,7 +204,7 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the newest version of an output; for a snapshot, with its leaders and update time."""
-    version = VersionedOutput(spark, args.output).latest()
+    version = _require_version(VersionedOutput(spark, args.output))
     print(json.dumps({"version": version.number, "step": version.step, **version.notes}))
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; none of them knows where data is kept."""
+"""Transformations from DataFrames to DataFrames; none of them knows where results are kept."""

@@ -153,29 +153,14 @@ def validate_documents(archive: DataFrame) -> DataFrame:
 def document_changes(archive: DataFrame) -> DataFrame:
     """What each document gained and lost against the same subscriber's previous one.
 
-    Running totals only grow, so any loss marks the document as `regressed`. Predecessors are
-    found on the ids alone; the documents then meet by their own id, not by subscriber.
+    Running totals only grow, so any loss marks the document as `regressed`.
     """
-    ids = archive.select("snapshot_id", "subscriber_id", F.col("snapshot_id").alias("previous_id"))
-    links = accumulate_per_key(
-        ids,
-        "subscriber_id",
-        "snapshot_id",
-        StepRange.of(archive, "snapshot_id"),
-        {"previous_id": _greatest},
-        include_current=False,
-    )
-    # Small files can hold large documents, so Spark must not take the contents for a small table.
-    contents = archive.select("snapshot_id", _contents().alias("now")).hint("merge")
-    both = links.join(contents, "snapshot_id").join(
-        contents.toDF("previous_id", "before"), "previous_id", "left"
-    )
 
     def lacking(owner: str, other: str, part: str) -> Column:
         has, lacks = (or_empty(F.col(side)[part]) for side in (owner, other))
         return F.size(F.array_except(has, lacks)).cast("long")
 
-    changes = both.select(
+    changes = _with_predecessors(archive).select(
         "snapshot_id",
         "subscriber_id",
         "previous_id",
@@ -189,6 +174,31 @@ def document_changes(archive: DataFrame) -> DataFrame:
     return changes.withColumn("regressed", lost | (F.col("views_change") < 0))
 
 
+def _with_predecessors(archive: DataFrame) -> DataFrame:
+    """Each document's ids, `previous_id`, its contents `now` and the previous ones `before`.
+
+    Predecessors are found on the ids alone; the contents then meet by id, not by subscriber.
+    """
+    links = accumulate_per_key(
+        archive.select("snapshot_id", "subscriber_id", F.col("snapshot_id").alias("previous_id")),
+        key="subscriber_id",
+        step="snapshot_id",
+        steps=StepRange.of(archive, "snapshot_id"),
+        aggregates={"previous_id": _greatest},
+        include_current=False,
+    )
+    # Small files can hold large documents, so Spark must not take the contents for a small table.
+    contents = archive.select("snapshot_id", _contents().alias("now")).hint("merge")
+    # A first document is paired with itself, because all null keys would go to one task.
+    partner = F.coalesce("previous_id", "snapshot_id")
+    return (
+        links.withColumn("partner_id", partner)
+        .join(contents, "snapshot_id")
+        .join(contents.toDF("partner_id", "before"), "partner_id")
+        .withColumn("before", F.when(F.isnotnull("previous_id"), F.col("before")))
+    )
+
+
 def _cells(statistic: str, entry: Column) -> dict[str, Column]:
     """The cells that an entry of one of the `LISTS` fills in its row."""
     if statistic == "country":

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from cliptally.functions.event_json import event_json, event_list_json
 from cliptally.functions.numbers import count_sum
 from cliptally.schemas import EVENT_FIELDS
+from cliptally.sources.scratch import materialize
+from cliptally.sources.tables import file_stretch
 
 EVENTS_PER_MESSAGE = 10_000
 
 _FEWEST_MESSAGES_PER_TASK = 4
-_LANES_BY_CONTENT = 256
 _MOST_LANES_PER_BATCH = 2**20
 
 
@@ -66,12 +67,12 @@ def pack_batches(log: DataFrame, events_per_message: int, lane: Column | None =
     Events are therefore dealt into lanes that are numbered side by side. A first pass counts the
     rows of each lane, which tells every lane where its numbers start within the batch.
 
-    `lane` must give a row the same value in both passes. The default is a hash of the event; for
-    rows read from files, `sources.tables.file_stretch` is cheaper and also spreads identical rows.
+    `lane` must give a row the same value in both passes and yet spread identical rows. For a log
+    that is read straight from Parquet, pass `file_stretch()`; any other is written out first.
     """
     _require_message_size(events_per_message)
     if lane is None:
-        lane = F.pmod(F.xxhash64(*EVENT_FIELDS), _LANES_BY_CONTENT)
+        log, lane = materialize(log, "unpacked"), file_stretch()
     lane = F.pmod(F.xxhash64(lane), _MOST_LANES_PER_BATCH)
     laned = log.select("batch_id", lane.alias("lane"), *EVENT_FIELDS)
 
@@ -84,7 +85,7 @@ def pack_batches(log: DataFrame, events_per_message: int, lane: Column | None =
     message_no = F.floor((F.col("start") + F.col("place")) / events_per_message) + 1
     return (
         laned.withColumn("place", F.row_number().over(in_lane) - 1)
-        .join(starts, ["lane", "batch_id"])
+        .join(starts.hint("merge"), ["lane", "batch_id"])
         .groupBy("batch_id", message_no.cast("int").alias("message_no"))
         .agg(F.count("*").alias("event_count"), event_list_json().alias("value"))
     )

@@ -16,10 +16,13 @@ from cliptally.functions.numbers import count_sum
 from cliptally.operators.merge import stack
 from cliptally.sources.scratch import materialize
 
+# The most rows of one key that a single task puts in order.
 STEPS_PER_WINDOW = 2**20
 
 
 class Accumulated(NamedTuple):
+    """Rows with their running totals, and what each total comes to in the end."""
+
     rows: DataFrame
     grand_totals: dict[str, int]
 

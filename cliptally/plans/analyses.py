@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliptally.operators import history, reports
+from cliptally.operators import drilldown, history, reports
 from cliptally.plans import merges, totals
 from cliptally.plans import sql_fragments as sql
 from cliptally.plans.inputs import event_log
@@ -130,7 +130,7 @@ QUALIFY leader_rank <= 10
 
 def statistics_by_all_groupings(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics by every combination of publisher, country and day or night, and in total."""
-    return reports.statistics_by_all_groupings(event_log(spark, folder))
+    return drilldown.statistics_by_all_groupings(event_log(spark, folder))
 
 
 STATISTICS_BY_ALL_GROUPINGS_SQL = f"""

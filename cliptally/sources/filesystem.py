@@ -32,6 +32,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. Only that one is fetched from the JVM."""
+        in_order = self._files.globStatus(self._hadoop_path(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make(self, relative: str = "") -> None:
         """Create a subfolder and its parents, unless they exist."""
         if not self._files.mkdirs(self._hadoop_path(relative)):

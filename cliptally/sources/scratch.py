@@ -31,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.conf.get("spark.master").partition("[")[0] != "local":
+    if not spark.conf.get("spark.master").startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _folder_for_local_mode()
 

@@ -15,7 +15,7 @@ has one writer at a time.
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
@@ -77,8 +77,8 @@ class VersionedOutput:
     def latest(self) -> Version:
         """The newest complete version."""
         if self._newest_known is None:
-            numbers = (int(name.removesuffix(".json")) for name in self.root.names("_versions"))
-            self._newest_known = max(numbers, default=0)
+            newest_record = self.root.last_name("_versions/[0-9]*.json")
+            self._newest_known = int(newest_record.removesuffix(".json")) if newest_record else 0
         while self.root.exists(_record_path(self._newest_known + 1)):
             self._newest_known += 1
         return self.version(self._newest_known)
@@ -137,13 +137,26 @@ class VersionedOutput:
         return read_parquet(self.spark, table.schema, *map(self.root.path, folders), **base)
 
     def superseded_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the newest versions needs, and that may be expired."""
+        """The folders, also of failed steps, that none of the newest versions needs any more."""
         if versions_kept < 1:
             raise ValueError("the newest version is always kept")
-        versions = [self.version(number) for number in range(self.latest().number + 1)]
-        unneeded = _data_folders(versions) - _data_folders(versions[-versions_kept:])
+        newest = self.latest().number
+        needed = _data_folders(map(self.version, range(newest + 1)[-versions_kept:]))
+        unneeded = []
+        for folder in set(self._written_folders(newest)) - needed:
+            partitions = {f"{folder}/{name}" for name in self.root.names(folder)}
+            unneeded += partitions - needed if partitions & needed else [folder]
         return sorted(map(self.root.path, unneeded))
 
+    def _written_folders(self, last_number: int) -> Iterator[str]:
+        """The folders of all attempts up to a version; a later one may still be running."""
+        for table in self.root.names():
+            for version in self.root.names(table):
+                prefix, _, number = version.partition("=")
+                if prefix == "version" and int(number) <= last_number:
+                    parent = f"{table}/{version}"
+                    yield from (f"{parent}/{attempt}" for attempt in self.root.names(parent))
+
 
 class Draft:
     """The next version while a step writes it. A table that is not written stays as it was."""

@@ -18,7 +18,7 @@ def follow_and_publish(
     """Publish every event exactly once to the channel folder `output`, also across restarts.
 
     Spark keeps a log of the finished files in the channel and subscribers read only those, so the
-    channel must have no other publisher. Start this stream before its subscribers.
+    channel must have no other publisher.
     """
     packed = packing.pack_partitions(event_stream(spark, source, options), events_per_message)
     writer = packed.select("value").writeStream.format("text").option("path", output)

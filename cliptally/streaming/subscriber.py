@@ -1,6 +1,11 @@
-"""The subscriber: follows the messages and keeps the snapshot of all four statistics current."""
+"""The subscriber: follows the messages and keeps the snapshot of all four statistics current.
 
-from pyspark.sql import SparkSession
+Each update becomes one version that holds the statistics, the clip sets, the leader list, the
+update time and the rejected messages, all as of the same input. The snapshot is the only state, so
+batch steps and replays can advance it too while the subscriber is stopped.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.jobs import snapshot
@@ -19,13 +24,18 @@ def follow_snapshot(
 ) -> StreamingQuery:
     """Start the subscriber; read its results with `SnapshotStore(spark, output)`.
 
-    Each update becomes one version that holds the statistics, the clip sets, the leader list, the
-    update time and the rejected messages, all as of the same input. `stored` totals are merged in
-    before the first message, and not again on a restart.
+    `stored` totals are merged in before the first message, and not again on a restart.
     """
     if stored is not None:
         snapshot.SnapshotStore(spark, output).add_stored_totals(stored)
-    added = snapshot.message_contributions(message_stream(spark, source, options), zone)
+    return keep_snapshot(message_stream(spark, source, options), state, output, options, zone)
+
+
+def keep_snapshot(
+    messages: DataFrame, state: str, output: str, options: StreamOptions = FOLLOW, zone: str = "UTC"
+) -> StreamingQuery:
+    """Start the subscriber on any replayable stream of (message_id, value), such as a broker's."""
+    added = snapshot.message_contributions(messages, zone)
     return keep_current(
         added, snapshot.add_contributions, state, output, options, cache_updates=True, zone=zone
     )

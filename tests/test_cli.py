@@ -88,3 +88,20 @@ def test_a_replay_can_stop_before_an_unfinished_date(run, awkward_folder):
 def test_an_option_that_a_stream_lacks_is_refused(run):
     with pytest.raises(SystemExit, match="--zone"):
         run("follow viewable-time @in @state @out --zone Europe/Rome")
+
+
+@pytest.mark.parametrize(
+    "command", ["apply-batch {} first @out", "follow snapshot {} @state @out", "replay {} @out"]
+)
+def test_the_wrong_table_is_refused_before_anything_is_committed(
+    run, tmp_path, awkward_folder, command
+):
+    with pytest.raises(SystemExit, match="none of the columns"):
+        run(command.format(table_location(awkward_folder, "snapshot_archive")))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("command", ["export @typo @out", "recover first @typo", "status @typo"])
+def test_a_mistyped_snapshot_is_not_taken_for_an_empty_one(run, command):
+    with pytest.raises(SystemExit, match="nothing has been committed"):
+        run(command)

@@ -51,7 +51,7 @@ def test_encoded_batches_decode_to_their_events(spark, request, tables, size):
     assert_packed_by_batch(packed, event_log(spark, folder).collect(), size)
 
 
-def test_lanes_by_content_fill_every_message(spark, awkward_folder):
+def test_a_log_that_is_not_read_from_files_fills_every_message(spark, awkward_folder):
     log = event_log(spark, awkward_folder)
     assert_packed_by_batch(packing.pack_batches(log.repartition(5), 10), log.collect(), 10)
 

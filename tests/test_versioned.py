@@ -95,6 +95,19 @@ def test_folders_that_a_kept_version_shares_are_not_superseded(output):
     assert output.superseded_folders(1) == list(map(output.root.path, first.folders["by_key"]["b"]))
 
 
+def test_a_failed_attempt_is_superseded_only_once_its_version_is_committed(output):
+    def write_and_stop(draft):
+        draft.write(REPLACED, frame(output.spark, [("a", 1)], ROW))
+        raise OSError("stopped")
+
+    with pytest.raises(OSError, match="stopped"):
+        output.commit("one", write_and_stop)
+    assert output.superseded_folders(1) == []
+    put(output, "one", REPLACED, [("a", 2)])
+    (abandoned,) = output.superseded_folders(1)
+    assert output.spark.read.parquet(abandoned).collect() == [("a", 1)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     rows = scratch.materialize(spark.range(3), "example")
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
