@@ -23,5 +23,8 @@ def write_generated_events(
 def publish_events(
     events: DataFrame, channel: str, events_per_message: int = packing.EVENTS_PER_MESSAGE
 ) -> None:
-    """Pack all the events into messages and add those to the channel folder."""
+    """Pack all the events into messages and add those to the channel folder.
+
+    Calling this twice publishes the events twice; `streaming.publisher` remembers what it sent.
+    """
     publish_messages(packing.pack_events(events, events_per_message), channel)

@@ -11,6 +11,7 @@ from cliptally.sources.events import read_events
 from cliptally.sources.scratch import scratch_location
 from cliptally.sources.tables import table_location
 
+# A fixed update time, so that the exported document is the same on every run.
 APRIL_8_2024 = 1_712_534_400.0
 
 

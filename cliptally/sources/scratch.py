@@ -27,11 +27,16 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return write_table(rows, scratch_location(rows.sparkSession, purpose), partition_by)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.conf.get("spark.master").startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.conf.get("spark.master").startswith("local"):
+    if not runs_locally(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _folder_for_local_mode()
 

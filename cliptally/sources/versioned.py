@@ -128,12 +128,12 @@ class VersionedOutput:
 
     def read_history(self, table: Table, versions: Iterable[Version]) -> DataFrame:
         """A table that every step replaces, as of each of `versions`, with a `version` column."""
-        numbered = Table(table.name, record(table.schema, version=LONG))
+        numbered = Table(table.name, record(table.schema, version=LONG), partition="version")
         return self.read_folders(numbered, sorted(_data_folders(versions, table)))
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's data folders, as they were written."""
-        base = {"basePath": self.root.path(folders[0].partition("/")[0])} if folders else {}
+        base = {"basePath": self.root.path(table.name)} if table.partition else {}
         return read_parquet(self.spark, table.schema, *map(self.root.path, folders), **base)
 
     def superseded_folders(self, versions_kept: int) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cliptally.schemas import EVENT
 from cliptally.sources.channel import stream_messages
+from cliptally.sources.scratch import runs_locally
 from cliptally.sources.tables import stream_files
 from cliptally.sources.versioned import Draft, VersionedOutput
 
@@ -139,9 +140,13 @@ def _cached(rows: DataFrame) -> Iterator[None]:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are only set meanwhile."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if runs_locally(spark):
+        # Every update commits every partition of the state, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -16,6 +16,7 @@ from cliptally.operators import keyed, statistics
 from cliptally.plans import messaging, snapshots, streams
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import stored_totals
+from cliptally.sources import versioned
 from cliptally.sources.tables import TABLE_SCHEMAS, table_location
 from cliptally.sources.versioned import VersionedOutput
 from cliptally.streaming import daily, distinct, landing, publisher, subscriber, totals
@@ -126,7 +127,9 @@ class Deployment:
 
 
 @pytest.fixture
-def deployment(spark, tmp_path):
+def deployment(spark, tmp_path, monkeypatch):
+    """Every second update rewrites the small folders, as happens now and then in a long run."""
+    monkeypatch.setattr(versioned, "FOLDERS_PER_REWRITE", 2)
     return Deployment(spark, tmp_path)
 
 
