@@ -2,7 +2,8 @@
 
 Batch steps, the replay of a message log and the streaming subscriber all advance it in the same
 way. A step never rereads earlier events. It rewrites the totals, which have one row per publisher
-or country, and adds to the clip sets only the pairs that are new.
+or country, and adds to the clip sets only the pairs that are new. Each table reads just its own
+columns of a batch, which from Parquet is cheaper than caching the batch.
 
 The notes of a version hold `leaders` (id and count, best first), `publishers` (their ids,
 comma-joined) and `last_update_timestamp`, so a dashboard can show them without Spark.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cliptally.functions.event_json import event_fields, event_json, parse_event
 from cliptally.operators.merge import stack
-from cliptally.schemas import EVENT_FIELDS
+from cliptally.schemas import EVENT, EVENT_FIELDS
 
 # Which of the events under one key is the latest: these fields decide in turn, greatest first.
 _PRECEDENCE = ("timestamp", "viewable_time", "clip", "country", "publisher_id", "event_id")
@@ -51,11 +51,15 @@ def upsert_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return both.select("key", action.alias("action"), F.coalesce(new, old).alias("value"))
 
 
-def decode_entries(entries: DataFrame) -> DataFrame:
-    """Replace `value` by the event fields; all are null where it is not one whole JSON object."""
+def decode_entries(entries: DataFrame, known_whole: bool = False) -> DataFrame:
+    """Replace `value` by the event fields; all are null where it is not one whole JSON object.
+
+    Set `known_whole` if `event_json` wrote all the values, to save checking them for damage.
+    """
+    value = F.col("value")
+    event = F.from_json(value, EVENT) if known_whole else parse_event(value)
     kept = [name for name in entries.columns if name != "value"]
-    parsed = entries.withColumn("event", parse_event(F.col("value")))
-    return parsed.select(*kept, *event_fields(F.col("event")))
+    return entries.withColumn("event", event).select(*kept, *event_fields(F.col("event")))
 
 
 def reconcile(stored: DataFrame, events: DataFrame) -> DataFrame:

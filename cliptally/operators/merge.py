@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from cliptally.functions import clock
 from cliptally.functions.numbers import count_sum, finite_sum
-from cliptally.operators import statistics
-
-# The most hashes that are ever broadcast; as a join table they take about 60 MB.
-MOST_HASHES_BROADCAST = 1_000_000
+from cliptally.operators import prefilter, statistics
 
 
 class StoredTotals(NamedTuple):
@@ -111,22 +108,18 @@ def new_clip_pairs(
     events: DataFrame,
     known: DataFrame | None,
     within: Sequence[str] = (),
-    broadcast_limit: int = MOST_HASHES_BROADCAST,
+    filter_words: int = prefilter.FILTER_WORDS,
 ) -> DataFrame:
     """The distinct (*within, publisher_id, clip) that `events` have and `known` lacks.
 
-    `known` is None while there is no state yet. State only grows, whereas a batch is often small.
-    If it has at most `broadcast_limit` events, their hashes are broadcast and only the known pairs
-    with one of those hashes are shuffled; otherwise all are. Either way the pairs themselves are
-    compared, after partial aggregation, so neither a busy publisher nor a popular clip can skew it.
+    `known` is None while there is no state yet. State only grows, whereas a batch is often small,
+    so the known pairs are narrowed down before they are shuffled. The shuffle is by the whole pair
+    after partial aggregation, which neither a busy publisher nor a popular clip can skew.
     """
     shown = statistics.clip_pairs(events, within)
     if known is None:
         return shown.distinct()
-    if events.count() <= broadcast_limit:
-        pair_hash = F.xxhash64(*shown.columns)
-        hashes = F.broadcast(shown.select(pair_hash.alias("shown_hash")))
-        known = known.join(hashes, pair_hash == F.col("shown_hash"), "left_semi")
+    known = prefilter.narrowed_to_batch(known, events, filter_words)
     return (
         stack(shown, known.withColumn("is_known", F.lit(True)))
         .groupBy(shown.columns)

@@ -1,0 +1,45 @@
+"""Narrowing a large state down to the rows that a batch may mention, without shuffling the state.
+
+The batch is reduced to a Bloom filter: a table of numbered 64-bit words in which each of its rows
+sets three bits. The table cannot have more rows than there are word numbers, so it is safe to
+broadcast. Spark's own runtime filters do not apply, as they need a selective predicate.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A full filter takes about 80 MiB as a join table.
+FILTER_WORDS = 2**21
+
+# At this load one in six unrelated rows passes; beyond it the filter soon stops filtering.
+_MOST_ROWS_PER_WORD = 16
+_BITS_PER_ROW = 3
+_LEAST_STATE_PER_BATCH_ROW = 4
+
+
+def narrowed_to_batch(state: DataFrame, batch: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All the rows of `state` that occur in the same columns of `batch`, and perhaps some others.
+
+    The state is returned whole unless it is large, and much larger than the batch. Both are counted
+    to tell, which for Parquet takes only the footers.
+    """
+    state_rows = state.count()
+    most_batch_rows = min(state_rows / _LEAST_STATE_PER_BATCH_ROW, words * _MOST_ROWS_PER_WORD)
+    if state_rows <= words or batch.count() > most_batch_rows:
+        return state
+
+    row_hash = F.xxhash64(*state.columns)
+    word_no, bits = F.pmod(row_hash, words), _bits(row_hash)
+    # Equal values hash alike only if their types are the same.
+    same_types = batch.select([F.col(name).cast(kind) for name, kind in state.dtypes])
+    bloom = same_types.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    all_bits_set = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
+    return state.join(F.broadcast(bloom), all_bits_set, "left_semi")
+
+
+def _bits(row_hash: Column) -> Column:
+    bits = F.lit(0)
+    for seed in range(_BITS_PER_ROW):
+        place = F.pmod(F.hash(row_hash, F.lit(seed)), 64)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return bits

@@ -10,7 +10,11 @@ from cliptally.sources.tables import read_table
 
 
 def publisher_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """All statistics of every publisher, with its overall rank and its share of the traffic."""
+    """All statistics of every publisher, with its overall rank and its share of the traffic.
+
+    `cumulative_share` runs down the ranking, so it tells how few publishers carry how much. Both
+    shares are null if no event has an id.
+    """
     return reports.publisher_scorecard(event_log(spark, folder))
 
 
@@ -27,7 +31,11 @@ FROM (SELECT publisher_id, {sql.TIME_SUM} AS viewable_time, count(event_id) AS c
 
 
 def publisher_totals_after_each_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publisher's running statistics after every batch that touched it."""
+    """Each publisher's running statistics after every batch that touched it.
+
+    This is what the state held at the time, found without replaying the batches. `new_clips` are
+    those that the publisher first showed in that batch.
+    """
     return history.publisher_totals_after_each_batch(event_log(spark, folder))
 
 
@@ -44,7 +52,11 @@ FROM (SELECT touched.batch_id, publisher_id, {sql.TIME_SUM} AS viewable_time,
 
 
 def leaderboard_after_each_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The all-time leaderboard as it stood after every batch."""
+    """The all-time leaderboard as it stood after every batch.
+
+    A leader keeps its place through batches that it is absent from, so the last board is that of
+    `top_publishers`.
+    """
     return history.leaderboard_after_each_batch(event_log(spark, folder))
 
 
@@ -60,7 +72,11 @@ QUALIFY leader_rank <= 10
 
 
 def leaderboard_movement(spark: SparkSession, folder: str) -> DataFrame:
-    """Who enters, leaves or moves on the leaderboard when the event log joins the stored counts."""
+    """Who enters, leaves or moves on the leaderboard when the event log joins the stored counts.
+
+    One row per publisher that leads before or after. Ranks go beyond the board, to show where a
+    newcomer came from and how far a former leader fell.
+    """
     stored = read_table(spark, folder, "stored_publisher_counts")
     return reports.leaderboard_movement(stored, event_log(spark, folder))
 
@@ -78,7 +94,11 @@ WHERE old_rank <= 10 OR new_rank <= 10
 
 
 def leaderboard_cut_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How far a leaderboard added up from each batch's leaders falls short of the true one."""
+    """How far a leaderboard added up from each batch's leaders falls short of the true one.
+
+    One row per publisher that ever led a batch or leads overall. `cut_count` and `cut_rank` are
+    what keeping only the leaders would have given it.
+    """
     return reports.leaderboard_cut_audit(event_log(spark, folder))
 
 
@@ -94,7 +114,10 @@ WHERE boards > 0 OR true_rank <= 10
 
 
 def clip_turnover_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
-    """Per publisher, the clips that are new, seen again or unseen compared with the stored sets."""
+    """Per publisher, the clips that are new, seen again or unseen compared with the stored sets.
+
+    The three add up to the merged set. `new_clip_views` tells how much traffic the new clips drew.
+    """
     stored = read_table(spark, folder, "stored_unique_clips")
     return reports.clip_turnover_by_publisher(stored, event_log(spark, folder))
 
@@ -113,7 +136,10 @@ GROUP BY publisher_id
 
 
 def top_publishers_by_country_day_night(spark: SparkSession, folder: str) -> DataFrame:
-    """The leaders of each country by day and by night, with their time and clips there."""
+    """The leaders of each country by day and by night, with their time and clips there.
+
+    Each country and label has a ranking of its own, and all figures cover only its events.
+    """
     return reports.top_publishers_by_country_day_night(event_log(spark, folder))
 
 
@@ -129,7 +155,11 @@ QUALIFY leader_rank <= 10
 
 
 def statistics_by_all_groupings(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics by every combination of publisher, country and day or night, and in total."""
+    """The statistics by every combination of publisher, country and day or night, and in total.
+
+    Distinct clips cannot be added up from finer rows, so a dashboard that drills down needs every
+    level ready. `grouped_by` names the level, and unused dimensions hold '*'.
+    """
     return drilldown.statistics_by_all_groupings(event_log(spark, folder))
 
 
@@ -152,7 +182,11 @@ WHERE publisher_id IS NOT NULL AND country IS NOT NULL AND daynight IS NOT NULL
 
 
 def statistics_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publisher's totals as counted, next to those left when every event id counts once."""
+    """Each publisher's totals as counted, next to those left when every event id counts once.
+
+    The gap between `count` and `kept_count` is how much resent events inflate a publisher's
+    figures.
+    """
     return reports.statistics_without_repeats(event_log(spark, folder))
 
 

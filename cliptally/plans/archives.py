@@ -25,7 +25,11 @@ def _entries(statistic: str, documents: str = "snapshot_archive") -> str:
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The list entries of each subscriber's newest document, as rows."""
+    """The list entries of each subscriber's newest document, as rows.
+
+    Entries are shown as stored, also repeated ones and those without a key. Only clip sets are
+    cleaned and recounted, and totals that are not finite become null.
+    """
     newest = archive.newest_documents(snapshot_archive(spark, folder))
     return archive.document_entries(newest, ["subscriber_id", "snapshot_id"])
 
@@ -48,7 +52,11 @@ WHERE present
 
 
 def merge_subscriber_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One set of totals from the newest document of every subscriber."""
+    """One set of totals from the newest document of every subscriber.
+
+    Times and views add up and clip sets unite. `subscribers` is how many of them know the publisher
+    or country. Publishers have no `count`, because documents keep only their leaders'.
+    """
     return consolidate.merge_subscriber_snapshots(
         snapshot_archive(spark, folder), "archive", scratch_location(spark, "merged-subscribers")
     )
@@ -72,7 +80,11 @@ WHERE country IS NOT NULL AND daynight IS NOT NULL GROUP BY country, daynight
 
 
 def resume_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot that takes over from the archived subscribers and then merges the event log in."""
+    """A snapshot that takes over from the archived subscribers and then merges the event log in.
+
+    Times, clips and views go on from the documents, whereas event counts start with the log. The
+    rows are as in `first_snapshot`.
+    """
     location = scratch_location(spark, "snapshot")
     consolidate.take_over_archive(snapshot_archive(spark, folder), location)
     return snapshot.apply_batch(event_log(spark, folder), "event-log", location)
@@ -90,7 +102,11 @@ FROM ({sql.snapshot_rows("view_events", with_stored=True)})
 
 
 def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps and contradictions in every archived document."""
+    """The gaps and contradictions in every archived document.
+
+    Run it before trusting a document as state. A sound one has zero missing lists, keyless entries,
+    repeated entries and wrong clip counts, and its leaders are in order and match their text.
+    """
     return archive.validate_documents(snapshot_archive(spark, folder))
 
 
@@ -123,7 +139,11 @@ GROUP BY snapshot_id, missing_lists, leader_text
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document against its subscriber's previous one: growth, and lost or reset state."""
+    """Each document against its subscriber's previous one: growth, and lost or reset state.
+
+    It counts the publishers and clip pairs that were added and lost, and the change in views. A
+    first document is compared with an empty one.
+    """
     return archive.document_changes(snapshot_archive(spark, folder))
 
 

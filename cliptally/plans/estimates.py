@@ -10,7 +10,10 @@ from cliptally.sources.tables import read_table
 
 
 def approx_merge_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct clips per publisher, from summaries of the stored sets and new events."""
+    """Estimated distinct clips per publisher, from summaries of the stored sets and new events.
+
+    A summary takes at most 32 KiB and can replace a set of any size. Estimates are within 5%.
+    """
     store = summaries.ClipSummaries(spark, scratch_location(spark, "clip-summaries"))
     stored = read_table(spark, folder, "stored_unique_clips")
     store.add(statistics.listed_clips(stored), "stored-sets")
@@ -19,14 +22,21 @@ def approx_merge_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unique_clips_trailing_week(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct clips per publisher over the seven days that end on each of its dates."""
+    """Estimated distinct clips per publisher over the seven days that end on each of its dates.
+
+    Daily summaries are united, so a clip seen on several days counts once and no event is read
+    twice.
+    """
     store = summaries.DailyClipSummaries(spark, scratch_location(spark, "daily-summaries"))
     store.add(event_log(spark, folder), "event-log")
     return store.estimates(days=7)
 
 
 def approx_top_publishers(spark: SparkSession, folder: str) -> DataFrame:
-    """The leading publishers with counts right to 0.1% of all events, from a fixed-size summary."""
+    """The leading publishers with counts right to 0.1% of all events, from a fixed-size summary.
+
+    Publishers whose counts lie closer together than that may swap places.
+    """
     store = summaries.PublisherFrequencies(spark, scratch_location(spark, "frequencies"))
     store.add(event_log(spark, folder), "event-log")
     return store.estimates()

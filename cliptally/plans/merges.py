@@ -9,7 +9,10 @@ from cliptally.sources.tables import read_table
 
 
 def merge_viewable_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored viewable time plus that of the new events, per publisher."""
+    """Stored viewable time plus that of the new events, per publisher.
+
+    Publishers on only one side stay. A stored total that is not finite starts again from 0.
+    """
     stored = read_table(spark, folder, "stored_viewable_time")
     return merge.merge_viewable_time(stored, event_log(spark, folder))
 
@@ -21,7 +24,10 @@ FROM (FROM stored_viewable_time UNION ALL BY NAME FROM {sql.PUBLISHER_EVENTS}) G
 
 
 def merge_publisher_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored event counts plus the new events, for every publisher."""
+    """Stored event counts plus the new events, for every publisher.
+
+    Nobody is cut, because a publisher that leads no batch may still lead overall.
+    """
     stored = read_table(spark, folder, "stored_publisher_counts")
     return merge.merge_publisher_counts(stored, event_log(spark, folder))
 
@@ -34,7 +40,10 @@ FULL JOIN {sql.PUBLISHER_COUNTS} AS added USING (publisher_id)
 
 
 def merge_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored clip sets united with the clips of the new events, and recounted."""
+    """Stored clip sets united with the clips of the new events, and recounted.
+
+    Stored sizes may be stale, so they are never used. Merging the same events twice is harmless.
+    """
     stored = read_table(spark, folder, "stored_unique_clips")
     return statistics.clip_sets_as_text(merge.merge_unique_clips(stored, event_log(spark, folder)))
 
@@ -46,7 +55,10 @@ FROM (FROM {sql.STORED_PAIRS} UNION ALL BY NAME FROM {sql.PUBLISHER_EVENTS}) GRO
 
 
 def merge_country_day_night(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    """Stored day and night views plus those of the new events, per country."""
+    """Stored day and night views plus those of the new events, per country.
+
+    Stored labels are kept as they are, so `zone` should be the one that they were counted in.
+    """
     stored = read_table(spark, folder, "stored_country_counts")
     return merge.merge_country_day_night(stored, event_log(spark, folder), zone)
 
@@ -60,7 +72,11 @@ FULL JOIN (SELECT country, daynight, count(*) AS count FROM {sql.COUNTRY_EVENTS}
 
 
 def union_clip_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clip ever recorded for a publisher, in the stored sets or in any archived snapshot."""
+    """Every clip ever recorded for a publisher, in the stored sets or in any archived snapshot.
+
+    Old documents are included, since a reset may have lost clips. `archive_only` is how many clips
+    the stored set is missing.
+    """
     stored = read_table(spark, folder, "stored_unique_clips")
     archived = archive.list_entries(snapshot_archive(spark, folder), "clips")
     united = statistics.clip_sets_as_text(merge.union_clip_sets(stored, archived))

@@ -13,7 +13,10 @@ from cliptally.sources.tables import file_stretch, read_table, table_location
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The event log read with the declared six-field schema, whatever else its files hold."""
+    """The event log read with the declared six-field schema, whatever else its files hold.
+
+    Values are not checked or changed; `validate_events` does the checking.
+    """
     return events.read_events(spark, table_location(folder, "view_events"))
 
 
@@ -29,13 +32,20 @@ PROJECT_EVENTS_SQL = "SELECT publisher_id, viewable_time FROM view_events"
 
 
 def generate_events(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """A repeatable table of uniformly random events, as large as the event log."""
+    """A repeatable table of uniformly random events, as large as the event log.
+
+    It serves load tests at the size of real traffic. Only the log's number of rows is used.
+    """
     count = event_log(spark, folder).count()
     return publish.write_generated_events(spark, scratch_location(spark, "generated"), count, seed)
 
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The faults in each batch of the event log, after the faulty events are quarantined."""
+    """The faults in each batch of the event log, after the faulty events are quarantined.
+
+    Each `bad_` column counts the events that break the rule of that field, so one event may count
+    in several. A batch that stands out points to a faulty sender.
+    """
     output = scratch_location(spark, "validated")
     return quarantine.validate_events(event_log(spark, folder), output)
 
@@ -64,7 +74,11 @@ FROM checked GROUP BY ALL
 
 
 def ingest_event_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the event files once loaded: typed events, and quarantined lines."""
+    """The lines of the event files once loaded: typed events, and quarantined lines.
+
+    A line is 'accepted' if it is one JSON object, and otherwise 'rejected' with its text kept.
+    Blank lines give no row.
+    """
     table = IngestedEvents(spark, scratch_location(spark, "ingested"))
     table.add_lines(read_table(spark, folder, "event_lines"))
     return table.rows()
@@ -80,7 +94,10 @@ WHERE NOT regexp_full_match(line, '[ \t\n\v\f\r]*')
 
 
 def filter_data_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each message is: data, an empty poll or list, a notice, or damaged and quarantined."""
+    """What each message is: data, an empty poll or list, a notice, or damaged and quarantined.
+
+    `event_count` is 0 for all but data. A missing or mistyped field never rejects a message.
+    """
     output = scratch_location(spark, "screened")
     screened = quarantine.screen_messages(message_log(spark, folder), output)
     return screened.select("message_id", "status", "event_count")
@@ -97,7 +114,10 @@ FROM {sql.PARSED_MESSAGES}
 
 
 def decode_event_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed events of every message."""
+    """The typed events of every message.
+
+    Rows are keyed by (message_id, position). Polls, notices and damaged messages give none.
+    """
     return messages.decode_messages(message_log(spark, folder).drop("received_at"))
 
 
@@ -105,7 +125,11 @@ DECODE_EVENT_BATCHES_SQL = f"SELECT * EXCLUDE (received_at) FROM {sql.MESSAGE_EV
 
 
 def recover_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of quarantined messages whose only fault is a Python word such as `None`."""
+    """The events of quarantined messages whose only fault is a Python word such as `None`.
+
+    These are what `decode_event_batches` leaves out although they could be counted, and they have
+    the same columns.
+    """
     output = scratch_location(spark, "screened")
     quarantine.screen_messages(message_log(spark, folder), output)
     return quarantine.recover_events(spark, output)
@@ -122,7 +146,10 @@ FROM (WITH channel_messages AS (FROM mended) {DECODE_EVENT_BATCHES_SQL})
 
 
 def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that the channel delivered more than once, and the events counted again."""
+    """The messages that the channel delivered more than once, and the events counted again.
+
+    One row per distinct text, with its first and last id. Only exact copies are recognised.
+    """
     return messages.repeated_messages(message_log(spark, folder))
 
 
@@ -135,7 +162,11 @@ FROM {sql.PARSED_MESSAGES} WHERE len(objects) > 0 GROUP BY value HAVING deliveri
 
 
 def event_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """How late events arrive, and so which earlier dates each day's messages still change."""
+    """How late events arrive, and so which earlier dates each day's messages still change.
+
+    One row per date of arrival and date of view, with the events, their messages, and the least and
+    greatest delay in seconds.
+    """
     return messages.event_lateness(message_log(spark, folder))
 
 
@@ -151,14 +182,22 @@ WHERE delay IS NOT NULL GROUP BY ALL
 def encode_event_batches(
     spark: SparkSession, folder: str, events_per_message: int = 1_000
 ) -> DataFrame:
-    """Each batch of the event log as numbered JSON messages; batches are never mixed."""
+    """Each batch of the event log as numbered JSON messages; batches are never mixed.
+
+    All messages of a batch are full except its last. JSON has no NaN or infinity, so such values
+    are left out like nulls.
+    """
     return packing.pack_batches(event_log(spark, folder), events_per_message, lane=file_stretch())
 
 
 def publish_event_batches(
     spark: SparkSession, folder: str, events_per_message: int = packing.EVENTS_PER_MESSAGE
 ) -> DataFrame:
-    """The event log as a subscriber finds it after it has been published to a channel."""
+    """The event log as a subscriber finds it after it has been published to a channel.
+
+    Every event comes back once, with the `message_key` of its message. Apart from NaN and infinite
+    numbers, which become null, nothing changes on the way.
+    """
     location = scratch_location(spark, "channel")
     publish.publish_events(event_log(spark, folder), location, events_per_message)
     return messages.decode_messages(channel.read_channel(spark, location)).drop("position")

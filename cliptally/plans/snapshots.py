@@ -16,7 +16,11 @@ APRIL_8_2024 = 1_712_534_400.0
 
 
 def first_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The first version of a snapshot, or a rebuilt one: the statistics of the whole event log."""
+    """The first version of a snapshot, or a rebuilt one: the statistics of the whole event log.
+
+    Rows are keyed by (grain, id, daynight). A 'publisher' row has its time, count, number of clips
+    and, among the leaders, its rank. A 'country' row has only the count for one label.
+    """
     events = read_events(spark, table_location(folder, "view_events"))
     return snapshot.apply_batch(events, "event-log", scratch_location(spark, "snapshot"))
 
@@ -25,7 +29,10 @@ FIRST_SNAPSHOT_SQL = sql.snapshot_rows("view_events")
 
 
 def validate_stored_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The publishers on which the separately stored statistics are incomplete or contradictory."""
+    """The publishers on which the separately stored statistics are incomplete or contradictory.
+
+    One row per publisher and `fault`; no rows means that the tables agree.
+    """
     return validation.stored_total_faults(stored_totals(spark, folder))
 
 
@@ -48,7 +55,10 @@ WHERE fault IS NOT NULL
 
 
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The four separately stored statistics, written as one consistent version of a snapshot."""
+    """The four separately stored statistics, written as one consistent version of a snapshot.
+
+    This is how existing totals become state for later steps. The rows are as in `first_snapshot`.
+    """
     store = snapshot.SnapshotStore(spark, scratch_location(spark, "snapshot"))
     return store.rows(store.add_stored_totals(stored_totals(spark, folder)))
 
@@ -57,7 +67,11 @@ WRITE_SNAPSHOT_SQL = sql.snapshot_rows("view_events WHERE false", with_stored=Tr
 
 
 def apply_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """One incremental step: the event log merged into a snapshot of the stored totals."""
+    """One incremental step: the event log merged into a snapshot of the stored totals.
+
+    The stored totals become version 1 and the step writes version 2, whose rows are returned as in
+    `first_snapshot`. Leaders are ranked after the merge.
+    """
     location = scratch_location(spark, "snapshot")
     snapshot.SnapshotStore(spark, location).add_stored_totals(stored_totals(spark, folder))
     return snapshot.apply_batch(event_log(spark, folder), "event-log", location)
@@ -67,7 +81,12 @@ APPLY_BATCH_SQL = sql.snapshot_rows("view_events", with_stored=True)
 
 
 def replay_message_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The overall totals after each day, when archived messages are applied a day at a time."""
+    """The overall totals after each day, when archived messages are applied a day at a time.
+
+    Each UTC date of arrival writes one version and gives one row, even if it brought no events: the
+    number of publishers, their time, events and clip pairs, the leader list, and the views by day
+    and by night.
+    """
     location = scratch_location(spark, "snapshot")
     return replay.replay_message_log(message_log(spark, folder), location)
 
@@ -99,7 +118,11 @@ GROUP BY received_date
 
 
 def build_snapshot(spark: SparkSession, folder: str, updated_at: float = APRIL_8_2024) -> DataFrame:
-    """The entries of the nested document that exports the event log's statistics as lists."""
+    """The entries of the nested document that exports the event log's statistics as lists.
+
+    `statistic` names the list, which is 'time', 'leader', 'clips' or 'country', and `position` is
+    the place in it. `members` holds a publisher's clips, or on leader rows all the leaders' ids.
+    """
     store = snapshot.SnapshotStore(spark, scratch_location(spark, "snapshot"))
     store.add_events(event_log(spark, folder), "event-log", updated_at=updated_at)
     pieces = export.export_snapshot(store, scratch_location(spark, "document"), updated_at)
@@ -130,7 +153,11 @@ FROM (SELECT 'time' AS statistic, place, id, viewable_time FROM publishers
 
 
 def build_keyed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of the document that exports the stored statistics as lookups."""
+    """The entries of the document that exports the stored statistics as lookups.
+
+    A consumer can fetch one publisher or country from it without searching a list. Each row has a
+    `lookup`, a `key`, and its value in `total`, `count` or `members`.
+    """
     pieces = export.export_lookups(stored_totals(spark, folder), scratch_location(spark, "lookups"))
     return documents.lookup_document_entries(pieces)
 

@@ -16,17 +16,25 @@ _STORED_EVENTS = f"""(
 
 
 def write_keyed_events(spark: SparkSession, folder: str, key_field: str = "event_id") -> DataFrame:
-    """A new store after the event log is written to it; a repeated key keeps its latest event."""
+    """A new store after the event log is written to it; a repeated key keeps its latest event.
+
+    A table has no order of arrival, so latest means the greatest timestamp, with the other fields
+    settling ties. Events without a key are skipped.
+    """
     location = scratch_location(spark, "keyed")
     entries = keyed_store.write_keyed_events(event_log(spark, folder), location, key_field)
-    return keyed.decode_entries(entries)
+    return keyed.decode_entries(entries, known_whole=True)
 
 
 WRITE_KEYED_EVENTS_SQL = f"SELECT event_id AS key, * FROM {sql.LATEST_EVENTS}"
 
 
 def upsert_keyed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The existing store after the event log is written into it, and what happened to each key."""
+    """The existing store after the event log is written into it, and what happened to each key.
+
+    `action` is 'inserted', 'replaced' or 'kept'. A write replaces even a newer stored event. A kept
+    value that cannot be read stays in the store and shows null fields here.
+    """
     entries = keyed_store.upsert_keyed_events(
         event_log(spark, folder),
         "event-log",
@@ -49,7 +57,11 @@ FROM {_STORED_EVENTS} ANTI JOIN (SELECT event_id AS key FROM view_events) USING
 
 
 def reconcile_keyed_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The store against the event log: keys that are missing, extra, unreadable or different."""
+    """The store against the event log: keys that are missing, extra, unreadable or different.
+
+    Every key of either side gets a `status` and its number of `log_rows`. It is 'same' if any one
+    of those rows equals the stored event.
+    """
     return keyed.reconcile(read_table(spark, folder, "keyed_events"), event_log(spark, folder))
 
 

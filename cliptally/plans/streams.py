@@ -42,7 +42,10 @@ def _messages(folder: str) -> str:
 
 
 def stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The subscriber's snapshot after it has followed all the messages."""
+    """The subscriber's snapshot after it has followed all the messages.
+
+    The rows are as in `first_snapshot`. Damaged messages are kept in the snapshot's rejects.
+    """
     output = _catch_up(subscriber.follow_snapshot, spark, _messages(folder))
     return SnapshotStore(spark, output).rows()
 
@@ -51,7 +54,10 @@ STREAM_SNAPSHOT_SQL = sql.snapshot_rows(sql.MESSAGE_EVENTS)
 
 
 def resume_stream_from_stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot of a subscriber that starts from the stored totals and follows the messages."""
+    """The snapshot of a subscriber that starts from the stored totals and follows the messages.
+
+    The stored totals count once, whether or not any message brings events.
+    """
     stored = stored_totals(spark, folder)
     output = _catch_up(subscriber.follow_snapshot, spark, _messages(folder), stored=stored)
     return SnapshotStore(spark, output).rows()
@@ -61,7 +67,11 @@ RESUME_STREAM_FROM_STORED_SQL = sql.snapshot_rows(sql.MESSAGE_EVENTS, with_store
 
 
 def publish_and_subscribe(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: the snapshot of a subscriber to the channel that the event log is sent to."""
+    """End to end: the snapshot of a subscriber to the channel that the event log is sent to.
+
+    The subscriber sees only the channel, so getting the rows of `first_snapshot` shows that nothing
+    was lost or changed between the two.
+    """
     channel = scratch_location(spark, "channel")
     publish_events(event_log(spark, folder), channel)
     as_text = replace(CATCH_UP, source_format="text")
@@ -82,7 +92,10 @@ STREAM_PUBLISHED_EVENTS_SQL = f"SELECT * FROM {sql.FINITE_EVENTS}"
 
 
 def read_event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The table, laid out by event date, in which every event of the messages has landed once."""
+    """The table, laid out by event date, in which every event of the messages has landed once.
+
+    Events are keyed by (message_id, position). Those without a usable timestamp have a null date.
+    """
     return landing.landed_events(spark, _catch_up(landing.follow_events, spark, _messages(folder)))
 
 
@@ -92,9 +105,13 @@ SELECT * EXCLUDE (received_at), {sql.EVENT_DATE} AS event_date FROM {sql.MESSAGE
 
 
 def stream_keyed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The key-value store kept from the messages, in which the last write to a key wins."""
+    """The key-value store kept from the messages, in which the last write to a key wins.
+
+    Unlike in `write_keyed_events`, arrival decides and timestamps do not. `message_id` names the
+    winning message.
+    """
     output = _catch_up(landing.follow_keyed_events, spark, _messages(folder))
-    return keyed.decode_entries(landing.current_keyed_events(spark, output))
+    return keyed.decode_entries(landing.current_keyed_events(spark, output), known_whole=True)
 
 
 STREAM_KEYED_EVENTS_SQL = f"""
@@ -105,7 +122,10 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY message_id DESC, posit
 
 
 def stream_viewable_time(spark: SparkSession, folder: str) -> DataFrame:
-    """All-time viewable time per publisher, kept current from the events."""
+    """All-time viewable time per publisher, kept current from the events.
+
+    It ends with the rows of `viewable_time_by_publisher`, however the events were batched.
+    """
     output = _catch_up(totals.follow_viewable_time, spark, _events(folder))
     return totals.current_rows(spark, output, totals.VIEWABLE_TIME)
 
@@ -114,7 +134,10 @@ STREAM_VIEWABLE_TIME_SQL = table_totals.VIEWABLE_TIME_BY_PUBLISHER_SQL
 
 
 def stream_top_publishers(spark: SparkSession, folder: str) -> DataFrame:
-    """The all-time leaderboard, kept current from the events."""
+    """The all-time leaderboard, kept current from the events.
+
+    Events that came while a publisher was off the board count, so it ends like `top_publishers`.
+    """
     output = _catch_up(totals.follow_top_publishers, spark, _events(folder))
     return totals.current_rows(spark, output, totals.LEADERS)
 
@@ -123,7 +146,10 @@ STREAM_TOP_PUBLISHERS_SQL = table_totals.TOP_PUBLISHERS_SQL
 
 
 def stream_country_day_night(spark: SparkSession, folder: str) -> DataFrame:
-    """All-time day and night views per country, kept current from the events."""
+    """All-time day and night views per country, kept current from the events.
+
+    A view is labelled by its own time and counts however late it arrives.
+    """
     output = _catch_up(totals.follow_country_views, spark, _events(folder))
     return totals.current_rows(spark, output, totals.COUNTRY_VIEWS)
 
@@ -132,13 +158,19 @@ STREAM_COUNTRY_DAY_NIGHT_SQL = table_totals.VIEWS_BY_COUNTRY_DAY_NIGHT_SQL
 
 
 def stream_approx_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct clips per publisher, kept current with bounded state for each."""
+    """Estimated distinct clips per publisher, kept current with bounded state for each.
+
+    Choose it over `stream_unique_clips` when the catalogue has no end and 5% accuracy is enough.
+    """
     output = _catch_up(totals.follow_clip_estimates, spark, _events(folder))
     return totals.current_rows(spark, output, totals.CLIP_ESTIMATES)
 
 
 def stream_unique_clips(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publisher's exact all-time clip set and its size, kept current from the events."""
+    """Each publisher's exact all-time clip set and its size, kept current from the events.
+
+    The stream keeps rows of pairs; they are sorted and joined into text only for this result.
+    """
     output = _catch_up(distinct.follow_unique_clips, spark, _events(folder))
     return statistics.clip_sets_as_text(distinct.current_unique_clips(spark, output))
 
@@ -150,7 +182,10 @@ FROM {sql.PUBLISHER_EVENTS} GROUP BY ALL
 
 
 def stream_new_clip_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clip announced because a publisher showed it for the first time."""
+    """Every clip announced because a publisher showed it for the first time.
+
+    Clips in the publisher's stored set are not new. No pair is ever announced twice.
+    """
     stored = table_location(folder, "stored_unique_clips")
     output = _catch_up(distinct.follow_new_clip_pairs, spark, _events(folder), known_clips=stored)
     return distinct.announced_clip_pairs(spark, output)
@@ -163,7 +198,10 @@ EXCEPT FROM {sql.STORED_PAIRS}
 
 
 def stream_totals_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Publisher totals in which an event that is delivered several times counts once."""
+    """Publisher totals in which an event that is delivered several times counts once.
+
+    Only rows that are equal in all six fields are the same event; a shared id is not enough.
+    """
     output = _catch_up(distinct.follow_totals_without_repeats, spark, _events(folder))
     return distinct.current_totals_without_repeats(spark, output)
 
@@ -175,7 +213,11 @@ FROM (SELECT DISTINCT * FROM {sql.FINITE_EVENTS}) WHERE publisher_id IS NOT NULL
 
 
 def stream_daily_publisher_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Publisher statistics per calendar day, with late events restating their own day."""
+    """Publisher statistics per calendar day, with late events restating their own day.
+
+    One row per UTC date and publisher, with its time, its count and its distinct clips on that
+    date.
+    """
     output = _catch_up(daily.follow_daily_statistics, spark, _events(folder))
     return daily.current_daily_statistics(spark, output)
 

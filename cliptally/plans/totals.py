@@ -9,7 +9,10 @@ from cliptally.schemas import MAIN_ZONES
 
 
 def viewable_time_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
-    """Total viewable time per publisher."""
+    """Total viewable time per publisher.
+
+    Every publisher in the log gets a row, with 0 if none of its times is finite.
+    """
     return statistics.viewable_time_by_publisher(event_log(spark, folder))
 
 
@@ -19,7 +22,10 @@ SELECT publisher_id, {sql.TIME_SUM} AS viewable_time FROM {sql.PUBLISHER_EVENTS}
 
 
 def event_count_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of events per publisher, for all publishers."""
+    """Number of events per publisher, for all publishers.
+
+    Only events with an `event_id` count, so a publisher may have a row with 0.
+    """
     return statistics.event_count_by_publisher(event_log(spark, folder))
 
 
@@ -27,7 +33,10 @@ EVENT_COUNT_BY_PUBLISHER_SQL = f"SELECT * FROM {sql.PUBLISHER_COUNTS}"
 
 
 def top_publishers(spark: SparkSession, folder: str, n: int = ranking.LEADERS) -> DataFrame:
-    """The publishers with the most events."""
+    """The publishers with the most events.
+
+    (leader_rank, publisher_id, count) for the best `n`, or for all if there are fewer.
+    """
     return ranking.top_publishers(event_count_by_publisher(spark, folder), n)
 
 
@@ -38,7 +47,10 @@ FROM {sql.PUBLISHER_COUNTS} QUALIFY leader_rank <= 10
 
 
 def top_publisher_list(spark: SparkSession, folder: str, n: int = ranking.LEADERS) -> DataFrame:
-    """The leading publishers as one comma-separated text, best first."""
+    """The leading publishers as one comma-separated text, best first.
+
+    There is always exactly one row; its `publishers` is '' if the log names no publisher.
+    """
     return ranking.leaderboard(event_count_by_publisher(spark, folder), n).select("publishers")
 
 
@@ -51,7 +63,11 @@ FROM ({TOP_PUBLISHERS_SQL})
 def top_publishers_per_batch(
     spark: SparkSession, folder: str, n: int = ranking.LEADERS
 ) -> DataFrame:
-    """The leading publishers of each batch on its own."""
+    """The leading publishers of each batch on its own.
+
+    (batch_id, leader_rank, publisher_id, count). It shows who was busy at the time; for the
+    all-time board as of each batch, see `leaderboard_after_each_batch`.
+    """
     counts = statistics.event_count_by_publisher(event_log(spark, folder), ["batch_id"])
     return ranking.top_publishers_within(counts, ["batch_id"], n)
 
@@ -65,7 +81,10 @@ FROM {sql.BATCH_COUNTS} QUALIFY leader_rank <= 10
 
 
 def unique_clips_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publisher's distinct clips, sorted and comma-separated."""
+    """Each publisher's distinct clips, sorted and comma-separated.
+
+    The text is for reading: commas inside a clip id are not escaped, and an empty set is ''.
+    """
     clip_sets = statistics.unique_clips_by_publisher(event_log(spark, folder))
     return statistics.clip_sets_as_text(clip_sets).drop("unique_clips_count")
 
@@ -76,7 +95,10 @@ SELECT publisher_id, {sql.CLIP_TEXT} AS unique_clips FROM {sql.PUBLISHER_EVENTS}
 
 
 def unique_clip_count_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact number of distinct clips per publisher."""
+    """Exact number of distinct clips per publisher.
+
+    Use this when only the sizes matter, since it never gathers a set in one row.
+    """
     return statistics.unique_clip_count_by_publisher(event_log(spark, folder))
 
 
@@ -87,7 +109,10 @@ FROM {sql.PUBLISHER_EVENTS} GROUP BY ALL
 
 
 def label_day_night(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    """Every event with its hour and its day or night label."""
+    """Every event with its hour and its day or night label.
+
+    An event with an unusable timestamp stays, with a null second, hour and label.
+    """
     labelled = statistics.label_day_night(event_log(spark, folder), zone)
     return labelled.select("event_id", "country", "epoch_second", "hour", "daynight")
 
@@ -100,7 +125,10 @@ FROM view_events
 
 
 def views_by_country_day_night(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    """Views per country, by day and by night."""
+    """Views per country, by day and by night.
+
+    `count` is a number of events, not of clips. A label without views has no row.
+    """
     return statistics.views_by_country_day_night(event_log(spark, folder), zone)
 
 
@@ -112,7 +140,11 @@ SELECT country, daynight, count(*) AS count FROM {sql.COUNTRY_EVENTS} GROUP BY A
 def views_day_night_in_time_zone(
     spark: SparkSession, folder: str, zone: str = "Europe/Rome"
 ) -> DataFrame:
-    """Day and night views per country on one zone's clocks, and how many UTC labels otherwise."""
+    """Day and night views per country on one zone's clocks, and how many UTC labels otherwise.
+
+    `relabelled` tells how far the figures of a subscriber in that zone differ from those of one in
+    UTC. Daylight saving time is followed.
+    """
     return statistics.views_relabelled_by_zone(event_log(spark, folder), zone)
 
 
@@ -128,7 +160,11 @@ GROUP BY ALL
 
 
 def views_day_night_on_local_clocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Day and night views per country as its own viewers' clocks tell them apart."""
+    """Day and night views per country as its own viewers' clocks tell them apart.
+
+    A single zone calls a Tokyo morning night. Here each country has its main `zone`, and unknown
+    codes have UTC.
+    """
     return statistics.views_on_local_clocks(event_log(spark, folder), MAIN_ZONES)
 
 
@@ -144,7 +180,10 @@ GROUP BY ALL
 
 
 def country_day_night_wide(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    """One row per country, with its day and night views side by side."""
+    """One row per country, with its day and night views side by side.
+
+    A side without views is 0.
+    """
     return statistics.day_night_side_by_side(views_by_country_day_night(spark, folder, zone))
 
 

@@ -8,8 +8,9 @@ a small record that lists the folders making up the new version::
     _steps/<digest of the step id>/2
 
 Readers follow the newest record and so never see a half-written step. Nothing is overwritten or
-removed, and a version shares the folders that did not change with the one before it. A location
-has one writer at a time.
+removed, and a version shares the folders that did not change with the one before it. `_steps` names
+the versions that each step tried for, so a repeated step is found without reading every record.
+A location has one writer at a time.
 """
 
 import hashlib

@@ -1,27 +1,21 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone far from UTC, since no result may depend on the session's zone."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = local_session(
+        {
+            "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
-    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cliptally import schemas
@@ -55,6 +55,22 @@ SNAPSHOT_AFTER_BOTH = [
 ]
 
 
+def local_session(settings: dict) -> SparkSession:
+    """A quiet session tuned for many tiny jobs, where compiling costs more than running."""
+    defaults = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.sql.artifact.isolation.enabled": False,
+        "spark.sql.codegen.cache.maxEntries": 5_000,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+        "spark.log.level": "OFF",
+    }
+    return SparkSession.builder.master("local[*]").config(map=defaults | settings).getOrCreate()
+
+
 def event(clip="0001", country="IT", event_id="e", publisher_id="01", time=1.0, at=NEW_YEAR):
     return clip, country, event_id, publisher_id, time, at
 

@@ -10,14 +10,13 @@ from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cliptally.operators.generator import generate_events
 from cliptally.plans.catalog import QUERIES
 from cliptally.schemas import LOGGED_EVENT
 from cliptally.sources.tables import TABLE_SCHEMAS, table_location
-from tests.support import event, write_rows
+from tests.support import event, local_session, write_rows
 
 EVENTS = 60_000
 TASKS = 16
@@ -60,18 +59,17 @@ def write_lopsided_tables(spark, folder: Path) -> None:
 
 def run_queries(folder: Path) -> None:
     (folder / "log").mkdir()
-    spark = (
-        SparkSession.builder.master("local[8]")
-        .config("spark.sql.shuffle.partitions", TASKS)
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.eventLog.enabled", "true")
-        .config("spark.eventLog.dir", str(folder / "log"))
-        .config("spark.eventLog.compress", "false")
-        .config("spark.eventLog.rolling.enabled", "false")
-        .getOrCreate()
+    spark = local_session(
+        {
+            "spark.default.parallelism": 8,
+            "spark.sql.shuffle.partitions": TASKS,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.eventLog.enabled": True,
+            "spark.eventLog.dir": str(folder / "log"),
+            "spark.eventLog.compress": False,
+            "spark.eventLog.rolling.enabled": False,
+        }
     )
     write_lopsided_tables(spark, folder)
     for name in SHUFFLING_QUERIES:

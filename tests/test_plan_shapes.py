@@ -62,5 +62,9 @@ def test_messages_are_parsed_in_one_step_only(plan, name):
     assert sum("from_json" in step for step in plan(name).split("\n\n")) == 1
 
 
+def test_values_that_were_just_written_are_parsed_once(plan):
+    assert plan("write_keyed_events").count("from_json") == 1
+
+
 def test_the_leaders_of_a_batch_are_cut_before_and_after_the_shuffle(plan):
     assert steps(plan("top_publishers_per_batch"), "WindowGroupLimit") == 2

@@ -110,8 +110,8 @@ class Deployment:
         rows = random.Random(1).sample(TABLES[table], len(TABLES[table]))
         commit = VersionedOutput.commit
 
-        def commit_then_crash(output, step, fill):
-            version = commit(output, step, fill)
+        def commit_then_crash(output, step, fill, **settings):
+            version = commit(output, step, fill, **settings)
             if step.endswith("-1"):
                 raise OSError("crashed")
             return version
