@@ -69,7 +69,9 @@ def _require_table_of(
     spark: SparkSession, schema: StructType, location: str, file_format: str = "parquet"
 ) -> None:
     """Refuse the wrong table, which would read as all nulls and be committed as an empty step."""
-    if file_format not in ("parquet", "orc") or not Folder(spark, location).names():
+    table = Folder(spark, location)
+    has_files = table.is_file() or table.last_name("[^_.]*") is not None
+    if file_format not in ("parquet", "orc") or not has_files:
         return
     if set(schema.names).isdisjoint(spark.read.load(location, file_format).columns):
         raise SystemExit(f"{location} has none of the columns {', '.join(schema.names)}")

@@ -9,6 +9,7 @@ from cliptally.operators import merge, ranking, statistics
 from cliptally.operators.running import StepRange, accumulate_per_key, block_of
 from cliptally.schemas import PUBLISHER_COUNT
 
+# The most batches whose challengers are gathered in one row.
 BOARDS_PER_BLOCK = 2**12
 
 
@@ -27,12 +28,13 @@ def publisher_totals_after_each_batch(log: DataFrame) -> DataFrame:
         merge.clip_increments(first_shown),
         within=["batch_id"],
     )
+    sums = {"viewable_time": finite_sum, "count": count_sum, "unique_clips_count": count_sum}
     return accumulate_per_key(
         added.withColumn("new_clips", F.col("unique_clips_count")),
-        "publisher_id",
-        "batch_id",
-        StepRange.of(log, "batch_id"),
-        {"viewable_time": finite_sum, "count": count_sum, "unique_clips_count": count_sum},
+        key="publisher_id",
+        step="batch_id",
+        steps=StepRange.of(log, "batch_id"),
+        aggregates=sums,
     )
 
 
@@ -69,6 +71,7 @@ def _running_boards(challengers: DataFrame, steps: StepRange, n: int, width: int
     no_board = F.array().cast(ArrayType(PUBLISHER_COUNT))
 
     def challenge(board: Column, newer: Column) -> Column:
+        """The best of a board and newer counts, which replace those of the same publishers."""
         updated = newer["publisher_id"]
         standing = F.filter(board, lambda entry: ~F.array_contains(updated, entry["publisher_id"]))
         return F.slice(ranking.in_rank_order(F.concat(standing, newer)), 1, n)

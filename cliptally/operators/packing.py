@@ -23,12 +23,16 @@ _MOST_LANES_PER_BATCH = 2**20
 def pack_events(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:
     """(event_count, value): all events of a table in messages of at most `events_per_message`.
 
-    Only the last message of a partition can be short. Small partitions are joined first, so that
-    short messages add at most a quarter to the fewest possible.
+    Only the last message of a partition can be short. If the partitions are so small that this
+    would add more than a quarter to the fewest messages possible, their rows are gathered first.
     """
     _require_message_size(events_per_message)
-    tasks = math.ceil(events.count() / (events_per_message * _FEWEST_MESSAGES_PER_TASK))
-    return pack_partitions(events.coalesce(max(tasks, 1)), events_per_message)
+    full_messages = events.count() / events_per_message
+    most_partitions = max(math.ceil(full_messages / _FEWEST_MESSAGES_PER_TASK), 1)
+    if events.rdd.getNumPartitions() > most_partitions:
+        # `coalesce` would also narrow the scan, which behind a filter may be of any size.
+        events = events.repartition(most_partitions)
+    return pack_partitions(events, events_per_message)
 
 
 def pack_partitions(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:

@@ -16,7 +16,10 @@ _REGISTER_BITS = 15
 # A frequent-items summary of this size miscounts by at most 0.03% of all events.
 PUBLISHERS_TRACKED = 10_000
 
+# The sketches of all tasks are merged in this many groups before one task merges those.
 _MERGE_GROUPS = 256
+
+# Spare publishers come from 32 of 512 hash classes; see `frequency_summaries`.
 _HASH_CLASSES = 512
 _SPARES = 32
 

@@ -10,10 +10,12 @@ from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cliptally.operators.generator import generate_events
 from cliptally.plans.catalog import QUERIES
+from cliptally.plans.inputs import event_log
 from cliptally.schemas import LOGGED_EVENT
 from cliptally.sources.tables import TABLE_SCHEMAS, table_location
 from tests.support import event, local_session, write_rows
@@ -57,6 +59,12 @@ def write_lopsided_tables(spark, folder: Path) -> None:
     log.write.parquet(table_location(str(folder), "view_events"))
 
 
+def numbered_by_batch(spark, folder):
+    """What the queries must not do, to show that the tables and the measurement would reveal it."""
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("timestamp"))
+    return event_log(spark, folder).select(place)
+
+
 def run_queries(folder: Path) -> None:
     (folder / "log").mkdir()
     spark = local_session(
@@ -72,9 +80,9 @@ def run_queries(folder: Path) -> None:
         }
     )
     write_lopsided_tables(spark, folder)
-    for name in SHUFFLING_QUERIES:
-        spark.sparkContext.setLocalProperty("query", name)
-        QUERIES[name](spark, str(folder)).write.format("noop").mode("append").save()
+    for query in [numbered_by_batch, *map(QUERIES.get, SHUFFLING_QUERIES)]:
+        spark.sparkContext.setLocalProperty("query", query.__name__)
+        query(spark, str(folder)).write.format("noop").mode("append").save()
     spark.stop()
 
 
@@ -98,3 +106,7 @@ def rows_shuffled_to_tasks(tmp_path_factory) -> dict[str, list[int]]:
 @pytest.mark.parametrize("name", SHUFFLING_QUERIES)
 def test_a_hot_key_is_spread_over_tasks(rows_shuffled_to_tasks, name):
     assert 0 < max(rows_shuffled_to_tasks[name]) < EVENTS / 5
+
+
+def test_a_plain_window_would_be_caught(rows_shuffled_to_tasks):
+    assert max(rows_shuffled_to_tasks["numbered_by_batch"]) >= EVENTS / 3

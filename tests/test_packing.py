@@ -7,7 +7,7 @@ import pytest
 from cliptally import schemas
 from cliptally.jobs.publish import publish_events
 from cliptally.operators import packing
-from cliptally.operators.generator import generate_events
+from cliptally.operators.statistics import project_events
 from cliptally.plans import messaging
 from cliptally.plans.inputs import event_log
 from tests.support import (
@@ -77,13 +77,15 @@ def test_published_events_come_back_unchanged(spark, request, tables, size):
     assert len(sizes) <= 1.25 * math.ceil(len(sent) / size)
 
 
-def test_messages_are_filled_across_arrow_batches_without_a_shuffle(spark):
-    events = generate_events(spark, 40_000).drop("event_no")
+@pytest.mark.parametrize(("partitions", "shuffled"), [(1, False), (2, True)])
+def test_only_small_partitions_are_shuffled_to_fill_messages(spark, partitions, shuffled):
+    numbers = spark.range(0, 40_000, numPartitions=partitions)
+    events = project_events(numbers.withColumnRenamed("id", "event_id"))
     packed = packing.pack_events(events, 15_000)
     messages = packed.collect()
     assert [message.event_count for message in messages] == [15_000, 15_000, 10_000]
     assert bag(row for message in messages for row in events_in(message.value)) == bag(events)
-    assert "Exchange" not in plan_of(packed)
+    assert ("Exchange" in plan_of(packed)) == shuffled
 
 
 def test_publishing_adds_to_the_channel(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cliptally import schemas
 from cliptally.jobs import snapshot
 from cliptally.jobs.publish import publish_events
-from cliptally.operators import keyed, statistics
+from cliptally.operators import keyed, merge, statistics
 from cliptally.plans import messaging, snapshots, streams
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import stored_totals
@@ -246,6 +246,17 @@ def test_delivering_everything_twice_changes_no_total(spark, deployment, expecte
     assert bag(found, digits=8) == expected(streams.STREAM_TOTALS_WITHOUT_REPEATS_SQL)
 
 
+def test_a_small_update_finds_its_clips_in_a_filtered_state(
+    spark, deployment, expected, monkeypatch
+):
+    monkeypatch.setattr(merge, "new_clip_pairs", partial(merge.new_clip_pairs, filter_words=2))
+    for rows in (TABLES["view_events"][15:], TABLES["view_events"][:15]):
+        deployment.deliver(rows, schemas.LOGGED_EVENT)
+        deployment.run(daily.follow_daily_statistics)
+    found = daily.current_daily_statistics(spark, deployment.output)
+    assert bag(found, digits=8) == expected(streams.STREAM_DAILY_PUBLISHER_STATISTICS_SQL)
+
+
 def test_a_late_event_restates_only_its_own_date(spark, deployment):
     def files_after(rows):
         deployment.deliver(rows)
