@@ -18,6 +18,10 @@ class Folder:
         """The full location of something inside the folder."""
         return f"{self.location}/{relative}" if relative else self.location
 
+    def uri(self) -> str:
+        """The folder with its scheme and authority, for readers that lack Hadoop's defaults."""
+        return self._files.makeQualified(self._hadoop_path("")).toUri().toASCIIString()
+
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._hadoop_path(relative))
 
