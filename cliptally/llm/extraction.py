@@ -18,7 +18,7 @@ from cliptally.llm.html_blocks import Features, page_blocks
 from cliptally.llm.text import map_texts
 
 MAX_LABELLED_BLOCKS = 100_000
-MAX_DEPTH = 8
+MAX_DEPTH = 10
 
 
 class Split(NamedTuple):

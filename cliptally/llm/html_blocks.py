@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 # Elements that begin and end a block of text.
@@ -25,7 +25,7 @@ UNSEEN_TAGS = frozenset(
 SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 # Elements that group the parts of a page, and elements of running text.
 SECTION_TAGS = frozenset("article body div main section td".split())
-PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+PROSE_TAGS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 
 # Tags, and words in a class, id or role, by which pages name their parts. The first match holds.
 ROLE_WORDS = {
@@ -41,7 +41,10 @@ ROLE_WORDS = {
     "main": frozenset("content main".split()),
 }
 
+_WORDS_OF_A_STORY = 40
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A name such as `has-sidebar` tells what an element holds, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -50,9 +53,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Features(NamedTuple):
     """What is known of one block.
 
-    `in_content` is 1 inside the part that the page calls its article or main content, -1 outside
-    it, and 0 if there is no such part. `in_core` is 1 inside the smallest section that holds most
-    of the page's running text.
+    `in_chrome` is true inside a part that the page calls a menu, advert, footer or the like.
+    `in_body` is true inside the part that it calls its article or main content. If there is none,
+    `body_is_named` is false and the body is the section in which the running text gathers.
     """
 
     words: int
@@ -62,8 +65,8 @@ class Features(NamedTuple):
     next_words: int
     next_link_density: float
     in_chrome: bool
-    in_content: int
-    in_core: bool
+    in_body: bool
+    body_is_named: bool
     is_prose: bool
     is_headline: bool
 
@@ -85,16 +88,17 @@ def page_blocks(html: str) -> list[Block]:
     in_chrome = _covered(_chrome(page.elements, unlinked, headline), count)
     in_header = _covered((each for each in page.elements if each.role == "header"), count)
     running = [0 if aside else n for n, aside in zip(unlinked, in_chrome)]
-    in_content = _in_content(page.elements, running, headline)
-    in_core = _covered([_core(page.elements, running)], count)
+    named_body = _named_body(page.elements, running, headline)
+    own_headline = [h1 and not (a or b) for h1, a, b in zip(headline, in_chrome, in_header)]
+    in_body = named_body or _covered([_densest(page.elements, running, own_headline)], count)
 
     def features(n: int) -> Features:
-        heads_article = page.tags[n] in ("h1", "h2") and in_content[n] == 1
+        heads_article = page.tags[n] in ("h1", "h2") and in_body[n] and named_body
         return Features(
             *(words[n + 1], density[n + 1], words[n], density[n], words[n + 2], density[n + 2]),
             in_chrome=in_chrome[n] or (in_header[n] and not heads_article),
-            in_content=in_content[n],
-            in_core=in_core[n],
+            in_body=in_body[n],
+            body_is_named=bool(named_body),
             is_prose=page.tags[n] in PROSE_TAGS,
             is_headline=headline[n],
         )
@@ -132,7 +136,7 @@ class _Page(HTMLParser):
 
         cut_off_tag = _TAG_OPENING.search(html, html.rfind(">") + 1)
         whole = html[: cut_off_tag.start()] if cut_off_tag else html
-        self.feed(_OVERLONG_REFERENCE.sub("�", whole))
+        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", whole))
         self.close()
         self._end("")
 
@@ -200,7 +204,7 @@ def _role(tag: str, attributes: dict[str, str | None], is_block: bool) -> str |
     if not is_block:
         return None
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    words = [tag, *map(str.lower, _NAME_WORDS.findall(names))]
+    words = [tag, *map(str.lower, _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", names)))]
     return next((role for role, known in ROLE_WORDS.items() if not known.isdisjoint(words)), None)
 
 
@@ -218,31 +222,40 @@ def _covered(elements: Iterable[_Element], count: int) -> list[bool]:
 
 
 def _chrome(elements: list[_Element], words: list[float], headline: list[bool]) -> list[_Element]:
-    """The parts around the article. A form or `with-sidebar` that wraps the article is none."""
+    """The parts around the article. A form or box that wraps the article itself is none."""
     words_before, headlines_before = _totals(words), _totals(headline)
 
     def wraps_article(element: _Element) -> bool:
-        large = element.tag in ("div", "form") and element.sum_of(words_before) > words_before[-1] / 2
-        return element.sum_of(headlines_before) > 0 and (large or element.tag in ("article", "main"))
+        holds_most = element.sum_of(words_before) > words_before[-1] / 2
+        may_wrap = element.tag in ("article", "main") or element.tag in ("div", "form") and holds_most
+        return may_wrap and element.sum_of(headlines_before) > 0
 
     return [each for each in elements if each.role == "chrome" and not wraps_article(each)]
 
 
-def _in_content(elements: list[_Element], words: list[float], headline: list[bool]) -> list[int]:
-    """By the most specific kind of mark that covers the headline or a fair part of the text."""
-    for marked in (
-        [each for each in elements if each.tag == "article"],
-        [each for each in elements if each.role == "article" and each.tag in SECTION_TAGS],
-        [each for each in elements if "main" in (each.tag, each.role) and each.tag in SECTION_TAGS],
+def _named_body(elements: list[_Element], words: list[float], headline: list[bool]) -> list[bool]:
+    """The blocks under the most specific name that covers a headline or a fair part of the text."""
+    sections = [each for each in elements if each.tag in SECTION_TAGS]
+    for named in (
+        [each for each in sections if each.tag == "article"],
+        [each for each in sections if each.role == "article"],
+        [each for each in sections if "main" in (each.tag, each.role)],
     ):
-        inside = _covered(marked, len(words))
-        held = [(n, first) for n, first, within in zip(words, headline, inside) if within and n]
-        if any(first for _, first in held) or sum(n for n, _ in held) > sum(words) / 5:
-            return [1 if within else -1 for within in inside]
-    return [0] * len(words)
+        inside = _covered(named, len(words))
+        held = [(n, h1) for n, h1, within in zip(words, headline, inside) if within and n]
+        if any(h1 for _, h1 in held) or sum(n for n, _ in held) > sum(words) / 5:
+            return inside
+    return []
 
 
-def _core(elements: list[_Element], words: list[float]) -> _Element:
-    before = _totals(words)
-    sections = (each for each in elements if each.tag in SECTION_TAGS and each.end > each.first + 1)
-    return next((each for each in sections if each.sum_of(before) > before[-1] * 0.6), elements[-1])
+def _densest(elements: list[_Element], words: list[float], headline: list[bool]) -> _Element:
+    """The smallest section with a headline and some text, or else with most of the text."""
+    words_before, headlines_before = _totals(words), _totals(headline)
+    sections = [each for each in elements if each.tag in SECTION_TAGS and each.end > each.first + 1]
+    some, most = min(words_before[-1] / 4, _WORDS_OF_A_STORY), words_before[-1] * 0.6
+    headed = [each for each in sections if each.sum_of(headlines_before)]
+    candidates = chain(
+        (each for each in headed if each.sum_of(words_before) > some),
+        (each for each in sections if each.sum_of(words_before) > most),
+    )
+    return next(candidates, elements[-1])

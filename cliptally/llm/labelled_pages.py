@@ -7,7 +7,7 @@ block that belongs to the article.
 
 import re
 from collections.abc import Iterator
-from itertools import product
+from itertools import product, starmap
 
 from cliptally.llm.html_blocks import page_blocks
 
@@ -23,6 +23,8 @@ ARTICLES = {
         <form><p>[18]</p></form><ul><li><a>[7]</a><li><a>[9]</a><li><a>[2]</a></ul>
         <div id="comments"><h2>[2]</h2><p>[45]</p><p>[4]</p></div>""",
     "untitled": "<div>[*45]</div><div>[*8]</div><div>[*80]</div><div><a>[1]</a> <a>[1]</a></div>",
+    "sources": """<h1>[*12]</h1><p>[*4]</p><p><a>[*2]</a></p><p>[*3]</p><h2><a>[*3]</a></h2>
+        <p>[*1] <a>[*9]</a></p><p>[*18]</p><div><a>[12]</a></div><p>[*57]</p><div>[*2]</div>""",
     "verse": "<h1>[*1]</h1>" + "<p>[*5]</p><p>[*7]</p><p>[*1]</p><p>[*4]</p>" * 3,
 }
 
@@ -45,16 +47,29 @@ LAYOUTS = {
     "table": """<table><tr><td><p><a>[1]</a><p><a>[2]</a><p>[5]</td><td>{}</td></tr></table>
         <p>[10]</p>""",
     "plain": "<ul><li><a>[1]</a><li><a>[3]</a></ul>{}<div><a>[1]</a> - <a>[2]</a></div>",
+    "flat": """<div>[2]</div><div><a>[1]</a> <a>[2]</a></div><div>[6]</div>{}<div><a>[3]</a></div>
+        <div>[9]</div>""",
+    "flat paragraphs": """<p>[3]</p><p><a>[1]</a> <a>[1]</a> <a>[2]</a></p>{}
+        <p><a>[2]</a> <a>[1]</a></p><p>[6]</p>""",
     "fragment": "{}",
 }
 
+# Pages on which the name of the article settles what would otherwise look like chrome.
+PAGES = [
+    """<article><h1>[*2]</h1><div><a>[1]</a> <a>[1]</a></div><div>[*6]</div><p>[*40]</p>
+        <div><a>[3]</a></div><div>[*9]</div></article>""",
+    """<main><p>[*3]</p><p><a>[*4]</a></p><p>[*9]</p><p><a>[*3]</a></p><p>[*6]</p></main>""",
+    """<article><div>[*2]</div><ul><li><a>[2]</a><li>[*3]<li><a>[4]</a><li>[*12]</ul>
+        <p><a>[*3]</a></p><p>[*1]</p></article>""",
+]
+
 _PLACEHOLDER = re.compile(r"\[(\*?)(\d+)\]")
 
 
 def labelled_pages() -> Iterator[tuple[str, list[str]]]:
     """(html, the texts of its main blocks) for each page."""
-    for layout, article in product(LAYOUTS.values(), ARTICLES.values()):
-        html = _PLACEHOLDER.sub(_filler, layout.format(article))
+    for page in [*starmap(str.format, product(LAYOUTS.values(), ARTICLES.values())), *PAGES]:
+        html = _PLACEHOLDER.sub(_filler, page)
         yield html, [block.text for block in page_blocks(html) if "story" in block.text]
 
 

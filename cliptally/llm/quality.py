@@ -160,14 +160,15 @@ def site_of_url(url: Column) -> tuple[Column, Column]:
 
 
 def text_signals(words: Words) -> np.ndarray:
-    """A row per text: 1, the share of each of `WORD_KINDS`, of long words and of repeated pairs."""
+    """A row per text: 1, then the shares of `WORD_KINDS`, long words, echoes and repeated pairs."""
     counts = words.counts()
     totals = [words.total(matches(words.vocabulary, kind)) for kind in WORD_KINDS.values()]
     totals.append(words.total(pc.utf8_length(words.vocabulary).to_numpy() > 30))
 
-    pairs = words.ids * len(words.vocabulary) + np.roll(words.ids, -1)
-    by_text = (np.sort(of_text[:-1]) for of_text in np.split(pairs, words.bounds[1:])[:-1])
-    totals.append([np.count_nonzero(np.diff(of_text) == 0) for of_text in by_text])
+    texts = np.split(words.ids, words.bounds[1:])[:-1]
+    sorted_pairs = (np.sort(ids[:-1] * len(words.vocabulary) + ids[1:]) for ids in texts)
+    for sequences in (texts, sorted_pairs):
+        totals.append([np.count_nonzero(each[1:] == each[:-1]) for each in sequences])
     return np.column_stack([np.ones(len(counts)), *(np.array(totals) / (counts + 1))])
 
 
