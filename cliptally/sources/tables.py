@@ -47,7 +47,8 @@ def read_parquet(
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(1).select(nulls).limit(0)
     reader = spark.read.schema(schema).options(**FAIL_ON_BAD_FILES, **options)
-    return reader.parquet(*locations).select(schema.names)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return reader.parquet(*locations).select(quoted)
 
 
 def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
