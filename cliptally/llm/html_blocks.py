@@ -141,13 +141,14 @@ class _Page(HTMLParser):
         self._end("")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        in_paragraph = self._open[-1].tag == "p" or self._depths["p"] and not self._unseen
+        if tag in BLOCK_TAGS and in_paragraph:
+            self._end("p")
+        if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
+            self._end(tag)
         is_block = tag in BLOCK_TAGS and not self._unseen
         if is_block:
             self._finish_block()
-            if self._depths["p"]:
-                self._end("p")
-        if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
-            self._end(tag)
         if tag in VOID_TAGS:
             self.handle_data(" " if tag == "br" else "")
             return

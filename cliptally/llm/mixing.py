@@ -90,7 +90,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
 
     targets, supplies = table["target"].to_numpy(), table["supply"].to_numpy()
-    blocks = min(round(targets.sum() / block_words), int(supplies.sum()))
+    blocks = round(np.minimum(targets / block_words, supplies).sum())
     shards = docs.sparkSession.range(math.ceil(blocks / recipe.blocks_per_shard))
     quotas = shards.mapInArrow(
         partial(_shard_quotas, targets, supplies, blocks, recipe.blocks_per_shard),
