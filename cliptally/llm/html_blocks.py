@@ -141,7 +141,7 @@ class _Page(HTMLParser):
         self._end("")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        in_paragraph = self._open[-1].tag == "p" or self._depths["p"] and not self._unseen
+        in_paragraph = self._open[-1].tag == "p" or (self._depths["p"] and not self._unseen)
         if tag in BLOCK_TAGS and in_paragraph:
             self._end("p")
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
@@ -178,7 +178,7 @@ class _Page(HTMLParser):
         """End the innermost open element of this name and all that are open inside it."""
         while True:
             element = self._open[-1]
-            if element.tag in BLOCK_TAGS and not self._unseen or not element.tag:
+            if not element.tag or (element.tag in BLOCK_TAGS and not self._unseen):
                 self._finish_block()
                 element.end = len(self.texts)
                 self.elements.append(element)
@@ -227,9 +227,10 @@ def _chrome(elements: list[_Element], words: list[float], headline: list[bool])
     words_before, headlines_before = _totals(words), _totals(headline)
 
     def wraps_article(element: _Element) -> bool:
+        if not element.sum_of(headlines_before):
+            return False
         holds_most = element.sum_of(words_before) > words_before[-1] / 2
-        may_wrap = element.tag in ("article", "main") or element.tag in ("div", "form") and holds_most
-        return may_wrap and element.sum_of(headlines_before) > 0
+        return element.tag in ("article", "main") or (element.tag in ("div", "form") and holds_most)
 
     return [each for each in elements if each.role == "chrome" and not wraps_article(each)]
 

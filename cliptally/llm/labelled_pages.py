@@ -43,7 +43,8 @@ LAYOUTS = {
         <h3>[2]</h3><p>[20]</p></div></div><div class="site-footer">[16]</div>""",
     "main only": "<div>[6]</div><main>{}</main><ul><li><a>[2]</a><li>[12]</ul>",
     "bare boxes": """<div>[2]</div><div><a>[1]</a> | <a>[1]</a> | <a>[2]</a></div><div>{}</div>
-        <div><h3>[2]</h3><ul><li><a>[8]</a><li><a>[6]</a> [1]</ul></div><div>[7] <a>[2]</a></div>""",
+        <div><h3>[2]</h3><ul><li><a>[8]</a><li><a>[6]</a> [1]</ul></div>
+        <div>[7] <a>[2]</a></div>""",
     "table": """<table><tr><td><p><a>[1]</a><p><a>[2]</a><p>[5]</td><td>{}</td></tr></table>
         <p>[10]</p>""",
     "plain": "<ul><li><a>[1]</a><li><a>[3]</a></ul>{}<div><a>[1]</a> - <a>[2]</a></div>",

@@ -15,7 +15,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def log_odds_of(probability: Column) -> Column:
     """Finite log odds, also for a probability of 0 or 1."""
-    bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), probability))
+    bounded = F.greatest(
+        F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), probability)
+    )
     return F.log(bounded / (1 - bounded))
 
 

@@ -115,10 +115,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, source) per input row; repeats count in `taken`."""
+    """(doc_id, size, source_size, target, taken, source) per input row; `taken` has repeats."""
     taken = mix.spans.groupBy("row_no").agg(F.sum("words").alias("taken"))
     return mix.documents.join(taken, "row_no", "left").select(
-        "key.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+        "key.doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        "source",
     )
 
 

@@ -56,7 +56,9 @@ class Coder:
         for _ in range(math.ceil(CODE_BITS / width)):
             rotation = np.linalg.qr(random.normal(size=(width, width))).Q
             for _ in range(_ROTATION_STEPS):
-                left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation) + rotation)
+                left, _, right = np.linalg.svd(
+                    projected.T @ np.sign(projected @ rotation) + rotation
+                )
                 rotation = left @ right
             rotated.append(axes @ rotation)
         return cls(centre, np.hstack(rotated)[:, :CODE_BITS])
@@ -72,7 +74,9 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
-        self._tables = [Postings.of(keys, np.arange(len(codes)), SUBSTRING_BITS) for keys in codes.T]
+        self._tables = [
+            Postings.of(keys, np.arange(len(codes)), SUBSTRING_BITS) for keys in codes.T
+        ]
         self._flips = {r: bit_flips(SUBSTRING_BITS, r) for r in range(-1, SUBSTRING_BITS + 1)}
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
@@ -99,7 +103,9 @@ class VectorIndex(NamedTuple):
         shortlist = max(self.shortlist, neighbours + 1)
         if shortlist > len(self.sample_codes):
             return CODE_BITS
-        return int(np.partition(bit_distances(self.sample_codes, code), shortlist - 1)[shortlist - 1])
+        return int(
+            np.partition(bit_distances(self.sample_codes, code), shortlist - 1)[shortlist - 1]
+        )
 
 
 def build_index(
@@ -177,7 +183,7 @@ def nearest_neighbours(
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> float:
-    """The share of the queries' true nearest neighbours that the index finds; 1 if there are none."""
+    """The share of the true nearest neighbours that the index finds; 1 if there are none."""
     pair = ["query_id", "vec_id"]
     exact = nearest_neighbours(index, queries, neighbours, exhaustive=True)
     missed = exact.join(nearest_neighbours(index, queries, neighbours), pair, "left_anti")
@@ -186,7 +192,8 @@ def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 10)
 
 def bit_distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """The Hamming distance of each of `codes` from `code`."""
-    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(axis=1, dtype=np.int32)
+    differences = codes.view(np.uint64) ^ code.view(np.uint64)
+    return np.bitwise_count(differences).sum(axis=1, dtype=np.int32)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_site() -> tuple[Column, Column]:
-    """Documents have no address, so the source stands for the host and its language for the path."""
+    """Documents have no address, so their source stands for the host and `lang` for the path."""
     return F.col("source"), F.col("lang")
 
 
@@ -111,7 +111,7 @@ def token_file_digests(
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents into shards of bounded size; returns where each one was read back from."""
+    """Write all documents into shards of bounded size; returns the shard of each, as read back."""
     docs = corpus_table(spark, folder, "documents")
     written = sharding.write_shards(docs, scratch_location(spark, "shards"))
     return written.select("doc_id", "shard", "hash_prefix", "n_bytes")

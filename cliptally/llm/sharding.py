@@ -161,7 +161,7 @@ def _directory(buckets: Buckets, shard_bytes: int) -> tuple[pa.Table, int]:
 
 
 def _deal_out_copies(placed: DataFrame) -> DataFrame:
-    """Number the rows of overflowing buckets, and move them on by one shard each time one is full."""
+    """Number the rows of overflowing buckets, and start a new shard each time one is full."""
     overflows = F.col("copies_per_shard").isNotNull()
     copies = placed.where(overflows).withColumn("row_no", F.monotonically_increasing_id())
     order = [F.col("hash"), F.col("row_no")]

@@ -80,7 +80,9 @@ class Encoder:
     def serialize(self, texts: pa.Array) -> list[bytes]:
         if not self.word_by_word:
             return [self._encode([text])[0] + self._end for text in texts.to_pylist()]
-        return [self._from_words(text.split()) for text in texts.cast(pa.large_binary()).to_pylist()]
+        return [
+            self._from_words(text.split()) for text in texts.cast(pa.large_binary()).to_pylist()
+        ]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -211,7 +213,9 @@ def _write_part(
     part = TaskContext.get().partitionId()
     name = f"data/part-{part:07d}-{uuid.uuid4().hex}.zst"
     compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
+        dict_data=zstandard.ZstdCompressionDict(dictionary),
+        write_checksum=True,
+        write_dict_id=False,
     )
     output, tokens = None, 0
     with ExitStack() as open_files:

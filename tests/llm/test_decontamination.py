@@ -12,7 +12,9 @@ from cliptally.schemas import LONG, TEXT, record
 from tests.llm.corpus import long_text, odd_texts, prose, texts, with_clashing
 from tests.support import bag, frame
 
-ITEMS = [(number, prose(f"item {number}", size)) for number, size in enumerate([5, 14, 16, 40, 47, 300])]
+ITEMS = [
+    (number, prose(f"item {number}", size)) for number, size in enumerate([5, 14, 16, 40, 47, 300])
+]
 ITEM_SCHEMA = record(item_id=LONG, text=TEXT)
 
 
@@ -130,7 +132,9 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert (kept.dtypes, bag(kept)) == (clean.dtypes, bag(clean))
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (odd_texts(), []), (odd_texts(), [(1, "")])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], ITEMS), (odd_texts(), []), (odd_texts(), [(1, "")])]
+)
 def test_without_documents_or_items_nothing_is_found(spark, rows, items):
     docs, benchmark = texts(spark, rows), frame(spark, items, ITEM_SCHEMA)
     found = decontamination.find_benchmark_passages(docs, benchmark)

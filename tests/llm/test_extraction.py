@@ -19,7 +19,8 @@ CHATTER = f"<p>{prose('chatter', 70)}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header>{CHATTER}</header><nav><ul>{MENU}</ul></nav><aside>{CHATTER}</aside>
-        <article>{ARTICLE}<footer>Filed under things</footer></article><footer>{CHATTER}</footer>""",
+        <article>{ARTICLE}<footer>Filed under things</footer></article>
+        <footer>{CHATTER}</footer>""",
     "comments as articles": f"""<main><article>{ARTICLE}</article><div id="commentList">
         <article>{CHATTER * 4}</article></div></main>""",
     "roles": f"""<div role="banner">{CHATTER}</div><div role="main">{ARTICLE}</div>
@@ -29,7 +30,8 @@ LAYOUTS = {
     "misleading names": f"""<body class="sidebar-left"><div class="has-comments">
         <article class="tag-social">{ARTICLE}</article></div>{CHATTER}</body>""",
     "meaningless names": f"""<div class="c1"><ul>{MENU}</ul></div><div class="c2">
-        <div class="c3">{ARTICLE}</div><div class="c4">{CHATTER * 2}</div></div><div>(c) Us</div>""",
+        <div class="c3">{ARTICLE}</div><div class="c4">{CHATTER * 2}</div></div>
+        <div>(c) Us</div>""",
     "nothing but blocks": f"<ul>{MENU}</ul>{ARTICLE}<ul>{MENU}</ul><div>All rights reserved</div>",
 }
 
@@ -103,7 +105,7 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
     st.lists(
         st.sampled_from(
             "<p> </p> <a> </a> <div> </div> <li> <h1> <article> </article> <svg> </svg> <br/> </br>"
-            " <nav> <p/hidden> </body> <script> </script> <!-- --> <![ <? < > </> & &#x; word".split()
+            " <nav> <p/hidden> </body> <script> </script> <!-- --> <![ <? < > </> & &#x; w".split()
         )
     )
 )

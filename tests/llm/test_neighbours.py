@@ -16,7 +16,7 @@ def cloud(kind, count=2500):
     chance = np.random.default_rng(1)
     points = {
         "sphere": lambda: chance.normal(size=(count, 48)),
-        "clusters": lambda: 50 + chance.normal(size=(count, 16)) + 4 * np.eye(16)[np.arange(count) % 7],
+        "clusters": lambda: chance.normal(50 + 4 * np.eye(16)[np.arange(count) % 7]),
         "any length": lambda: chance.normal(size=(count, 8)) * chance.lognormal(size=(count, 1)),
     }[kind]()
     return points / np.linalg.norm(points, axis=1)[:, None] if kind == "sphere" else points
@@ -60,7 +60,8 @@ def test_recall_against_brute_force_with_an_index_fitted_on_a_sample(spark, kind
     rows = list(enumerate(cloud(kind).tolist()))
     vectors = frame(spark, rows, VECTORS).repartition(3)
     index, queries = neighbours.build_index(vectors, sample_size=1000), vectors.where("vec_id < 40")
-    found = {(r.query_id, r.vec_id): r.score for r in neighbours.nearest_neighbours(index, queries).collect()}
+    nearest = neighbours.nearest_neighbours(index, queries).collect()
+    found = {(row.query_id, row.vec_id): row.score for row in nearest}
     exact = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(rows, rows[:40])}
     recall = len(exact & found.keys()) / len(exact)
     assert len(found) == 400 and recall >= 0.95
@@ -83,13 +84,17 @@ def test_partitions_and_query_blocks_do_not_change_the_result(spark):
 
 
 def test_among_many_copies_the_smallest_ids_win(spark):
-    rows = [*enumerate(cloud("sphere", 200).tolist()), *((n, [1.0] * 48) for n in range(300, 200, -1))]
+    rows = [
+        *enumerate(cloud("sphere", 200).tolist()), *((n, [1.0] * 48) for n in range(300, 200, -1))
+    ]
     queries = [(205, [1.0] * 48)]
     assert bag(search(spark, rows, queries)) == bag(brute_force(rows, queries))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
-    usable = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (4, [1e30, 1.0])]
+    usable = [
+        (1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (4, [1e30, 1.0])
+    ]
     broken = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 2.0, 3.0]]
     rows = [*usable, *enumerate(broken, 10), (None, [1.0, 1.0])]
     expected = brute_force(usable, dict(usable).items())

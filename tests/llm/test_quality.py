@@ -129,7 +129,9 @@ def test_filtering_leaves_columns_of_any_name_as_they_are(spark, classifier):
     kept = quality.drop_low_quality(docs, classifier, F.col("host"), F.col("path"))
     assert (kept.dtypes, bag(kept)) == (docs.dtypes, bag(docs.where("doc_id % 2 = 1")))
     scored = quality.score_quality(docs, classifier, F.col("host"), F.col("path"))
-    assert {(row.keep, row.site) for row in scored.collect()} == {(True, "theirs"), (False, "theirs")}
+    assert {(row.keep, row.site) for row in scored.collect()} == {
+        (True, "theirs"), (False, "theirs")
+    }
 
 
 def test_without_labels_no_text_is_rejected(spark):

@@ -58,7 +58,8 @@ def test_copies_overflow_into_more_shards_and_only_a_lone_document_is_too_large(
     rows = [*ROWS, *odd_texts(), *copies, *[(5000, long_text())] * 2]
     docs = with_clashing(texts(spark, rows), "shard", "prefix", "depth", "n_bytes")
     found = sharding.assign_shards(docs, LIMIT).collect()
-    assert bag((row.doc_id, row.text, row.prefix) for row in found) == bag((*r, "theirs") for r in rows)
+    assert bag(row[:2] for row in found) == bag(rows)
+    assert {row.prefix for row in found} == {"theirs"}
     shards = members_of(found)
     assert sorted(shards) == list(range(len(shards)))
     for members in shards.values():

@@ -32,7 +32,8 @@ def assert_round_trip(spark, location, rows, name="word_bpe_49k.json", end=END):
     )
     ids = [row.doc_id for row in read]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
-    assert [row.start for row in read] == list(accumulate((r.n_tokens for r in read), initial=0))[:-1]
+    ends = accumulate(row.n_tokens for row in read)
+    assert [row.start + row.n_tokens for row in read] == list(ends)
     assert all(4 * row.n_tokens == len(row.ids) for row in read)
 
 
@@ -55,7 +56,9 @@ def test_ids_come_back_in_order_across_parts_also_after_a_move(spark, copied):
 
 
 @pytest.mark.parametrize(
-    ("name", "end", "word_by_word"), [("word_bpe_49k.json", END, True), ("byte_bpe_50k.json", 2**16, False)]
+    ("name", "end", "word_by_word"), [
+        ("word_bpe_49k.json", END, True), ("byte_bpe_50k.json", 2**16, False)
+    ]
 )
 def test_odd_rows_make_the_round_trip(spark, tmp_path, name, end, word_by_word):
     rows = [*odd_texts(), (1, long_text() if word_by_word else prose(1, 5000))]
