@@ -1,8 +1,10 @@
 """Events to and from JSON text. Text is only ever parsed against a schema, never evaluated.
 
 `from_json` alone is too forgiving for telling whole text from damaged text: it ignores whatever
-follows the first value, keeps nulls in a list of objects, and may read past a syntax error inside
-a field. `parse_events` closes these gaps, so that damaged text yields none of its events.
+follows the first value, keeps nulls in a list of objects, takes `+INF` for a number, and may read
+past a syntax error inside a field. `parse_events` closes these gaps, so that damaged text yields
+none of its events. The words `NaN`, `Infinity` and `-Infinity`, which common JSON writers produce,
+are accepted and read as null.
 """
 
 from collections.abc import Sequence
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cliptally.functions.numbers import finite
-from cliptally.schemas import BOOLEAN, EVENT, EVENT_FIELDS, NUMERIC_EVENT_FIELDS, TEXT, record
+from cliptally.schemas import EVENT, EVENT_FIELDS, LONG, NUMERIC_EVENT_FIELDS, TEXT, record
 
 _JSON_WHITE_SPACE = " \t\n\r"
 _END_MARK = "cliptally_end_of_text"
@@ -51,7 +53,7 @@ def parse_events(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
     """
     lone_object = _opens_object(text)
     enclosed = _enclose(text, lone_object)
-    element = record(StructType([EVENT[name] for name in fields]), **{_END_MARK: BOOLEAN})
+    element = record(StructType([EVENT[name] for name in fields]), **{_END_MARK: LONG})
 
     def events_if_whole(parsed: Column) -> Column:
         lists = parsed["lists"]
@@ -61,10 +63,11 @@ def parse_events(text: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
         well_formed = parsed["fault"].isNull() | _parse(enclosed, record())["fault"].isNull()
         whole = (
             (F.size(lists) == 2)
-            & F.get(F.get(lists, 1), 0)[_END_MARK]
+            & (F.get(F.get(lists, 1), 0)[_END_MARK] == F.xxhash64(text))
             & ((F.size(events) == 1) | ~lone_object)
             & F.forall(events, lambda event: event.isNotNull())
             & well_formed
+            & ~_has_foreign_infinity(text)
         )
         return F.when(whole, events)
 
@@ -90,9 +93,19 @@ def _opens_object(text: Column) -> Column:
 
 
 def _enclose(text: Column, lone_object: Column) -> Column:
-    """Put an end mark right after the text; the parser reaches it only if nothing is between."""
+    """Put an end mark right after the text; the parser reaches it only if nothing is between.
+
+    The mark holds a hash of the whole text, so a text cannot bring along a mark that passes for it.
+    """
     as_list = F.when(lone_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return F.concat(F.lit('{"lists":['), as_list, F.lit(f',[{{"{_END_MARK}":true}}]]}}'))
+    mark = F.lit(f',[{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]")
+    return F.concat(F.lit('{"lists":['), as_list, *mark, F.lit("]}"))
+
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether `+INF`, `-INF` or `+Infinity` stands outside the strings of a text."""
+    outside_strings = rf"""(?s)\A(?:{_QUOTED}|(?!\+I|-INF)[^'"])*+(?:\+I|-INF)"""
+    return (text.contains("+I") | text.contains("-INF")) & text.rlike(outside_strings)
 
 
 def _parse(text: Column, schema: StructType) -> Column:

@@ -64,6 +64,14 @@ def test_mistyped_fields_are_null_and_never_reject_a_message(spark):
     ]
 
 
+def test_a_forged_end_mark_and_foreign_infinities_are_rejected(spark):
+    forged = '[{"clip":"1"}],[{"cliptally_end_of_text":%s}]]} junk'
+    rejected = [forged % "true", forged % "0", '[{"x":+INF}]', "{'x':[-INF]}", '{"x":+Infinity}']
+    accepted = ['{"x":"+INF","y":\'"-INF\'}', '{"x":NaN,"y":-Infinity,"timestamp":Infinity}']
+    found = messages.classify_messages(message_frame(spark, rejected + accepted)).collect()
+    assert [row.status for row in found] == ["rejected"] * 5 + ["data"] * 2
+
+
 def test_damaged_text_is_judged_as_a_strict_parser_would(spark):
     chance = random.Random(3)
     whole = [
