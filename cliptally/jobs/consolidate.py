@@ -13,6 +13,7 @@ from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 PUBLISHERS = Table("publishers", record(PUBLISHER_TIME, unique_clips_count=LONG, subscribers=LONG))
 CLIPS = Table("clips", CLIP_PAIR)
 COUNTRIES = Table("countries", record(COUNTRY_COUNT, subscribers=LONG))
+TAKEN_OVER = Table("taken_over", record(subscriber_id=LONG, snapshot_id=LONG), appends=True)
 
 
 def merge_subscriber_snapshots(archived: DataFrame, step: str, location: str) -> DataFrame:
@@ -36,8 +37,30 @@ def merge_subscriber_snapshots(archived: DataFrame, step: str, location: str) ->
     )
 
 
-def take_over_archive(archived: DataFrame, location: str) -> Version:
-    """Merge the totals of retired subscribers into the snapshot at `location`, once."""
-    totals = archive.document_totals(archive.newest_documents(archived))
+def take_over_archive(archived: DataFrame, step: str, location: str) -> Version:
+    """Merge the totals of retired subscribers into the snapshot at `location`, each of them once.
+
+    The table `TAKEN_OVER` records them, so a later step may offer them again among others. One that
+    has written another document since was not retired after all, and is refused. So is a used step
+    id with new subscribers.
+
+    Documents have no event counts. The version therefore records that the snapshot's counts and
+    leaders leave this traffic out, and `SnapshotStore.rows` names its columns accordingly.
+    """
     store = snapshot.SnapshotStore(archived.sparkSession, location)
-    return store.add_stored_totals(totals, step="archived-totals")
+    newest = archive.newest_documents(archived)
+    unknown = newest.select(TAKEN_OVER.schema.names).subtract(store.read(TAKEN_OVER))
+    if store.version_of(step) and not unknown.isEmpty():
+        raise ValueError(f"the step {step!r} took over other documents; choose a new step id")
+
+    def fill(draft: Draft) -> None:
+        taken = draft.write(TAKEN_OVER, unknown)
+        if again := taken.join(draft.read(TAKEN_OVER), "subscriber_id", "left_semi").first():
+            raise ValueError(
+                f"subscriber {again.subscriber_id} was taken over from another document"
+            )
+        documents = archived.join(taken, "snapshot_id", "left_semi")
+        store.advance(draft, archive.document_totals(documents))
+        draft.settings[snapshot.COUNTS_SINCE_TAKEOVER] = True
+
+    return store.commit(step, fill)

@@ -5,45 +5,43 @@ import time
 from pyspark.sql import DataFrame
 
 from cliptally.jobs import snapshot
-from cliptally.operators import documents
-from cliptally.operators.merge import StoredTotals
+from cliptally.operators import documents, merge
 from cliptally.sources.tables import write_json, write_table
 
 WRITERS = {"parquet": write_table, "json": write_json}
 
 
 def export_snapshot(
-    store: snapshot.SnapshotStore,
+    source: snapshot.SnapshotStore | DataFrame,
     output: str,
     updated_at: float | None = None,
     piece_size: int = documents.PIECE_SIZE,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write the newest version of a snapshot as a document of lists; returns its pieces.
+    """Write a document of lists; returns its pieces.
 
-    `updated_at` is in epoch seconds and defaults to now.
+    It holds the newest version of a snapshot, or the statistics of a table of events. `updated_at`
+    is in epoch seconds and defaults to now.
     """
-    version = store.latest()
-    pieces = documents.list_document(
-        store.read(snapshot.PUBLISHERS, version),
-        store.read(snapshot.CLIPS, version),
-        store.read(snapshot.COUNTRIES, version),
-        snapshot.leaders_of(version),
-        time.time() if updated_at is None else updated_at,
-        piece_size,
-    )
+    if isinstance(source, snapshot.SnapshotStore):
+        rows = merge.stack(*source.parts()).drop("unique_clips_count")
+    else:
+        rows = merge.reduce_events(source)
+    pieces = documents.list_document(rows, _or_now(updated_at), piece_size)
     return WRITERS[file_format](pieces.to(documents.LIST_PIECE), output)
 
 
 def export_lookups(
-    stored: StoredTotals,
+    totals: merge.StoredTotals | merge.Parts,
     output: str,
     updated_at: float | None = None,
     piece_size: int = documents.PIECE_SIZE,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Write stored totals as a document of mappings; returns its pieces."""
-    pieces = documents.lookup_document(
-        stored, time.time() if updated_at is None else updated_at, piece_size
-    )
+    """Write stored totals or a snapshot's `parts` as a document of mappings; returns its pieces."""
+    pieces = documents.lookup_document(totals, _or_now(updated_at), piece_size)
     return WRITERS[file_format](pieces.to(documents.LOOKUP_PIECE), output)
+
+
+def _or_now(updated_at: float | None) -> float:
+    return time.time() if updated_at is None else updated_at

@@ -1,81 +1,146 @@
 """Catching up on archived messages, one version of the snapshot per day."""
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cliptally.functions import clock
 from cliptally.functions.literals import constant
 from cliptally.functions.numbers import count_sum
 from cliptally.jobs import snapshot
-from cliptally.operators import statistics
-from cliptally.operators.merge import stack
+from cliptally.jobs.snapshot import CLIPS, COUNTRIES, PUBLISHERS, REJECTS, SnapshotStore
+from cliptally.operators import merge, ranking, statistics
+from cliptally.operators.messages import is_reject
+from cliptally.schemas import DATE, DOUBLE, LONG, TEXT, record
 from cliptally.sources.scratch import materialize
-from cliptally.sources.versioned import Draft, Version
+from cliptally.sources.versioned import Draft, Slices, Version
+
+_DATE = "received_date"
+_REPORT = record(
+    received_date=DATE,
+    publisher_count=LONG,
+    viewable_time=DOUBLE,
+    count=LONG,
+    clip_pairs=LONG,
+    publishers=TEXT,
+    day=LONG,
+    night=LONG,
+)
 
 
 def replay_message_log(messages: DataFrame, location: str, zone: str = "UTC") -> DataFrame:
     """Apply the messages by UTC date of arrival, oldest first; returns the state after each date.
 
-    Dates that are already committed are skipped, which is also how a stopped replay resumes. A date
-    must therefore be offered whole, and one that has gained messages since is an error. The pending
-    dates are decoded together and laid out by date, so that each step reads only its own events and
-    the version before it.
+    Dates that are already committed are skipped, which is also how a stopped replay resumes. Dates
+    must therefore be offered whole and in order: one that has gained messages since its replay, or
+    that is older than the newest one replayed, is an error.
+
+    One pass reduces all pending dates to what each adds: its totals, and the clip pairs that it
+    is the first to show. A date's version is then the version before it plus that slice, so the
+    number of Spark jobs does not depend on the number of dates.
     """
-    store = snapshot.SnapshotStore(messages.sparkSession, location)
-    received_date = F.col("received_date")
+    store = SnapshotStore(messages.sparkSession, location)
     dated = messages.withColumn(
-        "received_date", clock.utc_date_of_instant(F.col("received_at")).cast("string")
+        _DATE, clock.utc_date_of_instant(F.col("received_at")).cast("string")
     )
-    last_ids = dict(dated.groupBy(received_date).agg(F.max("message_id")).collect())
-    versions = {date: store.version_of(_step(date)) for date in sorted(last_ids)}
+    last_ids = dict(sorted(dated.groupBy(_DATE).agg(F.max("message_id")).collect()))
+    versions = {date: store.version_of(_step(date)) for date in last_ids}
+    newest = store.latest().settings.get("replayed_through", "")
     for date, version in versions.items():
+        if version is None and date < newest:
+            raise ValueError(f"{date} cannot be replayed after {newest}; apply it as a batch")
         if version is not None and version.notes["last_message_id"] < last_ids[date]:
             raise ValueError(f"{date} was replayed before all its messages had arrived")
 
-    if pending := [date for date, version in versions.items() if version is None]:
-        added = snapshot.message_contributions(
-            dated.where(received_date.isin(pending)), zone, kept=("received_date",)
-        )
-        by_date = materialize(added, "replay", partition_by=["received_date"])
-        for date in pending:
-            fill = partial(_add_date, by_date.where(received_date == date), last_ids[date])
-            versions[date] = store.commit(_step(date), fill, zone=zone)
-    return _describe(store, versions)
-
-
-def _add_date(added: DataFrame, last_message_id: int, draft: Draft) -> None:
-    snapshot.add_contributions(draft, added)
-    draft.notes["last_message_id"] = last_message_id
+    if pending := {date: last_ids[date] for date, version in versions.items() if version is None}:
+        versions |= _commit_dates(store, dated.where(F.col(_DATE).isin(*pending)), pending, zone)
+    reports = [{_DATE: date, **v.notes, **v.notes["totals"]} for date, v in versions.items()]
+    return store.spark.tvf.inline(constant(reports, ArrayType(_REPORT)))
 
 
 def _step(date: str) -> str:
     return f"messages-of-{date}"
 
 
-def _describe(store: snapshot.SnapshotStore, versions: dict[str, Version]) -> DataFrame:
-    """One row of overall totals for the version of each date, read back from what was written."""
-    notes = constant(
-        [{"date": date, "version": v.number, **v.notes} for date, v in versions.items()],
-        "array<struct<date: string, version: bigint, publishers: string>>",
+def _commit_dates(
+    store: SnapshotStore, messages: DataFrame, last_ids: dict[str, int], zone: str
+) -> dict[str, Version]:
+    first = store.draft(zone=zone)
+    write = partial(first.write_ahead, column=_DATE, steps=len(last_ids))
+    reduced = materialize(snapshot.reduce_messages(messages, zone, (_DATE,)), "replay")
+    added = merge.Parts.of_reduced(reduced, [_DATE])
+    first_shown = added.pairs.groupBy(CLIPS.schema.names).agg(F.min(_DATE).alias(_DATE))
+    with first.read_bucketed(CLIPS) as known:
+        clips = write(CLIPS, merge.new_clip_pairs(first_shown, known))
+    growth = merge.clip_increments(clips.rows)
+    publishers = write(
+        PUBLISHERS, merge.merge_publisher_totals(added.publishers, growth, within=[_DATE])
     )
-    is_publisher = F.col("publisher_id").isNotNull()
-    return (
-        stack(
-            store.read_history(snapshot.PUBLISHERS, versions.values()),
-            store.read_history(snapshot.COUNTRIES, versions.values()),
-            store.spark.tvf.inline(notes),
-        )
-        .groupBy("version")
-        .agg(
-            F.max(F.col("date").cast("date")).alias("received_date"),
-            F.count_if(is_publisher).alias("publisher_count"),
-            statistics.total_viewable_time(),
-            count_sum(F.when(is_publisher, F.col("count"))).alias("count"),
-            count_sum(F.col("unique_clips_count")).alias("clip_pairs"),
-            F.listagg("publishers").alias("publishers"),
-            *statistics.day_and_night_counts(),
+    countries = write(COUNTRIES, added.countries)
+    slices = [clips, publishers, countries, write(REJECTS, reduced.where(is_reject()))]
+
+    states = _states_after(
+        list(last_ids),
+        merge.stack(store.publishers(first.previous), publishers.rows),
+        merge.stack(store.countries(first.previous), countries.rows),
+    )
+    versions = {}
+    for date, board, totals in states:
+        fill = partial(
+            _add_date, slices, date, board, totals=totals, last_message_id=last_ids[date]
         )
-        .drop("version")
+        versions[date] = store.commit(_step(date), fill, zone=zone, buckets=first.buckets())
+    return versions
+
+
+def _add_date(
+    slices: Sequence[Slices], date: str, board: ranking.Board, draft: Draft, **notes: object
+) -> None:
+    for table_slices in slices:
+        draft.add_slice(table_slices, date)
+    snapshot.note_leaders(draft, board)
+    draft.notes.update(notes)
+    draft.settings["replayed_through"] = date
+
+
+def _states_after(
+    dates: Sequence[str], publishers: DataFrame, countries: DataFrame
+) -> Iterator[tuple[str, ranking.Board, dict]]:
+    """(date, leaders, overall totals) from what each date adds; rows without a date came before.
+
+    One row of totals and the ten best running counts are collected for each date.
+    """
+    history = Window.partitionBy("publisher_id").orderBy(F.asc_nulls_first(_DATE))
+    running = publishers.select(_DATE, "publisher_id", F.sum("count").over(history).alias("count"))
+    challengers = defaultdict(dict)
+    for row in ranking.top_publishers_within(running, [_DATE]).collect():
+        challengers[row[_DATE]][row["publisher_id"]] = row["count"]
+
+    is_new = F.col("is_new")
+    rows = merge.stack(
+        publishers.withColumn("is_new", F.row_number().over(history) == 1), countries
     )
+    growth = rows.groupBy(_DATE).agg(
+        F.count_if(is_new).alias("publisher_count"),
+        statistics.total_viewable_time(),
+        count_sum(F.when(is_new.isNotNull(), F.col("count"))).alias("count"),
+        count_sum(F.col("unique_clips_count")).alias("clip_pairs"),
+        *statistics.day_and_night_counts(),
+    )
+    growth_on = {row[_DATE]: row for row in growth.collect()}
+
+    board, sums = {}, dict.fromkeys(growth.columns[1:], Decimal(0))
+    for date in [None, *dates]:
+        board = ranking.challenge(board, challengers[date])
+        if date in growth_on:
+            sums = {
+                name: total + Decimal(str(growth_on[date][name])) for name, total in sums.items()
+            }
+        if date is not None:
+            totals = {n: float(v) if n == "viewable_time" else int(v) for n, v in sums.items()}
+            yield date, board, totals

@@ -1,28 +1,51 @@
 """The snapshot: the four all-time statistics, advanced one consistent version per step.
 
-Batch steps, the replay of a message log and the streaming subscriber all advance it in the same
-way. A step never rereads earlier events. It rewrites the totals, which have one row per publisher
-or country, and adds to the clip sets only the pairs that are new. Each table reads just its own
-columns of a batch, which from Parquet is cheaper than caching the batch.
+A step never rereads earlier events. The clip sets are rows of (publisher, clip), bucketed by that
+pair, so a batch step finds its new pairs without shuffling the stored ones, and appends only those.
+`PUBLISHERS` and `COUNTRIES` total what batch steps brought, and `STREAMED` what the subscriber has
+received. Keeping the two apart lets either advance without knowing of the other; readers add them.
 
 The notes of a version hold `leaders` (id and count, best first), `publishers` (their ids,
 comma-joined) and `last_update_timestamp`, so a dashboard can show them without Spark.
 """
 
 import time
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions.literals import constant
-from cliptally.operators import merge, messages, ranking, statistics
+from cliptally.operators import merge, messages, ranking
 from cliptally.schemas import CLIP_PAIR, COUNTRY_COUNT, LONG, PUBLISHER_TIME, TEXT, record
+from cliptally.sources.scratch import materialize
 from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
-PUBLISHERS = Table("publishers", record(PUBLISHER_TIME, count=LONG, unique_clips_count=LONG))
-CLIPS = Table("clips", CLIP_PAIR, appends=True)
-COUNTRIES = Table("countries", COUNTRY_COUNT)
+# A lasting setting: some traffic came without event counts, so counts and ranks leave it out.
+COUNTS_SINCE_TAKEOVER = "counts_since_takeover"
+
+_PUBLISHER_TOTALS = record(PUBLISHER_TIME, count=LONG, unique_clips_count=LONG)
+
+
+def _newest_streamed(rows: DataFrame) -> DataFrame:
+    """An update restates the time and count of the keys it changed, and adds to their clips."""
+    return rows.groupBy("publisher_id", "country", "daynight").agg(
+        *(F.max_by(name, "as_of_version").alias(name) for name in ("viewable_time", "count")),
+        F.sum("unique_clips_count").alias("unique_clips_count"),
+        F.max("as_of_version").alias("as_of_version"),
+    )
+
+
+PUBLISHERS = Table(
+    "publishers", _PUBLISHER_TOTALS, appends=True, combine=merge.merge_publisher_totals
+)
+COUNTRIES = Table("countries", COUNTRY_COUNT, appends=True, combine=merge.merge_country_counts)
+STREAMED = Table(
+    "streamed",
+    record(_PUBLISHER_TOTALS, country=TEXT, daynight=TEXT, as_of_version=LONG),
+    appends=True,
+    combine=_newest_streamed,
+)
+CLIPS = Table("clips", CLIP_PAIR, appends=True, bucketed_by=tuple(CLIP_PAIR.names))
 REJECTS = Table("rejected_messages", record(message_id=LONG, rejected_text=TEXT), appends=True)
 
 
@@ -34,21 +57,19 @@ class SnapshotStore(VersionedOutput):
     ) -> Version:
         """Merge a batch of events in as the next version, unless `step` is already committed.
 
-        The clocks of `zone` decide between day and night. The update time defaults to now.
+        The events are read once. The clocks of `zone` decide between day and night, and the update
+        time defaults to now.
         """
-        added = merge.contributions(events, zone)
-        fill = partial(add_contributions, added=added, updated_at=updated_at)
+
+        def fill(draft: Draft) -> None:
+            reduced = materialize(merge.reduce_events(events, zone), "batch")
+            self.advance(draft, merge.Parts.of_reduced(reduced), updated_at)
+
         return self.commit(step, fill, zone=zone)
 
     def add_stored_totals(self, stored: merge.StoredTotals, step: str = "stored-totals") -> Version:
         """Merge in totals that were kept elsewhere, once however often this is called."""
-        totals = merge.stack(
-            stored.viewable_time,
-            stored.publisher_counts,
-            stored.unique_clips.select("publisher_id"),
-        )
-        pairs, views = statistics.listed_clips(stored.unique_clips), stored.country_counts
-        return self.commit(step, lambda draft: _advance(draft, totals, pairs, views))
+        return self.commit(step, lambda draft: self.advance(draft, merge.Parts.of_stored(stored)))
 
     def recover_rejects(self, step: str, zone: str = "UTC") -> Version:
         """Count the events of the rejected messages that can be mended.
@@ -58,30 +79,66 @@ class SnapshotStore(VersionedOutput):
 
         def fill(draft: Draft) -> None:
             retried = messages.repair_rejects(draft.read(REJECTS))
+            reduced = materialize(reduce_messages(retried, zone), "batch")
             draft.clear(REJECTS)
-            add_contributions(draft, message_contributions(retried, zone))
+            draft.write(REJECTS, reduced.where(messages.is_reject()))
+            self.advance(draft, merge.Parts.of_reduced(reduced))
 
         return self.commit(step, fill, zone=zone)
 
+    def advance(self, draft: Draft, added: merge.Parts, updated_at: float | None = None) -> None:
+        """Fill the next version with the previous one plus `added`, and rank anew."""
+        with draft.read_bucketed(CLIPS) as known:
+            new_pairs = draft.write(CLIPS, merge.new_clip_pairs(added.pairs, known))
+        totals = {
+            PUBLISHERS: merge.merge_publisher_totals(
+                draft.read(PUBLISHERS), added.publishers, merge.clip_increments(new_pairs)
+            ),
+            COUNTRIES: merge.merge_country_counts(draft.read(COUNTRIES), added.countries),
+        }
+        for table in totals:
+            draft.clear(table)
+        draft.write_all(totals)
+        note_leaders(draft, ranking.board_of(self.publishers(draft.so_far())), updated_at)
+
+    def publishers(self, version: Version) -> DataFrame:
+        """(publisher_id, viewable_time, count, unique_clips_count) of every publisher."""
+        return self._with_streamed(PUBLISHERS, version)
+
+    def countries(self, version: Version) -> DataFrame:
+        """(country, daynight, count) of every country and label."""
+        return self._with_streamed(COUNTRIES, version)
+
+    def parts(self, version: Version | None = None) -> merge.Parts:
+        """One version, the newest by default, as its three tables."""
+        version = version or self.latest()
+        return merge.Parts(
+            self.publishers(version), self.read(CLIPS, version), self.countries(version)
+        )
+
     def rows(self, version: Version | None = None) -> DataFrame:
-        """One version as a flat table, with a row per publisher and per country and label."""
+        """One version as a flat table, with a row per publisher and per country and label.
+
+        After a take-over, publishers have no all-time count and rank. Their `count` is then null,
+        and `count_since_takeover` and `rank_since_takeover` stand in the place of `leader_rank`.
+        """
         version = version or self.latest()
         leader_ids = [leader["publisher_id"] for leader in leaders_of(version)]
         place = F.array_position(constant(leader_ids, "array<string>"), F.col("publisher_id"))
+        publishers = self.publishers(version)
         rank = F.nullifzero(place).cast("int")
-        publishers = self.read(PUBLISHERS, version).withColumn("leader_rank", rank)
-        return by_grain(publishers, self.read(COUNTRIES, version))
+        if version.settings.get(COUNTS_SINCE_TAKEOVER):
+            partial = {"count_since_takeover": F.col("count"), "rank_since_takeover": rank}
+            publishers = publishers.withColumns(partial | {"count": F.lit(None).cast("long")})
+        else:
+            publishers = publishers.withColumn("leader_rank", rank)
+        return by_grain(publishers, self.countries(version))
 
-    def totals(self, version: Version | None = None) -> merge.StoredTotals:
-        """One version as four separate tables, with each publisher's clips gathered in a list."""
-        version = version or self.latest()
-        publishers = self.read(PUBLISHERS, version)
-        return merge.StoredTotals(
-            viewable_time=publishers.select("publisher_id", "viewable_time"),
-            publisher_counts=publishers.select("publisher_id", "count"),
-            unique_clips=statistics.clip_lists(self.read(CLIPS, version), publishers),
-            country_counts=self.read(COUNTRIES, version),
-        )
+    def _with_streamed(self, table: Table, version: Version) -> DataFrame:
+        rows = self.read(table, version)
+        if STREAMED.name in version.folders:
+            rows = table.combine(rows, self.read(STREAMED, version).select(table.schema.names))
+        return rows
 
 
 def apply_batch(events: DataFrame, step: str, location: str, zone: str = "UTC") -> DataFrame:
@@ -98,23 +155,20 @@ def leaders_of(version: Version) -> list[dict]:
     return version.notes.get("leaders", [])
 
 
-def message_contributions(log: DataFrame, zone: str, kept: tuple[str, ...] = ()) -> DataFrame:
-    """What the events of the messages contribute, and a row for each rejected message."""
+def note_leaders(draft: Draft, board: ranking.Board, updated_at: float | None = None) -> None:
+    """Store the leaders and the update time with the next version."""
+    draft.notes.update(
+        leaders=[{"publisher_id": publisher, "count": count} for publisher, count in board.items()],
+        publishers=",".join(board),
+        last_update_timestamp=time.time() if updated_at is None else updated_at,
+    )
+
+
+def reduce_messages(log: DataFrame, zone: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """`merge.reduce_events` over the events of messages, and a row for each rejected message."""
     rejected_id = F.when(messages.is_reject(), F.col("message_id"))
     unpacked = messages.unpack_messages(log).withColumn("message_id", rejected_id)
-    return merge.contributions(unpacked, zone, [*kept, *REJECTS.schema.names])
-
-
-def add_contributions(draft: Draft, added: DataFrame, updated_at: float | None = None) -> None:
-    """Fill the next version from rows of `merge.contributions` or `message_contributions`."""
-    _advance(
-        draft,
-        totals=added.select("publisher_id", "viewable_time", "count"),
-        pairs=added.select("publisher_id", "clip"),
-        views=added.select("country", "daynight", F.lit(1).alias("count")),
-        rejects=added.where(messages.is_reject()) if "rejected_text" in added.columns else None,
-        updated_at=updated_at,
-    )
+    return merge.reduce_events(unpacked, zone, [*within, *REJECTS.schema.names])
 
 
 def by_grain(publishers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -125,30 +179,3 @@ def by_grain(publishers: DataFrame, countries: DataFrame) -> DataFrame:
         ),
         countries.selectExpr("'country' AS grain", "country AS id", "*"),
     ).drop("publisher_id", "country")
-
-
-def _advance(
-    draft: Draft,
-    totals: DataFrame,
-    pairs: DataFrame,
-    views: DataFrame,
-    rejects: DataFrame | None = None,
-    updated_at: float | None = None,
-) -> None:
-    """Add publisher totals, clip pairs and country views to the previous version, and rank anew."""
-    new_pairs = draft.write(CLIPS, merge.new_clip_pairs(pairs, draft.read_if_any(CLIPS)))
-    contents = {
-        PUBLISHERS: merge.merge_publisher_totals(
-            draft.read(PUBLISHERS), totals, merge.clip_increments(new_pairs)
-        ),
-        COUNTRIES: merge.merge_country_counts(draft.read(COUNTRIES), views),
-    }
-    if rejects is not None:
-        contents[REJECTS] = rejects
-    counts = draft.write_all(contents)[PUBLISHERS].select("publisher_id", "count")
-    leaders = [leader.asDict() for leader in ranking.best(counts).collect()]
-    draft.notes.update(
-        leaders=leaders,
-        publishers=",".join(leader["publisher_id"] for leader in leaders),
-        last_update_timestamp=time.time() if updated_at is None else updated_at,
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cliptally.functions.lists import as_set, comma_joined, or_empty, pair_key, set_size
 from cliptally.functions.numbers import finite
 from cliptally.operators import merge, ranking, statistics
-from cliptally.operators.running import StepRange, accumulate_per_key
+from cliptally.operators.running import accumulate_per_key
 from cliptally.schemas import DOUBLE, INT, LONG, PUBLISHER_CLIPS, TEXT, record
 
 # Where each of the four lists lies in a document.
@@ -74,16 +74,16 @@ def document_entries(documents: DataFrame, kept: Sequence[str]) -> DataFrame:
     return rows.withColumns(from_clips).drop("clips")
 
 
-def document_totals(documents: DataFrame) -> merge.StoredTotals:
-    """The running totals in the documents, as state to go on from.
+def document_totals(documents: DataFrame) -> merge.Parts:
+    """The running totals in the documents, as state to go on from: times, clips and views.
 
-    A leader list is cut short, so it cannot stand for the event counts; those start from nothing.
+    Documents have no event counts. Their leader lists cover only ten publishers and one batch.
     """
-    return merge.StoredTotals(
-        viewable_time=list_entries(documents, "time"),
-        publisher_counts=list_entries(documents, "leader").limit(0),
-        unique_clips=list_entries(documents, "clips"),
-        country_counts=list_entries(documents, "country"),
+    listing = list_entries(documents, "clips").select("publisher_id")
+    return merge.Parts(
+        publishers=merge.stack(list_entries(documents, "time"), listing),
+        pairs=united_clip_pairs(documents),
+        countries=list_entries(documents, "country"),
     )
 
 
@@ -183,7 +183,6 @@ def _with_predecessors(archive: DataFrame) -> DataFrame:
         archive.select("snapshot_id", "subscriber_id", F.col("snapshot_id").alias("previous_id")),
         key="subscriber_id",
         step="snapshot_id",
-        steps=StepRange.of(archive, "snapshot_id"),
         aggregates={"previous_id": _greatest},
         include_current=False,
     )

@@ -1,35 +1,42 @@
 """Statistics as nested documents, for consumers that want one object rather than tables.
 
 A document is one row while it is small. A large one is cut into pieces of the same shape, each
-with about `piece_size` values, so that no task has to hold all of it. The leaders are in piece 0,
-which always exists, and one publisher's clips are never divided between pieces.
+with at most `piece_size` totals, clips and counts, so that no task has to hold all of it. Pieces
+are numbered from 0 and follow the order of countries, then of (publisher, clip). The leaders are in
+piece 0, which always exists.
+
+A publisher's clips may run on through any number of pieces. It then has an entry in each, with
+the clips in that piece and their number; `list_document_entries` and `lookup_document_entries` put
+such entries together again.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from cliptally.functions.lists import as_set, comma_joined
+from cliptally.functions.lists import comma_joined
 from cliptally.functions.literals import constant
-from cliptally.functions.numbers import count_sum, finite
+from cliptally.functions.numbers import finite
 from cliptally.operators import ranking, statistics
 from cliptally.operators.archive import document_entries
-from cliptally.operators.merge import StoredTotals, stack
+from cliptally.operators.merge import KEYS, Parts, StoredTotals, is_publisher_total, stack
 from cliptally.operators.running import accumulate_in_order
 from cliptally.schemas import DOUBLE, LONG, PUBLISHER_COUNT, SNAPSHOT_DOCUMENT, TEXT, record
 
 PIECE_SIZE = 100_000
 
-# `piece_no` rises through the document, with gaps. The two counts tell how many entries the
-# earlier pieces hold, so any piece can be read without the others.
+# The three counts tell how many entries of each list come before the first one in this piece, so
+# any piece can be read without the others.
 LIST_PIECE = record(
-    record(piece_no=LONG, publishers_before=LONG, countries_before=LONG), SNAPSHOT_DOCUMENT
+    record(piece_no=LONG, publishers_before=LONG, clip_sets_before=LONG, countries_before=LONG),
+    SNAPSHOT_DOCUMENT,
 )
 
-# A key lies in the piece numbered pmod(xxhash64(key), piece_count).
+# A publisher lies in the pieces whose range of ids holds it.
 LOOKUP_PIECE = record(
     piece_no=LONG,
-    piece_count=LONG,
+    first_publisher=TEXT,
+    last_publisher=TEXT,
     statistics=record(
         viewable_time_sum_per_publisher=MapType(TEXT, DOUBLE),
         top_n_publisher_by_count=record(data=ArrayType(PUBLISHER_COUNT), publishers=TEXT),
@@ -42,42 +49,31 @@ LOOKUP_PIECE = record(
 )
 
 
-def list_document(
-    publishers: DataFrame,
-    clip_pairs: DataFrame,
-    countries: DataFrame,
-    leaders: list[dict],
-    updated_at: float,
-    piece_size: int = PIECE_SIZE,
-) -> DataFrame:
-    """The statistics as lists in key order, in rows of `LIST_PIECE`.
-
-    Entries are given their pieces before the clips are attached, so only narrow rows are sorted.
-    """
-    is_publisher, is_country = F.col("publisher_id").isNotNull(), F.col("country").isNotNull()
-    weight = 1 + F.zeroifnull("unique_clips_count")
-    placed = accumulate_in_order(
-        stack(publishers, countries),
-        [F.asc(name) for name in ("publisher_id", "country", "daynight")],
-        publisher_no=is_publisher.cast("long"),
+def list_document(reduced: DataFrame, updated_at: float, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """Rows like those of `merge.reduce_events` as lists in key order, in rows of `LIST_PIECE`."""
+    has_time, has_clips = F.col("viewable_time").isNotNull(), F.col("publisher_id").isNotNull()
+    is_country = F.col("country").isNotNull()
+    totals = {"viewable_time": F.when(is_publisher_total(), F.col("viewable_time"))}
+    placed = _in_pieces(
+        reduced.where(has_clips | is_country).withColumns(totals),
+        piece_size,
+        publisher_no=is_publisher_total().cast("long"),
         country_no=is_country.cast("long"),
-        filled=weight,
-    ).rows.withColumn("piece_no", F.floor((F.col("filled") - weight) / piece_size))
-    clip_sets = clip_pairs.groupBy("publisher_id").agg(statistics.sorted_clips())
-    entries = placed.join(clip_sets.hint("merge"), "publisher_id", "left")
-    entries = entries.withColumn("unique_clips", F.coalesce("unique_clips", F.array()))
-
-    time_list = _sorted_list(is_publisher, "publisher_id", "viewable_time")
-    clip_list = _sorted_list(is_publisher, "publisher_id", "unique_clips", "unique_clips_count")
+    )
+    entries = _entries(placed, "viewable_time", "count", "publisher_no", "country_no")
+
+    time_list = _sorted_list(has_time, "publisher_id", "viewable_time")
+    clip_list = _sorted_list(has_clips, "publisher_id", "unique_clips", "unique_clips_count")
     country_list = _sorted_list(is_country, "country", "daynight", "count")
     lists = F.struct(
         time_list.alias("viewable_time_sum_per_publisher"),
-        _leader_section(leaders),
+        _leader_section(placed.where(is_publisher_total())),
         clip_list.alias("unique_clips_count_per_publisher"),
         country_list.alias("clips_count_per_country_day_night"),
     )
-    return _by_piece(entries).agg(
-        F.min(F.when(is_publisher, F.col("publisher_no") - 1)).alias("publishers_before"),
+    return entries.agg(
+        F.min(F.when(has_time, F.col("publisher_no") - 1)).alias("publishers_before"),
+        F.min(F.when(has_clips, F.col("publisher_no") - 1)).alias("clip_sets_before"),
         F.min(F.when(is_country, F.col("country_no") - 1)).alias("countries_before"),
         lists.alias("statistics"),
         F.lit(float(updated_at)).alias("last_update_timestamp"),
@@ -86,57 +82,54 @@ def list_document(
 
 def list_document_entries(pieces: DataFrame) -> DataFrame:
     """The entries of a document in pieces, with their positions in the whole lists."""
-    before = ["publishers_before", "countries_before"]
-    entries = document_entries(pieces, [*before, "last_update_timestamp"])
+    before = {
+        "time": "publishers_before", "clips": "clip_sets_before", "country": "countries_before"
+    }
     statistic = F.col("statistic")
-    earlier = (
-        F.when(statistic == "leader", 0)
-        .when(statistic == "country", F.col("countries_before"))
-        .otherwise(F.col("publishers_before"))
-    )
-    position = (earlier + F.col("position")).cast("int").alias("position")
-    cells = ["id", "daynight", "viewable_time", "count", "members"]
-    return entries.select("statistic", position, *cells, "last_update_timestamp")
+    earlier = F.coalesce(*(F.when(statistic == name, F.col(n)) for name, n in before.items()))
+    position = (F.zeroifnull(earlier) + F.col("position")).cast("int").alias("position")
+    cells = ["id", "daynight", "viewable_time", "count", "members", "last_update_timestamp"]
+    entries = document_entries(pieces, ["piece_no", *before.values(), "last_update_timestamp"])
+    entries = entries.select("piece_no", "statistic", position, *cells)
+    others = entries.where(statistic != "clips").drop("piece_no")
+    return others.unionByName(_whole_sets(entries.where(statistic == "clips")))
 
 
 def lookup_document(
-    stored: StoredTotals, updated_at: float, piece_size: int = PIECE_SIZE
+    totals: StoredTotals | Parts, updated_at: float, piece_size: int = PIECE_SIZE
 ) -> DataFrame:
-    """Stored totals as mappings keyed by publisher or country, in rows of `LOOKUP_PIECE`."""
-    publisher, clips = F.col("publisher_id").alias("key"), F.col("clips")
-    total = F.zeroifnull(finite(F.col("viewable_time")))
-    entries = stack(
-        stored.viewable_time.select(publisher, total.alias("total")),
-        stored.unique_clips.select(publisher, F.col("unique_clips").alias("clips")),
-        statistics.day_night_side_by_side(stored.country_counts).select(
-            F.col("country").alias("key"), F.struct("day", "night").alias("views")
-        ),
-    )
-    values = entries.agg(count_sum(1 + F.zeroifnull(F.array_size(clips)))).first()[0]
-    piece_count = values // piece_size + 1
-    entries = entries.withColumn("clips", F.when(clips.isNotNull(), F.sort_array(as_set(clips))))
-    entries = entries.select(
-        F.pmod(F.xxhash64("key"), piece_count).alias("piece_no"),
-        "key",
-        "total",
-        "views",
-        F.array_join(clips, ",").alias("members"),
-        F.array_size(clips).cast("long").alias("clip_count"),
+    """Totals as mappings keyed by publisher or country, in rows of `LOOKUP_PIECE`."""
+    if isinstance(totals, StoredTotals):
+        times, counts, clip_lists, countries = totals
+        clips = statistics.listed_clips(clip_lists).distinct()
+    else:
+        times, counts, countries = totals.publishers, totals.publishers, totals.countries
+        clips = stack(totals.pairs, times.where("unique_clips_count = 0").select("publisher_id"))
+    rows = stack(
+        times.select("publisher_id", F.zeroifnull(finite(F.col("viewable_time"))).alias("total")),
+        clips.withColumn("has_set", F.lit(True)),
+        statistics.day_night_side_by_side(countries).withColumn("daynight", F.lit("both")),
     )
+    entries = _entries(_in_pieces(rows, piece_size), "total", "has_set", "day", "night")
 
-    def mapping(value: str) -> Column:
-        return F.map_from_entries(_sorted_list(F.col(value).isNotNull(), "key", value))
+    def mapping(key: str, value: Column, present: str) -> Column:
+        return F.map_from_entries(_sorted_list(F.col(present).isNotNull(), key, value))
 
-    leaders = [leader.asDict() for leader in ranking.best(stored.publisher_counts).collect()]
-    clip_section = F.struct(mapping("members").alias("data"), mapping("clip_count").alias("counts"))
+    clip_section = F.struct(
+        mapping("publisher_id", comma_joined(F.col("unique_clips")), "has_set").alias("data"),
+        mapping("publisher_id", F.col("unique_clips_count"), "has_set").alias("counts"),
+    )
     mappings = F.struct(
-        mapping("total").alias("viewable_time_sum_per_publisher"),
-        _leader_section(leaders),
+        mapping("publisher_id", F.col("total"), "total").alias("viewable_time_sum_per_publisher"),
+        _leader_section(counts),
         clip_section.alias("unique_clips_count_per_publisher"),
-        mapping("views").alias("clips_count_per_country_day_night"),
+        mapping("country", F.struct("day", "night"), "day").alias(
+            "clips_count_per_country_day_night"
+        ),
     )
-    return _by_piece(entries).agg(
-        F.lit(piece_count).cast("long").alias("piece_count"),
+    return entries.agg(
+        F.min("publisher_id").alias("first_publisher"),
+        F.max("publisher_id").alias("last_publisher"),
         mappings.alias("statistics"),
         F.lit(float(updated_at)).alias("last_update_timestamp"),
     )
@@ -150,11 +143,18 @@ def lookup_document_entries(pieces: DataFrame) -> DataFrame:
         pairs = sections.select(F.explode(mapping))
         return pairs.select(F.lit(lookup).alias("lookup"), "key", F.col(value).alias(cell))
 
+    clips = F.col("unique_clips_count_per_publisher")
+    parts = F.arrays_zip(
+        F.map_keys(clips["data"]).alias("key"),
+        F.map_values(clips["data"]).alias("members"),
+        F.map_values(clips["counts"]).alias("count"),
+    )
+    clip_sets = _whole_sets(sections.select("piece_no", F.inline(parts)))
     leader_text = F.create_map(F.lit("all"), "top_n_publisher_by_count.publishers")
     return stack(
         entries("viewable_time", "viewable_time_sum_per_publisher", "total"),
-        entries("clip_count", "unique_clips_count_per_publisher.counts", "count"),
-        entries("clips", "unique_clips_count_per_publisher.data", "members"),
+        clip_sets.select(F.lit("clip_count").alias("lookup"), "key", "count"),
+        clip_sets.select(F.lit("clips").alias("lookup"), "key", "members"),
         entries("day", "clips_count_per_country_day_night", "count", "value.day"),
         entries("night", "clips_count_per_country_day_night", "count", "value.night"),
         entries("leader", F.map_from_entries("top_n_publisher_by_count.data"), "count"),
@@ -162,17 +162,43 @@ def lookup_document_entries(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _by_piece(entries: DataFrame) -> GroupedData:
-    """Group by `piece_no`; one blank entry makes piece 0 exist even if there is nothing else."""
-    return stack(entries, entries.sparkSession.sql("SELECT 0L AS piece_no")).groupBy("piece_no")
+def _in_pieces(rows: DataFrame, piece_size: int, **amounts: Column) -> DataFrame:
+    """Add `piece_no` to rows keyed by `KEYS`, and the running sum of each of `amounts`."""
+    order = [F.asc(name) for name in (*KEYS, *(n for n in rows.columns if n not in KEYS))]
+    numbered = accumulate_in_order(rows, order, row_no=F.lit(1), **amounts).rows
+    return numbered.withColumn("piece_no", F.floor((F.col("row_no") - 1) / piece_size))
+
+
+def _entries(placed: DataFrame, *cells: str) -> GroupedData:
+    """One row for each publisher and country label of a piece, with its clips; grouped by piece."""
+    # One blank row makes piece 0 exist even if there is nothing else.
+    rows = stack(placed, placed.sparkSession.sql("SELECT 0L AS piece_no")).repartition("piece_no")
+    entries = rows.groupBy("piece_no", "publisher_id", "country", "daynight").agg(
+        statistics.sorted_clips(),
+        F.count("clip").alias("unique_clips_count"),
+        *(F.max(name).alias(name) for name in cells),
+    )
+    return entries.groupBy("piece_no")
+
+
+def _whole_sets(parts: DataFrame) -> DataFrame:
+    """Join the (piece_no, count, members) parts of each clip set; other columns name the set."""
+    in_order = _sorted_list(F.col("count") > 0, "piece_no", "members")["members"]
+    names = [name for name in parts.columns if name not in ("piece_no", "count", "members")]
+    return parts.groupBy(names).agg(
+        F.sum("count").alias("count"), comma_joined(in_order).alias("members")
+    )
 
 
-def _leader_section(leaders: list[dict]) -> Column:
+def _leader_section(counts: DataFrame) -> Column:
+    leaders = [
+        dict(zip(PUBLISHER_COUNT.names, entry)) for entry in ranking.board_of(counts).items()
+    ]
     listed = constant(leaders, ArrayType(PUBLISHER_COUNT))
     data = F.when(F.col("piece_no") == 0, listed).otherwise(F.array())
     section = F.struct(data.alias("data"), comma_joined(data["publisher_id"]).alias("publishers"))
     return section.alias("top_n_publisher_by_count")
 
 
-def _sorted_list(belongs: Column, *fields: str) -> Column:
+def _sorted_list(belongs: Column, *fields: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.when(belongs, F.struct(*fields))))

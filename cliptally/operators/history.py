@@ -1,16 +1,21 @@
 """What the statistics were after every batch of an event log, found without replaying it."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cliptally.functions.numbers import count_sum, finite_sum
 from cliptally.operators import merge, ranking, statistics
-from cliptally.operators.running import StepRange, accumulate_per_key, block_of
-from cliptally.schemas import PUBLISHER_COUNT
+from cliptally.operators.ranking import challenge
+from cliptally.operators.running import accumulate_per_key, in_ranges
+from cliptally.schemas import INT, LONG, PUBLISHER_COUNT, record
 
-# The most batches whose challengers are gathered in one row.
-BOARDS_PER_BLOCK = 2**12
+_PLACES = record(record(batch_id=LONG, leader_rank=INT), PUBLISHER_COUNT)
 
 
 def publisher_totals_after_each_batch(log: DataFrame) -> DataFrame:
@@ -33,70 +38,45 @@ def publisher_totals_after_each_batch(log: DataFrame) -> DataFrame:
         added.withColumn("new_clips", F.col("unique_clips_count")),
         key="publisher_id",
         step="batch_id",
-        steps=StepRange.of(log, "batch_id"),
         aggregates=sums,
     )
 
 
-def leaderboard_after_each_batch(
-    log: DataFrame, n: int = ranking.LEADERS, boards_per_block: int = BOARDS_PER_BLOCK
-) -> DataFrame:
+def leaderboard_after_each_batch(log: DataFrame, n: int = ranking.LEADERS) -> DataFrame:
     """(batch_id, leader_rank, publisher_id, count): the all-time leaders after every batch.
 
     Counts only grow, so the board after a batch comes from the board before it and the `n` best
-    running counts among the publishers in that batch. Only those `n` challengers per batch are
-    carried on; batches are never paired with the publishers absent from them.
+    running counts among the publishers in that batch. Those `n` challengers per batch are written
+    once, in ranges of equally many whatever the batch ids are, and the ranges are played through
+    side by side. Batches are never paired with the publishers absent from them.
     """
-    batches = StepRange.of(log, "batch_id")
     # The null publisher is kept, ranking last, so that a batch without publishers gets its board.
     counts = log.groupBy("batch_id", "publisher_id").agg(statistics.event_count())
-    so_far = accumulate_per_key(counts, "publisher_id", "batch_id", batches, {"count": count_sum})
-    named = F.col("publisher_id").isNotNull()
-    so_far = so_far.withColumn("count", F.when(named, F.col("count")))
-    challengers = (
-        ranking.top_publishers_within(so_far, ["batch_id"], n)
-        .groupBy(F.col("batch_id").alias("step"))
-        .agg(F.collect_list(F.when(named, F.struct("publisher_id", "count"))).alias("challengers"))
-    )
-    boards = _running_boards(challengers, batches, n, boards_per_block)
-    return ranking.leader_rows(boards.withColumnRenamed("step", "batch_id"), ["batch_id"])
-
-
-def _running_boards(challengers: DataFrame, steps: StepRange, n: int, width: int) -> DataFrame:
-    """(step, opening, leaders), the board before and after each (step, challengers) row.
-
-    Blocks of at most `width` steps are played through in parallel. The board that a block opens
-    with is found the same way, with each block as one step.
-    """
-    no_board = F.array().cast(ArrayType(PUBLISHER_COUNT))
-
-    def challenge(board: Column, newer: Column) -> Column:
-        """The best of a board and newer counts, which replace those of the same publishers."""
-        updated = newer["publisher_id"]
-        standing = F.filter(board, lambda entry: ~F.array_contains(updated, entry["publisher_id"]))
-        return F.slice(ranking.in_rank_order(F.concat(standing, newer)), 1, n)
-
-    def add_next_board(boards: Column, newer: Column) -> Column:
-        return F.concat(boards, F.array(challenge(F.element_at(boards, -1), newer)))
-
-    one_block = steps.fits(width)
-    block = F.lit(0) if one_block else block_of(F.col("step"), width)
-    blocks = (
-        challengers.withColumn("block", block)
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("step", "challengers"))).alias("steps"))
-    )
-    in_turn = F.col("steps.challengers")
-    if one_block:
-        blocks = blocks.withColumn("opening", no_board)
-    else:
-        best_of_block = F.aggregate(in_turn, no_board, challenge).alias("challengers")
-        as_steps = blocks.select(F.col("block").alias("step"), best_of_block)
-        openings = _running_boards(as_steps, steps.blocks(width), n, width)
-        blocks = blocks.join(openings.select(F.col("step").alias("block"), "opening"), "block")
-
-    boards = F.aggregate(in_turn, F.array("opening"), add_next_board)
-    played = blocks.select(F.col("steps.step").alias("step"), boards.alias("boards"))
-    before = F.slice("boards", 1, F.size("step")).alias("opening")
-    after = F.slice("boards", 2, F.size("step")).alias("leaders")
-    return played.select(F.inline(F.arrays_zip("step", before, after)))
+    so_far = accumulate_per_key(counts, "publisher_id", "batch_id", {"count": count_sum})
+    so_far = so_far.withColumn("count", F.when(F.isnotnull("publisher_id"), F.col("count")))
+    challengers = in_ranges(ranking.top_publishers_within(so_far, ["batch_id"], n), ["batch_id"])
+    openings, schema = _opening_boards(challengers, n), to_arrow_schema(_PLACES)
+
+    def play(in_range: pa.Table) -> pa.Table:
+        rows, places = in_range.sort_by("batch_id").to_pylist(), []
+        board = openings[min(rows[0]["range_no"], len(openings) - 1)]
+        for batch_id, entries in groupby(rows, itemgetter("batch_id")):
+            counted = {e["publisher_id"]: e["count"] for e in entries if e["count"] is not None}
+            board = challenge(board, counted, n)
+            places += [(batch_id, rank, *entry) for rank, entry in enumerate(board.items(), 1)]
+        return pa.Table.from_pylist([dict(zip(schema.names, place)) for place in places], schema)
+
+    return challengers.groupBy("range_no").applyInArrow(play, _PLACES)
+
+
+def _opening_boards(challengers: DataFrame, n: int) -> list[ranking.Board]:
+    """The board before each range, and after the last. Only `n` rows per range are collected."""
+    peaks = statistics.with_publisher(challengers).groupBy("range_no", "publisher_id")
+    peaks = peaks.agg(F.max("count").alias("count"))
+    best_in = defaultdict(dict)
+    for row in ranking.top_publishers_within(peaks, ["range_no"], n).collect():
+        best_in[row["range_no"]][row["publisher_id"]] = row["count"]
+    boards = [{}]
+    for range_no in range(max(best_in, default=-1) + 1):
+        boards.append(challenge(boards[-1], best_in[range_no], n))
+    return boards

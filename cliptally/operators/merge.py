@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from cliptally.functions import clock
 from cliptally.functions.numbers import count_sum, finite_sum
-from cliptally.operators import prefilter, statistics
+from cliptally.operators import statistics
+from cliptally.schemas import CLIP_PAIR, DOUBLE, LONG, TEXT, record
+
+# A row adds to a publisher, to one of its clips, or to a country and label; other keys are null.
+KEYS = ("publisher_id", "clip", "country", "daynight")
+_INCREMENT = record(**dict.fromkeys(KEYS, TEXT), viewable_time=DOUBLE, count=LONG)
 
 
 class StoredTotals(NamedTuple):
@@ -25,19 +30,73 @@ class StoredTotals(NamedTuple):
     country_counts: DataFrame
 
 
+class Parts(NamedTuple):
+    """The statistics as publisher totals, distinct (publisher_id, clip) and country counts."""
+
+    publishers: DataFrame
+    pairs: DataFrame
+    countries: DataFrame
+
+    @classmethod
+    def of_reduced(cls, reduced: DataFrame, within: Sequence[str] = ()) -> "Parts":
+        """From the rows of `reduce_events`."""
+        totals = reduced.where(is_publisher_total())
+        views = reduced.where(F.col("country").isNotNull())
+        return cls(
+            totals.select(*within, "publisher_id", "viewable_time", "count"),
+            statistics.clip_pairs(reduced, within),
+            views.select(*within, "country", "daynight", "count"),
+        )
+
+    @classmethod
+    def of_stored(cls, stored: StoredTotals) -> "Parts":
+        """From separate tables. A publisher gets a row from each one that names it."""
+        listing = stored.unique_clips.select("publisher_id")
+        return cls(
+            stack(stored.viewable_time, stored.publisher_counts, listing),
+            statistics.clip_pairs(statistics.listed_clips(stored.unique_clips)).distinct(),
+            stored.country_counts,
+        )
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def contributions(events: DataFrame, zone: str = "UTC", kept: Sequence[str] = ()) -> DataFrame:
-    """What each event adds to the four statistics, at a fraction of its size.
+def increments(events: DataFrame, zone: str = "UTC", kept: Sequence[str] = ()) -> DataFrame:
+    """(*kept, *KEYS, viewable_time, count): what each event of a table or a stream adds, and where.
 
-    The id is reduced to a `count` of 0 or 1 and the timestamp to its `daynight` label in `zone`.
+    An event gives a row for its publisher, one for its clip and one for its country and label in
+    `zone`, so a single aggregation by `KEYS` serves all four statistics. A row that counts nowhere
+    has only null keys.
     """
-    label = clock.day_night(F.col("timestamp"), zone).alias("daynight")
-    for_publisher = ["publisher_id", "clip", "viewable_time", _counted()]
-    return events.select(*kept, *for_publisher, "country", label)
+
+    def row(counts: Column, **cells: Column) -> Column:
+        typed = (F.lit(cells.get(f.name)).cast(f.dataType).alias(f.name) for f in _INCREMENT)
+        return F.when(counts, F.struct(*typed))
+
+    publisher, country, label = map(F.col, ("publisher_id", "country", "daynight"))
+    time, named = F.col("viewable_time"), publisher.isNotNull()
+    rows = F.array(
+        row(named, publisher_id=publisher, viewable_time=time, count=_counted()),
+        row(named, publisher_id=publisher, clip=F.col("clip")),
+        row(
+            country.isNotNull() & label.isNotNull(), country=country, daynight=label, count=F.lit(1)
+        ),
+    )
+    labelled = events.withColumn("daynight", clock.day_night(F.col("timestamp"), zone))
+    return labelled.select(*kept, F.inline(rows))
+
+
+def reduce_events(events: DataFrame, zone: str = "UTC", within: Sequence[str] = ()) -> DataFrame:
+    """The `increments` added up to one row per (*within, *KEYS), in one pass over the events."""
+    return _add_up(increments(events, zone, within), [*within, *KEYS])
+
+
+def is_publisher_total() -> Column:
+    """Whether a row keyed by `KEYS` holds a publisher's time and count."""
+    return F.col("publisher_id").isNotNull() & F.col("clip").isNull()
 
 
 def publisher_increments(events: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
@@ -104,29 +163,13 @@ def union_clip_sets(stored: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def new_clip_pairs(
-    events: DataFrame,
-    known: DataFrame | None,
-    within: Sequence[str] = (),
-    filter_words: int = prefilter.FILTER_WORDS,
-) -> DataFrame:
-    """The distinct (*within, publisher_id, clip) that `events` have and `known` lacks.
+def new_clip_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of `pairs` whose (publisher_id, clip) is not `known`.
 
-    `known` is None while there is no state yet. State only grows, whereas a batch is often small,
-    so the known pairs are narrowed down before they are shuffled. The shuffle is by the whole pair
-    after partial aggregation, which neither a busy publisher nor a popular clip can skew.
+    It is a merge join at every size. If `known` is bucketed by the pair, only `pairs` is shuffled,
+    and neither a busy publisher nor a popular clip can skew that.
     """
-    shown = statistics.clip_pairs(events, within)
-    if known is None:
-        return shown.distinct()
-    known = prefilter.narrowed_to_batch(known, events, filter_words)
-    return (
-        stack(shown, known.withColumn("is_known", F.lit(True)))
-        .groupBy(shown.columns)
-        .agg(F.bool_or("is_known").alias("is_known"))
-        .where(F.isnull("is_known"))
-        .drop("is_known")
-    )
+    return pairs.join(known.hint("merge"), CLIP_PAIR.names, "left_anti")
 
 
 def _counted() -> Column:

@@ -73,6 +73,12 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
     return unpack_messages(messages, fields).where(is_event()).drop("rejected_text")
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """(message_id, rejected_text) of the damaged messages. No field of any event is converted."""
+    rejects = unpack_messages(messages, fields=()).where(is_reject())
+    return rejects.select("message_id", "rejected_text")
+
+
 def repair_rejects(rejects: DataFrame) -> DataFrame:
     """(message_id, value) for each (message_id, rejected_text), to be read once more.
 

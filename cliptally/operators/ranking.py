@@ -1,7 +1,9 @@
 """Ranking publishers by event count. A tie goes to the lower id, so ranks are never shared."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from cliptally.operators.running import accumulate_in_order
 
 LEADERS = 10
 
+# The counts of the leading publishers by id, best first.
+Board = dict[str, int]
+
+# Tasks use `challenge`, and executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def rank_order(count: str = "count") -> list[Column]:
     """The sort order of a ranking."""
@@ -32,10 +40,23 @@ def in_rank_order(entries: Column) -> Column:
     return F.sort_array(keyed)["entry"]
 
 
-def best(counts: DataFrame, n: int = LEADERS) -> DataFrame:
+def best(counts: DataFrame, n: int = LEADERS, count: str = "count") -> DataFrame:
     """The `n` best rows, best first. Each task passes on only its own best `n`."""
     _require_board_size(n)
-    return counts.orderBy(rank_order()).limit(n)
+    return counts.orderBy(rank_order(count)).limit(n)
+
+
+def board_of(counts: DataFrame, n: int = LEADERS) -> Board:
+    """The `n` best publishers with their counts."""
+    return dict(best(counts.select("publisher_id", "count"), n).collect())
+
+
+def challenge(board: Board, challengers: Mapping[str, int], n: int = LEADERS) -> Board:
+    """The board after some publishers have reached new counts.
+
+    Counts only grow, so the `n` best of those that changed are all the challengers it takes.
+    """
+    return dict(sorted({**board, **challengers}.items(), key=lambda e: (-e[1], e[0]))[:n])
 
 
 def leaderboard(counts: DataFrame, n: int = LEADERS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports that set the statistics side by side, break them down, or compare two states."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliptally.functions import clock
@@ -37,15 +37,32 @@ def publisher_scorecard(events: DataFrame, zone: str = "UTC") -> DataFrame:
 def leaderboard_movement(
     stored_counts: DataFrame, events: DataFrame, n: int = ranking.LEADERS
 ) -> DataFrame:
-    """Who entered, left or stayed on the board when new events were added to the stored counts."""
+    """Who entered, left or stayed on the board when new events were added to the stored counts.
+
+    Only the leaders before and after need ranks, so nothing is sorted: one aggregation counts the
+    publishers that are ahead of each of those at most `2 * n`.
+    """
     stored = stored_counts.withColumn("old_count", F.col("count"))
     counts = (
         statistics.with_publisher(merge.stack(stored, merge.publisher_increments(events)))
         .groupBy("publisher_id")
         .agg(F.sum("old_count").alias("old_count"), F.sum("count").alias("new_count"))
     )
-    ranked = ranking.with_rank(counts, "old_count", "old_rank")
-    ranked = ranking.with_rank(ranked, "new_count", "new_rank")
+    boards = [ranking.best(counts, n, side) for side in ("old_count", "new_count")]
+    contenders = merge.stack(*boards).agg(F.collect_set(F.struct(*counts.columns))).scalar()
+
+    def rank_by(side: str) -> Column:
+        theirs, own = F.col(side), F.col("contender")[side]
+        wins_tie = F.col("publisher_id") <= F.col("contender.publisher_id")
+        return F.nullifzero(F.count_if((theirs > own) | (theirs == own) & wins_tie))
+
+    ranked = (
+        counts.withColumn("contenders", contenders)
+        .withColumn("contender", F.explode_outer("contenders"))
+        .groupBy("contender")
+        .agg(rank_by("old_count").alias("old_rank"), rank_by("new_count").alias("new_rank"))
+        .select("contender.*", "old_rank", "new_rank")
+    )
     led, leads = F.col("old_rank") <= n, F.col("new_rank") <= n
     movement = F.when(led & leads, "stayed").when(leads, "entered").otherwise("left")
     return ranked.where(led | leads).withColumn("movement", movement)

@@ -1,6 +1,6 @@
 """Running totals that never pass a whole table or a whole group through one task.
 
-A window over everything, or over one busy key, runs in a single task. Both functions here cut the
+A window over everything, or over one busy key, runs in a single task. The functions here cut the
 order into stretches instead, total each stretch on its own and add what came before it.
 """
 
@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cliptally.functions.literals import constant
@@ -16,9 +16,6 @@ from cliptally.functions.numbers import count_sum
 from cliptally.operators.merge import stack
 from cliptally.sources.scratch import materialize
 
-# The most rows of one key that a single task puts in order.
-STEPS_PER_WINDOW = 2**20
-
 
 class Accumulated(NamedTuple):
     """Rows with their running totals, and what each total comes to in the end."""
@@ -27,40 +24,21 @@ class Accumulated(NamedTuple):
     grand_totals: dict[str, int]
 
 
-class StepRange(NamedTuple):
-    """The least and the greatest value of a whole-number column, such as a batch id."""
-
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, step: str) -> "StepRange":
-        first, last = rows.agg(F.min(step), F.max(step)).first()
-        return cls(first or 0, last or 0)
-
-    def fits(self, width: int) -> bool:
-        return self.last - self.first < width
-
-    def blocks(self, width: int) -> "StepRange":
-        """The range of `block_of` over this range."""
-        return StepRange(self.first // width, self.last // width)
-
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `range_no`, which cuts the order into stretches of about equal size, one for each task.
 
-def block_of(step: Column, width: int) -> Column:
-    """The number of the run of `width` consecutive values that holds `step`."""
-    if width < 2 or width.bit_count() != 1:
-        raise ValueError(f"a block width must be a power of two, not {width}")
-    return F.shiftright(step, width.bit_length() - 1)
+    The rows are written once, which pins the sampled bounds.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    return materialize(ranged, "ranges")
 
 
 def accumulate_in_order(rows: DataFrame, order: Sequence[Column], **amounts: Column) -> Accumulated:
     """Add a column per whole-number amount: its sum over the rows up to this one in `order`.
 
-    `order` must not have ties. The rows are split into ranges and written once, which pins the
-    sampled range bounds; only one subtotal per range is collected.
+    `order` must not have ties. Only one subtotal per range is collected.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = in_ranges(rows, order)
     sums = [count_sum(amount).alias(name) for name, amount in amounts.items()]
     subtotals = {row["range_no"]: row for row in ranged.groupBy("range_no").agg(*sums).collect()}
     ranges = [subtotals.get(number) for number in range(max(subtotals, default=0) + 1)]
@@ -80,39 +58,32 @@ def accumulate_per_key(
     rows: DataFrame,
     key: str,
     step: str,
-    steps: StepRange,
     aggregates: Mapping[str, Callable[..., Column]],
     include_current: bool = True,
-    width: int = STEPS_PER_WINDOW,
 ) -> DataFrame:
     """Replace each column named in `aggregates` by its aggregate over the key's steps so far.
 
-    There is one row per key and step, and `steps` bounds the steps. An aggregate takes a column
-    and optionally a window, like `count_sum`, and must accept its own results as input.
+    There is one row per key and non-null step. An aggregate takes a column and optionally a window,
+    like `count_sum`, and must accept its own results as input.
 
-    No window holds more than `width` steps. A longer history is cut into blocks, and each block
-    starts with one extra row that carries the aggregate of the blocks before it.
+    A long history spans several ranges. In each, a key starts with one extra row that carries the
+    aggregate of the ranges before it. The plan is the same whatever the steps' number and spread.
     """
-    frame = Window.unboundedPreceding, Window.currentRow if include_current else -1
 
-    def over(window):
-        window = window.rowsBetween(*frame)
+    def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        window = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: aggregate(F.col(name), window) for name, aggregate in aggregates.items()}
 
-    if steps.fits(width):
-        return rows.withColumns(over(Window.partitionBy(key).orderBy(step)))
-
-    block = f"{step}_block"
-    in_blocks = rows.withColumn(block, block_of(F.col(step), width))
-    subtotals = in_blocks.groupBy(key, block).agg(
-        *[aggregate(F.col(name)).alias(name) for name, aggregate in aggregates.items()]
-    )
-    carried = accumulate_per_key(
-        subtotals, key, block, steps.blocks(width), aggregates, include_current=False, width=width
+    ranged = in_ranges(rows, [key, step])
+    carried = (
+        ranged.groupBy(key, "range_no")
+        .agg(*[aggregate(F.col(name)).alias(name) for name, aggregate in aggregates.items()])
+        .withColumns(over(Window.partitionBy(key).orderBy("range_no"), last_row=-1))
     )
+    in_range = Window.partitionBy(key, "range_no").orderBy(F.asc_nulls_first(step))
     return (
-        stack(in_blocks, carried)
-        .withColumns(over(Window.partitionBy(key, block).orderBy(F.asc_nulls_first(step))))
+        stack(ranged, carried)
+        .withColumns(over(in_range, last_row=0 if include_current else -1))
         .where(F.col(step).isNotNull())
-        .drop(block)
+        .drop("range_no")
     )

@@ -82,11 +82,12 @@ WHERE country IS NOT NULL AND daynight IS NOT NULL GROUP BY country, daynight
 def resume_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot that takes over from the archived subscribers and then merges the event log in.
 
-    Times, clips and views go on from the documents, whereas event counts start with the log. The
-    rows are as in `first_snapshot`.
+    Times, clips and views go on from the documents, as in `first_snapshot`. Documents have no event
+    counts, so `count` is null for a publisher; `count_since_takeover` and `rank_since_takeover`
+    cover the log alone.
     """
     location = scratch_location(spark, "snapshot")
-    consolidate.take_over_archive(snapshot_archive(spark, folder), location)
+    consolidate.take_over_archive(snapshot_archive(spark, folder), "archive", location)
     return snapshot.apply_batch(event_log(spark, folder), "event-log", location)
 
 
@@ -97,7 +98,11 @@ stored_unique_clips AS (FROM {_entries("clips", _NEWEST)}),
 stored_country_counts AS (
     SELECT country, daynight, coalesce(count, 0) FROM {_entries("country", _NEWEST)}
     WHERE country IS NOT NULL AND daynight IS NOT NULL)
-FROM ({sql.snapshot_rows("view_events", with_stored=True)})
+SELECT grain, id, daynight, viewable_time, CASE grain WHEN 'country' THEN counted END AS count,
+       unique_clips_count, CASE grain WHEN 'publisher' THEN counted END AS count_since_takeover,
+       leader_rank AS rank_since_takeover
+FROM (SELECT * RENAME (count AS counted)
+      FROM ({sql.snapshot_rows("view_events", with_stored=True)}))
 """
 
 

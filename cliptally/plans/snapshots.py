@@ -123,9 +123,8 @@ def build_snapshot(spark: SparkSession, folder: str, updated_at: float = APRIL_8
     `statistic` names the list, which is 'time', 'leader', 'clips' or 'country', and `position` is
     the place in it. `members` holds a publisher's clips, or on leader rows all the leaders' ids.
     """
-    store = snapshot.SnapshotStore(spark, scratch_location(spark, "snapshot"))
-    store.add_events(event_log(spark, folder), "event-log", updated_at=updated_at)
-    pieces = export.export_snapshot(store, scratch_location(spark, "document"), updated_at)
+    location = scratch_location(spark, "document")
+    pieces = export.export_snapshot(event_log(spark, folder), location, updated_at)
     return documents.list_document_entries(pieces)
 
 

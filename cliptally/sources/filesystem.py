@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can write to."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +19,12 @@ class Folder:
         """The full location of something inside the folder."""
         return f"{self.location}/{relative}" if relative else self.location
 
+    def qualified(self) -> str:
+        """The folder with its scheme and authority, so that no default is needed to find it."""
+        return self._files.makeQualified(self._hadoop_path("")).toString()
+
     def uri(self) -> str:
-        """The folder with its scheme and authority, for readers that lack Hadoop's defaults."""
+        """Like `qualified`, but percent-encoded, for readers outside Hadoop."""
         return self._files.makeQualified(self._hadoop_path("")).toUri().toASCIIString()
 
     def exists(self, relative: str = "") -> bool:
@@ -55,15 +60,19 @@ class Folder:
 
     def publish_text(self, relative: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        target = self._hadoop_path(relative)
-        unfinished = self._path_class(target.getParent(), f"_unfinished-{uuid.uuid4().hex}")
-        stream = self._files.create(unfinished, False)
+        unfinished = posixpath.join(posixpath.dirname(relative), f"_unfinished-{uuid.uuid4().hex}")
+        stream = self._files.create(self._hadoop_path(unfinished), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(unfinished, target):
-            raise FileExistsError(f"{self.path(relative)} was written by another job")
+        self.move(unfinished, relative)
+
+    def move(self, relative: str, target: str) -> None:
+        """Give a file a new name in one step. An existing file is never replaced."""
+        paths = self._hadoop_path(relative), self._hadoop_path(target)
+        if self.exists(target) or not self._files.rename(*paths):
+            raise FileExistsError(f"{self.path(target)} was written by another job")
 
     def _hadoop_path(self, relative: str):
         return self._path_class(self.path(relative))

@@ -32,6 +32,15 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """Into how many parts to divide state that keeps that number for life: as many as a shuffle."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and runs_locally(spark):
+        # Every step writes to every part, and the default of 200 is too many for one machine.
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -18,14 +18,18 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cliptally.schemas import LONG, record
+from cliptally.schemas import TEXT, record
+from cliptally.sources.bucketed import read_bucketed, write_bucketed
 from cliptally.sources.filesystem import Folder
+from cliptally.sources.scratch import lasting_partitions
 from cliptally.sources.tables import read_parquet
 
 # This many additions of equal age are rewritten as one, so that a table fed every few seconds
@@ -41,14 +45,23 @@ class Table:
 
     The rows of a step replace the table, or only the partitions that they belong to. With
     `appends` they are added instead, and `combine`, if given, then reduces the rows of several
-    steps to one per key.
+    steps to one per key. A table `bucketed_by` some columns can be joined on them where it lies.
     """
 
     name: str
     schema: StructType
     partition: str | None = None
     appends: bool = False
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[..., DataFrame] | None = None
+    bucketed_by: tuple[str, ...] = ()
+
+
+class Slices(NamedTuple):
+    """What several coming steps will each add to a table, already written: a folder per step."""
+
+    table: Table
+    folders: dict[str, str]
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -57,7 +70,7 @@ class Version:
 
     `folders` maps table, then partition, then each data folder, oldest first, to the number of
     steps whose rows it holds. `notes` has the small values that the step stored with its tables,
-    and `settings` those that hold for all steps.
+    and `settings` those that later steps inherit.
     """
 
     number: int = 0
@@ -73,15 +86,17 @@ class VersionedOutput:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
-        self._newest_known: int | None = None
+        self._newest_known = 0
 
     def latest(self) -> Version:
-        """The newest complete version."""
-        if self._newest_known is None:
-            newest_record = self.root.last_name("_versions/[0-9]*.json")
-            self._newest_known = int(newest_record.removesuffix(".json")) if newest_record else 0
-        while self.root.exists(_record_path(self._newest_known + 1)):
-            self._newest_known += 1
+        """The newest complete version, found by doubling and halving without listing any."""
+        stride = 1
+        while stride:
+            if self.root.exists(_record_path(self._newest_known + stride)):
+                self._newest_known += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self.version(self._newest_known)
 
     def version(self, number: int) -> Version:
@@ -106,17 +121,20 @@ class VersionedOutput:
         """
         if committed := self.version_of(step):
             return committed
-        previous = self.latest()
-        if any(previous.settings.get(name, value) != value for name, value in settings.items()):
-            raise ValueError(f"this output is kept with {previous.settings}, not with {settings}")
-        draft = Draft(self, previous)
+        draft = self.draft(**settings)
         fill(draft)
-        settings = previous.settings | settings
-        version = Version(draft.number, step, draft.notes, settings, draft.folders)
+        version = replace(draft.so_far(), step=step)
         self.root.make(f"{_attempts_path(step)}/{version.number}")
         self.root.publish_text(_record_path(version.number), json.dumps(asdict(version)))
         return version
 
+    def draft(self, **settings: str | int) -> "Draft":
+        """The start of a next version with these settings, which nothing sees until a commit."""
+        previous = self.latest()
+        if any(previous.settings.get(name, value) != value for name, value in settings.items()):
+            raise ValueError(f"this output is kept with {previous.settings}, not with {settings}")
+        return Draft(self, previous, settings)
+
     def read(
         self, table: Table, version: Version | None = None, partitions: Iterable[str] | None = None
     ) -> DataFrame:
@@ -127,10 +145,10 @@ class VersionedOutput:
         overlapping = any(len(folders) > 1 for folders in chosen)
         return table.combine(rows) if table.combine and overlapping else rows
 
-    def read_history(self, table: Table, versions: Iterable[Version]) -> DataFrame:
-        """A table that every step replaces, as of each of `versions`, with a `version` column."""
-        numbered = Table(table.name, record(table.schema, version=LONG), partition="version")
-        return self.read_folders(numbered, sorted(_data_folders(versions, table)))
+    def read_since(self, table: Table, earlier: Version, version: Version) -> DataFrame:
+        """The rows appended after `earlier`, and any older ones that were rewritten with them."""
+        added = _data_folders([version], table) - _data_folders([earlier], table)
+        return self.read_folders(table, sorted(added))
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's data folders, as they were written."""
@@ -162,13 +180,22 @@ class VersionedOutput:
 class Draft:
     """The next version while a step writes it. A table that is not written stays as it was."""
 
-    def __init__(self, output: VersionedOutput, previous: Version):
+    def __init__(self, output: VersionedOutput, previous: Version, settings: dict):
         self.previous = previous
         self.number = previous.number + 1
         self.notes: dict = {}
+        self.settings = previous.settings | settings
         self.folders = dict(previous.folders)
         self._output = output
 
+    def so_far(self) -> Version:
+        """The next version as far as it has been written."""
+        return Version(self.number, None, self.notes, self.settings, self.folders)
+
+    def buckets(self) -> int:
+        """The number of buckets of this output's tables, which the first step to ask settles."""
+        return self.settings.setdefault("buckets", lasting_partitions(self._output.spark))
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table as the previous version has it."""
         return self._output.read(table, self.previous, partitions)
@@ -179,6 +206,12 @@ class Draft:
         """Like `read`, but None if the previous version does not have the table."""
         return self.read(table, partitions) if self.previous.folders.get(table.name) else None
 
+    def read_bucketed(self, table: Table) -> AbstractContextManager[DataFrame]:
+        """Like `read`, but within this context a join on the table's buckets needs no shuffle."""
+        spark, root = self._output.spark, self._output.root
+        locations = sorted(map(root.path, _data_folders([self.previous], table)))
+        return read_bucketed(spark, table.schema, locations, table.bucketed_by, self.buckets())
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this step's rows of a table; returns them as read back, to build on cheaply."""
         written = self._save(table, rows)
@@ -203,15 +236,29 @@ class Draft:
             own_folder = written.get(table.name)
             self._include(table, {_UNPARTITIONED: own_folder} if own_folder else {})
 
+    def write_ahead(self, table: Table, rows: DataFrame, column: str, steps: int) -> Slices:
+        """Write the rows of this many steps in one job; the text `column` names a row's step."""
+        sliced = replace(table, schema=record(table.schema, **{column: TEXT}), partition=column)
+        folders = self._save(sliced, rows, last_step=self.number + steps - 1)
+        return Slices(table, folders, self._output.read_folders(sliced, list(folders.values())))
+
+    def add_slice(self, slices: Slices, step: str) -> None:
+        """Append the rows that `write_ahead` wrote for a step, if it has any."""
+        if step in slices.folders:
+            self._include(slices.table, {_UNPARTITIONED: slices.folders[step]})
+
     def clear(self, table: Table) -> None:
         """Let the next version start a table afresh. Earlier versions keep their rows."""
         self.folders.pop(table.name, None)
 
-    def _save(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _save(self, table: Table, rows: DataFrame, last_step: int | None = None) -> dict[str, str]:
         """Write rows to a new folder; returns the data folder of each partition."""
-        folder = self._new_folder(table.name)
-        location = self._output.root.path(folder)
-        rows.to(table.schema).write.parquet(location, partitionBy=table.partition)
+        folder = self._new_folder(table.name, last_step)
+        rows, location = rows.to(table.schema), self._output.root.path(folder)
+        if table.bucketed_by:
+            write_bucketed(rows, location, table.bucketed_by, self.buckets(), table.partition)
+        else:
+            rows.write.parquet(location, partitionBy=table.partition)
         return self._partitions(folder) if table.partition else {_UNPARTITIONED: folder}
 
     def _include(self, table: Table, written: Mapping[str, str]) -> None:
@@ -232,9 +279,9 @@ class Draft:
         kept = {name: steps for name, steps in folders.items() if name not in newest}
         return self._compact(table, {**kept, rewritten: sum(folders[name] for name in newest)})
 
-    def _new_folder(self, name: str) -> str:
+    def _new_folder(self, name: str, number: int | None = None) -> str:
         # The letter keeps Spark from reading an id such as 1e999999 as a number.
-        return f"{name}/version={self.number:09d}/attempt=w{uuid.uuid4().hex[:8]}"
+        return f"{name}/version={number or self.number:09d}/attempt=w{uuid.uuid4().hex[:8]}"
 
     def _partitions(self, folder: str) -> dict[str, str]:
         names = self._output.root.names(folder)

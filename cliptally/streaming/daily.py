@@ -1,50 +1,52 @@
 """The publisher statistics of every UTC date, kept current in a table laid out by `event_date`.
 
-No date ever closes, since an event may arrive a year late. The state of a date is therefore its
-partition of the table, which costs nothing until another event of that date comes.
+No date ever closes, since an event may arrive a year late. Spark's state store remembers which
+clips each publisher has shown on each date, and an update appends to the dates of its own events
+just what it adds to them. It reads nothing of the table; readers add the rows of a key up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.operators import merge, statistics
 from cliptally.schemas import DATE, DOUBLE, LONG, TEXT, record
 from cliptally.sources.versioned import Draft, Table, VersionedOutput
+from cliptally.streaming.distinct import first_sightings
 from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, keep_current
 
-_DAY_OF_PUBLISHER = record(event_date=DATE, publisher_id=TEXT)
-DAILY_CLIPS = Table(
-    "clips", record(_DAY_OF_PUBLISHER, clip=TEXT), partition="event_date", appends=True
-)
 DAILY_TOTALS = Table(
     "publishers",
-    record(_DAY_OF_PUBLISHER, viewable_time=DOUBLE, count=LONG, unique_clips_count=LONG),
+    record(
+        event_date=DATE,
+        publisher_id=TEXT,
+        viewable_time=DOUBLE,
+        count=LONG,
+        unique_clips_count=LONG,
+    ),
     partition="event_date",
+    appends=True,
+    combine=partial(merge.merge_publisher_totals, within=["event_date"]),
 )
 
 
 def follow_daily_statistics(
     spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
 ) -> StreamingQuery:
-    """Start the stream. An update reads and restates the dates of its own events and no others."""
+    """Start the stream. An update writes the publishers and dates of its own events, no others."""
+
+    def fill(draft: Draft, added: DataFrame) -> None:
+        draft.write(DAILY_TOTALS, DAILY_TOTALS.combine(added))
+
     dated = statistics.with_publisher_and_date(event_stream(spark, source, options))
-    increments = merge.publisher_increments(dated, ["event_date", "clip"])
-    return keep_current(increments, _restate_dates, state, output, options, cache_updates=True)
+    new_pairs = first_sightings(statistics.clip_pairs(dated, ["event_date"]))
+    increments = merge.stack(
+        merge.publisher_increments(dated, ["event_date"]), merge.clip_increments(new_pairs)
+    )
+    return keep_current(increments, fill, state, output, options)
 
 
 def current_daily_statistics(spark: SparkSession, output: str) -> DataFrame:
     """(event_date, publisher_id, viewable_time, count, unique_clips_count) of every date so far."""
     return VersionedOutput(spark, output).read(DAILY_TOTALS)
-
-
-def _restate_dates(draft: Draft, added: DataFrame) -> None:
-    # The calendar bounds how many dates are collected.
-    dates = [str(row.event_date) for row in added.select("event_date").distinct().collect()]
-    unseen = merge.new_clip_pairs(added, draft.read_if_any(DAILY_CLIPS, dates), ["event_date"])
-    totals = merge.merge_publisher_totals(
-        draft.read(DAILY_TOTALS, dates),
-        added.drop("clip"),
-        merge.clip_increments(draft.write(DAILY_CLIPS, unseen)),
-        within=["event_date"],
-    )
-    draft.write(DAILY_TOTALS, totals)

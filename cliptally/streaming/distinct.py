@@ -4,7 +4,7 @@ Spark's state store holds one small entry per distinct row, never a publisher's
 looks up only its own rows and appends only what is new, so its cost does not grow with the history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,16 +38,24 @@ def first_sightings(rows: DataFrame, known: DataFrame | None = None) -> DataFram
     update and restores on a replay, and a row is new if it has no other stamp. The rows of the
     stream `known` count as seen long ago.
     """
-    this_update = F.current_timestamp()
-    stamped = rows.withColumn("seen_at", this_update)
-    if known is not None:
-        stamped = stamped.unionByName(known.withColumn("seen_at", F.timestamp_seconds(F.lit(0))))
-    return (
-        stamped.groupBy(rows.columns)
-        .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
-        .where((F.col("first_seen") == this_update) & (F.col("last_seen") == this_update))
-        .select(rows.columns)
-    )
+    stamped = seen_now(rows) if known is None else seen_now(rows).unionByName(seen_before(known))
+    sightings = stamped.groupBy(rows.columns).agg(seen_only_now().alias("is_new"))
+    return sightings.where("is_new").select(rows.columns)
+
+
+def seen_now(rows: DataFrame) -> DataFrame:
+    """Stamp the rows of a stream with the time of their update."""
+    return rows.withColumn("seen_at", F.current_timestamp())
+
+
+def seen_before(rows: DataFrame) -> DataFrame:
+    """Stamp the rows of a stream with a time before any update."""
+    return rows.withColumn("seen_at", F.timestamp_seconds(F.lit(0)))
+
+
+def seen_only_now() -> Column:
+    """Aggregate over stamped rows: whether the current update is the first to bring their key."""
+    return (F.min("seen_at") == F.current_timestamp()) & (F.max("seen_at") == F.current_timestamp())
 
 
 def follow_unique_clips(

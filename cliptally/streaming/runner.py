@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cliptally.schemas import EVENT
 from cliptally.sources.channel import stream_messages
-from cliptally.sources.scratch import runs_locally
+from cliptally.sources.scratch import lasting_partitions
 from cliptally.sources.tables import stream_files
 from cliptally.sources.versioned import Draft, VersionedOutput
 
@@ -94,7 +94,7 @@ def keep_current(
     versions = VersionedOutput(stream.sparkSession, output)
 
     def commit(update: DataFrame, update_no: int) -> None:
-        stream_id = update.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = id_of_stream(update)
         if _already_committed(versions, update_no, stream_id):
             # The update must still be computed, or Spark's own state would not advance with it.
             update.write.format("noop").mode("append").save()
@@ -111,6 +111,11 @@ def keep_current(
         return start(stream.writeStream.outputMode("update").foreachBatch(commit), state, options)
 
 
+def id_of_stream(update: DataFrame) -> str:
+    """While an update is handled: the id that its stream keeps across restarts."""
+    return update.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _step(update_no: int) -> str:
     return f"stream-update-{update_no}"
 
@@ -140,10 +145,7 @@ def _cached(rows: DataFrame) -> Iterator[None]:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are only set meanwhile."""
-    defaults = dict(_STATE_STORE_DEFAULTS)
-    if runs_locally(spark):
-        # Every update commits every partition of the state, and 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_STORE_DEFAULTS | {"spark.sql.shuffle.partitions": lasting_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -1,17 +1,36 @@
 """The subscriber: follows the messages and keeps the snapshot of all four statistics current.
 
 Each update becomes one version that holds the statistics, the clip sets, the leader list, the
-update time and the rejected messages, all as of the same input. The snapshot is the only state, so
-batch steps and replays can advance it too while the subscriber is stopped.
+update time and the rejected messages, all as of the same input. Spark's state store has an entry
+for each publisher, clip pair and country, so an update looks up only its own keys and appends only
+the rows that changed. It reads nothing of the snapshot, however large that has grown.
+
+Batch steps may advance the snapshot too while the subscriber is stopped. When it next starts, the
+pairs that they added and their publishers' counts are handed over to its state as a second input.
+Handing the same rows over again changes nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cliptally.functions.numbers import count_sum
 from cliptally.jobs import snapshot
-from cliptally.operators.merge import StoredTotals
+from cliptally.jobs.snapshot import CLIPS, PUBLISHERS, REJECTS, STREAMED, SnapshotStore
+from cliptally.operators import merge, ranking, statistics
+from cliptally.operators.messages import decode_messages, rejected_messages
+from cliptally.schemas import CLIP_PAIR, LONG, record
+from cliptally.sources.filesystem import Folder
+from cliptally.sources.tables import stream_files
+from cliptally.sources.versioned import Draft, Version
+from cliptally.streaming.distinct import seen_before, seen_now, seen_only_now
 from cliptally.streaming.runner import FOLLOW, StreamOptions, keep_current, message_stream
 
+_HANDED_OVER = record(CLIP_PAIR, batch_count=LONG, as_of_version=LONG)
+_STREAMED_THROUGH = "streamed_through_version"
+
 
 def follow_snapshot(
     spark: SparkSession,
@@ -19,7 +38,7 @@ def follow_snapshot(
     state: str,
     output: str,
     options: StreamOptions = FOLLOW,
-    stored: StoredTotals | None = None,
+    stored: merge.StoredTotals | None = None,
     zone: str = "UTC",
 ) -> StreamingQuery:
     """Start the subscriber; read its results with `SnapshotStore(spark, output)`.
@@ -27,7 +46,7 @@ def follow_snapshot(
     `stored` totals are merged in before the first message, and not again on a restart.
     """
     if stored is not None:
-        snapshot.SnapshotStore(spark, output).add_stored_totals(stored)
+        SnapshotStore(spark, output).add_stored_totals(stored)
     return keep_snapshot(message_stream(spark, source, options), state, output, options, zone)
 
 
@@ -35,7 +54,70 @@ def keep_snapshot(
     messages: DataFrame, state: str, output: str, options: StreamOptions = FOLLOW, zone: str = "UTC"
 ) -> StreamingQuery:
     """Start the subscriber on any replayable stream of (message_id, value), such as a broker's."""
-    added = snapshot.message_contributions(messages, zone)
-    return keep_current(
-        added, snapshot.add_contributions, state, output, options, cache_updates=True, zone=zone
+    store = SnapshotStore(messages.sparkSession, output)
+    at_start = store.latest()
+    received = seen_now(merge.increments(decode_messages(messages.select("value")), zone))
+    handed_over = seen_before(_hand_over(store, at_start, f"{state}/handed-over"))
+    changed = (
+        merge.stack(received, handed_over)
+        .groupBy(*merge.KEYS)
+        .agg(
+            statistics.total_viewable_time(),
+            count_sum(F.col("count")).alias("count"),
+            F.zeroifnull(F.max_by("batch_count", "as_of_version")).alias("batch_count"),
+            seen_only_now().alias("is_new"),
+        )
     )
+    # Rejects pass beside the aggregation, which would keep their texts in the state for ever.
+    updates = merge.stack(changed, rejected_messages(messages))
+    fill = partial(_add_update, store, at_start.number)
+    return keep_current(updates, fill, state, output, options, cache_updates=True, zone=zone)
+
+
+def _hand_over(store: SnapshotStore, version: Version, location: str) -> DataFrame:
+    """Write what batch steps have added since the last update; returns the stream of such rows."""
+    folder, done = Folder(store.spark, location), f"_through-version-{version.number}"
+    folder.make()
+    streamed = store.version(version.settings.get(_STREAMED_THROUGH, 0))
+    if streamed.number < version.number and not folder.exists(done):
+        counts = store.read(PUBLISHERS, version).select(
+            "publisher_id",
+            F.col("count").alias("batch_count"),
+            F.lit(version.number).alias("as_of_version"),
+        )
+        rows = merge.stack(store.read_since(CLIPS, streamed, version), counts)
+        rows.to(_HANDED_OVER).write.mode("append").parquet(location)
+        folder.make(done)
+    return stream_files(store.spark, _HANDED_OVER, location)
+
+
+def _add_update(store: SnapshotStore, handed_over: int, draft: Draft, update: DataFrame) -> None:
+    new_pairs = statistics.clip_pairs(update.where("is_new"))
+    totals = update.where(merge.is_publisher_total() | F.col("country").isNotNull())
+    follows_batch = draft.previous.number > draft.settings.get(_STREAMED_THROUGH, 0)
+    if follows_batch and draft.previous.number != handed_over:
+        raise ValueError("another job advanced the snapshot while the subscriber ran; restart it")
+
+    # The update after a batch step may be one that a crash interrupted before that step, and its
+    # state then lacks what was handed over. This one update is therefore held against the tables.
+    if follows_batch:
+        with draft.read_bucketed(CLIPS) as known:
+            new_pairs = draft.write(CLIPS, merge.new_clip_pairs(new_pairs, known))
+    else:
+        new_pairs = draft.write(CLIPS, new_pairs)
+
+    restated = totals.withColumn("as_of_version", F.lit(draft.number))
+    streamed = STREAMED.combine(merge.stack(restated, merge.clip_increments(new_pairs)))
+    draft.write_all({STREAMED: streamed, REJECTS: update.dropna(subset="rejected_text")})
+    draft.settings[_STREAMED_THROUGH] = draft.number
+
+    if follows_batch:
+        board = ranking.board_of(store.publishers(draft.so_far()))
+    else:
+        in_all = (F.col("count") + F.col("batch_count")).alias("count")
+        counts = update.where(merge.is_publisher_total()).select("publisher_id", in_all)
+        before = {
+            each["publisher_id"]: each["count"] for each in snapshot.leaders_of(draft.previous)
+        }
+        board = ranking.challenge(before, ranking.board_of(counts))
+    snapshot.note_leaders(draft, board)

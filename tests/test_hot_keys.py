@@ -1,12 +1,5 @@
-"""No task may get a large part of a shuffle when a third of all events share one key.
+"""No task may get a large part of a shuffle when a third of all events share one key."""
 
-The queries run in a process of their own, whose Spark writes an event log with every task's input.
-"""
-
-import json
-import multiprocessing
-from collections import defaultdict
-from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,13 +11,16 @@ from cliptally.plans.catalog import QUERIES
 from cliptally.plans.inputs import event_log
 from cliptally.schemas import LOGGED_EVENT
 from cliptally.sources.tables import TABLE_SCHEMAS, table_location
-from tests.support import event, local_session, write_rows
+from tests.event_log import measure, measured_as
+from tests.support import event, write_rows
 
 EVENTS = 60_000
 TASKS = 16
 
 SHUFFLING_QUERIES = [
     "apply_batch",
+    "build_keyed_snapshot",
+    "build_snapshot",
     "clip_turnover_by_publisher",
     "encode_event_batches",
     "leaderboard_after_each_batch",
@@ -32,6 +28,7 @@ SHUFFLING_QUERIES = [
     "publisher_scorecard",
     "publisher_totals_after_each_batch",
     "reconcile_keyed_store",
+    "resume_stream_from_stored",
     "statistics_by_all_groupings",
     "statistics_without_repeats",
     "stream_daily_publisher_statistics",
@@ -45,9 +42,19 @@ SHUFFLING_QUERIES = [
 
 
 def write_lopsided_tables(spark, folder: Path) -> None:
-    """A third of the events are copies of one row. The others vary but for one or two hot keys."""
+    """A third of the events are copies of one row. The others vary but for one or two hot keys.
+
+    In the stored state, the hot publisher has as many clips as a third of the events.
+    """
+    sizes = {"01": EVENTS // 3} | {f"{number:09d}": 3 for number in range(1_000)}
+    stored = {
+        "stored_unique_clips": [(p, list(map(str, range(n))), n) for p, n in sizes.items()],
+        "stored_publisher_counts": list(sizes.items()),
+        "stored_viewable_time": [(publisher, 1.5 * size) for publisher, size in sizes.items()],
+        "keyed_events": [(key, "{}") for key in ["e", *sizes]],
+    }
     for name in TABLE_SCHEMAS.keys() - {"view_events"}:
-        write_rows(folder / f"{name}.parquet", [], TABLE_SCHEMAS[name])
+        write_rows(folder / f"{name}.parquet", stored.get(name, []), TABLE_SCHEMAS[name])
     third = F.col("event_no") % 3
     hot_in_third = {"publisher_id": 1, "event_id": 1, "batch_id": 2, "country": 2, "clip": 2}
     fields = [
@@ -65,42 +72,22 @@ def numbered_by_batch(spark, folder):
     return event_log(spark, folder).select(place)
 
 
-def run_queries(folder: Path) -> None:
-    (folder / "log").mkdir()
-    spark = local_session(
-        {
-            "spark.default.parallelism": 8,
-            "spark.sql.shuffle.partitions": TASKS,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.eventLog.enabled": True,
-            "spark.eventLog.dir": str(folder / "log"),
-            "spark.eventLog.compress": False,
-            "spark.eventLog.rolling.enabled": False,
-        }
-    )
+def run_queries(spark, folder: Path) -> None:
     write_lopsided_tables(spark, folder)
     for query in [numbered_by_batch, *map(QUERIES.get, SHUFFLING_QUERIES)]:
-        spark.sparkContext.setLocalProperty("query", query.__name__)
-        query(spark, str(folder)).write.format("noop").mode("append").save()
-    spark.stop()
+        with measured_as(spark, query.__name__):
+            query(spark, str(folder)).write.format("noop").mode("append").save()
 
 
 @pytest.fixture(scope="module")
 def rows_shuffled_to_tasks(tmp_path_factory) -> dict[str, list[int]]:
-    folder = tmp_path_factory.mktemp("lopsided")
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
-        pool.submit(run_queries, folder).result()
-
-    (log,) = (folder / "log").glob("local-*")
-    query_of_stage, rows = {}, defaultdict(list)
-    for entry in map(json.loads, log.read_text().splitlines()):
-        if entry["Event"] == "SparkListenerJobStart":
-            query_of_stage |= dict.fromkeys(entry["Stage IDs"], entry["Properties"].get("query"))
-        elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
-            read = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            rows[query_of_stage[entry["Stage ID"]]].append(read)
-    return rows
+    settings = {
+        "spark.default.parallelism": 8,
+        "spark.sql.shuffle.partitions": TASKS,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    tasks = measure(run_queries, tmp_path_factory.mktemp("lopsided"), settings)
+    return {name: [task.rows_shuffled_in for task in ran] for name, ran in tasks.items()}
 
 
 @pytest.mark.parametrize("name", SHUFFLING_QUERIES)

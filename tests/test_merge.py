@@ -3,9 +3,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cliptally import schemas
-from cliptally.operators import merge, prefilter, statistics
+from cliptally.jobs.snapshot import CLIPS, SnapshotStore
+from cliptally.operators import merge, statistics
 from tests import awkward_tables as awkward
-from tests.support import bag, event, frame, plan_of
+from tests.support import FIRST_BATCH, SECOND_BATCH, bag, event, frame, plan_of
 
 EVENTS = st.tuples(
     st.sampled_from(awkward.CLIPS),
@@ -42,28 +43,17 @@ def test_stored_clip_counts_are_recounted(spark):
     assert bag(statistics.clip_sets_as_text(merged)) == bag([("01", ",a,b", 3), ("02", "", 0)])
 
 
-@pytest.mark.parametrize(
-    ("only_known", "copies", "words", "broadcasts"),
-    [
-        pytest.param(100, 1, 1, True, id="crowded filter"),
-        pytest.param(100, 1, 64, True, id="roomy filter"),
-        pytest.param(100, 1, 200, False, id="small state"),
-        pytest.param(10, 1, 1, False, id="batch nearly as large as the state"),
-        pytest.param(100, 3, 1, False, id="batch too large for the filter"),
-    ],
-)
-def test_new_pairs_are_exact_with_or_without_a_filter(spark, only_known, copies, words, broadcasts):
-    known = [("01", "a"), ("01", ""), *[("02", str(number)) for number in range(only_known)]]
-    new = [("01", "b"), ("02", "a")]
-    shown = [("01", "a"), ("01", ""), ("01", None), *new, *new] * copies
-    events, state = (frame(spark, pairs, schemas.CLIP_PAIR) for pairs in (shown, known))
-    unseen = merge.new_clip_pairs(events, state, filter_words=words)
-    assert bag(unseen) == bag(new)
-    assert ("Broadcast" in plan_of(unseen)) == broadcasts
-
-
-def test_a_fully_loaded_filter_keeps_every_match_and_drops_most_others(spark):
-    batch = spark.range(0, 160_000, 10).selectExpr("int(id) AS id")
-    kept = prefilter.narrowed_to_batch(spark.range(160_000), batch, words=1_000)
-    assert kept.where("id % 10 = 0").count() == 16_000
-    assert kept.where("id % 10 > 0").count() < 144_000 / 5
+@pytest.mark.parametrize("buckets", [3, 20])
+def test_new_pairs_are_found_without_shuffling_the_stored_ones(spark, tmp_path, buckets):
+    store = SnapshotStore(spark, str(tmp_path / "it's a 100% odd name"))
+    store.commit("empty", lambda draft: None, buckets=buckets)
+    for step, batch in enumerate([FIRST_BATCH, SECOND_BATCH]):
+        store.add_events(frame(spark, batch), str(step))
+    new = [("01", "0003"), ("04", "0001"), ("01", "")]
+    shown = frame(spark, [*new, ("01", "0001"), ("03", "0005"), ("02", "0003")], schemas.CLIP_PAIR)
+    with store.draft().read_bucketed(CLIPS) as known:
+        unseen = merge.new_clip_pairs(shown, known)
+        plan = plan_of(unseen)
+        assert bag(unseen) == bag(new)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert spark.catalog.listTables() == []

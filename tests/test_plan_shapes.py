@@ -68,3 +68,8 @@ def test_values_that_were_just_written_are_parsed_once(plan):
 
 def test_the_leaders_of_a_batch_are_cut_before_and_after_the_shuffle(plan):
     assert steps(plan("top_publishers_per_batch"), "WindowGroupLimit") == 2
+
+
+def test_moves_on_the_board_are_found_without_sorting_all_publishers(plan):
+    text = plan("leaderboard_movement")
+    assert "view_events" in text and "rangepartitioning" not in text and steps(text, "Window") == 0

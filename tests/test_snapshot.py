@@ -22,6 +22,7 @@ from tests.support import (
     as_object,
     bag,
     duckdb_over,
+    event,
     frame,
 )
 
@@ -64,6 +65,14 @@ def test_unreadable_state_fails_the_step(spark, tmp_path, location, table):
     assert store.latest().number == 1
 
 
+def test_a_missing_folder_of_clips_fails_the_step(spark, tmp_path, location):
+    store = SnapshotStore(spark, location)
+    store.add_events(frame(spark, FIRST_BATCH), "1")
+    (tmp_path / "snapshot" / "clips").rename(tmp_path / "elsewhere")
+    with pytest.raises(FileNotFoundError):
+        store.add_events(frame(spark, SECOND_BATCH), "2")
+
+
 def test_day_and_night_of_two_zones_are_never_mixed(spark, location):
     apply_batch(frame(spark, FIRST_BATCH), "1", location, "Europe/Rome")
     with pytest.raises(ValueError, match="Europe/Rome"):
@@ -86,15 +95,15 @@ def message_log(spark):
 
 
 def test_a_stopped_replay_resumes_and_applies_each_date_once(spark, location, monkeypatch):
-    add_contributions = snapshot.add_contributions
+    note_leaders = snapshot.note_leaders
 
-    def stop_on_third_date(draft, added):
-        add_contributions(draft, added)
+    def stop_on_third_date(draft, board):
+        note_leaders(draft, board)
         if draft.number == 3:
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(snapshot, "add_contributions", stop_on_third_date)
+        patch.setattr(snapshot, "note_leaders", stop_on_third_date)
         replay_message_log(message_log(spark), location)
     store = SnapshotStore(spark, location)
     assert bag(store.rows()) == bag(SNAPSHOT_AFTER_FIRST)
@@ -116,6 +125,25 @@ def test_a_date_that_gained_messages_after_its_replay_is_an_error(spark, locatio
         replay_message_log(message_log(spark), location)
 
 
+def test_a_skipped_date_is_refused_and_changes_nothing(spark, location):
+    without_second = message_log(spark).where("message_id IN (0, 3)")
+    before = replay_message_log(without_second, location).collect()
+    with pytest.raises(ValueError, match="2024-01-02 cannot be replayed after 2024-01-03"):
+        replay_message_log(message_log(spark), location)
+    assert replay_message_log(without_second, location).collect() == before
+
+
+def test_a_replay_builds_on_earlier_steps_and_each_date_is_a_whole_version(spark, location):
+    store = SnapshotStore(spark, location)
+    store.add_events(frame(spark, FIRST_BATCH), "1")
+    report = replay_message_log(message_log(spark).where("message_id > 0"), location)
+    assert [(row["count"], row["clip_pairs"]) for row in report.collect()] == [(5, 4), (10, 7)]
+    assert bag(store.rows(store.version(2))) == bag(SNAPSHOT_AFTER_FIRST)
+    assert bag(store.rows(store.version(3))) == bag(SNAPSHOT_AFTER_BOTH)
+    again = store.add_events(frame(spark, SECOND_BATCH), "the same clips again")
+    assert store.read(snapshot.CLIPS, again).count() == 7
+
+
 def test_mended_messages_count_once_and_leave_the_rejects(spark, location):
     with_none = F.replace("value", F.lit("'clip'"), F.lit("'player': None, 'clip'"))
     replay_message_log(message_log(spark).withColumn("value", with_none), location)
@@ -126,24 +154,44 @@ def test_mended_messages_count_once_and_leave_the_rejects(spark, location):
         assert store.read(snapshot.REJECTS).collect() == [(2, '[{"clip":')]
 
 
-def test_a_document_restores_everything_but_the_event_counts(spark, tmp_path, location):
-    retired = SnapshotStore(spark, str(tmp_path / "retired"))
-    retired.add_events(frame(spark, FIRST_BATCH), "1")
-    document = export.export_snapshot(retired, str(tmp_path / "document"), file_format="json")
-    archived = document.withColumns({"snapshot_id": F.lit(1), "subscriber_id": F.lit(1)})
+@pytest.fixture
+def archived(spark, tmp_path):
+    """The document of the first batch, as if a given subscriber had archived it."""
+    output = str(tmp_path / "document")
+    document = export.export_snapshot(frame(spark, FIRST_BATCH), output, file_format="json")
+    return lambda **ids: document.withColumns({name: F.lit(n) for name, n in ids.items()})
+
+
+def test_a_document_restores_everything_but_the_event_counts_and_says_so(spark, archived, location):
     for _ in range(2):
-        consolidate.take_over_archive(archived, location)
+        taken = consolidate.take_over_archive(
+            archived(subscriber_id=1, snapshot_id=1), "1", location
+        )
+    assert taken.settings[snapshot.COUNTS_SINCE_TAKEOVER]
     rows = apply_batch(frame(spark, SECOND_BATCH), "2", location)
-    assert bag(rows.where("grain = 'country'")) == bag(SNAPSHOT_AFTER_BOTH[3:])
+    assert rows.columns[-2:] == ["count_since_takeover", "rank_since_takeover"]
+    assert bag(rows.where("grain = 'country'")) == bag((*r, None) for r in SNAPSHOT_AFTER_BOTH[3:])
     assert bag(rows.where("grain = 'publisher'").drop("grain", "daynight")) == bag(
-        [("01", 15.5, 0, 2, 3), ("02", 34.2, 2, 3, 2), ("03", 7.0, 3, 2, 1)]
+        [("01", 15.5, None, 2, 0, 3), ("02", 34.2, None, 3, 2, 2), ("03", 7.0, None, 2, 3, 1)]
     )
 
 
+def test_a_second_archive_adds_its_other_subscribers_once(spark, archived, location):
+    first, second = (archived(subscriber_id=n, snapshot_id=n) for n in (1, 2))
+    consolidate.take_over_archive(first, "first", location)
+    with pytest.raises(ValueError, match="new step id"):
+        consolidate.take_over_archive(second, "first", location)
+    consolidate.take_over_archive(first.union(second), "second", location)
+    with pytest.raises(ValueError, match="subscriber 1"):
+        consolidate.take_over_archive(archived(subscriber_id=1, snapshot_id=3), "third", location)
+    publishers = SnapshotStore(spark, location).parts().publishers
+    assert bag(publishers) == bag([("01", 31.0, 0, 2), ("02", 60.0, 0, 2)])
+
+
 def test_lookups_in_json_are_plain_objects(spark, tmp_path, location):
     store = SnapshotStore(spark, location)
     store.add_events(frame(spark, FIRST_BATCH), "1")
-    export.export_lookups(store.totals(), str(tmp_path / "lookups"), 5.0, file_format="json")
+    export.export_lookups(store.parts(), str(tmp_path / "lookups"), 5.0, file_format="json")
     text = "".join(path.read_text() for path in (tmp_path / "lookups").glob("part-*"))
     assert json.loads(text)["statistics"] == {
         "viewable_time_sum_per_publisher": {"01": 15.5, "02": 30.0},
@@ -201,6 +249,24 @@ def test_lookups_in_many_pieces_keep_every_key(spark, tmp_path, awkward_folder):
     assert bag(documents.lookup_document_entries(pieces)) == bag(expected)
 
 
+@pytest.mark.parametrize("as_lookups", [False, True])
+def test_a_large_clip_set_runs_on_through_several_pieces(spark, tmp_path, location, as_lookups):
+    clips = sorted(["", *(f"{number},{number}" for number in range(99))])
+    events = [*(event(clip=clip) for clip in clips), event(publisher_id="02", clip=None)]
+    store, output = SnapshotStore(spark, location), str(tmp_path / "document")
+    store.add_events(frame(spark, events), "1")
+    if as_lookups:
+        pieces = export.export_lookups(store.parts(), output, piece_size=10)
+        sizes = F.map_values("statistics.unique_clips_count_per_publisher.counts")
+        sets = documents.lookup_document_entries(pieces).where("lookup = 'clips'")
+    else:
+        pieces = export.export_snapshot(store, output, piece_size=10)
+        sizes = F.col("statistics.unique_clips_count_per_publisher.unique_clips_count")
+        sets = documents.list_document_entries(pieces).where("statistic = 'clips'")
+    assert max(sum(row[0]) for row in pieces.select(sizes).collect()) == 10
+    assert bag(sets.select("members")) == bag([(",".join(clips),), ("",)])
+
+
 def test_an_absent_archive_is_empty_but_an_unreadable_one_fails(spark, tmp_path, empty_folder):
     absent = archives.read_snapshot(spark, str(tmp_path))
     assert absent.isEmpty() and absent.dtypes == archives.read_snapshot(spark, empty_folder).dtypes
