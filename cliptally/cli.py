@@ -1,8 +1,10 @@
 """Running statistics over clip-view events: one command per job."""
 
 import argparse
+import csv
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -56,8 +58,6 @@ SUMMARIES = {
     "publishers": summaries.PublisherFrequencies,
 }
 
-_ROWS_SHOWN = 50
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command on the session that `spark-submit` configured, or on a local one."""
@@ -95,6 +95,16 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_events(spark, args.events, args.events_format)
 
 
+def _report(rows: DataFrame, location: str | None) -> None:
+    """Write all the rows as a Parquet table, or without a location print them all as CSV."""
+    if location:
+        rows.write.parquet(location)
+        return
+    printer = csv.writer(sys.stdout, lineterminator="\n")
+    printer.writerow(rows.columns)
+    printer.writerows(rows.toLocalIterator())
+
+
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of random events."""
     publish.write_generated_events(
@@ -111,7 +121,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep an output current from a stream; 'snapshot' is the subscriber."""
     follow = STREAMS[args.stream]
     stored = args.stored and stored_totals(spark, args.stored)
-    offered = {"zone": args.zone, "stored": stored, "known_clips": args.known_clips}
+    offered = {"zone": args.zone, "known_clips": args.known_clips, "key_field": args.key_field}
+    offered["stored"] = stored
     given = {name: value for name, value in offered.items() if value is not None}
     if unknown := given.keys() - inspect.signature(follow).parameters.keys():
         raise SystemExit(f"{args.stream} does not take --{min(unknown).replace('_', '-')}")
@@ -138,7 +149,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.before:
         messages = messages.where(utc_date_of_instant(messages["received_at"]) < args.before)
     versions = replay.replay_message_log(messages, args.snapshot, args.zone)
-    versions.orderBy("received_date").show(_ROWS_SHOWN)
+    _report(versions.orderBy("received_date"), args.report)
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +162,7 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
 def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the newest archived document of each retired subscriber into a snapshot."""
     archived = _table(spark, schemas.ARCHIVED_SNAPSHOT, args.archive)
-    consolidate.take_over_archive(archived, args.snapshot)
+    consolidate.take_over_archive(archived, args.step, args.snapshot)
 
 
 def _merge_subscribers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +176,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     store = snapshot.SnapshotStore(spark, args.snapshot)
     updated_at = _require_version(store).notes["last_update_timestamp"]
     if args.lookups:
-        export.export_lookups(store.totals(), args.output, updated_at, file_format=args.format)
+        export.export_lookups(store.parts(), args.output, updated_at, file_format=args.format)
     else:
         export.export_snapshot(store, args.output, updated_at, file_format=args.format)
 
@@ -178,7 +189,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split an event log into valid and quarantined events."""
     log = _table(spark, schemas.LOGGED_EVENT, args.log)
-    quarantine.validate_events(log, args.output).show(_ROWS_SHOWN)
+    _report(quarantine.validate_events(log, args.output), args.report)
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,27 +198,33 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _write_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write events as a new key-value table."""
+    """Write events as a new key-value store."""
     keyed_store.write_keyed_events(_events(spark, args), args.output, args.key_field)
 
 
 def _upsert_keyed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write events into a key-value store, once per step id."""
-    initial = _table(spark, schemas.KEYED_EVENT, args.initial) if args.initial else None
-    keyed_store.upsert_keyed_events(_events(spark, args), args.step, args.store, initial)
+    initial = None
+    if args.initial and VersionedOutput(spark, args.initial).latest().number:
+        initial = keyed_store.read_keyed_store(spark, args.initial)
+    elif args.initial:
+        initial = _table(spark, schemas.KEYED_EVENT, args.initial)
+    events = _events(spark, args)
+    keyed_store.upsert_keyed_events(events, args.step, args.store, initial, args.key_field)
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge events into stored summaries, once per step id, and show the estimates."""
+    """Merge events into stored summaries, once per step id, and report the estimates."""
     store = SUMMARIES[args.summary](spark, args.output)
     store.add(_events(spark, args), args.step)
-    store.estimates().show(_ROWS_SHOWN)
+    _report(store.estimates(), args.report)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the newest version of an output; for a snapshot, with its leaders and update time."""
     version = _require_version(VersionedOutput(spark, args.output))
-    print(json.dumps({"version": version.number, "step": version.step, **version.notes}))
+    identity = {"version": version.number, "step": version.step}
+    print(json.dumps(identity | version.settings | version.notes))
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -218,11 +235,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables."""
-    result = QUERIES[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_ROWS_SHOWN)
+    _report(QUERIES[args.name](spark, args.tables), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -231,6 +244,8 @@ def _parser() -> argparse.ArgumentParser:
     choices = {"stream": list(STREAMS), "summary": list(SUMMARIES), "name": sorted(QUERIES)}
     zone_help = "time zone whose clocks tell day from night (default: UTC)"
     stored_help = "folder with the four stored_* tables to start from"
+    report_help = "write the result here as Parquet instead of printing it"
+    key_help = "event field that is the key (default: that of the store, or event_id)"
 
     def command(name: str, run: Callable, *positionals: str) -> Callable:
         """Declare a command; returns the function that declares its options."""
@@ -262,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--zone", help=zone_help)
     option("--stored", help=stored_help)
     option("--known-clips", help="table of clip lists that are not to be announced as new")
+    option("--key-field", choices=schemas.EVENT_FIELDS, help=key_help)
 
     option = command("apply-batch", _apply_batch, "events", "step", "snapshot")
     option("--zone", default="UTC", help=zone_help)
@@ -270,11 +286,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("replay", _replay, "messages", "snapshot")
     option("--zone", default="UTC", help=zone_help)
     option("--before", type=date.fromisoformat, help="first UTC date that is not complete yet")
+    option("--report", help=report_help)
 
     option = command("recover", _recover, "step", "snapshot")
     option("--zone", default="UTC", help=zone_help)
 
-    command("take-over", _take_over, "archive", "snapshot")
+    command("take-over", _take_over, "archive", "step", "snapshot")
     command("merge-subscribers", _merge_subscribers, "archive", "step", "output")
 
     option = command("export", _export, "snapshot", "output")
@@ -282,21 +299,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--format", default="parquet", choices=list(export.WRITERS))
 
     command("ingest", _ingest, "files", "output")
-    command("validate", _validate, "log", "output")
     command("screen", _screen, "messages", "output")
 
+    option = command("validate", _validate, "log", "output")
+    option("--report", help=report_help)
+
     option = command("write-keyed", _write_keyed, "events", "output")
     option("--key-field", default="event_id", choices=schemas.EVENT_FIELDS)
 
     option = command("upsert-keyed", _upsert_keyed, "events", "step", "store")
     option("--initial", help="key-value table to start from while the store is empty")
+    option("--key-field", choices=schemas.EVENT_FIELDS, help=key_help)
+
+    option = command("summarize", _summarize, "summary", "events", "step", "output")
+    option("--report", help=report_help)
 
-    command("summarize", _summarize, "summary", "events", "step", "output")
     command("status", _status, "output")
 
     option = command("superseded", _superseded, "output")
     option("--keep", type=int, required=True, help="number of versions that must stay readable")
 
     option = command("query", _query, "name", "tables")
-    option("--output", help="write the whole result here instead of showing its first rows")
+    option("--output", help=report_help)
     return parser

@@ -1,6 +1,7 @@
 """Loading JSON-lines event files into a typed table, each file once.
 
-A file is known by its name, so senders must not add to a file once it has been offered.
+A file is known by its full path. Senders must not change a file once it has been offered: a load
+that finds a known file with another size fails, and a stream does not open it again.
 """
 
 import uuid
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 
 from cliptally.operators import messages
 from cliptally.operators.merge import stack
-from cliptally.schemas import EVENT, TEXT, record
+from cliptally.schemas import EVENT, LONG, TEXT, record
 from cliptally.sources.events import read_event_lines
 from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
-FILES = Table("files", record(file_name=TEXT), appends=True)
-EVENTS = Table(messages.ACCEPTED, record(FILES.schema, EVENT), appends=True)
-QUARANTINE = Table(messages.REJECTED, record(FILES.schema, rejected_line=TEXT), appends=True)
+FILES = Table("files", record(file_path=TEXT, file_size=LONG, lines=LONG), appends=True)
+EVENTS = Table(messages.ACCEPTED, record(record(file_name=TEXT), EVENT), appends=True)
+QUARANTINE = Table(messages.REJECTED, record(file_name=TEXT, rejected_line=TEXT), appends=True)
 
 
 class IngestedEvents(VersionedOutput):
@@ -27,7 +28,13 @@ class IngestedEvents(VersionedOutput):
         return self.add_lines(read_event_lines(self.spark, folder))
 
     def add_lines(self, lines: DataFrame) -> Version:
-        """Load (file_name, line) rows, leaving out the files that were loaded before."""
+        """Load (file_name, line) rows, leaving out the files that were loaded before.
+
+        Unless the rows have a `file_path` and a `file_size`, the name stands for the path.
+        """
+        if "file_path" not in lines.columns:
+            origin = {"file_path": F.col("file_name"), "file_size": F.lit(None).cast("long")}
+            lines = lines.withColumns(origin)
         return self.commit(uuid.uuid4().hex, lambda draft: add_lines(draft, lines))
 
     def rows(self) -> DataFrame:
@@ -41,14 +48,16 @@ class IngestedEvents(VersionedOutput):
 
 
 def add_lines(draft: Draft, lines: DataFrame) -> None:
-    """Fill the next version from the (file_name, line) rows of files that are new to it.
+    """Fill the next version from the lines of files that are new to it.
 
-    The lines are joined with the few new names, not with the ever longer list of all names.
+    The lines are joined with the few new files, not with the ever longer list of all files.
     """
-    names = lines.select("file_name").distinct()
+    offered = lines.groupBy("file_path", "file_size").agg(F.count("*").alias("lines"))
     if (loaded := draft.read_if_any(FILES)) is None:
-        draft.write(FILES, names)
+        draft.write(FILES, offered)
     else:
-        new_names = draft.write(FILES, names.join(loaded, "file_name", "left_anti"))
-        lines = lines.join(new_names, "file_name", "left_semi")
+        new_files = draft.write(FILES, offered.subtract(loaded))
+        if changed := loaded.join(new_files, "file_path", "left_semi").first():
+            raise ValueError(f"{changed.file_path} has changed since it was loaded")
+        lines = lines.join(new_files, "file_path", "left_semi")
     draft.write_split(messages.decode_lines(lines), "status", [EVENTS, QUARANTINE])

@@ -1,37 +1,113 @@
-"""The key-value event store: writing a new one, and writing events into an existing one."""
+"""The key-value event store, which a first write, later upserts and a stream can all share.
+
+Every write appends only its own keys, and a reader takes the last write under each. Batch writes
+follow each other by version. A streamed write comes after the batch write before it, and streamed
+writes follow each other by message id and place in the message.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cliptally.operators import keyed
-from cliptally.schemas import TEXT, record
-from cliptally.sources.tables import write_table
-from cliptally.sources.versioned import Draft, Table, VersionedOutput
+from cliptally.schemas import INT, KEYED_EVENT, LONG, record
+from cliptally.sources.versioned import Draft, Table, Version, VersionedOutput
 
-ENTRIES = Table("entries", record(key=TEXT, action=TEXT, value=TEXT))
+DEFAULT_KEY_FIELD = "event_id"
+ORDER_IN_STREAM = ("message_id", "position")
 
+_LAST_BATCH = "last_batch_version"
 
-def write_keyed_events(events: DataFrame, output: str, key_field: str = "event_id") -> DataFrame:
-    """Write a new table of (key, value) with the latest event under each key, as JSON."""
-    return write_table(keyed.keyed_entries(events, key_field), output)
 
+def _last_writes(writes: DataFrame) -> DataFrame:
+    last = F.max(F.struct("batch_version", *ORDER_IN_STREAM, "value")).alias("last")
+    created = F.min("created_in_version").alias("created_in_version")
+    return writes.groupBy("key").agg(last, created).select("key", "last.*", "created_in_version")
 
-def upsert_keyed_events(
-    events: DataFrame, step: str, location: str, initial: DataFrame | None = None
+
+ENTRIES = Table(
+    "entries",
+    record(KEYED_EVENT, batch_version=LONG, message_id=LONG, position=INT, created_in_version=LONG),
+    appends=True,
+    combine=_last_writes,
+)
+
+
+class KeyedStore(VersionedOutput):
+    """The store at one location. A location that holds anything else is refused."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if set(self.root.names()) - {ENTRIES.name}:
+            raise ValueError(f"{location} holds something other than a key-value event store")
+
+    def key_field(self, chosen: str | None = None) -> str:
+        """The event field that is the key: the first write settles it, and no other is accepted."""
+        settled = self.latest().settings.get("key_field")
+        if chosen and settled and chosen != settled:
+            raise ValueError(f"this store is keyed by {settled}, not by {chosen}")
+        return chosen or settled or DEFAULT_KEY_FIELD
+
+    def put(self, entries: DataFrame, step: str, key_field: str) -> Version:
+        """Write (key, value) rows with unique keys over the stored ones, once per step id."""
+
+        def fill(draft: Draft) -> None:
+            draft.settings[_LAST_BATCH] = draft.number
+            unordered = {
+                name: F.lit(None).cast(ENTRIES.schema[name].dataType) for name in ORDER_IN_STREAM
+            }
+            add_writes(draft, entries.withColumns(unordered))
+
+        return self.commit(step, fill, key_field=key_field)
+
+
+def add_writes(draft: Draft, writes: DataFrame) -> None:
+    """Append (key, value, message_id, position) rows with unique keys to the next version."""
+    versions = {
+        "batch_version": F.lit(draft.settings.get(_LAST_BATCH, 0)),
+        "created_in_version": F.lit(draft.number),
+    }
+    draft.write(ENTRIES, writes.withColumns(versions))
+
+
+def write_keyed_events(
+    events: DataFrame, output: str, key_field: str = DEFAULT_KEY_FIELD
 ) -> DataFrame:
-    """Write events into the store at `location` under their ids; returns its (key, action, value).
+    """Start a new store with the latest event under each key, as JSON; returns its (key, value)."""
+    store = KeyedStore(events.sparkSession, output)
+    if store.latest().number:
+        raise FileExistsError(f"{output} already holds a store; upsert into it instead")
+    store.put(keyed.keyed_entries(events, key_field), "first-write", key_field)
+    return read_keyed_store(store.spark, output)
 
-    `initial` gives the entries that the store starts from while it has no version yet. The result
-    is a new version, so the previous one stays readable if the job stops halfway.
-    """
-    store = VersionedOutput(events.sparkSession, location)
 
-    def fill(draft: Draft) -> None:
-        stored = initial if initial is not None and draft.number == 1 else draft.read(ENTRIES)
-        draft.write(ENTRIES, keyed.upsert_entries(stored, keyed.keyed_entries(events)))
+def upsert_keyed_events(
+    events: DataFrame,
+    step: str,
+    location: str,
+    initial: DataFrame | None = None,
+    key_field: str | None = None,
+) -> DataFrame:
+    """Write events into the store at `location`, under its key field; only their keys are written.
 
-    return store.read(ENTRIES, store.commit(step, fill))
+    Returns (key, action, value) for the whole store, where `action` tells whether this step
+    'inserted', 'replaced' or 'kept' the key. `initial` gives the (key, value) rows that a new store
+    starts from. A write is a new version, so the one before stays readable if the job stops.
+    """
+    store = KeyedStore(events.sparkSession, location)
+    key_field = store.key_field(key_field)
+    if initial is not None and not store.version_of("initial-entries"):
+        if store.latest().number:
+            raise ValueError(f"{location} already has entries, so it cannot start from others")
+        store.put(initial, "initial-entries", key_field)
+    version = store.put(keyed.keyed_entries(events, key_field), step, key_field)
+    action = (
+        F.when(F.col("created_in_version") == version.number, "inserted")
+        .when(F.col("batch_version") == version.number, "replaced")
+        .otherwise("kept")
+    )
+    return store.read(ENTRIES, version).select("key", action.alias("action"), "value")
 
 
 def read_keyed_store(spark: SparkSession, location: str) -> DataFrame:
-    """(key, value) of the newest complete version that `upsert_keyed_events` wrote."""
-    return VersionedOutput(spark, location).read(ENTRIES).drop("action")
+    """(key, value) of the newest complete version of a store."""
+    return KeyedStore(spark, location).read(ENTRIES).select(KEYED_EVENT.names)

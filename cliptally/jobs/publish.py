@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cliptally.operators import generator, packing
-from cliptally.sources.channel import publish_messages
+from cliptally.sources.channel import messages_per_file, publish_messages
 from cliptally.sources.tables import write_table
 
 
@@ -27,4 +27,5 @@ def publish_events(
 
     Calling this twice publishes the events twice; `streaming.publisher` remembers what it sent.
     """
-    publish_messages(packing.pack_events(events, events_per_message), channel)
+    packed = packing.pack_events(events, events_per_message)
+    publish_messages(packed, channel, messages_per_file(events_per_message))

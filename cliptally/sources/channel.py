@@ -1,23 +1,64 @@
 """The channel between publishers and subscribers: a folder of text files, one message per line.
 
-Unlike a broker's channel, a folder keeps what was published while no subscriber was listening.
+Unlike a broker's channel, a folder keeps what was published while no subscriber was listening. Any
+number of publishers may share one. Each writes its files to a hidden outbox and then moves them
+in, under a serial number that is the time in milliseconds but always above every earlier one.
+
 Subscribers can also follow a message log, a Parquet table of (message_id, received_at, value).
 """
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliptally.schemas import MESSAGE, TEXT, record
 from cliptally.sources.events import file_name
+from cliptally.sources.filesystem import Folder
 from cliptally.sources.tables import FAIL_ON_BAD_FILES, stream_files
 
+# A subscriber reads a file whole to number its lines, so publishers keep files to this size.
+EVENTS_PER_FILE = 50_000
+MAX_LINES_PER_FILE = 2**22
+
+_SERIAL_DIGITS = 13
+_SERIAL = rf"^part-(\d{{{_SERIAL_DIGITS}}})-"
+# Message ids count from the start of 2020, so that they fit 64 bits for some seventy years.
+_FIRST_SERIAL = 1_577_836_800_000
 
-def publish_messages(messages: DataFrame, channel: str) -> None:
-    """Add the `value` of each row to the channel.
 
-    Tasks write to hidden files that are renamed when complete, so no subscriber sees part of one.
+def publish_messages(
+    messages: DataFrame, channel: str, per_file: int = 100, publication: str | None = None
+) -> None:
+    """Add the `value` of each row to the channel, in the order of the rows, `per_file` to a file.
+
+    Subscribers never see part of a file. A `publication` id of letters, digits and hyphens makes
+    the call repeatable: a second one finishes what the first left undone, and sends nothing twice.
     """
-    messages.select("value").write.mode("append").text(channel)
+    folder = Folder(messages.sparkSession, channel)
+    if folder.exists("_spark_metadata"):
+        raise ValueError(f"{channel} belongs to a file sink, whose log would hide these messages")
+    publication = publication or uuid.uuid4().hex
+    ready = f"_outbox/{publication}/ready"
+    if not folder.exists(ready):
+        attempt = f"_outbox/{publication}/attempt-{uuid.uuid4().hex}"
+        writer = messages.select("value").write.option("maxRecordsPerFile", per_file)
+        writer.text(folder.path(attempt))
+        folder.publish_text(ready, attempt)
+
+    outbox = folder.read_text(ready)
+    newest = folder.last_name(f"part-{'[0-9]' * _SERIAL_DIGITS}-*")
+    serial = int(re.match(_SERIAL, newest)[1]) if newest else 0
+    for name in sorted(folder.names(outbox), key=_task_and_file_number):
+        serial = max(serial + 1, time.time_ns() // 1_000_000)
+        folder.move(f"{outbox}/{name}", f"part-{serial:0{_SERIAL_DIGITS}d}-{publication}.txt")
+
+
+def messages_per_file(events_per_message: int) -> int:
+    """How many messages of this size make up `EVENTS_PER_FILE`."""
+    return max(EVENTS_PER_FILE // events_per_message, 1)
 
 
 def read_channel(spark: SparkSession, channel: str) -> DataFrame:
@@ -32,12 +73,38 @@ def stream_messages(
 ) -> DataFrame:
     """(message_id, received_at, value) from a message log or, in 'text' format, from a channel.
 
-    A channel carries no ids. There, the time at which a file was written stands for both the
-    arrival and the id of its messages, so ids still rise with arrival but are not unique.
+    On a channel the id follows from the file's serial number and the line. It rises with arrival
+    and is the same for every subscriber and after any restart. A file that another program put
+    there has the millisecond of its writing for a serial number. Should two files have the same,
+    a hash of their names sets their ids apart within its `MAX_LINES_PER_FILE`.
     """
     if file_format != "text":
         return stream_files(spark, MESSAGE, source, file_format, **options)
-    written = F.col("_metadata.file_modification_time")
-    return stream_files(spark, record(value=TEXT), source, file_format, **options).select(
-        F.unix_micros(written).alias("message_id"), written.alias("received_at"), "value"
+    written, lines = F.col("_metadata.file_modification_time"), F.col("lines")
+    numbered = F.regexp_extract(file_name(), _SERIAL, 1).try_cast("long")
+    whole = stream_files(spark, record(value=TEXT), source, "text", wholetext=True, **options)
+    files = whole.select(
+        (F.coalesce(numbered, F.unix_millis(written)) - _FIRST_SERIAL).alias("serial"),
+        F.xxhash64("_metadata.file_name").alias("name_hash"),
+        written.alias("received_at"),
+        F.split("value", "\n").alias("lines"),
+    )
+    spare_ids = MAX_LINES_PER_FILE - F.size(lines)
+    too_long = F.raise_error(f"a channel file must have under {MAX_LINES_PER_FILE} lines")
+    skipped = F.when(spare_ids > 0, F.pmod("name_hash", spare_ids)).otherwise(too_long)
+    per_file = {
+        "first_id": F.col("serial") * MAX_LINES_PER_FILE + skipped,
+        "last_line": F.size(lines) - 1,
+    }
+    numbered_lines = files.withColumns(per_file).select(
+        *per_file, "received_at", F.posexplode_outer(lines).alias("line", "value")
+    )
+    return numbered_lines.where("line < last_line OR value <> ''").select(
+        (F.col("first_id") + F.col("line")).alias("message_id"),
+        "received_at",
+        F.rtrim("value", F.lit("\r")).alias("value"),
     )
+
+
+def _task_and_file_number(name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()))

@@ -16,12 +16,12 @@ def read_events(spark: SparkSession, location: str, file_format: str = "parquet"
 
 
 def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, line) for the lines of the text files in a folder."""
+    """(file_name, line, file_path, file_size) for the lines of the text files in a folder."""
     return _named_lines(spark.read.options(**FAIL_ON_BAD_FILES).text(folder))
 
 
 def stream_event_lines(spark: SparkSession, folder: str, **options: int) -> DataFrame:
-    """(file_name, line) for the lines of the text files that appear in a folder."""
+    """Like `read_event_lines`, for the text files that appear in a folder."""
     return _named_lines(stream_files(spark, record(value=TEXT), folder, "text", **options))
 
 
@@ -31,4 +31,5 @@ def file_name() -> Column:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(file_name().alias("file_name"), F.col("value").alias("line"))
+    origin = "_metadata.file_path", "_metadata.file_size"
+    return text.select(file_name().alias("file_name"), F.col("value").alias("line"), *origin)

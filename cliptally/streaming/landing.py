@@ -6,26 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.functions import clock
 from cliptally.functions.event_json import event_json
-from cliptally.jobs import ingest
+from cliptally.jobs import ingest, keyed_store
 from cliptally.operators import keyed, messages
 from cliptally.schemas import DATE, EVENT, INT, LONG, TEXT, record
 from cliptally.sources.events import stream_event_lines
 from cliptally.sources.tables import read_parquet
-from cliptally.sources.versioned import Draft, Table, VersionedOutput
+from cliptally.sources.versioned import Draft
 from cliptally.streaming.runner import FOLLOW, StreamOptions, keep_current, message_stream, start
 
 _LANDED = record(
     record(message_id=LONG, position=INT), EVENT, rejected_text=TEXT, status=TEXT, event_date=DATE
 )
 
-_ORDER_OF_WRITES = ("message_id", "position")
-KEYED_WRITES = Table(
-    "entries",
-    record(key=TEXT, message_id=LONG, position=INT, value=TEXT),
-    appends=True,
-    combine=lambda writes: keyed.greatest_per_key(writes, ["key"], _ORDER_OF_WRITES),
-)
-
 
 def follow_events(
     spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
@@ -33,14 +25,16 @@ def follow_events(
     """Land every event of the messages exactly once under `status=accepted/event_date=...`.
 
     Rejected messages land under `status=rejected` in the same commit. Events without a usable
-    timestamp have a null date. Nothing is shuffled, so a busy date cannot hold up an update.
+    timestamp have a null date. An update writes one file for each of its dates, except that a date
+    too large for one task is split among several.
     """
     status = F.when(messages.is_event(), messages.ACCEPTED).otherwise(messages.REJECTED)
     landed = messages.unpack_messages(message_stream(spark, source, options)).withColumns(
         {"status": status, "event_date": clock.utc_date(F.col("timestamp"))}
     )
-    writer = landed.select(_LANDED.names).writeStream.format("parquet").option("path", output)
-    return start(writer.partitionBy("status", "event_date"), state, options)
+    layout = "status", "event_date"
+    writer = landed.select(_LANDED.names).hint("rebalance", *layout).writeStream.format("parquet")
+    return start(writer.partitionBy(*layout).option("path", output), state, options)
 
 
 def landed_events(spark: SparkSession, output: str) -> DataFrame:
@@ -56,26 +50,34 @@ def landed_rejects(spark: SparkSession, output: str) -> DataFrame:
 
 
 def follow_keyed_events(
-    spark: SparkSession, source: str, state: str, output: str, options: StreamOptions = FOLLOW
+    spark: SparkSession,
+    source: str,
+    state: str,
+    output: str,
+    options: StreamOptions = FOLLOW,
+    key_field: str | None = None,
 ) -> StreamingQuery:
-    """Keep each event as JSON under its id; the last write to a key wins.
+    """Keep each event as JSON in a key-value store, new or not; the last write to a key wins.
 
     Last means the greatest message id and then the last place in that message. Both are stored
     with the value, so messages may be read in any order. An update writes only its own keys.
     """
+    key_field = keyed_store.KeyedStore(spark, output).key_field(key_field)
 
     def fill(draft: Draft, events: DataFrame) -> None:
-        winners = keyed.greatest_per_key(events, ["event_id"], _ORDER_OF_WRITES)
-        entry = {"key": F.col("event_id"), "value": event_json()}
-        draft.write(KEYED_WRITES, winners.withColumns(entry))
+        winners = keyed.greatest_per_key(events, [key_field], keyed_store.ORDER_IN_STREAM)
+        entry = {"key": F.col(key_field).cast("string"), "value": event_json()}
+        keyed_store.add_writes(draft, winners.withColumns(entry))
 
     decoded = messages.decode_messages(message_stream(spark, source, options).drop("received_at"))
-    return keep_current(decoded.dropna(subset=["event_id"]), fill, state, output, options)
+    with_key = decoded.dropna(subset=key_field)
+    return keep_current(with_key, fill, state, output, options, key_field=key_field)
 
 
 def current_keyed_events(spark: SparkSession, output: str) -> DataFrame:
-    """(key, message_id, value) of the store that `follow_keyed_events` keeps."""
-    return VersionedOutput(spark, output).read(KEYED_WRITES).drop("position")
+    """(key, message_id, value) of the store; the id is null where a batch wrote the value."""
+    entries = keyed_store.KeyedStore(spark, output).read(keyed_store.ENTRIES)
+    return entries.select("key", "message_id", "value")
 
 
 def follow_event_files(

@@ -1,10 +1,12 @@
 """The publisher as a stream: sends the events that appear in a folder on to the channel."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cliptally.operators import packing
-from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, start
+from cliptally.sources.channel import messages_per_file, publish_messages
+from cliptally.sources.filesystem import Folder
+from cliptally.streaming.runner import FOLLOW, StreamOptions, event_stream, id_of_stream, start
 
 
 def follow_and_publish(
@@ -17,9 +19,13 @@ def follow_and_publish(
 ) -> StreamingQuery:
     """Publish every event exactly once to the channel folder `output`, also across restarts.
 
-    Spark keeps a log of the finished files in the channel and subscribers read only those, so the
-    channel must have no other publisher.
+    Each update is a publication like that of any other publisher, so they can share the channel.
     """
+
+    def publish(update: DataFrame, update_no: int) -> None:
+        publication = f"{id_of_stream(update)}-{update_no}"
+        publish_messages(update, output, messages_per_file(events_per_message), publication)
+
     packed = packing.pack_partitions(event_stream(spark, source, options), events_per_message)
-    writer = packed.select("value").writeStream.format("text").option("path", output)
-    return start(writer, state, options)
+    Folder(spark, output).make()
+    return start(packed.writeStream.foreachBatch(publish), state, options)

@@ -5,9 +5,10 @@ import pytest
 from cliptally.cli import main
 from cliptally.jobs.keyed_store import read_keyed_store
 from cliptally.jobs.snapshot import CLIPS, SnapshotStore
+from cliptally.schemas import LOGGED_EVENT
 from cliptally.sources.tables import table_location
 from tests.awkward_tables import TABLES
-from tests.support import FIRST_BATCH, as_object, bag
+from tests.support import FIRST_BATCH, as_object, bag, event, write_rows
 
 
 @pytest.fixture
@@ -43,7 +44,8 @@ def test_keyed_store_commands(spark, run, tmp_path):
     run("upsert-keyed @new first @store --initial @table")
     run("upsert-keyed @old second @store")
     assert read_keyed_store(spark, f"{tmp_path}/store").count() == 50
-    assert "version=000000001" in run("superseded @store --keep 1")
+    run("upsert-keyed @new first @table")
+    assert read_keyed_store(spark, f"{tmp_path}/table").count() == 50
 
 
 def test_commands_on_the_standard_tables(spark, run, tmp_path, awkward_folder):
@@ -60,8 +62,9 @@ def test_commands_on_the_standard_tables(spark, run, tmp_path, awkward_folder):
 def test_archive_commands(spark, run, tmp_path, awkward_folder):
     archive = table_location(awkward_folder, "snapshot_archive")
     run(f"merge-subscribers {archive} first @merged")
-    run(f"take-over {archive} @snapshot")
+    run(f"take-over {archive} archive @snapshot")
     run("recover first @snapshot")
+    assert "publishers/version=000000001" in run("superseded @snapshot --keep 1")
     run("export @snapshot @lookups --lookups --format json")
     merged, taken_over = (SnapshotStore(spark, f"{tmp_path}/{n}") for n in ("merged", "snapshot"))
     assert bag(merged.read(CLIPS)) == bag(taken_over.read(CLIPS))
@@ -76,7 +79,14 @@ def test_json_files_can_be_ingested_and_summarized(run, tmp_path):
     run("ingest @files @ingested")
     assert json.loads(run("status @ingested"))["version"] == 1
     shown = run("summarize publishers @files first @summary --events-format json")
-    assert "|1|01|3|" in shown.replace(" ", "")
+    assert "1,01,3" in shown.splitlines()
+
+
+def test_a_long_report_is_printed_or_written_whole(spark, run, tmp_path):
+    log = write_rows(tmp_path / "log.parquet", [(n, *event()) for n in range(120)], LOGGED_EVENT)
+    assert len(run(f"validate {log} @printed").splitlines()) == 121
+    assert run(f"validate {log} @written --report @report") == ""
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 120
 
 
 def test_a_replay_can_stop_before_an_unfinished_date(run, awkward_folder):

@@ -1,5 +1,6 @@
 """Streams fed in pieces, out of order and across stops must end where a single pass does."""
 
+import json
 import random
 from dataclasses import replace
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from cliptally import schemas
 from cliptally.jobs import snapshot
 from cliptally.jobs.publish import publish_events
-from cliptally.operators import keyed, merge, statistics
+from cliptally.operators import keyed, statistics
 from cliptally.plans import messaging, snapshots, streams
 from cliptally.plans import totals as table_totals
 from cliptally.plans.inputs import stored_totals
@@ -29,6 +30,7 @@ from tests.support import (
     SECOND_BATCH,
     SNAPSHOT_AFTER_BOTH,
     SNAPSHOT_AFTER_FIRST,
+    as_object,
     bag,
     duckdb_over,
     event,
@@ -170,6 +172,46 @@ def test_stored_totals_count_once_across_restarts(spark, deployment, expected, a
     assert bag(store.read(snapshot.REJECTS)) == expected(REJECTED_MESSAGES_SQL)
 
 
+def message(number, events):
+    return number, None, json.dumps(list(map(as_object, events)))
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_batch_steps_may_come_between_runs_of_the_subscriber(spark, deployment, interrupted):
+    """Each side brings a clip that the other has, and neither alone makes 03 the leader."""
+    store = snapshot.SnapshotStore(spark, deployment.output)
+    in_stream, in_batch = [SECOND_BATCH[0]], SECOND_BATCH[1:]
+    late = [event(clip="0005", publisher_id="03")] * 2
+    deployment.deliver([message(1, FIRST_BATCH)], schemas.MESSAGE)
+    deployment.run(subscriber.follow_snapshot)
+    deployment.deliver([message(2, in_stream)], schemas.MESSAGE)
+    if interrupted:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.delattr(snapshot, "note_leaders")
+            deployment.run(subscriber.follow_snapshot)
+    store.add_events(frame(spark, in_batch), "between")
+    deployment.deliver([message(3, late)], schemas.MESSAGE)
+    deployment.run(subscriber.follow_snapshot)
+
+    assert bag(store.rows(store.version(3))) == bag(SNAPSHOT_AFTER_BOTH)
+    assert store.rows().where("leader_rank = 1").first() == ("publisher", "03", "all", 9.0, 5, 2, 1)
+    assert store.read(snapshot.CLIPS).count() == 7
+
+
+def test_a_batch_step_under_a_running_subscriber_stops_it(spark, deployment):
+    query = deployment.start(subscriber.follow_snapshot, StreamOptions(interval_seconds=0.2))
+    try:
+        snapshot.apply_batch(frame(spark, FIRST_BATCH), "meanwhile", deployment.output)
+        write_rows(deployment.folder / "whole.parquet", [message(1, SECOND_BATCH)], schemas.MESSAGE)
+        (deployment.folder / "whole.parquet").rename(f"{deployment.source}/whole.parquet")
+        with pytest.raises(StreamingQueryException, match="restart it"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    deployment.run(subscriber.follow_snapshot)
+    assert bag(snapshot_rows(spark, deployment.output)) == bag(SNAPSHOT_AFTER_BOTH)
+
+
 def test_each_new_pair_is_announced_once(spark, deployment, expected, awkward_folder):
     known = table_location(awkward_folder, "stored_unique_clips")
     deployment.run_through_a_crash(distinct.follow_new_clip_pairs, "view_events", known_clips=known)
@@ -191,6 +233,13 @@ def test_events_land_once_when_an_update_is_replayed(spark, deployment, expected
     assert (tmp_path / "out" / "status=accepted" / "event_date=2024-01-01").is_dir()
 
 
+def test_an_update_lands_one_file_for_each_date(deployment, tmp_path):
+    for number in range(4):
+        deployment.deliver([message(number, FIRST_BATCH + SECOND_BATCH)], schemas.MESSAGE)
+    deployment.run(landing.follow_events, CATCH_UP)
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
+
+
 def test_messages_published_while_the_subscriber_is_down_count_once(spark, deployment):
     live = StreamOptions(interval_seconds=0.2, source_format="text")
     for batch, rows in [(FIRST_BATCH, SNAPSHOT_AFTER_FIRST), (SECOND_BATCH, SNAPSHOT_AFTER_BOTH)]:
@@ -246,10 +295,7 @@ def test_delivering_everything_twice_changes_no_total(spark, deployment, expecte
     assert bag(found, digits=8) == expected(streams.STREAM_TOTALS_WITHOUT_REPEATS_SQL)
 
 
-def test_a_small_update_finds_its_clips_in_a_filtered_state(
-    spark, deployment, expected, monkeypatch
-):
-    monkeypatch.setattr(merge, "new_clip_pairs", partial(merge.new_clip_pairs, filter_words=2))
+def test_a_small_update_finds_its_clips_in_a_large_state(spark, deployment, expected):
     for rows in (TABLES["view_events"][15:], TABLES["view_events"][:15]):
         deployment.deliver(rows, schemas.LOGGED_EVENT)
         deployment.run(daily.follow_daily_statistics)
