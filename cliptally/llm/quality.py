@@ -38,6 +38,8 @@ WORD_KINDS = {
 # The least and the most documents that a prior can be worth.
 STRENGTH_RANGE = (1.0, 1e6)
 
+# Pairs count as repeated only within a stretch of this many words, or every book would be junk.
+_STRETCH_WORDS = 256
 _RIDGE = 0.01
 _NEWTON_STEPS = 30
 
@@ -165,9 +167,12 @@ def text_signals(words: Words) -> np.ndarray:
     totals = [words.total(matches(words.vocabulary, kind)) for kind in WORD_KINDS.values()]
     totals.append(words.total(pc.utf8_length(words.vocabulary).to_numpy() > 30))
 
+    def sorted_pairs(ids: np.ndarray) -> np.ndarray:
+        stretch, distinct = np.arange(len(ids))[1:] // _STRETCH_WORDS, len(words.vocabulary)
+        return np.sort((stretch * distinct + ids[:-1]) * distinct + ids[1:])
+
     texts = np.split(words.ids, words.bounds[1:])[:-1]
-    sorted_pairs = (np.sort(ids[:-1] * len(words.vocabulary) + ids[1:]) for ids in texts)
-    for sequences in (texts, sorted_pairs):
+    for sequences in (texts, map(sorted_pairs, texts)):
         totals.append([np.count_nonzero(each[1:] == each[:-1]) for each in sequences])
     return np.column_stack([np.ones(len(counts)), *(np.array(totals) / (counts + 1))])
 

@@ -110,7 +110,7 @@ def test_posteriors_follow_the_beta_formulas_with_the_strength_that_drew_the_hos
 def test_odd_rows_are_scored_and_only_wordless_ones_are_rejected(spark, classifier):
     plain = [row for row in odd_texts() if row[0] not in (9005, -9007)]
     rows = [(*row, host, None) for row in plain for host in (None, "a")]
-    rows += [(1, None, "only null", "a"), (2, prose("long", 400_000, "abcdefghijklmnop"), "a", "a")]
+    rows += [(1, None, "only null", "a"), (2, long_text(), "a", "a")]
     found = score(spark, classifier, rows)
     assert bag(row[:4] for row in found) == bag(rows)
     assert all(row.keep == bool(row.text and row.text.strip()) for row in found)
