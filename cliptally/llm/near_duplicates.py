@@ -140,8 +140,8 @@ def ring_probes(max_distance: int) -> list[Probe]:
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """(key, fingerprint, first) per row, where `first` is the least key in the row's group.
 
-    Copies are reduced to their fingerprint before any search. They meet their group again in a
-    plain join of two written tables, which Spark splits where one fingerprint is very common.
+    Copies are reduced to their fingerprint before any search. They meet their group again in
+    plain joins of written tables, which Spark splits where one group or fingerprint is very large.
     """
     prints = docs.select(
         document_key("text"), fingerprint("text", shingle_words).alias("fingerprint")
@@ -162,10 +162,10 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
         "grouped-fingerprints",
     )
     firsts = not_alone.groupBy("component").agg(F.min("least")["key"].alias("first"))
-    firsts = not_alone.join(firsts, "component").select("fingerprint", "first")
-    return prints.join(materialize(firsts, "group-firsts"), "fingerprint", "left").withColumn(
-        "first", F.coalesce("first", "key")
-    )
+    members = not_alone.join(materialize(firsts, "group-firsts"), "component")
+    members = materialize(members.select("fingerprint", "first"), "group-members")
+    grouped = prints.join(members, "fingerprint", "left")
+    return grouped.withColumn("first", F.coalesce("first", "key"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
