@@ -19,19 +19,19 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     Each task merges the links that it holds, about `links_at_once` at a time, and labels their
     nodes. A node that got several labels links those labels, which gives a smaller graph of the
     same kind. The labels are picked at random, so even a long chain shrinks by a steady factor.
-    Every round is written to shared storage, and no node's neighbours are ever gathered.
+    Every level is written to shared storage, and no node's neighbours are ever gathered.
     """
-    rounds = []
-    while not rounds or not links.isEmpty():
-        label = partial(_label_nodes, seed=len(rounds), links_at_once=links_at_once)
+    levels = []
+    while not levels or not links.isEmpty():
+        label = partial(_label_nodes, seed=len(levels), links_at_once=links_at_once)
         labels = materialize(links.mapInArrow(label, "node long, label long"), "labels")
-        rounds.append(labels.groupBy("node").agg(F.min("label").alias("component")))
-        disputed = labels.join(rounds[-1], "node").where(F.col("label") != F.col("component"))
+        levels.append(labels.groupBy("node").agg(F.min("label").alias("component")))
+        disputed = labels.join(levels[-1], "node").where(F.col("label") != F.col("component"))
         links = disputed.selectExpr("label AS node", "component AS other").distinct()
         links = materialize(links, "links")
 
-    resolved = rounds.pop()
-    for earlier in reversed(rounds):
+    resolved = levels.pop()
+    for earlier in reversed(levels):
         merged = materialize(resolved.toDF("component", "merged_into"), "components")
         resolved = earlier.join(merged, "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")

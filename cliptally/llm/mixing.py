@@ -28,19 +28,21 @@ from cliptally.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
 MAX_BLOCK_WORDS = 256
-BLOCKS_PER_SOURCE = 1_000
+BLOCKS_OF_SMALLEST_SOURCE = 200
+MAX_SMALL_BLOCKS = 2**20
 
 
 class Recipe(NamedTuple):
     """What a mix is to hold.
 
     `weights` maps sources to weights, where a source that is not named gets nothing. A sequence of
-    weights is instead dealt round the sources in code point order, null last. The sources share
+    weights instead repeats over the sources in code point order, null last. The sources share
     `total_share` times the words of the input by weight, but none is used more than `max_repeats`
     times; what it cannot supply is shared among the others.
 
-    Blocks have `block_words` words. By default that is `MAX_BLOCK_WORDS`, or fewer if the average
-    source would otherwise get under `BLOCKS_PER_SOURCE` blocks.
+    A source meets its target to within about one block of `block_words` words. By default blocks
+    are small enough for `BLOCKS_OF_SMALLEST_SOURCE`, as far as `MAX_SMALL_BLOCKS` in all allow, and
+    never above `MAX_BLOCK_WORDS`.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -206,8 +208,9 @@ def _source_table(sized: DataFrame, recipe: Recipe) -> tuple[pa.Table, int]:
 
     caps = recipe.max_repeats * sizes
     targets = capped_shares(recipe.total_share * sizes.sum(), np.array(weights, float), caps)
-    fitting = int(targets.sum() / max(len(names), 1) / BLOCKS_PER_SOURCE)
-    block_words = recipe.block_words or min(max(fitting, 1), MAX_BLOCK_WORDS)
+    wanted = targets[targets > 0].min(initial=math.inf) / BLOCKS_OF_SMALLEST_SOURCE
+    affordable = max(math.ceil(targets.sum() / MAX_SMALL_BLOCKS), 1)
+    block_words = recipe.block_words or int(min(max(wanted, affordable), MAX_BLOCK_WORDS))
     columns = {
         "name": pa.array(names, pa.string()),
         "source_no": np.arange(len(names)),
