@@ -10,12 +10,14 @@ Case, punctuation and layout are ignored, and a verbatim passage is always found
 is of single words, which an edit disturbs far less than shingles, so a lightly edited passage is
 found too unless it falls outside the radius.
 
-Items whose sizes lie within `SIZE_TOLERANCE` of each other share the window of the smallest, and
-the longer ones are filed under each of their stretches of that size. The work per word of text
-therefore grows with the logarithm of the item sizes, not with their number.
+Items whose sizes lie within `SIZE_TOLERANCE` of each other share one window, so the work per word
+of text grows with the logarithm of the item sizes and not with their number. It is the size of the
+smallest of them without its first and last word, which may have run into the text around them. An
+item is filed under each of its stretches of that size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +90,14 @@ def word_hashes(words: Words) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[words.ids]
 
 
+def distinct_shingles(texts: pa.Array, matching: Matching) -> pa.Array:
+    """For each text, a list of the hashes of its distinct shingles."""
+    words = plain_words(texts)
+    found = _shingles(word_hashes(words), words.bounds[:-1], words.bounds[1:], matching)
+    owners, shingles = np.unique(np.stack(found), axis=1)
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), shingles)
+
+
 class RollingSimHash:
     """The SimHash of any window of up to `longest` words, from running counts of each bit.
 
@@ -139,19 +149,22 @@ class _SizeClass(NamedTuple):
 
 
 class ItemIndex:
-    """The fingerprints and weighted shingles of some benchmark items."""
+    """The fingerprints and weighted shingles of some benchmark items.
+
+    `shared` gives the number of items in the whole benchmark for each shingle that several have.
+    """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, matching: Matching):
+    def __init__(
+        self, item_ids: pa.Array, texts: pa.Array, shared: Mapping[int, int], matching: Matching
+    ):
         words = plain_words(texts)
         hashes = word_hashes(words)
         self._item_ids, self._matching, self._sizes = item_ids, matching, words.counts()
         self._classes = list(self._size_classes(np.split(hashes, words.bounds[1:-1])))
 
-        items, places = self._shingle_places(words.bounds[:-1], words.bounds[1:])
-        shingles = self._shingles(hashes, places)
+        items, shingles = _shingles(hashes, words.bounds[:-1], words.bounds[1:], matching)
         self._keys, once = np.unique(_shingle_keys(shingles, items), return_index=True)
-        _, kinds, items_with = np.unique(shingles[once], return_inverse=True, return_counts=True)
-        weights = 1 / items_with[kinds]
+        weights = 1 / np.array([shared.get(shingle, 1) for shingle in shingles[once].tolist()])
         self._shares = weights / np.bincount(items[once], weights)[items[once]]
 
     def passages(self, texts: pa.Array) -> pa.Array:
@@ -179,9 +192,10 @@ class ItemIndex:
     def _size_classes(self, item_hashes: list[np.ndarray]) -> Iterator[_SizeClass]:
         waiting = np.flatnonzero(self._sizes >= self._matching.shingle_words)
         while len(waiting):
-            size = int(self._sizes[waiting].min())
-            close = self._sizes[waiting] <= size * SIZE_TOLERANCE
+            smallest = int(self._sizes[waiting].min())
+            close = self._sizes[waiting] <= smallest * SIZE_TOLERANCE
             members, waiting = waiting[close], waiting[~close]
+            size = max(smallest - 2, self._matching.shingle_words)
             prints = [RollingSimHash(item_hashes[n], size).fingerprints(size) for n in members]
             owners, offsets = spread_ranges(np.zeros_like(members), self._sizes[members] - size + 1)
             index = RadiusIndex(np.concatenate(prints), self._matching.radius)
@@ -203,45 +217,64 @@ class ItemIndex:
     def _similarities(
         self, hashes: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        passages, places = self._shingle_places(firsts, ends)
-        keys = _shingle_keys(self._shingles(hashes, places), items[passages])
+        passages, shingles = _shingles(hashes, firsts, ends, self._matching)
+        keys = _shingle_keys(shingles, items[passages])
         slots = np.searchsorted(self._keys, keys) % len(self._keys)
         shared = np.unique((passages * len(self._keys) + slots)[self._keys[slots] == keys])
         passages, slots = np.divmod(shared, len(self._keys))
         return np.bincount(passages, self._shares[slots], len(items)).round(9)
 
-    def _shingle_places(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        counts = np.maximum(ends - firsts - self._matching.shingle_words + 1, 0)
-        return spread_ranges(firsts, counts)
-
-    def _shingles(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        shingles = np.zeros(len(places), np.uint64)
-        for offset in range(self._matching.shingle_words):
-            shingles = shingles * _ODD_MULTIPLIER + hashes[places + offset]
-        return shingles
-
 
 def _with_passages(
     docs: DataFrame, name: str, items: DataFrame, matching: Matching, index_characters: int
 ) -> DataFrame:
     if matching.shingle_words < 1 or matching.radius < 0 or not 0 < matching.min_similarity <= 1:
         raise ValueError(f"cannot match passages with {matching}")
-    items = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    blocks = in_blocks(
+        _counted_items(items, matching), lambda item: len(item.text), index_characters
+    )
     docs = docs.withColumn(name, F.array().cast(PASSAGES))
-    for number, block in enumerate(in_blocks(items, lambda item: len(item.text), index_characters)):
+    for number, block in enumerate(blocks):
         if number:
             # Finishing the pass before keeps one index at a time in the memory of a task.
             docs = materialize(docs, "searched")
-        item_ids, texts = zip(*block)
-        index = ItemIndex(pa.array(item_ids, pa.int64()), pa.array(texts), matching)
+        item_ids = pa.array([item.item_id for item in block], pa.int64())
+        shared = dict(entry for item in block for entry in item.shared or ())
+        index = ItemIndex(item_ids, pa.array([item.text for item in block]), shared, matching)
         found = map_texts(index.passages, "text", PASSAGES)
         docs = docs.withColumn(name, F.sort_array(F.concat(name, found)))
     return docs
 
 
+def _counted_items(items: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct (item_id, text), with (shingle, count) of the shingles `shared` with others."""
+    distinct = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    shingles = map_texts(partial(distinct_shingles, matching=matching), "text", "array<bigint>")
+    added = {"item_no": F.monotonically_increasing_id(), "shingles": shingles}
+    items = materialize(distinct.withColumns(added), "items")
+    entries = items.select("item_no", F.explode("shingles").alias("shingle"))
+    counts = entries.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = entries.join(counts, "shingle").groupBy("item_no")
+    shared = shared.agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
+    return items.join(shared, "item_no", "left").select("item_id", "text", "shared")
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+def _shingles(
+    hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the stretch, signed hash) for each shingle of the given stretches of words."""
+    counts = np.maximum(ends - firsts - matching.shingle_words + 1, 0)
+    stretches, places = spread_ranges(firsts, counts)
+    shingles = np.zeros(len(places), np.uint64)
+    for offset in range(matching.shingle_words):
+        shingles = shingles * _ODD_MULTIPLIER + hashes[places + offset]
+    return stretches, shingles.view(np.int64)
+
+
 def _shingle_keys(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
-    return shingles * _ODD_MULTIPLIER + items.astype(np.uint64)
+    """One hash for a shingle as part of an item."""
+    return shingles + items

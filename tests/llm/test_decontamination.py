@@ -20,7 +20,8 @@ ITEM_SCHEMA = record(item_id=LONG, text=TEXT)
 
 def passages_in(text, items, matching=Matching()):
     ids, item_texts = map(pa.array, zip(*items))
-    found = ItemIndex(ids, item_texts, matching).passages(pa.array([text]))[0].as_py()
+    shared = Counter(decontamination.distinct_shingles(item_texts, matching).flatten().to_pylist())
+    found = ItemIndex(ids, item_texts, shared, matching).passages(pa.array([text]))[0].as_py()
     return {passage["item_id"]: (passage["similarity"], passage["first_word"]) for passage in found}
 
 
@@ -74,6 +75,11 @@ def test_a_verbatim_item_is_found_wherever_it_stands(words_before):
         assert passages_in(text, ITEMS) == {item_id: (1.0, words_before)}
 
 
+def test_an_item_whose_ends_run_into_the_text_is_found():
+    for item_id, item in ITEMS[1:]:
+        assert list(passages_in(f"{prose(1, 20)}{item}{prose(2, 20)}", ITEMS)) == [item_id]
+
+
 def test_case_punctuation_and_layout_do_not_hide_an_item():
     disguised = "!!\n".join(ITEMS[3][1].upper().split())
     assert passages_in(f"{prose(1, 20)} {disguised}, {prose(2, 20)}", ITEMS) == {3: (1.0, 20)}
@@ -96,12 +102,15 @@ def test_the_same_words_in_another_order_are_no_match():
     assert passages_in(" ".join(reversed(ITEMS[3][1].split())), ITEMS) == {}
 
 
-def test_wording_that_all_items_share_counts_little():
-    instructions = prose("instructions", 120)
+@pytest.mark.parametrize("index_characters", [45_000, decontamination.INDEX_CHARACTERS])
+def test_wording_that_all_items_share_counts_little_in_every_index(spark, index_characters):
+    instructions = prose("instructions", 130)
     items = [(number, f"{instructions} {prose(number, 4)}") for number in range(60)]
-    generous = Matching(radius=15)
-    assert passages_in(f"{instructions} {prose('other', 4)}", items, generous) == {}
-    assert list(passages_in(items[7][1], items, generous)) == [7]
+    docs = texts(spark, [(1, f"{instructions} {prose('other', 4)}"), (2, items[7][1])]).coalesce(1)
+    found = decontamination.find_benchmark_passages(
+        docs, frame(spark, items, ITEM_SCHEMA), index_characters=index_characters
+    )
+    assert bag(found) == bag([(1, False, []), (2, True, [(7, 1.0, 0)])])
 
 
 @pytest.mark.parametrize("index_characters", [400, decontamination.INDEX_CHARACTERS])
