@@ -32,9 +32,10 @@ ROLE_WORDS = {
     "chrome": frozenset(
         "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
         " comment comments complementary consent contentinfo cookie cookies copyright dialog"
-        " discussion footer form gdpr login menu modal nav navbar navigation newsletter notice"
-        " pagination popup promo recommended related replies reply share sharing sidebar signup"
-        " social sponsor sponsored subscribe toolbar widget".split()
+        " disclaimer discussion foot footer form gdpr login menu modal nav navbar navigation"
+        " newsletter notice notification overlay pagination popup promo recommended related replies"
+        " reply respond responses share sharing sidebar signup social sponsor sponsored subscribe"
+        " toolbar trending widget".split()
     ),
     "header": frozenset("header masthead topbar".split()),
     "article": frozenset("article entry post story".split()),
@@ -236,7 +237,11 @@ def _chrome(elements: list[_Element], words: list[float], headline: list[bool])
 
 
 def _named_body(elements: list[_Element], words: list[float], headline: list[bool]) -> list[bool]:
-    """The blocks under the most specific name that covers a headline or a fair part of the text."""
+    """Which blocks lie under the most specific name that can be believed; none if there is none.
+
+    Teasers are called articles too. So a name must cover a headline or a fair part of the text,
+    unless it is the tag of a single element outside the chrome.
+    """
     sections = [each for each in elements if each.tag in SECTION_TAGS]
     for named in (
         [each for each in sections if each.tag == "article"],
@@ -245,6 +250,9 @@ def _named_body(elements: list[_Element], words: list[float], headline: list[boo
     ):
         inside = _covered(named, len(words))
         held = [(n, h1) for n, h1, within in zip(words, headline, inside) if within and n]
+        is_single = [each.tag for each in named] in (["article"], ["main"])
+        if is_single and (held or not any(inside)):
+            return inside
         if any(h1 for _, h1 in held) or sum(n for n, _ in held) > sum(words) / 5:
             return inside
     return []

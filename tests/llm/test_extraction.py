@@ -56,6 +56,17 @@ def test_only_the_article_of_an_unseen_layout_is_kept(tree, layout):
     assert main_text(tree, LAYOUTS[layout]) == " ".join(STORY)
 
 
+@pytest.mark.parametrize("story", ["", "Brief."])
+def test_a_single_article_is_believed_however_short(tree, story):
+    assert main_text(tree, f"<div>{CHATTER * 3}</div><article>{story}</article>") == story
+
+
+def test_teasers_that_are_called_articles_are_not_believed(tree):
+    teaser = "<article><p>Read this too</p></article>"
+    for others in (f"<aside>{teaser}</aside>", f"<div>{teaser * 2}</div>"):
+        assert main_text(tree, f"<div>{ARTICLE}</div>{others}") == " ".join(STORY)
+
+
 def test_the_tree_asks_about_words_and_links_of_neighbours(tree):
     assert features_used(tree) >= {
         "words",
