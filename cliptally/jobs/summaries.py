@@ -60,15 +60,24 @@ class DailyClipSummaries(VersionedOutput):
 class PublisherFrequencies(VersionedOutput):
     """One summary of fixed size from which the busiest publishers can be told."""
 
-    def add(self, events: DataFrame, step: str) -> Version:
-        """Merge in a batch of events, unless `step` is already committed."""
+    def add(
+        self, events: DataFrame, step: str, most_leaders: int = sketches.MOST_LEADERS
+    ) -> Version:
+        """Merge in a batch of events, unless `step` is already committed.
+
+        `most_leaders` is the longest board that will be asked for, and must stay the same.
+        """
 
         def fill(draft: Draft) -> None:
-            stored, new = draft.read(FREQUENCIES), sketches.frequency_summaries(events)
-            draft.write(FREQUENCIES, sketches.merge_frequency_summaries(stored, new))
+            parts = draft.read(FREQUENCIES), sketches.frequency_summaries(events, most_leaders)
+            merged = sketches.merge_frequency_summaries(*parts, most_leaders=most_leaders)
+            draft.write(FREQUENCIES, merged)
 
-        return self.commit(step, fill)
+        return self.commit(step, fill, most_leaders=most_leaders)
 
     def estimates(self, n: int = ranking.LEADERS) -> DataFrame:
         """(leader_rank, publisher_id, estimated_count) from the newest summary."""
-        return sketches.estimated_top_publishers(self.read(FREQUENCIES), n)
+        version = self.latest()
+        if n > (most_leaders := version.settings.get("most_leaders", n)):
+            raise ValueError(f"this summary was made for at most {most_leaders} leaders, not {n}")
+        return sketches.estimated_top_publishers(self.read(FREQUENCIES, version), n)

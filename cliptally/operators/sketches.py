@@ -19,9 +19,11 @@ PUBLISHERS_TRACKED = 10_000
 # The sketches of all tasks are merged in this many groups before one task merges those.
 _MERGE_GROUPS = 256
 
-# Spare publishers come from 32 of 512 hash classes; see `frequency_summaries`.
-_HASH_CLASSES = 512
-_SPARES = 32
+# The longest board that a frequency summary can fill, unless it is made for another.
+MOST_LEADERS = 32
+
+# Spare publishers come from one in this many hash classes; see `frequency_summaries`.
+_CLASSES_PER_SPARE = 16
 
 
 def clip_sketches(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +57,7 @@ def trailing_clip_estimates(daily_sketches: DataFrame, days: int = 7) -> DataFra
     return daily_sketches.select("publisher_id", "event_date", estimated_clips(united))
 
 
-def frequency_summaries(events: DataFrame) -> DataFrame:
+def frequency_summaries(events: DataFrame, most_leaders: int = MOST_LEADERS) -> DataFrame:
     """A few hundred rows of (sketch, spares) at most, which together know the busiest publishers.
 
     Each task sketches its own rows, and the sketches are merged in groups. When traffic is spread
@@ -63,12 +65,12 @@ def frequency_summaries(events: DataFrame) -> DataFrame:
     classes are therefore groups of their own, and each names one spare publisher to fill the board.
     """
     publisher = F.col("publisher_id")
-    hash_class = F.pmod(F.xxhash64(publisher), _HASH_CLASSES)
-    group_of_task = _SPARES + F.spark_partition_id() % _MERGE_GROUPS
+    hash_class = F.pmod(F.xxhash64(publisher), _CLASSES_PER_SPARE * most_leaders)
+    group_of_task = most_leaders + F.spark_partition_id() % _MERGE_GROUPS
     return (
         with_publisher(events)
         .where(F.col("event_id").isNotNull())
-        .withColumn("group", F.when(hash_class < _SPARES, hash_class).otherwise(group_of_task))
+        .withColumn("group", F.when(hash_class < most_leaders, hash_class).otherwise(group_of_task))
         .groupBy("group")
         .agg(
             _top_k("accumulate", publisher).alias("sketch"),
@@ -78,7 +80,7 @@ def frequency_summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_frequency_summaries(*summaries: DataFrame) -> DataFrame:
+def merge_frequency_summaries(*summaries: DataFrame, most_leaders: int = MOST_LEADERS) -> DataFrame:
     """One summary of the events behind all the given ones, with the same bound on its error."""
     spares = F.sort_array(F.array_distinct(F.flatten(F.collect_list("spares"))))
     # Without a grouping key Spark's combine fails on tasks that happen to get no rows.
@@ -87,16 +89,14 @@ def merge_frequency_summaries(*summaries: DataFrame) -> DataFrame:
         .groupBy(F.lit("all").alias("group"))
         .agg(
             _top_k("combine", F.col("sketch")).alias("sketch"),
-            F.slice(spares, 1, _SPARES).alias("spares"),
+            F.slice(spares, 1, most_leaders).alias("spares"),
         )
         .drop("group")
     )
 
 
 def estimated_top_publishers(summary: DataFrame, n: int = ranking.LEADERS) -> DataFrame:
-    """(leader_rank, publisher_id, estimated_count) from a frequency summary."""
-    if n > _SPARES:
-        raise ValueError(f"a frequency summary answers for at most {_SPARES} leaders, not {n}")
+    """(leader_rank, publisher_id, estimated_count) from a summary made for at least `n` leaders."""
 
     def seen_once(spare: Column) -> Column:
         return F.struct(spare.alias("item"), F.lit(1).cast("long").alias("count"))

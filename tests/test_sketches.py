@@ -100,3 +100,12 @@ def test_leaders_among_more_publishers_than_are_tracked(spark, tmp_path, publish
     exact = dict(statistics.event_count_by_publisher(events).collect())
     assert_leaders_within_bounds(store.estimates().collect(), exact)
     assert len(store.read(summaries.FREQUENCIES).first().sketch.sketch) < 300 * 1024
+
+
+def test_a_summary_fills_as_long_a_board_as_it_was_made_for(spark, tmp_path):
+    events = spark.range(100_000).selectExpr("string(id) AS publisher_id", "'e' AS event_id")
+    store = summaries.PublisherFrequencies(spark, str(tmp_path))
+    store.add(events, "first", most_leaders=50)
+    assert store.estimates(50).count() == 50
+    with pytest.raises(ValueError, match="at most 50"):
+        store.estimates(51)
