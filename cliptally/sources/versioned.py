@@ -90,6 +90,10 @@ class VersionedOutput:
 
     def latest(self) -> Version:
         """The newest complete version, found by doubling and halving without listing any."""
+        if self._newest_known == 0 and not self.root.exists(_record_path(1)):
+            # There is none, unless someone has expired the oldest records.
+            newest_record = self.root.last_name("_versions/[0-9]*.json") or "0"
+            self._newest_known = int(newest_record.removesuffix(".json"))
         stride = 1
         while stride:
             if self.root.exists(_record_path(self._newest_known + stride)):

@@ -64,6 +64,18 @@ def test_a_step_that_stops_just_before_publishing_leaves_no_trace(output, monkey
     assert output.read(SUMMED).collect() == [("a", 11)]
 
 
+def test_the_newest_version_is_found_at_any_number_and_without_old_records(output, tmp_path):
+    def newest():
+        return VersionedOutput(output.spark, output.root.location).latest().number
+
+    for number in range(1, 20):
+        output.commit(str(number), lambda draft: None)
+        assert newest() == number
+    for record_file in sorted((tmp_path / "output" / "_versions").glob("*.json"))[:15]:
+        record_file.unlink()
+    assert newest() == 19
+
+
 def test_the_slower_of_two_writers_fails(output):
     rival = VersionedOutput(output.spark, output.root.location)
     with pytest.raises(FileExistsError):
