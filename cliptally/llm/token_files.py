@@ -126,7 +126,8 @@ def write_token_files(
     if folder.exists():
         raise FileExistsError(f"{location} already exists")
     encoder = Encoder(tokenizer_file, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), F.ifnull("text", F.lit("")).alias("text"))
+    text = F.make_valid_utf8(F.ifnull("text", F.lit("")))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     dictionary = _train_dictionary(texts, encoder, max_samples)
     folder.make("data")
     with _files_under(folder.uri()).open_output_stream("dictionary.zdict") as output:
