@@ -18,6 +18,7 @@ from cliptally.operators import merge, ranking, statistics
 from cliptally.operators.messages import is_reject
 from cliptally.schemas import DATE, DOUBLE, LONG, TEXT, record
 from cliptally.sources.scratch import materialize
+from cliptally.sources.tables import side_by_side
 from cliptally.sources.versioned import Draft, Slices, Version
 
 _DATE = "received_date"
@@ -41,8 +42,8 @@ def replay_message_log(messages: DataFrame, location: str, zone: str = "UTC") ->
     that is older than the newest one replayed, is an error.
 
     One pass reduces all pending dates to what each adds: its totals, and the clip pairs that it
-    is the first to show. A date's version is then the version before it plus that slice, so the
-    number of Spark jobs does not depend on the number of dates.
+    is the first to show. A date's version is then the version before it plus that slice, which
+    takes no Spark job of its own.
     """
     store = SnapshotStore(messages.sparkSession, location)
     dated = messages.withColumn(
@@ -71,19 +72,8 @@ def _commit_dates(
     store: SnapshotStore, messages: DataFrame, last_ids: dict[str, int], zone: str
 ) -> dict[str, Version]:
     first = store.draft(zone=zone)
-    write = partial(first.write_ahead, column=_DATE, steps=len(last_ids))
     reduced = materialize(snapshot.reduce_messages(messages, zone, (_DATE,)), "replay")
-    added = merge.Parts.of_reduced(reduced, [_DATE])
-    first_shown = added.pairs.groupBy(CLIPS.schema.names).agg(F.min(_DATE).alias(_DATE))
-    with first.read_bucketed(CLIPS) as known:
-        clips = write(CLIPS, merge.new_clip_pairs(first_shown, known))
-    growth = merge.clip_increments(clips.rows)
-    publishers = write(
-        PUBLISHERS, merge.merge_publisher_totals(added.publishers, growth, within=[_DATE])
-    )
-    countries = write(COUNTRIES, added.countries)
-    slices = [clips, publishers, countries, write(REJECTS, reduced.where(is_reject()))]
-
+    publishers, countries, *_ = slices = _write_slices(first, reduced, len(last_ids))
     states = _states_after(
         list(last_ids),
         merge.stack(store.publishers(first.previous), publishers.rows),
@@ -98,6 +88,24 @@ def _commit_dates(
     return versions
 
 
+def _write_slices(first: Draft, reduced: DataFrame, dates: int) -> list[Slices]:
+    """What each date adds to the publishers, the countries, the clip sets and the rejects."""
+    write = partial(first.write_ahead, column=_DATE, steps=dates)
+    added = merge.Parts.of_reduced(reduced, [_DATE])
+    first_shown = added.pairs.groupBy(CLIPS.schema.names).agg(F.min(_DATE).alias(_DATE))
+    with first.read_bucketed(CLIPS) as known:
+        clips = write(CLIPS, merge.new_clip_pairs(first_shown, known))
+    growth = merge.clip_increments(clips.rows)
+    others = {
+        PUBLISHERS: merge.merge_publisher_totals(added.publishers, growth, within=[_DATE]),
+        COUNTRIES: added.countries,
+        REJECTS: reduced.where(is_reject()),
+    }
+    writes = [partial(write, table, rows) for table, rows in others.items()]
+    publishers, countries, rejects = side_by_side(reduced.sparkSession, *writes)
+    return [publishers, countries, clips, rejects]
+
+
 def _add_date(
     slices: Sequence[Slices], date: str, board: ranking.Board, draft: Draft, **notes: object
 ) -> None:

@@ -123,7 +123,7 @@ class SnapshotStore(VersionedOutput):
         and `count_since_takeover` and `rank_since_takeover` stand in the place of `leader_rank`.
         """
         version = version or self.latest()
-        leader_ids = [leader["publisher_id"] for leader in leaders_of(version)]
+        leader_ids = list(board_in(version))
         place = F.array_position(constant(leader_ids, "array<string>"), F.col("publisher_id"))
         publishers = self.publishers(version)
         rank = F.nullifzero(place).cast("int")
@@ -155,6 +155,11 @@ def leaders_of(version: Version) -> list[dict]:
     return version.notes.get("leaders", [])
 
 
+def board_in(version: Version) -> ranking.Board:
+    """The counts of a version's leading publishers by id, best first."""
+    return {leader["publisher_id"]: leader["count"] for leader in leaders_of(version)}
+
+
 def note_leaders(draft: Draft, board: ranking.Board, updated_at: float | None = None) -> None:
     """Store the leaders and the update time with the next version."""
     draft.notes.update(

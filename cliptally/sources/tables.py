@@ -1,7 +1,9 @@
 """Plain tables of files, read with a declared schema at once or as a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,6 +65,13 @@ def write_json(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**FAIL_ON_BAD_FILES).json(location)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of writes or other actions that do not depend on each other, run all at once."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Archived snapshot documents. An archive that does not exist yet is empty."""
     present = [location] if Folder(spark, location).exists() else []

@@ -17,12 +17,11 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,7 +29,7 @@ from cliptally.schemas import TEXT, record
 from cliptally.sources.bucketed import read_bucketed, write_bucketed
 from cliptally.sources.filesystem import Folder
 from cliptally.sources.scratch import lasting_partitions
-from cliptally.sources.tables import read_parquet
+from cliptally.sources.tables import read_parquet, side_by_side
 
 # This many additions of equal age are rewritten as one, so that a table fed every few seconds
 # stays at a few dozen folders while each row is rewritten only a handful of times in its life.
@@ -224,12 +223,8 @@ class Draft:
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """`write` several tables that do not depend on each other, side by side."""
-        writes = {}
-        with ThreadPoolExecutor(len(contents)) as pool:
-            for table, rows in contents.items():
-                in_same_job_group = inheritable_thread_target(rows.sparkSession)
-                writes[table] = pool.submit(in_same_job_group(self.write), table, rows)
-        return {table: write.result() for table, write in writes.items()}
+        writes = [partial(self.write, table, rows) for table, rows in contents.items()]
+        return dict(zip(contents, side_by_side(self._output.spark, *writes)))
 
     def write_split(self, rows: DataFrame, column: str, tables: Sequence[Table]) -> None:
         """Fill several tables in one pass over `rows`, whose `column` names each row's table."""

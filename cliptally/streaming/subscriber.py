@@ -116,8 +116,5 @@ def _add_update(store: SnapshotStore, handed_over: int, draft: Draft, update: Da
     else:
         in_all = (F.col("count") + F.col("batch_count")).alias("count")
         counts = update.where(merge.is_publisher_total()).select("publisher_id", in_all)
-        before = {
-            each["publisher_id"]: each["count"] for each in snapshot.leaders_of(draft.previous)
-        }
-        board = ranking.challenge(before, ranking.board_of(counts))
+        board = ranking.challenge(snapshot.board_in(draft.previous), ranking.board_of(counts))
     snapshot.note_leaders(draft, board)
