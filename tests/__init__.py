@@ -1,0 +1,4 @@
+import os
+
+# On small matrices, NumPy's threads only compete with Spark for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
