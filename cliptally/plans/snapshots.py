@@ -117,14 +117,19 @@ GROUP BY received_date
 """
 
 
-def build_snapshot(spark: SparkSession, folder: str, updated_at: float = APRIL_8_2024) -> DataFrame:
+def build_snapshot(
+    spark: SparkSession,
+    folder: str,
+    updated_at: float = APRIL_8_2024,
+    piece_size: int = documents.PIECE_SIZE,
+) -> DataFrame:
     """The entries of the nested document that exports the event log's statistics as lists.
 
     `statistic` names the list, which is 'time', 'leader', 'clips' or 'country', and `position` is
     the place in it. `members` holds a publisher's clips, or on leader rows all the leaders' ids.
     """
     location = scratch_location(spark, "document")
-    pieces = export.export_snapshot(event_log(spark, folder), location, updated_at)
+    pieces = export.export_snapshot(event_log(spark, folder), location, updated_at, piece_size)
     return documents.list_document_entries(pieces)
 
 
@@ -151,13 +156,16 @@ FROM (SELECT 'time' AS statistic, place, id, viewable_time FROM publishers
 """
 
 
-def build_keyed_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def build_keyed_snapshot(
+    spark: SparkSession, folder: str, piece_size: int = documents.PIECE_SIZE
+) -> DataFrame:
     """The entries of the document that exports the stored statistics as lookups.
 
     A consumer can fetch one publisher or country from it without searching a list. Each row has a
     `lookup`, a `key`, and its value in `total`, `count` or `members`.
     """
-    pieces = export.export_lookups(stored_totals(spark, folder), scratch_location(spark, "lookups"))
+    location = scratch_location(spark, "lookups")
+    pieces = export.export_lookups(stored_totals(spark, folder), location, piece_size=piece_size)
     return documents.lookup_document_entries(pieces)
 
 

@@ -39,6 +39,9 @@ SHUFFLING_QUERIES = [
     "unique_clip_count_by_publisher",
     "upsert_keyed_events",
 ]
+# A piece of a document is one row, so pieces are scaled down with the tables: the hot publisher's
+# clips fill ten.
+OPTIONS = dict.fromkeys(["build_snapshot", "build_keyed_snapshot"], {"piece_size": EVENTS // 30})
 
 
 def write_lopsided_tables(spark, folder: Path) -> None:
@@ -76,7 +79,8 @@ def run_queries(spark, folder: Path) -> None:
     write_lopsided_tables(spark, folder)
     for query in [numbered_by_batch, *map(QUERIES.get, SHUFFLING_QUERIES)]:
         with measured_as(spark, query.__name__):
-            query(spark, str(folder)).write.format("noop").mode("append").save()
+            rows = query(spark, str(folder), **OPTIONS.get(query.__name__, {}))
+            rows.write.format("noop").mode("append").save()
 
 
 @pytest.fixture(scope="module")
