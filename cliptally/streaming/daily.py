@@ -37,7 +37,9 @@ def follow_daily_statistics(
     """Start the stream. An update writes the publishers and dates of its own events, no others."""
 
     def fill(draft: Draft, added: DataFrame) -> None:
-        draft.write(DAILY_TOTALS, DAILY_TOTALS.combine(added))
+        # Ranges give a quiet date one file, and still spread a busy one over several tasks.
+        changes = DAILY_TOTALS.combine(added).repartitionByRange("event_date", "publisher_id")
+        draft.write(DAILY_TOTALS, changes)
 
     dated = statistics.with_publisher_and_date(event_stream(spark, source, options))
     new_pairs = first_sightings(statistics.clip_pairs(dated, ["event_date"]))
