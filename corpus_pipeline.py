@@ -2,9 +2,14 @@
 
 Each stage is a function of (spark, docs, sf_dir) and works on all that the stage before it kept.
 The folder `sf_dir` has `labels` and `benchmark`. Columns that a stage does not know pass through it
-unchanged, and no documents give no documents.
+unchanged, and no documents give no documents. To run them all::
+
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +55,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, writing each result to shared storage."""
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES
+) -> DataFrame:
+    """Apply the stages to the folder's `documents`, writing each result to shared storage."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, with the shards going to a lasting location instead of a scratch one."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new location for the shards")
+    parser.add_argument("--shard-bytes", type=int, default=sharding.SHARD_BYTES)
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    sharding.write_shards(run(spark, args.folder, STAGES[:-1]), args.output, args.shard_bytes)
+
+
+if __name__ == "__main__":
+    main()
