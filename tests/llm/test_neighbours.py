@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from cliptally.llm import neighbours
 from cliptally.schemas import DOUBLE, LONG, record
+from tests.llm.brute_force import exact_neighbours
 from tests.llm.corpus import with_clashing
 from tests.support import INF, NAN, bag, frame
 
@@ -22,14 +23,6 @@ def cloud(kind, count=2500):
     return points / np.linalg.norm(points, axis=1)[:, None] if kind == "sphere" else points
 
 
-def brute_force(rows, queries, count=10):
-    expected = []
-    for query_id, point in queries:
-        others = sorted((math.dist(point, other), n) for n, other in rows if n != query_id)
-        expected += [(query_id, rank, n, far) for rank, (far, n) in enumerate(others[:count], 1)]
-    return expected
-
-
 def search(spark, rows, queries, **options):
     index = neighbours.build_index(with_clashing(frame(spark, rows, VECTORS), "code", "score"))
     return neighbours.nearest_neighbours(index, frame(spark, queries, VECTORS), **options)
@@ -62,7 +55,7 @@ def test_recall_against_brute_force_with_an_index_fitted_on_a_sample(spark, kind
     index, queries = neighbours.build_index(vectors, sample_size=1000), vectors.where("vec_id < 40")
     nearest = neighbours.nearest_neighbours(index, queries).collect()
     found = {(row.query_id, row.vec_id): row.score for row in nearest}
-    exact = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(rows, rows[:40])}
+    exact = {(query_id, vec_id) for query_id, _, vec_id, _ in exact_neighbours(rows, rows[:40])}
     recall = len(exact & found.keys()) / len(exact)
     assert len(found) == 400 and recall >= 0.95
     assert neighbours.measure_recall(index, queries) == pytest.approx(recall)
@@ -88,7 +81,7 @@ def test_among_many_copies_the_smallest_ids_win(spark):
         *enumerate(cloud("sphere", 200).tolist()), *((n, [1.0] * 48) for n in range(300, 200, -1))
     ]
     queries = [(205, [1.0] * 48)]
-    assert bag(search(spark, rows, queries)) == bag(brute_force(rows, queries))
+    assert bag(search(spark, rows, queries)) == bag(exact_neighbours(rows, queries))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
@@ -97,7 +90,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     ]
     broken = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 2.0, 3.0]]
     rows = [*usable, *enumerate(broken, 10), (None, [1.0, 1.0])]
-    expected = brute_force(usable, dict(usable).items())
+    expected = exact_neighbours(usable, dict(usable).items())
     assert bag(search(spark, rows, rows), digits=8) == bag(expected, digits=8)
 
 
