@@ -28,6 +28,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cliptally.llm.sampling import collect_examples, thin_out
-from cliptally.llm.text import chunk_bounds, map_texts
+from cliptally.llm.text import chunk_bounds, map_texts, split_words
 from cliptally.schemas import LONG, TEXT, record
 from cliptally.sources.filesystem import Folder
 from cliptally.sources.tables import read_parquet, write_table
@@ -51,6 +52,7 @@ MAX_SAMPLES = 1_000
 # A dictionary helps only until a frame has a history of its own, so it is trained on this much.
 _SAMPLE_BYTES = 2**13
 _REMEMBERED_WORDS = 2**20
+_TEXTS_PER_CALL = 32
 _BYTES_PER_READ = 2**21
 _SKIPPABLE_FRAME = 0x184D2A50
 # Shows whether the kind or amount of white space between words matters to a tokenizer.
@@ -75,14 +77,11 @@ class Encoder:
             for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
         )
         self.word_by_word = whole == [token for word in words for token in word]
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: dict[str, bytes] = {}
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
-        if not self.word_by_word:
-            return [self._encode([text])[0] + self._end for text in texts.to_pylist()]
-        return [
-            self._from_words(text.split()) for text in texts.cast(pa.large_binary()).to_pylist()
-        ]
+        ids = self._from_words(texts) if self.word_by_word else self._encode(texts.to_pylist())
+        return [each + self._end for each in ids]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -90,17 +89,21 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _tokenizer_from(self._definition)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoding.ids, self.id_type).tobytes()
 
-    def _from_words(self, words: list[bytes]) -> bytes:
-        known = self._remembered
+    def _from_words(self, texts: pa.Array) -> list[bytes]:
+        known, words = self._remembered, split_words(texts)
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._encode([word.decode() for word in new])))
-        return b"".join(map(known.__getitem__, words)) + self._end
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in known]
+        known.update(zip(new, self._encode(new)))
+        ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.ids)
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"").to_pylist()
 
 
 def write_token_files(
