@@ -21,7 +21,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def document_key(*columns: str) -> Column:
     """A join key that tells documents apart by id and `columns`, even if ids are null or repeat."""
-    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    # `try_add` makes the hash nullable, as it is once read back from a table. With two types of
+    # key, a join would cast one of them and shuffle the documents a second time.
+    content = F.try_add(F.xxhash64(*columns, *map(F.isnull, columns)), F.lit(0))
     return F.struct("doc_id", content.alias("content")).alias("key")
 
 
