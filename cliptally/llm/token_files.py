@@ -51,6 +51,7 @@ MAX_SAMPLES = 1_000
 
 # A dictionary helps only until a frame has a history of its own, so it is trained on this much.
 _SAMPLE_BYTES = 2**13
+_ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _REMEMBERED_WORDS = 2**20
 _TEXTS_PER_CALL = 32
 _BYTES_PER_READ = 2**21
@@ -77,7 +78,7 @@ class Encoder:
             for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
         )
         self.word_by_word = whole == [token for word in words for token in word]
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _ENCODED_WORDS.empty_table()
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
         ids = self._from_words(texts) if self.word_by_word else self._encode(texts.to_pylist())
@@ -96,13 +97,17 @@ class Encoder:
                 yield np.array(encoding.ids, self.id_type).tobytes()
 
     def _from_words(self, texts: pa.Array) -> list[bytes]:
-        known, words = self._remembered, split_words(texts)
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, self._encode(new)))
-        ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.ids)
+        words = split_words(texts)
+        seen = self._remembered.filter(pc.is_in(self._remembered["word"], words.vocabulary))
+        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, seen["word"])))
+        new_ids = list(self._encode(new.to_numpy(zero_copy_only=False).tolist()))
+        encoded = pa.table([new, new_ids], schema=_ENCODED_WORDS)
+        kept = seen if len(self._remembered) > _REMEMBERED_WORDS else self._remembered
+        self._remembered = pa.concat_tables([kept, encoded])
+
+        needed = pa.concat_tables([seen, encoded])
+        places = pc.index_in(words.vocabulary, needed["word"]).take(words.ids)
+        ids = needed["ids"].combine_chunks().take(places)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"").to_pylist()
 
 

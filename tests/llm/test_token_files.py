@@ -5,6 +5,7 @@ import shutil
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -78,6 +79,22 @@ def test_one_document_is_one_frame_that_needs_only_the_dictionary(spark, written
     assert dictionary.dict_id() != 0
 
 
+def test_a_whole_part_is_an_ordinary_zstandard_stream(spark, written):
+    dictionary = zstandard.ZstdCompressionDict((written / "dictionary.zdict").read_bytes())
+    packed = b"".join(part.read_bytes() for part in sorted((written / "data").iterdir()))
+    stream = zstandard.ZstdDecompressor(dictionary).stream_reader(packed, read_across_frames=True)
+    rows = token_files.read_token_files(spark, str(written)).orderBy("start").collect()
+    ids = np.frombuffer(stream.readall(), "<u2")
+    assert ids.astype("<u4").tobytes() == b"".join(row.ids for row in rows)
+
+
+def test_forgetting_remembered_words_changes_no_id(monkeypatch):
+    chunks = [pa.array([text]) for _, text in ROWS[:60]]
+    expected = list(map(token_files.Encoder(tokenizer_file(), END).serialize, chunks))
+    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 20)
+    assert list(map(token_files.Encoder(tokenizer_file(), END).serialize, chunks)) == expected
+
+
 def test_the_dictionary_makes_short_documents_smaller(spark, written):
     rows = token_files.read_token_files(spark, str(written)).collect()
     serialized = (np.frombuffer(row.ids, "<u4").astype("<u2").tobytes() for row in rows)
