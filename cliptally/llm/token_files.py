@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cliptally.llm.sampling import collect_examples, thin_out
-from cliptally.llm.text import chunk_bounds, map_texts, split_words
+from cliptally.llm.text import chunk_bounds, map_texts, matches, split_words
 from cliptally.schemas import LONG, TEXT, record
 from cliptally.sources.filesystem import Folder
 from cliptally.sources.tables import read_parquet, write_table
@@ -54,6 +54,9 @@ _SAMPLE_BYTES = 2**13
 _ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _REMEMBERED_WORDS = 2**20
 _TEXTS_PER_CALL = 32
+_WORDS_PER_LINE = 32
+# Latin letters, then any punctuation that is no part of a contraction or a special token.
+_PLAIN_WORD = r'^[A-Za-zÀ-ÖØ-öø-ÿ]+[!"#$%&()*+,./:;?-]*$'
 _BYTES_PER_READ = 2**21
 _SKIPPABLE_FRAME = 0x184D2A50
 # Shows whether the kind or amount of white space between words matters to a tokenizer.
@@ -70,14 +73,18 @@ class Encoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = _tokenizer_from(self._definition)
-        highest_id = max(end_id, *tokenizer.get_vocab().values())
-        self.id_type = "<u2" if highest_id < 2**16 else "<u4"
+        vocabulary = tokenizer.get_vocab()
+        self.id_type = "<u2" if max(end_id, *vocabulary.values()) < 2**16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
         whole, *words = (
             tokenizer.encode(text, add_special_tokens=False).ids
             for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
         )
         self.word_by_word = whole == [token for word in words for token in word]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._word_end_ids = [
+            n for token, n in vocabulary.items() if suffix and token.endswith(suffix)
+        ]
         self._remembered = _ENCODED_WORDS.empty_table()
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
@@ -96,12 +103,33 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield np.array(encoding.ids, self.id_type).tobytes()
 
+    def _encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        """Encode plain words in lines, at half the cost, and cut the ids apart at the word ends.
+
+        A word has one end, and a second after its punctuation. If the tokenizer marks no ends or
+        another number of them, the words are encoded one by one.
+        """
+        if not words or not self._word_end_ids:
+            return self._encode(words)
+        firsts = range(0, len(words), _WORDS_PER_LINE)
+        lines = [" ".join(words[first : first + _WORDS_PER_LINE]) for first in firsts]
+        serialized = b"".join(self._encode(lines))
+        ids = np.frombuffer(serialized, self.id_type)
+        ends = (np.flatnonzero(np.isin(ids, self._word_end_ids)) + 1) * ids.itemsize
+        ends_so_far = np.cumsum([1 if word[-1].isalpha() else 2 for word in words])
+        if len(ends) != ends_so_far[-1]:
+            return self._encode(words)
+        bounds = [0, *ends[ends_so_far - 1].tolist()]
+        return (serialized[start:end] for start, end in pairwise(bounds))
+
     def _from_words(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
         seen = self._remembered.filter(pc.is_in(self._remembered["word"], words.vocabulary))
         new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, seen["word"])))
-        new_ids = list(self._encode(new.to_numpy(zero_copy_only=False).tolist()))
-        encoded = pa.table([new, new_ids], schema=_ENCODED_WORDS)
+        is_plain, new = matches(new, _PLAIN_WORD), new.to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain].tolist(), new[~is_plain].tolist()
+        new_ids = [*self._encode_plain(plain), *self._encode(others)]
+        encoded = pa.table([plain + others, new_ids], schema=_ENCODED_WORDS)
         kept = seen if len(self._remembered) > _REMEMBERED_WORDS else self._remembered
         self._remembered = pa.concat_tables([kept, encoded])
 

@@ -88,6 +88,16 @@ def test_a_whole_part_is_an_ordinary_zstandard_stream(spark, written):
     assert ids.astype("<u4").tobytes() == b"".join(row.ids for row in rows)
 
 
+def test_going_word_by_word_gives_the_ids_of_whole_texts():
+    chance, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file())
+    pieces = [*map(chr, range(1, 256)), *"aeinst. " * 40, "'s", "<|endoftext|>", *"\u0301İΣ\u2028"]
+    mixed = ["".join(chance.choices(pieces, k=60)) for _ in range(3000)]
+    serialized = token_files.Encoder(tokenizer_file(), END).serialize(pa.array(mixed))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in serialized] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, END] for text in mixed
+    ]
+
+
 def test_forgetting_remembered_words_changes_no_id(monkeypatch):
     chunks = [pa.array([text]) for _, text in ROWS[:60]]
     expected = list(map(token_files.Encoder(tokenizer_file(), END).serialize, chunks))
