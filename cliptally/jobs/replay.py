@@ -93,16 +93,19 @@ def _write_slices(first: Draft, reduced: DataFrame, dates: int) -> list[Slices]:
     write = partial(first.write_ahead, column=_DATE, steps=dates)
     added = merge.Parts.of_reduced(reduced, [_DATE])
     first_shown = added.pairs.groupBy(CLIPS.schema.names).agg(F.min(_DATE).alias(_DATE))
-    with first.read_bucketed(CLIPS) as known:
-        clips = write(CLIPS, merge.new_clip_pairs(first_shown, known))
-    growth = merge.clip_increments(clips.rows)
-    others = {
-        PUBLISHERS: merge.merge_publisher_totals(added.publishers, growth, within=[_DATE]),
-        COUNTRIES: added.countries,
-        REJECTS: reduced.where(is_reject()),
-    }
-    writes = [partial(write, table, rows) for table, rows in others.items()]
-    publishers, countries, rejects = side_by_side(reduced.sparkSession, *writes)
+
+    def write_clips_then_publishers() -> tuple[Slices, Slices]:
+        with first.read_bucketed(CLIPS) as known:
+            clips = write(CLIPS, merge.new_clip_pairs(first_shown, known))
+        parts = added.publishers, merge.clip_increments(clips.rows)
+        return clips, write(PUBLISHERS, merge.merge_publisher_totals(*parts, within=[_DATE]))
+
+    (clips, publishers), countries, rejects = side_by_side(
+        reduced.sparkSession,
+        write_clips_then_publishers,
+        partial(write, COUNTRIES, added.countries),
+        partial(write, REJECTS, reduced.where(is_reject())),
+    )
     return [publishers, countries, clips, rejects]
 
 
@@ -125,9 +128,7 @@ def _states_after(
     """
     history = Window.partitionBy("publisher_id").orderBy(F.asc_nulls_first(_DATE))
     running = publishers.select(_DATE, "publisher_id", F.sum("count").over(history).alias("count"))
-    challengers = defaultdict(dict)
-    for row in ranking.top_publishers_within(running, [_DATE]).collect():
-        challengers[row[_DATE]][row["publisher_id"]] = row["count"]
+    best = ranking.top_publishers_within(running, [_DATE])
 
     is_new = F.col("is_new")
     rows = merge.stack(
@@ -140,7 +141,10 @@ def _states_after(
         count_sum(F.col("unique_clips_count")).alias("clip_pairs"),
         *statistics.day_and_night_counts(),
     )
-    growth_on = {row[_DATE]: row for row in growth.collect()}
+    best_rows, growth_rows = side_by_side(growth.sparkSession, best.collect, growth.collect)
+    growth_on, challengers = {row[_DATE]: row for row in growth_rows}, defaultdict(dict)
+    for row in best_rows:
+        challengers[row[_DATE]][row["publisher_id"]] = row["count"]
 
     board, sums = {}, dict.fromkeys(growth.columns[1:], Decimal(0))
     for date in [None, *dates]:
