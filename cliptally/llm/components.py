@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliptally.llm.lookup import look_up
 from cliptally.sources.scratch import materialize
 
 LINKS_AT_ONCE = 2**20
@@ -32,8 +33,10 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
     resolved = levels.pop()
     for earlier in reversed(levels):
-        merged = materialize(resolved.toDF("component", "merged_into"), "components")
-        resolved = earlier.join(merged, "component", "left").select(
+        sizes = earlier.groupBy("component").count()
+        merged = resolved.toDF("component", "merged_into").join(sizes, "component")
+        merged = materialize(merged, "components")
+        resolved = look_up(earlier, merged, ["component"], size="count").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return resolved

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from cliptally.functions.literals import constant
 from cliptally.llm.components import connected_components, merge_sets
 from cliptally.llm.frames import document_key, documents_by_key
+from cliptally.llm.lookup import look_up
 from cliptally.llm.text import map_texts
 from cliptally.sources.scratch import materialize
 
@@ -105,7 +106,8 @@ def spanning_links(
     slices = F.ceil(F.col("count") / slice_size)
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other_slice")
     tiles = (
-        entries.join(materialize(shared, "buckets"), ["probe", "bucket"])
+        look_up(entries, materialize(shared, "buckets"), ["probe", "bucket"], size="count")
+        .dropna(subset="count")
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .where((own != other) | (slices == 1))
         .groupBy("probe", "bucket", F.least(own, other), F.greatest(own, other))
@@ -141,7 +143,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     """(key, fingerprint, first) per row, where `first` is the least key in the row's group.
 
     Copies are reduced to their fingerprint before any search. They meet their group again in
-    plain joins of written tables, which Spark splits where one group or fingerprint is very large.
+    lookups that spread a very large group or a very common fingerprint over all tasks.
     """
     prints = docs.select(
         document_key("text"), fingerprint("text", shingle_words).alias("fingerprint")
@@ -161,11 +163,13 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
         .withColumn("component", F.coalesce("component", "fingerprint")),
         "grouped-fingerprints",
     )
-    firsts = not_alone.groupBy("component").agg(F.min("least")["key"].alias("first"))
-    members = not_alone.join(materialize(firsts, "group-firsts"), "component")
-    members = materialize(members.select("fingerprint", "first"), "group-members")
-    grouped = prints.join(members, "fingerprint", "left")
-    return grouped.withColumn("first", F.coalesce("first", "key"))
+    firsts = not_alone.groupBy("component").agg(
+        F.min("least")["key"].alias("first"), F.count("*").alias("members")
+    )
+    members = look_up(not_alone, materialize(firsts, "group-firsts"), ["component"], size="members")
+    members = materialize(members.select("fingerprint", "rows", "first"), "group-members")
+    grouped = look_up(prints, members, ["fingerprint"], size="rows")
+    return grouped.select("key", "fingerprint", F.coalesce("first", "key").alias("first"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

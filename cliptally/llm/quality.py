@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cliptally.llm.frames import working_name
 from cliptally.llm.logistic import log_odds_of, probability_of, sigmoid
+from cliptally.llm.lookup import look_up
 from cliptally.llm.sampling import collect_examples, labelled_texts
 from cliptally.llm.text import Words, map_texts, matches, split_words
 from cliptally.sources.scratch import materialize
@@ -109,17 +110,17 @@ def score_quality(
 
     The site totals cover all documents and are reduced before they are shuffled. The texts are
     classified once for those totals and once for the result, which costs less than storing them.
+    The documents of a very large site stay spread over all tasks.
     """
     site = F.struct(host.alias("host"), path.alias("path"))
     # Sums of decimals do not depend on the order of the rows.
     evidence = map_texts(classifier.predict, "text", "double").cast("decimal(10,9)")
     sites, priors = _site_posteriors(docs.select(site.alias("site"), evidence.alias("good")))
 
-    key, own, known = map(working_name, ("site", "evidence", "totals"))
-    totals = F.struct("documents", "good", "host_quality")
-    joined = docs.withColumns({key: site, own: evidence}).join(
-        sites.select(F.col("site").alias(key), totals.alias(known)), key
-    )
+    key, size, known, own = map(working_name, ("site", "rows", "totals", "evidence"))
+    sites = sites.select("site", "rows", F.struct("documents", "good", "host_quality"))
+    scored = docs.withColumns({key: site, own: evidence})
+    joined = look_up(scored, sites.toDF(key, size, known), [key], size)
     text_quality, totals = F.coalesce(F.col(own).cast("double"), F.lit(0.0)), F.col(known)
     has_words = F.col(own).isNotNull()
     path_quality = _posterior_rate(
@@ -137,7 +138,7 @@ def score_quality(
         "quality": quality,
         "keep": has_words & (quality >= threshold),
     }
-    return joined.withColumns(columns).drop(key, own, known)
+    return joined.withColumns(columns).drop(key, size, known, own)
 
 
 def drop_low_quality(
@@ -178,9 +179,11 @@ def text_signals(words: Words) -> np.ndarray:
 
 
 def _site_posteriors(evidence: DataFrame) -> tuple[DataFrame, Priors]:
-    """(site, documents, good, host_quality) per path, and the priors that the sites bear out."""
+    """(site, rows, documents, good, host_quality) per path, and the priors that they bear out."""
     paths = evidence.groupBy("site").agg(
-        F.count("good").alias("documents"), F.zeroifnull(F.sum("good")).alias("good")
+        F.count("*").alias("rows"),
+        F.count("good").alias("documents"),
+        F.zeroifnull(F.sum("good")).alias("good"),
     )
     paths = materialize(paths, "paths").withColumn("host", F.struct("site.host"))
     hosts = paths.groupBy("host").agg(
@@ -198,9 +201,8 @@ def _site_posteriors(evidence: DataFrame) -> tuple[DataFrame, Priors]:
         F.col("host_good") - F.col("good"),
         F.col("host_documents") - F.col("documents"),
     )
-    sites = paths.join(hosts, "host").select(
-        "site", "documents", F.col("good").cast("double"), host_quality.alias("host_quality")
-    )
+    sites = look_up(paths, hosts, ["host"], size="paths").withColumn("host_quality", host_quality)
+    sites = sites.select("site", "rows", "documents", F.col("good").cast("double"), "host_quality")
     return materialize(sites, "sites"), priors
 
 

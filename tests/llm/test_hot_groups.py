@@ -1,6 +1,7 @@
 """No task may get a large part of a shuffle when a third of all documents are copies of one."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cliptally.llm import mixing, near_duplicates, queries
 from cliptally.schemas import INT, LONG, record
@@ -10,6 +11,7 @@ from tests.support import write_rows
 
 DOCUMENT_COUNT = 12_000
 FILES = 12
+CROWD, SLICE_SIZE = 2_000, 100
 
 
 def groups(spark, folder):
@@ -25,6 +27,13 @@ def documents(spark, folder):
     return queries.corpus_table(spark, folder, "documents")
 
 
+def links_in_one_bucket(spark):
+    """Fingerprints that agree in their lower half, which is the whole key of one probe."""
+    prints = spark.range(CROWD).select(F.shiftleft(F.xxhash64("id"), 32).alias("fingerprint"))
+    twins = prints.select(F.col("fingerprint").bitwiseXOR(2**40))
+    return near_duplicates.spanning_links(prints.union(twins), 1, SLICE_SIZE)
+
+
 JOBS = [groups, mix, queries.document_quality]
 
 
@@ -43,18 +52,19 @@ def run_jobs(spark, folder):
     for job in JOBS:
         with measured_as(spark, job.__name__):
             job(spark, str(folder)).write.format("noop").mode("append").save()
+    links = links_in_one_bucket(spark)
+    with measured_as(spark, "crowded bucket"):
+        links.write.parquet(str(folder / "links"))
 
 
 @pytest.fixture(scope="module")
 def tasks(tmp_path_factory):
-    """Spark's thresholds are scaled down with the table, and no table counts as small."""
+    """No table counts as small, and Spark does nothing about skew by itself."""
     settings = {
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+        "spark.sql.adaptive.skewJoin.enabled": False,
     }
     return measure(run_jobs, tmp_path_factory.mktemp("copies"), settings)
 
@@ -62,3 +72,8 @@ def tasks(tmp_path_factory):
 @pytest.mark.parametrize("name", [job.__name__ for job in JOBS])
 def test_a_large_group_is_spread_over_tasks(tasks, name):
     assert 0 < max(task.rows_shuffled_in for task in tasks[name]) < DOCUMENT_COUNT / 5
+
+
+def test_a_crowded_bucket_is_compared_by_many_tasks(tasks):
+    links = [task.rows_written for task in tasks["crowded bucket"]]
+    assert sum(links) >= CROWD and max(links) < sum(links) / 5
