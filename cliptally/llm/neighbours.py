@@ -8,7 +8,8 @@ in Hamming space with multi-index hashing", 2012). Those rows are then ranked by
 
 The coded rows stay where they are: each task builds the tables for its own rows, and the queries
 come to it in blocks. A query's radius is fixed beforehand, so results do not depend on how the
-rows are partitioned.
+rows are partitioned. The radius narrows as the table grows and true neighbours come nearer, so the
+share of the rows that a query touches falls.
 """
 
 import math
@@ -32,7 +33,7 @@ SAMPLE_SIZE = 8_192
 TARGET_RECALL = 0.98
 NUMBERS_PER_QUERY_BLOCK = 2**21
 
-_CANDIDATES = "query_id long, vec_id long, score double"
+_CANDIDATES = "query_id long, vec_id long, score double, bits int"
 _ROTATION_STEPS = 10
 _TRIAL_QUERIES = 200
 
@@ -70,42 +71,53 @@ class Coder:
 
 
 class MultiIndex:
-    """One lookup table per substring over some codes."""
+    """One lookup table per substring over some codes, laid end to end to be probed at once."""
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
-        self._tables = [
-            Postings.of(keys, np.arange(len(codes)), SUBSTRING_BITS) for keys in codes.T
-        ]
-        self._flips = {r: bit_flips(SUBSTRING_BITS, r) for r in range(-1, SUBSTRING_BITS + 1)}
+        self._table_starts = np.arange(SUBSTRINGS) << SUBSTRING_BITS
+        keys, width = codes + self._table_starts, int(self._table_starts[-1]).bit_length()
+        self._tables = Postings.of(keys.ravel(), np.arange(len(codes)).repeat(SUBSTRINGS), width)
+        self._probes: dict[int, tuple[np.ndarray, list[int]]] = {}
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The positions of all the codes that differ from `code` in at most `radius` bits."""
-        probed = np.zeros(len(self._codes), bool)
-        for table, key, reach in zip(self._tables, code, substring_radii(radius, SUBSTRINGS)):
-            probed[table.look_up(self._flips[reach] ^ key)[1]] = True
-        found = np.flatnonzero(probed)
+        found = self.probe(code, radius)
         return found[bit_distances(self._codes[found], code) <= radius]
 
+    def probe(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The positions of the codes that are near enough in some substring to lie in `radius`."""
+        if radius >= CODE_BITS:
+            return np.arange(len(self._codes))
+        if radius not in self._probes:
+            flips = [bit_flips(SUBSTRING_BITS, r) for r in substring_radii(radius, SUBSTRINGS)]
+            self._probes[radius] = np.concatenate(flips).astype(np.uint16), list(map(len, flips))
+        flips, per_table = self._probes[radius]
+        probed = np.zeros(len(self._codes), bool)
+        probed[self._tables.look_up((code + self._table_starts).repeat(per_table) ^ flips)[1]] = 1
+        return np.flatnonzero(probed)
+
 
 class VectorIndex(NamedTuple):
     """All usable rows as (vec_id, embedding, code), with what it takes to search them.
 
-    A query's radius is the least that holds `shortlist` of the `sample_codes`.
+    A query's wide radius is the least that holds `shortlist` of the `sample_codes`. The whole table
+    is denser than the sample, and there the share `narrowing` of that radius is enough.
     """
 
     rows: DataFrame
     coder: Coder
     sample_codes: np.ndarray
     shortlist: int
+    narrowing: float = 1.0
 
-    def radius(self, code: np.ndarray, neighbours: int) -> int:
-        shortlist = max(self.shortlist, neighbours + 1)
-        if shortlist > len(self.sample_codes):
-            return CODE_BITS
-        return int(
-            np.partition(bit_distances(self.sample_codes, code), shortlist - 1)[shortlist - 1]
-        )
+    def wide_radii(self, points: np.ndarray, neighbours: int) -> np.ndarray:
+        """For each point, a radius that is sure to hold `neighbours` rows beside its own."""
+        last = max(self.shortlist - 1, neighbours)
+        if last >= len(self.sample_codes):
+            return np.full(len(points), CODE_BITS)
+        apart = (bit_distances(self.sample_codes, code) for code in self.coder.codes(points))
+        return np.array([np.partition(bits, last)[last] for bits in apart])
 
 
 def build_index(
@@ -122,7 +134,8 @@ def build_index(
 
     The rotations are learned on at most `sample_size` distinct vectors. Trial searches within that
     sample, compared with brute force, then size the radius so that `target_recall` of the true
-    `neighbours` lie inside it. In a larger table the true neighbours are only nearer.
+    `neighbours` lie inside it. The same trial queries, by brute force over all rows, show how far
+    that radius can be narrowed for the whole table at the same recall.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -132,8 +145,9 @@ def build_index(
 
     drawn = thin_out(usable, "vec_id", sample_size, seed)
     drawn = drawn.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    sample = collect_examples(drawn.select("embedding").distinct(), sample_size)
-    sample = _matrix(sample["embedding"].combine_chunks(), length)
+    drawn = drawn.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+    drawn = collect_examples(drawn, sample_size)
+    sample = _matrix(drawn["embedding"].combine_chunks(), length)
     coder = Coder.fit(sample, seed)
 
     def code_of(embeddings: pa.Array) -> pa.Array:
@@ -143,7 +157,9 @@ def build_index(
     rows = usable.withColumn("code", F.arrow_udf(code_of, "binary")("embedding"))
     codes = coder.codes(sample)
     shortlist = _shortlist_for(target_recall, sample, codes, neighbours)
-    return VectorIndex(materialize(rows, "vector-index"), coder, codes, shortlist)
+    index = VectorIndex(materialize(rows, "vector-index"), coder, codes, shortlist)
+    trials = drawn["vec_id"].to_numpy()[:_TRIAL_QUERIES], sample[:_TRIAL_QUERIES]
+    return index._replace(narrowing=_narrowing_for(target_recall, index, *trials, neighbours))
 
 
 def nearest_neighbours(
@@ -160,26 +176,29 @@ def nearest_neighbours(
     gets `neighbours` rows unless there are fewer candidates. Unusable queries get none. A repeated
     row is a candidate each time, while a repeated query id is asked once, with its least vector.
 
-    Each block of at most `numbers_per_block` query components takes one pass over the index. With
+    Each block of at most `numbers_per_block` query components takes one pass over the index. Queries
+    whose narrowed radius held too few rows take a second one with their wide radius. With
     `exhaustive` the radius admits every row, which gives the exact answer to measure recall by.
     """
     length = len(index.coder.centre)
     asked = _usable(queries).where(F.size("embedding") == length)
     asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
 
-    def ranked(candidates: DataFrame) -> DataFrame:
-        rows = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return rows.where(F.col("rank") <= neighbours)
-
-    answers = [ranked(queries.sparkSession.createDataFrame([], _CANDIDATES)).limit(0)]
+    answers = [_ranked(queries.sparkSession.createDataFrame([], _CANDIDATES), neighbours).limit(0)]
     for block in in_blocks(asked, lambda _: length, numbers_per_block):
         ids, points = (np.array(column) for column in zip(*block))
-        codes = index.coder.codes(points)
-        radii = [CODE_BITS if exhaustive else index.radius(code, neighbours) for code in codes]
-        search = partial(_search, ids, points, codes, radii, neighbours)
-        answers.append(materialize(ranked(index.rows.mapInArrow(search, _CANDIDATES)), "nearest"))
-    return reduce(DataFrame.union, answers)
+        wide = narrow = np.full(len(ids), CODE_BITS)
+        if not exhaustive:
+            wide = index.wide_radii(points, neighbours)
+            narrow = np.ceil(wide * index.narrowing).astype(int)
+        found = materialize(_nearest_within(index, ids, points, narrow, neighbours), "nearest")
+        served = found.where(F.col("rank") == neighbours).select("query_id")
+        again = (narrow < wide) & ~np.isin(ids, served.toArrow()["query_id"].to_numpy())
+        if again.any():
+            rest = _nearest_within(index, ids[again], points[again], wide[again], neighbours)
+            found = materialize(found.join(served, "query_id", "left_semi").union(rest), "nearest")
+        answers.append(found)
+    return reduce(DataFrame.union, answers).drop("bits")
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> float:
@@ -227,6 +246,32 @@ def _shortlist_for(recall: float, sample: np.ndarray, codes: np.ndarray, neighbo
     return int(np.quantile(needed, recall, method="higher"))
 
 
+def _narrowing_for(
+    recall: float, index: VectorIndex, ids: np.ndarray, points: np.ndarray, neighbours: int
+) -> float:
+    """The share of the wide radius in which that share of the true neighbours of all rows lie."""
+    if not len(ids):
+        return 1.0
+    exact = _nearest_within(index, ids, points, np.full(len(ids), CODE_BITS), neighbours).collect()
+    wide = dict(zip(ids.tolist(), np.maximum(index.wide_radii(points, neighbours), 1)))
+    needed = [row.bits / wide[row.query_id] for row in exact] or [1.0]
+    return min(float(np.quantile(needed, recall, method="higher")), 1.0)
+
+
+def _nearest_within(
+    index: VectorIndex, ids: np.ndarray, points: np.ndarray, radii: np.ndarray, neighbours: int
+) -> DataFrame:
+    """Each query's nearest rows inside its radius, with the `bits` in which their codes differ."""
+    search = partial(_search, ids, points, index.coder.codes(points), radii.tolist(), neighbours)
+    return _ranked(index.rows.mapInArrow(search, _CANDIDATES), neighbours)
+
+
+def _ranked(candidates: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id", "bits"))
+    rows = candidates.select("query_id", rank.alias("rank"), "vec_id", "score", "bits")
+    return rows.where(F.col("rank") <= neighbours)
+
+
 def _search(
     query_ids: np.ndarray,
     points: np.ndarray,
@@ -238,20 +283,26 @@ def _search(
     """Each query's best candidates among the rows of one task."""
     best_ids = [np.zeros(0, np.int64)] * len(query_ids)
     best_scores = [np.zeros(0)] * len(query_ids)
+    best_bits = [np.zeros(0, np.int32)] * len(query_ids)
     for batch in batches:
         ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], points.shape[1])
-        stored = np.frombuffer(b"".join(batch["code"].to_pylist()), "<u2")
-        tables = MultiIndex(stored.reshape(-1, SUBSTRINGS))
+        stored = np.frombuffer(b"".join(batch["code"].to_pylist()), "<u2").reshape(-1, SUBSTRINGS)
+        tables = MultiIndex(stored)
         for n, query_id in enumerate(query_ids):
             near = tables.within(codes[n], radii[n])
             near = near[ids[near] != query_id]
-            found = np.append(best_ids[n], ids[near])
-            scores = np.append(best_scores[n], _distances(vectors[near], points[n]))
-            kept = np.lexsort((found, scores))[:neighbours]
-            best_ids[n], best_scores[n] = found[kept], scores[kept]
+            scores = _distances(vectors[near], points[n])
+            if len(near) > neighbours:
+                contending = scores <= np.partition(scores, neighbours)[neighbours]
+                near, scores = near[contending], scores[contending]
+            found, scores = np.append(best_ids[n], ids[near]), np.append(best_scores[n], scores)
+            bits = np.append(best_bits[n], bit_distances(stored[near], codes[n]))
+            kept = np.lexsort((bits, found, scores))[:neighbours]
+            best_ids[n], best_scores[n], best_bits[n] = found[kept], scores[kept], bits[kept]
     columns = {
         "query_id": np.repeat(query_ids, [len(found) for found in best_ids]),
         "vec_id": np.concatenate(best_ids),
         "score": np.concatenate(best_scores),
+        "bits": np.concatenate(best_bits),
     }
     yield pa.record_batch(columns)

@@ -63,6 +63,32 @@ def test_recall_against_brute_force_with_an_index_fitted_on_a_sample(spark, kind
     assert found == pytest.approx({(a, b): math.dist(rows[a][1], rows[b][1]) for a, b in found})
 
 
+def test_the_radius_narrows_where_neighbours_are_too_rare_to_show_in_the_sample(spark):
+    chance = np.random.default_rng(2)
+    points = chance.normal(chance.normal(size=(200, 32)).repeat(12, axis=0), 0.1)
+    rows = list(enumerate(points.tolist()))
+    vectors = frame(spark, rows, VECTORS).repartition(3)
+    index = neighbours.build_index(vectors, sample_size=200)
+    nearest = neighbours.nearest_neighbours(index, vectors.where("vec_id % 60 = 0")).collect()
+    exact = {(query_id, vec_id) for query_id, _, vec_id, _ in exact_neighbours(rows, rows[::60])}
+    assert len(nearest) == len(exact)
+    assert len(exact & {(row.query_id, row.vec_id) for row in nearest}) >= 0.95 * len(exact)
+
+    codes = index.coder.codes(points)
+    radius = math.ceil(index.wide_radii(points[:1], 10)[0] * index.narrowing)
+    assert len(neighbours.MultiIndex(codes).probe(codes[0], radius)) < len(rows) / 10
+
+
+def test_a_query_with_too_few_rows_in_its_narrow_radius_gets_the_wide_one(spark):
+    rows = [*enumerate(cloud("sphere", 300).tolist()), *((n, [1.0] * 48) for n in range(300, 320))]
+    vectors = frame(spark, rows, VECTORS)
+    index, queries = neighbours.build_index(vectors), vectors.where("vec_id IN (1, 2, 305)")
+    narrow, wide = (
+        neighbours.nearest_neighbours(index._replace(narrowing=share), queries) for share in (0, 1)
+    )
+    assert narrow.count() == 30 and bag(narrow) == bag(wide)
+
+
 def test_partitions_and_query_blocks_do_not_change_the_result(spark):
     vectors = frame(spark, list(enumerate(cloud("sphere", 600).tolist())), VECTORS)
     first, second = (
