@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, chain
@@ -18,24 +18,37 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never part of a page's text.
 UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea"
+    " title video".split()
 )
 # Elements that the next one of their kind ends.
 SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
-# Elements that group the parts of a page, and elements of running text.
+# Elements that group the parts of a page, headings, and elements of running text.
 SECTION_TAGS = frozenset("article body div main section td".split())
-PROSE_TAGS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS.union("blockquote figcaption p pre".split())
+
+# Names of adverts, which may also stand within a line of text.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+# Names of all the parts around an article.
+CHROME_WORDS = ADVERT_WORDS.union(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    " cookie cookies copyright dialog disclaimer discussion disqus foot footer form gdpr login menu"
+    " modal nav navbar navigation newsletter notice notification overlay pagination popup"
+    " recommended related replies reply respond responses share sharing sidebar signup social"
+    " subscribe toolbar trending widget".split()
+)
+# What is written together with such a name, as in `topnav` and `commentlist`.
+PLACES = "bottom left main page right site sub top user".split()
+CONTAINERS = "area banner bar block box container form list notice section slot unit wrap".split()
 
 # Tags, and words in a class, id or role, by which pages name their parts. The first match holds.
 ROLE_WORDS = {
-    "chrome": frozenset(
-        "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
-        " comment comments complementary consent contentinfo cookie cookies copyright dialog"
-        " disclaimer discussion foot footer form gdpr login menu modal nav navbar navigation"
-        " newsletter notice notification overlay pagination popup promo recommended related replies"
-        " reply respond responses share sharing sidebar signup social sponsor sponsored subscribe"
-        " toolbar trending widget".split()
+    "chrome": CHROME_WORDS.union(
+        (place + word for place in PLACES for word in CHROME_WORDS),
+        (word + container for word in CHROME_WORDS for container in CONTAINERS),
     ),
     "header": frozenset("header masthead topbar".split()),
     "article": frozenset("article entry post story".split()),
@@ -43,9 +56,13 @@ ROLE_WORDS = {
 }
 
 _WORDS_OF_A_STORY = 40
-_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# A name such as `has-sidebar` tells what an element holds, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|and|tag|category)[-_]\S+")
+_WORDS_OF_A_NAME = 3
+# Small letters after a digit, as in `css-1ad3f`, are part of a hash and no word.
+_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|(?:[A-Z]|(?<![a-z\d]))[a-z]+")
+# A name such as `has-sidebar` or `comments-open` tells what an element holds, not what it is.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|and|tag|category)[-_]\S+|[a-z]+[-_](?:open|closed|enabled)\b)"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -86,7 +103,8 @@ def page_blocks(html: str) -> list[Block]:
     unlinked = [n * (1 - linked) for n, linked in zip(words[1:], page.link_densities)]
     headline = [tag == "h1" for tag in page.tags]
 
-    in_chrome = _covered(_chrome(page.elements, unlinked, headline), count)
+    chrome = _chrome(page.elements, unlinked, headline)
+    in_chrome = _covered(chrome + _side_articles(page.elements, unlinked, headline), count)
     in_header = _covered((each for each in page.elements if each.role == "header"), count)
     running = [0 if aside else n for n, aside in zip(unlinked, in_chrome)]
     named_body = _named_body(page.elements, running, headline)
@@ -109,12 +127,14 @@ def page_blocks(html: str) -> list[Block]:
 
 @dataclass
 class _Element:
-    """An element and the blocks `first` up to `end` that lie in it."""
+    """An element, the blocks `first` up to `end` that lie in it, and which tags it holds."""
 
     tag: str
     role: str | None
     first: int
     end: int = 0
+    has_main: bool = False
+    has_article: bool = False
 
     def sum_of(self, running_totals: list[float]) -> float:
         return running_totals[self.end] - running_totals[self.first]
@@ -184,6 +204,9 @@ class _Page(HTMLParser):
                 element.end = len(self.texts)
                 self.elements.append(element)
             self._open.pop()
+            if self._open:
+                self._open[-1].has_main |= element.has_main or element.tag == "main"
+                self._open[-1].has_article |= element.has_article or element.tag == "article"
             self._depths[element.tag] -= 1
             self._unseen -= element.role == "unseen"
             if element.tag == tag:
@@ -203,13 +226,23 @@ def _role(tag: str, attributes: dict[str, str | None], is_block: bool) -> str |
         return None
     if tag in UNSEEN_TAGS or hidden:
         return "unseen"
+    words = [tag, *_names(tag, attributes)]
     if not is_block:
-        return None
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    words = [tag, *map(str.lower, _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", names)))]
+        is_custom_chrome = "-" in tag and tag.rpartition("-")[2] in CHROME_WORDS
+        return "unseen" if is_custom_chrome or not ADVERT_WORDS.isdisjoint(words) else None
     return next((role for role, known in ROLE_WORDS.items() if not known.isdisjoint(words)), None)
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> Iterator[str]:
+    """The words that name an element. An id or label that reads like a title is no name."""
+    for attribute, value in attributes.items():
+        if value and attribute in ("class", "role", "itemprop", "id", "aria-label"):
+            words = _NAME_WORDS.findall(_DESCRIPTIVE_NAME.sub("", value))
+            longest = 1 if tag in HEADING_TAGS else _WORDS_OF_A_NAME
+            if attribute not in ("id", "aria-label") or len(words) <= longest:
+                yield from map(str.lower, words)
+
+
 def _totals(values: Iterable[float]) -> list[float]:
     return list(accumulate(values, initial=0))
 
@@ -228,6 +261,8 @@ def _chrome(elements: list[_Element], words: list[float], headline: list[bool])
     words_before, headlines_before = _totals(words), _totals(headline)
 
     def wraps_article(element: _Element) -> bool:
+        if element.has_main or (element.tag == "form" and element.has_article):
+            return True
         if not element.sum_of(headlines_before):
             return False
         holds_most = element.sum_of(words_before) > words_before[-1] / 2
@@ -236,6 +271,18 @@ def _chrome(elements: list[_Element], words: list[float], headline: list[bool])
     return [each for each in elements if each.role == "chrome" and not wraps_article(each)]
 
 
+def _side_articles(
+    elements: list[_Element], words: list[float], headline: list[bool]
+) -> list[_Element]:
+    """Comments and teasers: the articles without a headline, if one with a headline has a story."""
+    headlines_before = _totals(h1 and n > 0 for h1, n in zip(headline, words))
+    articles = [each for each in elements if each.tag == "article"]
+    others = [each for each in articles if not each.sum_of(headlines_before)]
+    in_articles, in_others = _covered(articles, len(words)), _covered(others, len(words))
+    story = sum(n for n, own, other in zip(words, in_articles, in_others) if own and not other)
+    return others if story >= _WORDS_OF_A_STORY else []
+
+
 def _named_body(elements: list[_Element], words: list[float], headline: list[bool]) -> list[bool]:
     """Which blocks lie under the most specific name that can be believed; none if there is none.
 

@@ -176,8 +176,8 @@ def nearest_neighbours(
     gets `neighbours` rows unless there are fewer candidates. Unusable queries get none. A repeated
     row is a candidate each time, while a repeated query id is asked once, with its least vector.
 
-    Each block of at most `numbers_per_block` query components takes one pass over the index. Queries
-    whose narrowed radius held too few rows take a second one with their wide radius. With
+    Each block of at most `numbers_per_block` query components takes one pass over the index.
+    Queries whose narrowed radius held too few rows take a second one with their wide radius. With
     `exhaustive` the radius admits every row, which gives the exact answer to measure recall by.
     """
     length = len(index.coder.centre)

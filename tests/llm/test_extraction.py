@@ -32,6 +32,8 @@ LAYOUTS = {
     "meaningless names": f"""<div class="c1"><ul>{MENU}</ul></div><div class="c2">
         <div class="c3">{ARTICLE}</div><div class="c4">{CHATTER * 2}</div></div>
         <div>(c) Us</div>""",
+    "unnamed comments and teasers": f"""<article>{ARTICLE}<div><article>{CHATTER}</article></div>
+        </article><article><h1><a href="/next">Read this too</a></h1>{CHATTER}</article>""",
     "nothing but blocks": f"<ul>{MENU}</ul>{ARTICLE}<ul>{MENU}</ul><div>All rights reserved</div>",
 }
 
@@ -67,6 +69,37 @@ def test_teasers_that_are_called_articles_are_not_believed(tree):
         assert main_text(tree, f"<div>{ARTICLE}</div>{others}") == " ".join(STORY)
 
 
+@pytest.mark.parametrize(
+    ("inserted", "kept"),
+    [
+        ('<p>One <span class="advert">buy now</span> sentence.</p>', ["One sentence."]),
+        ('<ins class="adsbygoogle">buy now</ins>', []),
+        (f'<section aria-label="Advertisement">{CHATTER}</section>', []),
+        (f'<ol class="commentlist"><li>{CHATTER}</ol><div id="topad">{CHATTER}</div>', []),
+        (f"<cookie-banner>{CHATTER}</cookie-banner><label>Your name <input></label>", []),
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<section id="effects-on-social-life"><p>Very many.</p></section>', ["Very many."]),
+        ('<p class="css-1ad3f">Styled text.</p>', ["Styled text."]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+    ],
+)
+def test_within_an_article_only_chrome_is_dropped(tree, inserted, kept):
+    html = f"<article>{ARTICLE}{inserted}<p>{STORY[1]}</p></article>"
+    assert main_text(tree, html) == " ".join([*STORY, *kept, STORY[1]])
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="post comments-open">{}</div>',
+        "<form><article>{}</article></form>",
+        '<div class="sidebar-layout"><main>{}</main></div>',
+    ],
+)
+def test_an_article_without_a_headline_survives_a_wrapper_named_like_chrome(tree, wrapper):
+    assert main_text(tree, wrapper.format(ARTICLE.replace("h1", "h2"))) == " ".join(STORY)
+
+
 def test_the_tree_asks_about_words_and_links_of_neighbours(tree):
     assert features_used(tree) >= {
         "words",
