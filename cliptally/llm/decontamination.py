@@ -1,19 +1,19 @@
 """Finding the passages of benchmark items inside training documents.
 
-A window of an item's size slides over every word of every text, and each position gets the SimHash
+A window sized for each item slides over every word of every text; each position gets the SimHash
 of the words under it. A multi-index of four 16-bit blocks returns every item fingerprint within a
 Hamming radius of the window's. Each such candidate is then verified by its weighted-shingle
 similarity: the share of the item's shingle weight that the passage holds. A shingle weighs less
 the more items have it, so the wording that a benchmark repeats in all its questions counts little.
 
-Case, punctuation and layout are ignored, and a verbatim passage is always found. The fingerprint
-is of single words, which an edit disturbs far less than shingles, so a lightly edited passage is
-found too unless it falls outside the radius.
+Case, punctuation and layout are ignored. A verbatim passage is always found, also with its ends cut
+off, as long as it is similar enough. The fingerprint is of single words, which an edit disturbs far
+less than shingles, so a lightly edited passage is found too unless it falls outside the radius.
 
-Items whose sizes lie within `SIZE_TOLERANCE` of each other share one window, so the work per word
-of text grows with the logarithm of the item sizes and not with their number. It is the size of the
-smallest of them without its first and last word, which may have run into the text around them. An
-item is filed under each of its stretches of that size.
+An item's window is no longer than the shortest passage that can be similar enough to it, and the
+item is filed under each of its stretches of that size. Items whose shortest passages lie within
+`SIZE_TOLERANCE` of each other share one window, so the number of windows per word of text grows
+with the logarithm of the item sizes and not with their number.
 """
 
 from collections.abc import Iterator, Mapping
@@ -160,13 +160,15 @@ class ItemIndex:
         words = plain_words(texts)
         hashes = word_hashes(words)
         self._item_ids, self._matching, self._sizes = item_ids, matching, words.counts()
-        self._classes = list(self._size_classes(np.split(hashes, words.bounds[1:-1])))
 
         items, shingles = _shingles(hashes, words.bounds[:-1], words.bounds[1:], matching)
         self._keys, once = np.unique(_shingle_keys(shingles, items), return_index=True)
         weights = 1 / np.array([shared.get(shingle, 1) for shingle in shingles[once].tolist()])
         self._shares = weights / np.bincount(items[once], weights)[items[once]]
 
+        shortest = self._shortest_passages(items[once])
+        self._classes = list(self._size_classes(np.split(hashes, words.bounds[1:-1]), shortest))
+
     def passages(self, texts: pa.Array) -> pa.Array:
         """For each text, the best passage of each item that it holds."""
         words = plain_words(texts)
@@ -189,13 +191,24 @@ class ItemIndex:
         bounds = np.searchsorted([owner for owner, _ in found], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
-    def _size_classes(self, item_hashes: list[np.ndarray]) -> Iterator[_SizeClass]:
+    def _shortest_passages(self, owners: np.ndarray) -> np.ndarray:
+        """For each item, the fewest words that have room for enough of its heaviest shingles."""
+        order = np.lexsort((-self._shares, owners))
+        bounds = np.searchsorted(owners[order], np.arange(1, len(self._sizes)))
+        too_few = [
+            np.searchsorted(shares.cumsum().round(9), self._matching.min_similarity)
+            for shares in np.split(self._shares[order], bounds)
+        ]
+        return np.array(too_few) + self._matching.shingle_words
+
+    def _size_classes(
+        self, item_hashes: list[np.ndarray], shortest: np.ndarray
+    ) -> Iterator[_SizeClass]:
         waiting = np.flatnonzero(self._sizes >= self._matching.shingle_words)
         while len(waiting):
-            smallest = int(self._sizes[waiting].min())
-            close = self._sizes[waiting] <= smallest * SIZE_TOLERANCE
+            size = int(shortest[waiting].min())
+            close = shortest[waiting] <= size * SIZE_TOLERANCE
             members, waiting = waiting[close], waiting[~close]
-            size = max(smallest - 2, self._matching.shingle_words)
             prints = [RollingSimHash(item_hashes[n], size).fingerprints(size) for n in members]
             owners, offsets = spread_ranges(np.zeros_like(members), self._sizes[members] - size + 1)
             index = RadiusIndex(np.concatenate(prints), self._matching.radius)

@@ -98,6 +98,26 @@ def test_edited_passages_get_the_similarity_of_an_exhaustive_search():
     assert found >= 34
 
 
+@pytest.mark.parametrize("words_around", [0, 20])
+@pytest.mark.parametrize("shared_words", [0, 30])
+@pytest.mark.parametrize("min_similarity", [0.6, 0.8])
+def test_passages_with_cut_ends_are_found_as_by_an_exhaustive_search(
+    words_around, shared_words, min_similarity
+):
+    instructions = prose("instructions", shared_words)
+    items = [(size, f"{instructions} {prose(size, size)}") for size in (19, 24, 52, 59)]
+    for item_id, item in items:
+        words = item.split()
+        for cut in (1, 3, 5, 9, 10, 11, 12, 18):
+            for part in (words[cut:], words[:-cut], words[cut // 2 : -cut // 2]):
+                text = " ".join([prose(1, words_around), *part, prose(2, words_around)])
+                expected = round(best_similarity(text, item, items), 9)
+                found = passages_in(text, items, Matching(min_similarity=min_similarity))
+                assert (item_id in found) == (expected >= min_similarity)
+                if item_id in found:
+                    assert found[item_id][0] == pytest.approx(expected)
+
+
 def test_the_same_words_in_another_order_are_no_match():
     assert passages_in(" ".join(reversed(ITEMS[3][1].split())), ITEMS) == {}
 
