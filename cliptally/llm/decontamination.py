@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 from cliptally.llm.frames import working_name
 from cliptally.llm.hamming import Postings, bit_flips, spread_ranges, substring_radii
 from cliptally.llm.sampling import in_blocks
-from cliptally.llm.text import Words, map_texts, plain_words
+from cliptally.llm.text import Words, map_texts, words_or_characters
 from cliptally.sources.scratch import materialize
 
 SIZE_TOLERANCE = 1.2
@@ -59,9 +59,10 @@ def find_benchmark_passages(
 
     `items` has a whole-number `item_id` and a `text`. `passages` lists every item found in the
     document, by id, with its best similarity and the first word (from 0) of the earliest passage
-    that reaches it. Null and empty texts are clean, and so is everything if there are no items. An
-    item shorter than one shingle matches nothing, a repeated item counts once, and null ids are
-    reported as they are.
+    that reaches it. In a script without spaces, such as Chinese, each character is a word. Null and
+    empty texts are clean, and so is everything if there are no items. An item shorter than one
+    shingle matches wherever all its words stand in a row, and one without words matches nothing. A
+    repeated item counts once, and null ids are reported as they are.
 
     An index holds at most `index_characters` of item text, or one item, and is sent to every task.
     A larger benchmark takes one pass over the documents per index. No text is ever shuffled.
@@ -92,8 +93,9 @@ def word_hashes(words: Words) -> np.ndarray:
 
 def distinct_shingles(texts: pa.Array, matching: Matching) -> pa.Array:
     """For each text, a list of the hashes of its distinct shingles."""
-    words = plain_words(texts)
-    found = _shingles(word_hashes(words), words.bounds[:-1], words.bounds[1:], matching)
+    words = words_or_characters(texts)
+    widths = _shingle_widths(words, matching)
+    found = _shingles(word_hashes(words), words.bounds[:-1], words.bounds[1:], widths)
     owners, shingles = np.unique(np.stack(found), axis=1)
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), shingles)
 
@@ -157,11 +159,12 @@ class ItemIndex:
     def __init__(
         self, item_ids: pa.Array, texts: pa.Array, shared: Mapping[int, int], matching: Matching
     ):
-        words = plain_words(texts)
+        words = words_or_characters(texts)
         hashes = word_hashes(words)
         self._item_ids, self._matching, self._sizes = item_ids, matching, words.counts()
+        self._widths = _shingle_widths(words, matching)
 
-        items, shingles = _shingles(hashes, words.bounds[:-1], words.bounds[1:], matching)
+        items, shingles = _shingles(hashes, words.bounds[:-1], words.bounds[1:], self._widths)
         self._keys, once = np.unique(_shingle_keys(shingles, items), return_index=True)
         weights = 1 / np.array([shared.get(shingle, 1) for shingle in shingles[once].tolist()])
         self._shares = weights / np.bincount(items[once], weights)[items[once]]
@@ -171,7 +174,7 @@ class ItemIndex:
 
     def passages(self, texts: pa.Array) -> pa.Array:
         """For each text, the best passage of each item that it holds."""
-        words = plain_words(texts)
+        words = words_or_characters(texts)
         hashes = word_hashes(words)
         best = {}
         for owners, items, starts in self._candidates(hashes, words.bounds):
@@ -199,12 +202,12 @@ class ItemIndex:
             np.searchsorted(shares.cumsum().round(9), self._matching.min_similarity)
             for shares in np.split(self._shares[order], bounds)
         ]
-        return np.array(too_few) + self._matching.shingle_words
+        return np.array(too_few) + self._widths
 
     def _size_classes(
         self, item_hashes: list[np.ndarray], shortest: np.ndarray
     ) -> Iterator[_SizeClass]:
-        waiting = np.flatnonzero(self._sizes >= self._matching.shingle_words)
+        waiting = np.flatnonzero(self._sizes)
         while len(waiting):
             size = int(shortest[waiting].min())
             close = shortest[waiting] <= size * SIZE_TOLERANCE
@@ -230,7 +233,7 @@ class ItemIndex:
     def _similarities(
         self, hashes: np.ndarray, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        passages, shingles = _shingles(hashes, firsts, ends, self._matching)
+        passages, shingles = _shingles(hashes, firsts, ends, self._widths[items])
         keys = _shingle_keys(shingles, items[passages])
         slots = np.searchsorted(self._keys, keys) % len(self._keys)
         shared = np.unique((passages * len(self._keys) + slots)[self._keys[slots] == keys])
@@ -276,15 +279,21 @@ def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+def _shingle_widths(items: Words, matching: Matching) -> np.ndarray:
+    """The words per shingle of each item. An item too short for a full one is its own shingle."""
+    return items.counts().clip(1, matching.shingle_words)
+
+
 def _shingles(
-    hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, matching: Matching
+    hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, widths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """(number of the stretch, signed hash) for each shingle of the given stretches of words."""
-    counts = np.maximum(ends - firsts - matching.shingle_words + 1, 0)
+    counts = np.maximum(ends - firsts - widths + 1, 0)
     stretches, places = spread_ranges(firsts, counts)
-    shingles = np.zeros(len(places), np.uint64)
-    for offset in range(matching.shingle_words):
-        shingles = shingles * _ODD_MULTIPLIER + hashes[places + offset]
+    shingles, widths = np.zeros(len(places), np.uint64), widths[stretches]
+    for offset in range(widths.max(initial=0)):
+        longer = shingles * _ODD_MULTIPLIER + hashes.take(places + offset, mode="clip")
+        shingles = np.where(offset < widths, longer, shingles)
     return stretches, shingles.view(np.int64)
 
 

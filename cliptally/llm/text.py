@@ -13,6 +13,11 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**21
 
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\pM*"
+)
+
 
 class Words(NamedTuple):
     """The words of some texts. Those of text `i` are `vocabulary[ids[bounds[i]:bounds[i + 1]]]`."""
@@ -59,6 +64,17 @@ def plain_words(texts: pa.Array, digits: bool = True) -> Words:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), other_characters, " "))
 
 
+def words_or_characters(texts: pa.Array) -> Words:
+    """Like `plain_words`, but in a script without spaces each character is a word."""
+    runs = plain_words(texts)
+    if not matches(runs.vocabulary, _UNSPACED_CHARACTER).any():
+        return runs
+    parts = split_words(pc.replace_substring_regex(runs.vocabulary, _UNSPACED_CHARACTER, r" \0 "))
+    in_order = pa.LargeListArray.from_arrays(parts.bounds, parts.ids).take(runs.ids)
+    bounds = in_order.offsets.to_numpy()[runs.bounds]
+    return Words(parts.vocabulary, in_order.values.to_numpy(), bounds)
+
+
 def matches(texts: pa.Array, pattern: str) -> np.ndarray:
     """Whether each text holds a match of a regular expression."""
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)

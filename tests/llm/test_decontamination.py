@@ -118,6 +118,32 @@ def test_passages_with_cut_ends_are_found_as_by_an_exhaustive_search(
                     assert found[item_id][0] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4])
+def test_an_item_shorter_than_a_shingle_matches_only_as_a_whole(size):
+    words = ["name", "the", "largest", "moon"][:size]
+    items = [*ITEMS, (9, " ".join(words)), (10, "?!")]
+    assert passages_in(" ".join(words), items) == {9: (1.0, 0)}
+    assert passages_in(" ".join([ITEMS[1][1], *words]), items) == {1: (1.0, 0), 9: (1.0, 14)}
+    assert passages_in(" ".join([*words[:-1], "other"]), items) == {}
+    assert bool(passages_in(" ".join(reversed(words)), items)) == (size == 1)
+
+
+# Questions made up for the test.
+@pytest.mark.parametrize(
+    "item",
+    [
+        "小明有三个苹果，又买了五个，现在他一共有多少个苹果",
+        "スーパーでりんごを三つ買いました。全部でいくらですか",
+        "แมวของฉันชอบกินปลาทูทอดในตอนเช้าหรือไม่",
+    ],
+)
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence(item):
+    items = [*ITEMS, (9, item)]
+    assert passages_in(f"two words 请问{item}谢谢", items) == {9: (1.0, 4)}
+    assert list(passages_in(f"请问{item[2:]}谢谢", items)) == [9]
+    assert passages_in(f"请问{item[:10]}谢谢{ITEMS[1][1]}", items).keys() == {1}
+
+
 def test_the_same_words_in_another_order_are_no_match():
     assert passages_in(" ".join(reversed(ITEMS[3][1].split())), ITEMS) == {}
 
@@ -136,9 +162,10 @@ def test_wording_that_all_items_share_counts_little_in_every_index(spark, index_
 @pytest.mark.parametrize("index_characters", [400, decontamination.INDEX_CHARACTERS])
 def test_every_row_gets_its_passages_in_one_pass_or_several(spark, index_characters):
     first_half, second_half = ITEMS[3][1][:110], ITEMS[3][1][110:]
-    clean = [*odd_texts(), (1, first_half), (2, second_half), (3, "too short to match")]
+    clean = [*odd_texts(), (1, first_half), (2, second_half), (3, "short, too")]
     both = (4, f"{ITEMS[4][1]} {ITEMS[1][1]} {ITEMS[1][1]}")
     leaked = [both, both, (5, f"{long_text()} {ITEMS[2][1]}"), (None, prose("unnamed", 9))]
+    leaked += [(6, "too short to match"), (7, "一二too short")]
     odd_items = [ITEMS[1], (10, None), (11, ""), (12, "too short"), (None, prose("unnamed", 9))]
     items = frame(spark, ITEMS + odd_items, ITEM_SCHEMA)
     docs = with_clashing(texts(spark, clean + leaked), "passages", "contaminated").coalesce(1)
@@ -149,6 +176,8 @@ def test_every_row_gets_its_passages_in_one_pass_or_several(spark, index_charact
             *((doc_id, False, []) for doc_id, _ in clean),
             *[(4, True, [(1, 1.0, 47), (4, 1.0, 0)])] * 2,
             (5, True, [(2, 1.0, 400_000)]),
+            (6, True, [(12, 1.0, 0)]),
+            (7, True, [(12, 1.0, 2)]),
             (None, True, [(None, 1.0, 0)]),
         ]
     )
