@@ -2,7 +2,8 @@
 
 The mix is a sequence of blocks. Each goes to the source with the highest quotient
 `target / (2 * blocks so far + 1)`, and every run of `blocks_per_shard` of them is a shard. So each
-shard has whole-number quotas that mirror the targets, and the roundings never add up.
+shard has whole-number quotas that mirror the targets, and the roundings never add up. A source's
+last block holds only the words that its target still lacks.
 
 Only then are blocks selected. A source's documents are laid end to end in a seeded order, again
 and again, and cut into blocks; the source fills its quotas with consecutive blocks from a seeded
@@ -40,9 +41,9 @@ class Recipe(NamedTuple):
     `total_share` times the words of the input by weight, but none is used more than `max_repeats`
     times; what it cannot supply is shared among the others.
 
-    A source meets its target to within about one block of `block_words` words. By default blocks
-    are small enough for `BLOCKS_OF_SMALLEST_SOURCE`, as far as `MAX_SMALL_BLOCKS` in all allow, and
-    never above `MAX_BLOCK_WORDS`.
+    A source meets its target to the nearest word. `block_words` sets how finely the sources are
+    spread over the shards. By default blocks are small enough for `BLOCKS_OF_SMALLEST_SOURCE`, as
+    far as `MAX_SMALL_BLOCKS` in all allow, and never above `MAX_BLOCK_WORDS`.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -92,7 +93,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
 
     targets, supplies = table["target"].to_numpy(), table["supply"].to_numpy()
-    blocks = round(np.minimum(targets / block_words, supplies).sum())
+    blocks = int(supplies.sum())
     shards = docs.sparkSession.range(math.ceil(blocks / recipe.blocks_per_shard))
     quotas = shards.mapInArrow(
         partial(_shard_quotas, targets, supplies, blocks, recipe.blocks_per_shard),
@@ -195,7 +196,7 @@ def _check(recipe: Recipe) -> None:
 
 
 def _source_table(sized: DataFrame, recipe: Recipe) -> tuple[pa.Table, int]:
-    """A row per source with its target and its `supply` of blocks, and the words per block."""
+    """A row per source with its target and the `supply` of blocks for it, and the block size."""
     totals = dict(sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources; group them more coarsely")
@@ -211,13 +212,15 @@ def _source_table(sized: DataFrame, recipe: Recipe) -> tuple[pa.Table, int]:
     wanted = targets[targets > 0].min(initial=math.inf) / BLOCKS_OF_SMALLEST_SOURCE
     affordable = max(math.ceil(targets.sum() / MAX_SMALL_BLOCKS), 1)
     block_words = recipe.block_words or int(min(max(wanted, affordable), MAX_BLOCK_WORDS))
+    target_words = np.rint(targets).astype(np.int64)
     columns = {
         "name": pa.array(names, pa.string()),
         "source_no": np.arange(len(names)),
         "source_size": sizes,
         "words_before": np.cumsum(sizes) - sizes,
         "target": targets,
-        "supply": np.where(targets > 0, caps // block_words, 0),
+        "target_words": target_words,
+        "supply": (target_words + block_words - 1) // block_words,
     }
     return pa.table(columns), block_words
 
@@ -244,7 +247,7 @@ def _shard_quotas(
 
 
 def _block_pieces(documents: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
-    """The words of each document in each block that its source can supply."""
+    """The words of each document in each block that its source supplies."""
     order = [F.col("source_no"), F.xxhash64(F.lit(recipe.seed), "key"), F.col("row_no")]
     size, block, start = F.col("size"), F.col("block"), F.col("start")
     filled = documents.where(size > 0).drop("source", "target")
@@ -254,7 +257,7 @@ def _block_pieces(documents: DataFrame, block_words: int, recipe: Recipe) -> Dat
     skipped = F.pmod(F.xxhash64(F.lit(recipe.seed), "name"), blocks_per_lap) * block_words
     in_source = F.col("words_so_far") - size - F.col("words_before")
     first = F.greatest(start, F.lit(0))
-    end = F.least(start + size, F.col("supply") * block_words)
+    end = F.least(start + size, F.col("target_words"))
     touched = F.sequence(F.floor(first / block_words), F.floor((end - 1) / block_words))
     first_in_block = F.greatest(start, block * block_words)
     return (
@@ -268,6 +271,6 @@ def _block_pieces(documents: DataFrame, block_words: int, recipe: Recipe) -> Dat
             "key",
             "lap",
             (first_in_block - start).alias("first_word"),
-            (F.least(start + size, (block + 1) * block_words) - first_in_block).alias("words"),
+            (F.least(end, (block + 1) * block_words) - first_in_block).alias("words"),
         )
     )
