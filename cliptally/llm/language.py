@@ -96,15 +96,19 @@ def fit_language_model(
     max_examples: int = MAX_EXAMPLES,
     target_precision: float = TARGET_PRECISION,
     seed: int = 0,
+    example_characters: int | None = EXAMPLE_CHARACTERS,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of at most `max_examples` rows, shared among the languages.
 
-    Each example is a draw of words from all over its text, up to `EXAMPLE_CHARACTERS`. Rows with a
-    null language or without a letter teach nothing, and repeated rows count once. With no example
-    at all, every text is undetermined. Predictions are accepted from the least score, a half or
-    more, at which `target_precision` of the accepted held-back snippets are right.
+    Each example is a draw of words from all over its text, up to `example_characters`, or all its
+    words if that is None. Rows with a null language or without a letter teach nothing, and repeated
+    rows count once. With no example at all, every text is undetermined. Predictions are accepted
+    from the least score, a half or more, at which `target_precision` of the accepted held-back
+    snippets are right.
     """
-    sample = _training_sample(docs, max_examples, seed).to_pylist()
+    if example_characters is not None and example_characters < 1:
+        raise ValueError("an example needs at least one character")
+    sample = _training_sample(docs, max_examples, example_characters, seed).to_pylist()
     languages = sorted({row["lang"] for row in sample}) or [UNDETERMINED]
     examples = []
     for row in sample:
@@ -151,7 +155,9 @@ def subword_buckets(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets[wanted].astype(np.intp), np.append(0, ends)
 
 
-def _training_sample(docs: DataFrame, max_examples: int, seed: int) -> pa.Table:
+def _training_sample(
+    docs: DataFrame, max_examples: int, characters: int | None, seed: int
+) -> pa.Table:
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
@@ -164,8 +170,9 @@ def _training_sample(docs: DataFrame, max_examples: int, seed: int) -> pa.Table:
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
         for text, ids in zip(texts, np.split(words.ids, words.bounds[1:-1])):
             random = np.random.default_rng([seed, zlib.crc32(text.as_buffer())])
-            chosen = random.choice(ids, min(len(ids), EXAMPLE_CHARACTERS // 2), replace=False)
-            drawn.append(" ".join(vocabulary[chosen])[:EXAMPLE_CHARACTERS])
+            count = len(ids) if characters is None else min(len(ids), (characters + 1) // 2)
+            chosen = random.choice(ids, count, replace=False)
+            drawn.append(" ".join(vocabulary[chosen])[:characters])
         return pa.array(drawn, pa.string())
 
     chosen = labelled.where((uniform(seed, "text") <= share) & F.col("text").rlike(r"\p{L}"))

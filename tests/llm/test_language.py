@@ -95,6 +95,24 @@ def test_a_small_sample_keeps_rare_languages_and_ignores_partitioning(spark):
     assert np.array_equal(first.embeddings, second.embeddings)
 
 
+def test_the_length_of_an_example_is_a_parameter(spark, monkeypatch):
+    row, split, examples = written(0, 400), language.subword_buckets, []
+
+    def recorded(words):
+        examples.append(words)
+        return split(words)
+
+    monkeypatch.setattr(language, "subword_buckets", recorded)
+    docs = frame(spark, [row], LABELLED)
+    for characters in (1, 1000, None):
+        language.fit_language_model(docs, example_characters=characters)
+    shortest, longer, whole = examples
+    assert len(" ".join(shortest)) == 1 and len(" ".join(longer)) in (999, 1000)
+    assert sorted(whole) == sorted(row[1].split())
+    with pytest.raises(ValueError):
+        language.fit_language_model(docs, example_characters=0)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     untrained = language.fit_language_model(frame(spark, [], LABELLED))
     assert predict(untrained, "words") == [{"lang_pred": "und", "score": 0, "accepted": False}]
