@@ -75,7 +75,9 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """(message_id, rejected_text) of the damaged messages. No field of any event is converted."""
-    rejects = unpack_messages(messages, fields=()).where(is_reject())
+    # `is_reject` picks the same rows, but Spark would move that test in front of the parsing, with
+    # a parser of its own, and compute a derived `value` anew in each place where that uses it.
+    rejects = unpack_messages(messages, fields=()).where(~is_event())
     return rejects.select("message_id", "rejected_text")
 
 

@@ -5,11 +5,13 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from cliptally import schemas
 from cliptally.jobs.quarantine import screen_messages
 from cliptally.operators import messages
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import FIRST_BATCH, as_object, bag, frame
+from tests.support import FIRST_BATCH, as_object, bag, frame, plan_of, write_rows
 
 STRING = re.compile(r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'""", re.DOTALL)
 
@@ -110,6 +112,23 @@ def test_screening_quarantines_rejected_text_unchanged(spark, tmp_path):
     assert bag(quarantine.select("message_id", "rejected_text")) == bag(list(enumerate(texts))[5:])
 
 
+def test_every_delivery_of_a_damaged_message_is_a_reject(spark):
+    sound = [(1, None, text) for text in (None, "1", "[]", "{}", "[{}, {}]")]
+    broken = [(1, None, "[{"), (1, None, "[{"), (2, None, ""), (None, None, "[{}, null]")]
+    rejects = messages.rejected_messages(frame(spark, sound + broken, schemas.MESSAGE))
+    assert bag(rejects) == bag((message_id, text) for message_id, _, text in broken)
+
+
+def test_looking_for_rejects_prepares_and_parses_each_text_once(spark, tmp_path):
+    rows = [(0, None, "[{}]\r"), (1, None, "[{\r")]
+    lines = spark.read.parquet(write_rows(tmp_path / "log.parquet", rows, schemas.MESSAGE))
+    rejects = messages.rejected_messages(lines.withColumn("value", F.rtrim("value", F.lit("\r"))))
+    plan = plan_of(rejects, "formatted")
+    assert plan.count("rtrim(") == 1
+    assert sum("from_json" in step for step in plan.split("\n\n")) == 1
+    assert rejects.collect() == [(1, "[{")]
+
+
 def test_only_unquoted_python_words_are_mended(spark):
     long_list = "[" + "{'clip': 'it\\'s', 'timestamp': 1.5}, " * 50_000
     cases = {
