@@ -104,9 +104,13 @@ def publisher_increments(events: DataFrame, kept: Sequence[str] = ()) -> DataFra
     return events.select(*kept, "publisher_id", "viewable_time", _counted())
 
 
-def clip_increments(new_pairs: DataFrame) -> DataFrame:
-    """What each pair seen for the first time adds to its publisher's `unique_clips_count`."""
-    return new_pairs.drop("clip").withColumn("unique_clips_count", F.lit(1).cast("long"))
+def clip_increments(rows: DataFrame, is_new_pair: Column | None = None) -> DataFrame:
+    """What each pair seen for the first time adds to its publisher's `unique_clips_count`.
+
+    Every row is such a pair, unless `is_new_pair` picks some; the others then stay and add nothing.
+    """
+    added = F.lit(1) if is_new_pair is None else F.when(is_new_pair, 1)
+    return rows.withColumn("unique_clips_count", added.cast("long")).drop("clip")
 
 
 def merge_publisher_totals(*parts: DataFrame, within: Sequence[str] = ()) -> DataFrame:

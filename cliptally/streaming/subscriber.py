@@ -93,7 +93,8 @@ def _hand_over(store: SnapshotStore, version: Version, location: str) -> DataFra
 
 def _add_update(store: SnapshotStore, handed_over: int, draft: Draft, update: DataFrame) -> None:
     new_pairs = statistics.clip_pairs(update.where("is_new"))
-    totals = update.where(merge.is_publisher_total() | F.col("country").isNotNull())
+    is_pair = F.col("clip").isNotNull()
+    is_total = merge.is_publisher_total() | F.col("country").isNotNull()
     follows_batch = draft.previous.number > draft.settings.get(_STREAMED_THROUGH, 0)
     if follows_batch and draft.previous.number != handed_over:
         raise ValueError("another job advanced the snapshot while the subscriber ran; restart it")
@@ -103,11 +104,13 @@ def _add_update(store: SnapshotStore, handed_over: int, draft: Draft, update: Da
     if follows_batch:
         with draft.read_bucketed(CLIPS) as known:
             new_pairs = draft.write(CLIPS, merge.new_clip_pairs(new_pairs, known))
+        changes = merge.stack(update.where(is_total), new_pairs)
     else:
-        new_pairs = draft.write(CLIPS, new_pairs)
+        draft.write(CLIPS, new_pairs)
+        changes = update.where(is_total | (is_pair & F.col("is_new")))
 
-    restated = totals.withColumn("as_of_version", F.lit(draft.number))
-    streamed = STREAMED.combine(merge.stack(restated, merge.clip_increments(new_pairs)))
+    restated = changes.withColumn("as_of_version", F.when(is_total, draft.number))
+    streamed = STREAMED.combine(merge.clip_increments(restated, is_pair))
     draft.write_all({STREAMED: streamed, REJECTS: update.dropna(subset="rejected_text")})
     draft.settings[_STREAMED_THROUGH] = draft.number
 

@@ -176,6 +176,20 @@ def message(number, events):
     return number, None, json.dumps(list(map(as_object, events)))
 
 
+def test_missing_and_repeated_clips_add_nothing_to_a_set(spark, deployment):
+    odd = [event(clip=None), event(publisher_id=None), event(None, publisher_id="02"), (None,) * 6]
+    deployment.deliver([message(1, [event(), event(), *odd])], schemas.MESSAGE)
+    deployment.deliver([message(2, [event(), event(clip=""), *odd])], schemas.MESSAGE)
+    deployment.run(subscriber.follow_snapshot)
+    assert bag(snapshot_rows(spark, deployment.output)) == bag(
+        [
+            ("publisher", "01", "all", 6.0, 6, 2, 1),
+            ("publisher", "02", "all", 2.0, 2, 0, 2),
+            ("country", "IT", "night", None, 10, None, None),
+        ]
+    )
+
+
 @pytest.mark.parametrize("interrupted", [False, True])
 def test_batch_steps_may_come_between_runs_of_the_subscriber(spark, deployment, interrupted):
     """Each side brings a clip that the other has, and neither alone makes 03 the leader."""

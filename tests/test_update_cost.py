@@ -49,7 +49,16 @@ def replay_dates(spark, folder, dates):
         replay_message_log(frame(spark, rows, schemas.MESSAGE), str(folder / f"replay-{dates}"))
 
 
+def receive_new_clips(spark, folder):
+    events = [as_object(event(clip=str(number))) for number in range(SMALL)]
+    write_rows(folder / "in/1.parquet", [(1, None, json.dumps(events))], schemas.MESSAGE)
+    source, state, output = (str(folder / part) for part in ("in", "state", "out"))
+    with measured_as(spark, "new clips"):
+        follow_snapshot(spark, source, state, output, CATCH_UP).awaitTermination()
+
+
 def run_steps(spark, folder):
+    receive_new_clips(spark, folder / "new-clips")
     for size in (SMALL, LARGE):
         add_one_event(spark, folder / str(size), size)
     for dates in (2, 12):
@@ -70,6 +79,11 @@ def test_one_event_costs_the_same_on_a_state_a_hundred_times_larger(tasks, strea
     assert all(0 < rows < 30 for rows in large)
 
 
+def test_the_subscriber_does_not_read_back_the_pairs_that_it_writes(tasks):
+    assert sum(task.rows_written for task in tasks["new clips"]) >= SMALL
+    assert sum(task.rows_read for task in tasks["new clips"]) < 30
+
+
 def test_a_replay_runs_as_many_jobs_for_many_dates_as_for_few(tasks):
     few, many = ({task.job for task in tasks[f"replay {dates}"]} for dates in (2, 12))
     assert len(few) == len(many)
