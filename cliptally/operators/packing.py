encode_event_batches: shuffle small batches only once

Symptom: Encoding 62 MB of events wrote and read 276 MB of shuffle.
Evidence: Every event was shuffled twice, by lane to be numbered (134 MB) and by message to be packed (143 MB), although only a large batch needs to be spread over lanes.
Fix: Number and pack a batch of up to 16,384 events in one task. Larger batches keep the lanes, and all batches do if the large ones hold most events or reach 10,000. Each message holds the same events as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 376 s, shuffle 2.77 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1286 -> 1174 s, shuffle 16.60 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 4.72 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 304 -> 394 s, shuffle 2.75 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.26 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -18,6 +18,9 @@ EVENTS_PER_MESSAGE = 10_000
 
 _FEWEST_MESSAGES_PER_TASK = 4
 _MOST_LANES_PER_BATCH = 2**20
+# A quarter of a full lane, so a batch that stays in one piece never weighs more than a lane may.
+_MOST_EVENTS_IN_SMALL_BATCH = 2**14
+_MOST_LISTED_BATCHES = 10_000
 
 
 def pack_events(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:
@@ -67,34 +70,65 @@ def pack_partitions(events: DataFrame, events_per_message: int = EVENTS_PER_MESS
 def pack_batches(log: DataFrame, events_per_message: int, lane: Column | None = None) -> DataFrame:
     """(batch_id, message_no, event_count, value): each batch in full messages and a last short one.
 
-    Filling every message means numbering a batch's events, and one numbering would be one task.
-    Events are therefore dealt into lanes that are numbered side by side. A first pass counts the
-    rows of each lane, which tells every lane where its numbers start within the batch.
+    Filling every message means numbering a batch's events. A small batch is shuffled once, to the
+    task that both numbers and packs it. A large one would overload that task, so it is numbered in
+    lanes side by side and then shuffled again into messages. The call counts the batches to tell
+    the two apart; either way gives the same messages. Rows without a batch give none.
 
-    `lane` must give a row the same value in both passes and yet spread identical rows. For a log
+    `lane` must give a row the same value in every pass and yet spread identical rows. For a log
     that is read straight from Parquet, pass `file_stretch()`; any other is written out first.
     """
     _require_message_size(events_per_message)
     if lane is None:
         log, lane = materialize(log, "unpacked"), file_stretch()
     lane = F.pmod(F.xxhash64(lane), _MOST_LANES_PER_BATCH)
-    laned = log.select("batch_id", lane.alias("lane"), *EVENT_FIELDS)
+    laned = log.select("batch_id", lane.alias("lane"), *EVENT_FIELDS).where("batch_id IS NOT NULL")
 
+    def messages(numbered: DataFrame) -> DataFrame:
+        message_no = F.floor(F.col("place") / events_per_message) + 1
+        return numbered.groupBy("batch_id", message_no.cast("int").alias("message_no")).agg(
+            F.count("*").alias("event_count"), event_list_json().alias("value")
+        )
+
+    in_lanes = _goes_in_lanes(laned)
+    whole = laned.where(~in_lanes).withColumn("place", _place_within("batch_id"))
+    return messages(whole).unionByName(messages(_number_in_lanes(laned.where(in_lanes))))
+
+
+def _goes_in_lanes(log: DataFrame) -> Column:
+    """Whether a row's batch is a large one, as a list of ids by which scans can skip row groups.
+
+    All batches go in lanes if the large ones are too many to list, or if they hold most events,
+    since the small ones are then not worth a scan of their own.
+    """
+    id_if_large = F.when(F.col("count") > _MOST_EVENTS_IN_SMALL_BATCH, F.col("batch_id"))
+    sizes = log.groupBy("batch_id").count().groupBy(id_if_large).sum("count")
+    large = dict(sizes.take(_MOST_LISTED_BATCHES + 1))
+    too_many = len(large) > _MOST_LISTED_BATCHES
+    events_in_small = large.pop(None, 0)
+    if too_many or sum(large.values()) > events_in_small:
+        return F.lit(True)
+    return F.col("batch_id").isin(list(large))
+
+
+def _number_in_lanes(laned: DataFrame) -> DataFrame:
+    """Add each event's `place` in its batch. The lanes' sizes tell each where its places start."""
     earlier_lanes = Window.partitionBy("batch_id").orderBy("lane")
     start = count_sum(F.col("count"), earlier_lanes.rowsBetween(Window.unboundedPreceding, -1))
     starts = laned.groupBy("batch_id", "lane").count().withColumn("start", start).drop("count")
-
-    # Ordering by every field makes a retried task number its rows as the lost one did.
-    in_lane = Window.partitionBy("lane", "batch_id").orderBy(*reversed(EVENT_FIELDS))
-    message_no = F.floor((F.col("start") + F.col("place")) / events_per_message) + 1
     return (
-        laned.withColumn("place", F.row_number().over(in_lane) - 1)
+        laned.withColumn("place", _place_within("lane", "batch_id"))
         .join(starts.hint("merge"), ["lane", "batch_id"])
-        .groupBy("batch_id", message_no.cast("int").alias("message_no"))
-        .agg(F.count("*").alias("event_count"), event_list_json().alias("value"))
+        .withColumn("place", F.col("start") + F.col("place"))
     )
 
 
+def _place_within(*keys: str) -> Column:
+    # Ordering by every field makes a retried task number its rows as the lost one did.
+    order = [name for name in ("lane", *reversed(EVENT_FIELDS)) if name not in keys]
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+
+
 def _require_message_size(events_per_message: int) -> None:
     if events_per_message < 1:
         raise ValueError(f"a message holds at least one event, not {events_per_message}")

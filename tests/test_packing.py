@@ -12,6 +12,7 @@ from cliptally.plans import messaging
 from cliptally.plans.inputs import event_log
 from tests.support import (
     FIRST_BATCH,
+    NAN,
     SECOND_BATCH,
     bag,
     event,
@@ -63,6 +64,46 @@ def test_copies_of_one_row_across_files_fill_every_message(spark, tmp_path):
     assert_packed_by_batch(messaging.encode_event_batches(spark, str(tmp_path), 10), part * 5, 10)
 
 
+def write_lopsided_log(folder, small_batches):
+    """Three files that share the large batch 0, the small ones, and events without a batch."""
+    odd = [event(), event(), event(time=NAN), (None,) * 6]
+    log = []
+    for number in range(3):
+        part = [(batch_id, *row) for batch_id in (0, 1, None) for row in odd]
+        part += [(0, *event(event_id=f"{number}-{n}", at=n % 7)) for n in range(6_000)]
+        part += [(1 + n // 700, *event(clip=f"{number}-{n}")) for n in range(700 * small_batches)]
+        write_rows(folder / f"view_events.parquet/{number}.parquet", part, schemas.LOGGED_EVENT)
+        log += part
+    return log
+
+
+@pytest.mark.parametrize(("small_batches", "scans_for_large_only"), [(10, 2), (1, 0)])
+def test_small_batches_skip_the_lanes_if_they_hold_most_events(
+    spark, tmp_path, small_batches, scans_for_large_only
+):
+    log = write_lopsided_log(tmp_path, small_batches)
+    packed = messaging.encode_event_batches(spark, str(tmp_path))
+    plan = plan_of(packed, "formatted")
+    assert_packed_by_batch(packed, [row for row in log if row[0] is not None], 1_000)
+    assert plan.count(" EqualTo(batch_id,0)") == scans_for_large_only
+
+
+def test_messages_are_the_same_when_all_batches_go_in_lanes(spark, tmp_path, monkeypatch):
+    def contents():
+        packed = messaging.encode_event_batches(spark, str(tmp_path)).collect()
+        return {(row.batch_id, row.message_no): bag(events_in(row.value)) for row in packed}
+
+    write_lopsided_log(tmp_path, small_batches=10)
+    with_small_ones_whole = contents()
+    monkeypatch.setattr(packing, "_MOST_LISTED_BATCHES", 0)
+    assert contents() == with_small_ones_whole
+
+
+def test_events_without_a_batch_give_no_message(spark):
+    log = frame(spark, [(None, *event()), (1, *event())], schemas.LOGGED_EVENT)
+    assert_packed_by_batch(packing.pack_batches(log, 10), [(1, *event())], 10)
+
+
 @pytest.mark.parametrize(
     ("tables", "size"),
     [("sample_folder", 10_000), ("awkward_folder", 7), ("awkward_folder", 1), ("empty_folder", 7)],

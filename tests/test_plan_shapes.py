@@ -46,6 +46,7 @@ def test_only_the_clip_lists_of_archived_documents_are_read(plan):
         ("decode_event_batches", 0),
         ("label_day_night", 0),
         ("validate_snapshots", 0),
+        ("encode_event_batches", 1),
         ("merge_publisher_counts", 1),
         ("merge_viewable_time", 1),
         ("top_publishers", 1),
