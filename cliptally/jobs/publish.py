@@ -1,9 +1,12 @@
 """The publisher's side: making events, and sending events to the channel."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cliptally.operators import generator, packing
-from cliptally.sources.channel import messages_per_file, publish_messages
+from cliptally.sources.channel import messages_per_file, publish_messages, stage_messages
 from cliptally.sources.tables import write_table
 
 
@@ -27,5 +30,7 @@ def publish_events(
 
     Calling this twice publishes the events twice; `streaming.publisher` remembers what it sent.
     """
-    packed = packing.pack_events(events, events_per_message)
-    publish_messages(packed, channel, messages_per_file(events_per_message))
+    per_file, publication = messages_per_file(events_per_message), uuid.uuid4().hex
+    stage = partial(stage_messages, channel=channel, per_file=per_file, publication=publication)
+    packed = packing.pack_events(events, events_per_message, stage)
+    publish_messages(packed, channel, per_file, publication)

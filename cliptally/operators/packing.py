@@ -1,41 +1,61 @@
 """Packing events into messages: strict JSON lists of a bounded number of events, on one line."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cliptally.functions.event_json import event_json, event_list_json
 from cliptally.functions.numbers import count_sum
 from cliptally.schemas import EVENT_FIELDS
+from cliptally.sources.channel import Staged
 from cliptally.sources.scratch import materialize
-from cliptally.sources.tables import file_stretch
+from cliptally.sources.tables import estimated_bytes, file_stretch
 
 EVENTS_PER_MESSAGE = 10_000
 
 _FEWEST_MESSAGES_PER_TASK = 4
+# A UUID, two doubles and three short codes. This only decides how events are counted.
+_USUAL_BYTES_PER_EVENT = 64
 _MOST_LANES_PER_BATCH = 2**20
 # A quarter of a full lane, so a batch that stays in one piece never weighs more than a lane may.
 _MOST_EVENTS_IN_SMALL_BATCH = 2**14
 _MOST_LISTED_BATCHES = 10_000
 
 
-def pack_events(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:
+def pack_events(
+    events: DataFrame,
+    events_per_message: int = EVENTS_PER_MESSAGE,
+    stage: Callable[[DataFrame], Staged] | None = None,
+) -> DataFrame | Staged:
     """(event_count, value): all events of a table in messages of at most `events_per_message`.
 
     Only the last message of a partition can be short. If the partitions are so small that this
     would add more than a quarter to the fewest messages possible, their rows are gathered first.
+
+    Counting the events for that takes a pass of its own, which `stage` spares where the partitions
+    look large enough: the messages are staged at once and counted on the way. They are returned as
+    staged if the count bears that out, and are otherwise packed anew.
     """
-    _require_message_size(events_per_message)
-    full_messages = events.count() / events_per_message
-    most_partitions = max(math.ceil(full_messages / _FEWEST_MESSAGES_PER_TASK), 1)
-    if events.rdd.getNumPartitions() > most_partitions:
-        # `coalesce` would also narrow the scan, which behind a filter may be of any size.
-        events = events.repartition(most_partitions)
-    return pack_partitions(events, events_per_message)
+    packed = pack_partitions(events, events_per_message)
+    partitions = events.rdd.getNumPartitions()
+    events_per_task = events_per_message * _FEWEST_MESSAGES_PER_TASK
+    enough_bytes = (partitions - 1) * events_per_task * _USUAL_BYTES_PER_EVENT
+    if stage is not None and estimated_bytes(events) > enough_bytes:
+        written = Observation()
+        packed = stage(packed.observe(written, count_sum(F.col("event_count")).alias("events")))
+        event_count = written.get["events"]
+    else:
+        event_count = events.count()
+
+    most_partitions = max(math.ceil(event_count / events_per_task), 1)
+    if partitions <= most_partitions:
+        return packed
+    # `coalesce` would also narrow the scan, which behind a filter may be of any size.
+    return pack_partitions(events.repartition(most_partitions), events_per_message)
 
 
 def pack_partitions(events: DataFrame, events_per_message: int = EVENTS_PER_MESSAGE) -> DataFrame:

@@ -10,6 +10,7 @@ Subscribers can also follow a message log, a Parquet table of (message_id, recei
 import re
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +30,37 @@ _SERIAL = rf"^part-(\d{{{_SERIAL_DIGITS}}})-"
 _FIRST_SERIAL = 1_577_836_800_000
 
 
+class Staged(NamedTuple):
+    """Messages that wait in the outbox of a channel, unseen until they are published."""
+
+    spark: SparkSession
+    attempt: str
+
+
+def stage_messages(messages: DataFrame, channel: str, per_file: int, publication: str) -> Staged:
+    """Write the `value` of each row to a new folder in the outbox, `per_file` to a file."""
+    attempt = f"_outbox/{publication}/attempt-{uuid.uuid4().hex}"
+    writer = messages.select("value").write.option("maxRecordsPerFile", per_file)
+    writer.text(_channel_folder(messages.sparkSession, channel).path(attempt))
+    return Staged(messages.sparkSession, attempt)
+
+
 def publish_messages(
-    messages: DataFrame, channel: str, per_file: int = 100, publication: str | None = None
+    messages: DataFrame | Staged, channel: str, per_file: int = 100, publication: str | None = None
 ) -> None:
     """Add the `value` of each row to the channel, in the order of the rows, `per_file` to a file.
 
     Subscribers never see part of a file. A `publication` id of letters, digits and hyphens makes
     the call repeatable: a second one finishes what the first left undone, and sends nothing twice.
+    Messages that are already staged in this channel are only moved in.
     """
-    folder = Folder(messages.sparkSession, channel)
-    if folder.exists("_spark_metadata"):
-        raise ValueError(f"{channel} belongs to a file sink, whose log would hide these messages")
+    is_staged = isinstance(messages, Staged)
+    folder = _channel_folder(messages.spark if is_staged else messages.sparkSession, channel)
     publication = publication or uuid.uuid4().hex
     ready = f"_outbox/{publication}/ready"
     if not folder.exists(ready):
-        attempt = f"_outbox/{publication}/attempt-{uuid.uuid4().hex}"
-        writer = messages.select("value").write.option("maxRecordsPerFile", per_file)
-        writer.text(folder.path(attempt))
-        folder.publish_text(ready, attempt)
+        staged = messages if is_staged else stage_messages(messages, channel, per_file, publication)
+        folder.publish_text(ready, staged.attempt)
 
     outbox = folder.read_text(ready)
     newest = folder.last_name(f"part-{'[0-9]' * _SERIAL_DIGITS}-*")
@@ -106,5 +120,12 @@ def stream_messages(
     )
 
 
+def _channel_folder(spark: SparkSession, channel: str) -> Folder:
+    folder = Folder(spark, channel)
+    if folder.exists("_spark_metadata"):
+        raise ValueError(f"{channel} belongs to a file sink, whose log would hide these messages")
+    return folder
+
+
 def _task_and_file_number(name: str) -> tuple[int, ...]:
     return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()))

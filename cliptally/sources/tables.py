@@ -78,6 +78,11 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, schemas.ARCHIVED_SNAPSHOT, *present)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, for a table that of its files. No rows are read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def file_stretch() -> Column:
     """For rows read from Parquet: a value shared by at most 65,536 neighbouring rows of a file.
 

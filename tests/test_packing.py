@@ -3,6 +3,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cliptally import schemas
 from cliptally.jobs.publish import publish_events
@@ -10,6 +11,7 @@ from cliptally.operators import packing
 from cliptally.operators.statistics import project_events
 from cliptally.plans import messaging
 from cliptally.plans.inputs import event_log
+from cliptally.sources.channel import read_channel
 from tests.support import (
     FIRST_BATCH,
     NAN,
@@ -137,6 +139,46 @@ def test_publishing_adds_to_the_channel(spark, tmp_path):
     assert bag(row for line in lines for row in events_in(line)) == bag(FIRST_BATCH + SECOND_BATCH)
 
 
+def published_messages(channel):
+    files = sorted(channel.glob("part-*"))
+    return [events_in(line) for path in files for line in path.read_text().splitlines()]
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_publishing_reads_each_event_once(spark, tmp_path, partitions):
+    reads = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda _: reads.add(1) is None, "boolean")
+    sent = [event(), event(), event(event_id=None), event(time=NAN), (None,) * 6] * 60
+    events = spark.createDataFrame(spark.sparkContext.parallelize(sent, partitions), schemas.EVENT)
+    publish_events(events.where(noted("event_id")), str(tmp_path), events_per_message=7)
+    assert reads.value == len(sent)
+    assert bag(sum(published_messages(tmp_path), [])) == bag(finite_only(sent))
+
+
+@pytest.mark.parametrize(("kept", "sizes"), [("clip = 'kept'", [5, 1]), ("clip = 'none'", [])])
+def test_partitions_that_only_look_large_are_still_gathered(spark, tmp_path, kept, sizes):
+    rows = ([event(clip="kept")] * 2 + [event()] * 100) * 3
+    events = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), schemas.EVENT)
+    publish_events(events.where(kept), str(tmp_path), events_per_message=5)
+    assert published_messages(tmp_path) == [[event(clip="kept")] * size for size in sizes]
+    assert read_channel(spark, str(tmp_path)).count() == len(sizes)
+
+
+def test_the_events_of_tiny_files_are_written_only_once(spark, tmp_path):
+    for number in range(3):
+        write_rows(tmp_path / f"events/{number}.parquet", FIRST_BATCH)
+    channel = tmp_path / "channel"
+    publish_events(spark.read.parquet(str(tmp_path / "events")), str(channel))
+    assert [bag(message) for message in published_messages(channel)] == [bag(FIRST_BATCH * 3)]
+    assert not list(channel.glob("_outbox/**/part-*"))
+
+
+def test_publishing_no_events_sends_no_message(spark, tmp_path):
+    for events in (frame(spark, []), frame(spark, FIRST_BATCH).limit(0)):
+        publish_events(events, str(tmp_path))
+    assert published_messages(tmp_path) == []
+
+
 def test_empty_messages_are_refused(spark):
     with pytest.raises(ValueError, match="at least one"):
         packing.pack_events(frame(spark, FIRST_BATCH), 0)
